@@ -1,0 +1,19 @@
+"""Streaming jobs that each keep one stored result current from raw events or from a change feed.
+
+A copy of a line may come years after the first, so no watermark could bound a de-duplication state. The jobs on
+raw events therefore upsert into silver, which remembers every line in storage, and add only silver's signed
+changes to their totals. All of them resume from a checkpoint without counting twice.
+
+Each ``keep_*`` function starts a query. Without ``every_seconds`` it drains its source and stops.
+"""
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from tillroll import schemas
+from tillroll.functions import money
+from tillroll.jobs import maintenance, quality_checks, silver, totals
+from tillroll.jobs.home import Home
