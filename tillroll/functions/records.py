@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END_OF_LINE = "__end_of_line"
-_BARE_NUMBER = r'("(?<=\w")\s*:\s*)(-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?)'
+_BARE_NUMBER = r':(?<=\w"\s{0,8}:)\s*+(?=-0|-?\d++[.eE])(-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?)'
 _CSV_FIELD = r',("(?:[^"]++|"")*+"(?=,|\z)|[^,]*+)'
 
 
@@ -41,8 +41,8 @@ def only_object(parsed: str) -> Column:
 
 
 def quote_numbers(line: str) -> Column:
-    """A JSON line with the numbers of its members put in quotes, so that parsing keeps 3.50 from becoming 3.5."""
-    return F.regexp_replace(line, _BARE_NUMBER, '$1"$2"')
+    """A JSON line with its members' fractional numbers put in quotes, or parsing would turn 3.50 into 3.5."""
+    return F.regexp_replace(line, _BARE_NUMBER, ':"$1"')
 
 
 def member_text(parsed: str, line: str, member: str) -> Column:

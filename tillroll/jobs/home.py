@@ -6,10 +6,10 @@ from functools import cached_property, partial
 from pyspark.sql import SparkSession
 
 from tillroll import schemas
-from tillroll.operators import gold, quality_log, snapshot
+from tillroll.operators import cleaning, gold, quality_log, snapshot
 from tillroll.operators.fold import fold
 from tillroll.runtime import scratch_folder
-from tillroll.sources.keyed_tables import KeyedTable, UpsertTable
+from tillroll.sources.keyed_tables import FoldedTable, UpsertTable
 from tillroll.sources.tables import VERSION, Table
 
 
@@ -35,9 +35,19 @@ class Home:
     def gold_path(self, table_name: str) -> str:
         return f"{self.path}/gold/{table_name}"
 
-    def rollup(self, name: str, schema: str, key: Sequence[str], **policies: Sequence[str]) -> KeyedTable:
+    def rollup(self, name: str, schema: str, key: Sequence[str], **policies: Sequence[str]) -> FoldedTable:
         """A gold table whose appended rows are combined by the column policies of ``fold``."""
-        return KeyedTable(self.spark, self.gold_path(name), schema, key, partial(fold, key=key, **policies))
+        return FoldedTable(self.spark, self.gold_path(name), schema, key, partial(fold, key=key, **policies))
+
+    def ledger(self, name: str, details: Sequence[str]) -> UpsertTable:
+        """A narrow silver table that knows lines by their identity and holds only some of their details."""
+        left_out = {"line_key", *schemas.LINE_DETAILS} - set(details)
+        columns = ",".join(column for column in schemas.LINE.split(",") if column.split()[0] not in left_out)
+        return self._lines(f"{name}_ledger", columns, cleaning.IDENTITY_BY_TIME)
+
+    def _lines(self, name: str, columns: str, key: Sequence[str]) -> UpsertTable:
+        path, schema = f"{self.path}/silver/{name}", f"{columns}, batch_id bigint, period string"
+        return UpsertTable(self.spark, path, schema, key, step="batch_id", partition_by=["period"])
 
     @cached_property
     def bronze(self) -> Table:
@@ -52,15 +62,13 @@ class Home:
     @cached_property
     def silver(self) -> UpsertTable:
         """One row per sales line, and the feed of its changes."""
-        schema = f"{schemas.LINE}, batch_id bigint, period string"
-        path = f"{self.path}/silver/lines"
-        return UpsertTable(self.spark, path, schema, ["line_key"], step="batch_id", partition_by=["period"])
+        return self._lines("lines", schemas.LINE, ["line_key"])
 
     @cached_property
-    def invoices(self) -> KeyedTable:
+    def invoices(self) -> FoldedTable:
         """The net amount and the details of each invoice."""
         schema = f"{schemas.INVOICE}, commit_version bigint"
-        return KeyedTable(
+        return FoldedTable(
             self.spark,
             self.gold_path("invoices"),
             schema,
@@ -69,10 +77,10 @@ class Home:
         )
 
     @cached_property
-    def products(self) -> KeyedTable:
+    def products(self) -> FoldedTable:
         """The net revenue and units of each product."""
         schema = f"{schemas.PRODUCT}, commit_version bigint"
-        return KeyedTable(
+        return FoldedTable(
             self.spark,
             self.gold_path("products"),
             schema,
@@ -95,10 +103,10 @@ class Home:
         return UpsertTable(self.spark, path, schemas.QUALITY_RUN, quality_log.RUN_KEY, step="generated_ts")
 
     @cached_property
-    def quality_control(self) -> KeyedTable:
+    def quality_control(self) -> FoldedTable:
         """Each rule's totals over all batches."""
         path = f"{self.path}/quality/control"
-        return KeyedTable(self.spark, path, quality_log.STORED_CONTROL, ["rule_id"], quality_log.fold_control)
+        return FoldedTable(self.spark, path, quality_log.STORED_CONTROL, ["rule_id"], quality_log.fold_control)
 
     @cached_property
     def snapshot(self) -> Table:

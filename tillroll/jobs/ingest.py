@@ -1,16 +1,20 @@
 """Getting events in: workbook to CSV, CSV to the landing folder, and the landing folder to bronze."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillroll import schemas
 from tillroll.jobs.home import Home
+from tillroll.runtime import default_setting
 from tillroll.sources import csv_files, landing, workbook
 from tillroll.sources.tables import Mark, retry_on_conflict
 from tillroll.streaming import triggers
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 class NoRecords(ValueError):
     """An input holds no records, which usually means that the wrong path was given."""
@@ -54,7 +58,9 @@ def append_bronze(home: Home, events: DataFrame, mark: Mark | None = None) -> No
 
 def drain_landing(home: Home, members: Sequence[str] = schemas.EVENT_FIELDS) -> int:
     """Append the files that have landed since the last run to bronze, stop, and return the bronze row count."""
-    stream = landing.read_stream(home.spark, home.landing, members)
-    query = triggers.start(stream, lambda events, mark: append_bronze(home, events, mark), home.checkpoint("landing"))
-    query.awaitTermination()
+    spark = home.spark
+    # Left alone, Spark lists a backlog with one task for each of its files.
+    with default_setting(spark, _LISTING_TASKS, spark.sparkContext.defaultParallelism):
+        stream = landing.read_stream(spark, home.landing, members)
+        triggers.start(stream, partial(append_bronze, home), home.checkpoint("landing")).awaitTermination()
     return home.bronze.read().count()

@@ -1,6 +1,7 @@
 """Publishing the dashboard snapshot, and reading it back without touching any other table."""
 
 import json
+from functools import partial
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from tillroll.functions import clock
 from tillroll.jobs import totals
 from tillroll.jobs.home import Home
 from tillroll.operators import live, quality_log, snapshot
-from tillroll.runtime import cached
+from tillroll.runtime import cached, run_together
 
 
 def publish(
@@ -21,11 +22,23 @@ def publish(
     offset_minutes: int = clock.SHOP_OFFSET_MINUTES,
 ) -> int | None:
     """Overwrite the snapshot from the given tables and return its version, the highest batch in the run log."""
-    version = runs.agg(F.max("batch_id")).first()[0]
-    current = quality_log.batch_results(runs, version)
+    newest = runs.selectExpr("max(batch_id)").first()[0]
     with cached(live.condense(invoices)) as condensed:
-        home.snapshot.overwrite(snapshot.build(condensed, products, current, control, version, offset_minutes))
-    return version
+        sections = snapshot.sections(condensed, products, quality_log.batch_results(runs, newest), control)
+        parts = run_together(home.spark, *(partial(_as_dicts, section) for section in sections.values()))
+    content = snapshot.payload(dict(zip(sections, parts)), newest, clock.now(offset_minutes))
+    row = home.spark.range(1, numPartitions=1).select(
+        F.lit(newest).cast("bigint").alias("snapshot_version"),
+        F.lit(content["generated_at"]).alias("generated_at"),
+        F.lit(json.dumps(content)).alias("payload"),
+    )
+    home.snapshot.overwrite(row)
+    return newest
+
+
+def _as_dicts(section: DataFrame) -> list[dict]:
+    encoded = section.selectExpr("to_json(struct(*), map('ignoreNullFields', 'false'))")
+    return [json.loads(text) for (text,) in encoded.collect()]
 
 
 def refresh(home: Home, offset_minutes: int = clock.SHOP_OFFSET_MINUTES) -> int | None:

@@ -4,20 +4,21 @@ Silver is stored by month of sale. A line's time is part of its key, so a copy c
 month, and a merge into a large table reads just the months that it brings.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll import schemas
 from tillroll.functions import clock
 from tillroll.jobs.home import Home
-from tillroll.operators import cleaning, gold
+from tillroll.operators import cleaning
 from tillroll.sources.tables import Mark
 
 _LINE = schemas.names(schemas.LINE)
 
 
-def _period() -> Column:
-    return clock.month_label("invoice_ts")
+def with_period(rows: DataFrame) -> DataFrame:
+    """Lines with the ``period`` under which they are filed."""
+    return rows.withColumn("period", clock.month_label("invoice_ts"))
 
 
 def lines(home: Home) -> DataFrame:
@@ -37,19 +38,24 @@ def adopt(home: Home, stored: DataFrame) -> None:
     Their keys are taken as given. One that is not its line's hash says nothing about the month, so that row is
     filed under no month, where every merge looks.
     """
-    period = F.when(F.col("line_key") == cleaning.line_key(), _period())
-    rows = stored.selectExpr(*_LINE, "bigint(NULL) AS batch_id").withColumn("period", period)
-    home.silver.overwrite(gold.as_inserts(rows).hint("rebalance", "period"))
+    rows = with_period(stored.selectExpr(*_LINE, "bigint(NULL) AS batch_id"))
+    period = F.when(F.col("line_key") == cleaning.line_key(), F.col("period"))
+    home.silver.replace_all(rows.withColumn("period", period))
 
 
-def upsert(home: Home, incoming: DataFrame, mark: Mark | None = None) -> None:
-    """Upsert lines, at most one per key and ``batch_id``. The table is created if there is none."""
-    home.silver.upsert(incoming.withColumn("period", _period()), mark, prune_by="period")
+def upsert(home: Home, events: DataFrame, mark: Mark | None = None) -> None:
+    """Clean bronze rows and upsert the latest copy of each line. The table is created if there is none."""
+    home.silver.upsert(with_period(cleaning.sales_lines(events)), mark)
+
+
+def upsert_by_batch(home: Home, batch_lines: DataFrame, mark: Mark | None = None) -> None:
+    """Upsert cleaned lines, one per key and ``batch_id``, so that the feed shows what each batch changed."""
+    home.silver.upsert_in_steps(with_period(batch_lines), mark)
 
 
 def merge_events(home: Home, events: DataFrame, mark: Mark | None = None) -> int:
-    """Clean bronze rows, upsert the latest copy of each line, and return the silver row count."""
-    upsert(home, cleaning.sales_lines(events), mark)
+    """Upsert bronze rows and return the silver row count."""
+    upsert(home, events, mark)
     return home.silver.count()
 
 

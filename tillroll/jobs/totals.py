@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from tillroll import schemas
 from tillroll.jobs.home import Home
-from tillroll.operators import estimates, gold
+from tillroll.operators import changes, estimates, gold
 from tillroll.runtime import run_together
-from tillroll.sources.keyed_tables import KeyedTable
+from tillroll.sources.keyed_tables import FoldedTable
 from tillroll.sources.tables import Mark, retry_on_conflict
 
 DEFAULT_FEED = "feed"
@@ -33,7 +33,7 @@ def adopt_products(home: Home, totals: DataFrame, mark: Mark | None = None) -> N
     _adopt(home.products, totals, "revenue", mark)
 
 
-def _adopt(table: KeyedTable, totals: DataFrame, amount: str, mark: Mark | None) -> None:
+def _adopt(table: FoldedTable, totals: DataFrame, amount: str, mark: Mark | None) -> None:
     table.overwrite(totals.withColumns({amount: F.round(amount, 2), "commit_version": F.expr("bigint(NULL)")}), mark)
 
 
@@ -48,7 +48,7 @@ def merge_products(home: Home, feed: DataFrame, feed_name: str = DEFAULT_FEED) -
 
 
 @retry_on_conflict
-def _merge(table: KeyedTable, deltas: Callable[..., DataFrame], feed: DataFrame, feed_name: str) -> None:
+def _merge(table: FoldedTable, deltas: Callable[..., DataFrame], feed: DataFrame, feed_name: str) -> None:
     seen, version = table.latest(), F.col("commit_version")
     if feed_name in seen.marks:
         feed = feed.where(version > seen.marks[feed_name])
@@ -78,7 +78,7 @@ def update(home: Home) -> None:
 
 def rebuild_from(home: Home, lines: DataFrame, mark: Mark | None = None) -> None:
     """Overwrite both tables with the totals of the given lines."""
-    inserts = gold.as_inserts(lines)
+    inserts = changes.as_inserts(lines)
     run_together(
         home.spark,
         lambda: adopt_invoices(home, gold.invoice_deltas(inserts), mark),
@@ -92,7 +92,7 @@ def rebuild(home: Home) -> None:
     rebuild_from(home, home.silver.read(silver), Mark(home.silver.name, silver.number))
 
 
-def customer_months(home: Home) -> KeyedTable:
+def customer_months(home: Home) -> FoldedTable:
     """One sketch of customers per month. Append ``estimates.month_summaries`` of new invoices to extend it."""
     path = home.gold_path("customer_months")
-    return KeyedTable(home.spark, path, estimates.MONTH_SUMMARY, ["month"], estimates.combine_months)
+    return FoldedTable(home.spark, path, estimates.MONTH_SUMMARY, ["month"], estimates.combine_months)

@@ -15,30 +15,62 @@ AFTER = "update_postimage"
 
 
 def upsert(held: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The held rows, with those whose key comes in replaced and the other incoming rows added."""
-    return held.join(incoming, list(key), "left_anti").unionByName(incoming.select(*held.columns))
+    """One row per key: an incoming one if there is any, else the held one."""
+    both = held.selectExpr("*", "0 AS turn").unionByName(incoming.selectExpr(*held.columns, "1 AS turn"))
+    return keep_latest(both, key, ["turn"]).drop("turn")
 
 
-def change_feed(held: DataFrame, incoming: DataFrame, key: Sequence[str], step: str) -> DataFrame:
-    """The changes made by upserting ``incoming`` into ``held``, one value of ``step`` after another.
+def as_inserts(rows: DataFrame) -> DataFrame:
+    """Rows as the feed that would put them into an empty table."""
+    return rows.withColumn("change_type", F.lit(INSERT))
 
-    A new key gives an insert. A known key gives its image before and after, even if the two are equal.
-    ``incoming`` has at most one row per key and step, so a key's window holds no more rows than there are
-    steps, and any number of steps takes a single pass.
+
+def upsert_feed(
+    held: DataFrame, incoming: DataFrame, key: Sequence[str], step: str, only_later: bool = False
+) -> DataFrame:
+    """The changes made by upserting rows with distinct keys. Each change carries the ``step`` of its cause.
+
+    A new key gives an insert. A known key gives its image before and after, even if the two are equal, but with
+    ``only_later`` only if the incoming step is greater than the held one.
+    """
+    image = _image(incoming, key, step)
+    held_step = [f"{step} AS held_step"] if only_later else []
+    images = incoming.selectExpr(*key, step, f"{image} AS after").join(
+        _never_broadcast(held.selectExpr(*key, *held_step, f"{image} AS before")), list(key), "left"
+    )
+    return _as_changes(images.where(f"(held_step >= {step}) IS NOT TRUE") if only_later else images, key, step)
+
+
+def stepwise_feed(held: DataFrame, incoming: DataFrame, key: Sequence[str], step: str) -> DataFrame:
+    """The changes of one ``upsert_feed`` after another, by ascending ``step``, all in a single pass.
+
+    ``incoming`` has at most one row per key and step, so a key's window holds no more rows than there are steps.
     """
-    image = F.struct(*(name for name in incoming.columns if name not in (*key, step)))
-    history = Window.partitionBy(*key).orderBy(step)
+    image = _image(incoming, key, step)
     images = (
-        incoming.select(*key, step, image.alias("after"))
-        .withColumn("earlier", F.lag("after").over(history))
-        .join(held.select(*key, image.alias("held")), list(key), "left")
+        incoming.selectExpr(*key, step, f"{image} AS after")
+        .withColumn("earlier", F.lag("after").over(Window.partitionBy(*key).orderBy(step)))
+        .join(_never_broadcast(held.selectExpr(*key, f"{image} AS held")), list(key), "left")
         .selectExpr(*key, step, "coalesce(earlier, held) AS before", "after")
     )
+    return _as_changes(images, key, step)
+
+
+def _never_broadcast(rows: DataFrame) -> DataFrame:
+    """Both sides of an upsert grow, and the size of well-compressed files would let Spark take one for small."""
+    return rows.hint("merge")
+
+
+def _image(rows: DataFrame, key: Sequence[str], step: str) -> str:
+    return f"struct({', '.join(name for name in rows.columns if name not in (*key, step))})"
+
+
+def _as_changes(images: DataFrame, key: Sequence[str], step: str) -> DataFrame:
     kinds = f"explode(IF(before IS NULL, array('{INSERT}'), array('{BEFORE}', '{AFTER}'))) AS change_type"
     return (
         images.selectExpr("*", kinds)
         .selectExpr(step, "change_type", *key, f"IF(change_type = '{BEFORE}', before, after) AS image")
-        .select(step, "change_type", *key, "image.*")
+        .selectExpr(step, "change_type", *key, "image.*")
     )
 
 

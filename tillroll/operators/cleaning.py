@@ -1,11 +1,13 @@
 """From raw text events to sales lines: typing, validity, the line key and the choice among copies."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll import schemas
 from tillroll.functions import parsing
-from tillroll.operators.fold import fold, keep_latest
+from tillroll.operators.fold import fold
 
 # What a typed row must satisfy to be a sales line, by the name under which a failure is reported.
 REQUIREMENTS = {
@@ -18,6 +20,11 @@ REQUIREMENTS = {
 IS_VALID = " AND ".join(REQUIREMENTS.values())
 IS_CANCELLED_INVOICE = "startswith(invoice_no, 'C')"
 
+# A line's identity as a grouping key. Events arrive nearly in time order, so a sort that starts there is cheap.
+IDENTITY_BY_TIME = ("invoice_ts", "invoice_no", "stock_code", "quantity", "unit_price")
+
+_LINE = schemas.names(schemas.LINE)
+
 
 def typed(events: DataFrame) -> DataFrame:
     """One typed row per event, with its amount and cancellation flag. Bad values become null; no row is dropped.
@@ -38,7 +45,11 @@ def typed(events: DataFrame) -> DataFrame:
         F.expr(f"trim({spelling.get('customername', 'NULL')}) AS customer_name"),
         F.trim(spelling["country"]).alias("country"),
     )
-    return parsed.selectExpr(
+    return _with_derived_values(parsed)
+
+
+def _with_derived_values(rows: DataFrame) -> DataFrame:
+    return rows.selectExpr(
         "*",
         "round(quantity * unit_price, 2) AS line_amount",
         f"{IS_CANCELLED_INVOICE} OR quantity < 0 AS is_cancellation",
@@ -73,24 +84,28 @@ def keyed(rows: DataFrame) -> DataFrame:
     return rows.withColumn("line_key", line_key())
 
 
-def sales_lines(events: DataFrame, per_batch: bool = False) -> DataFrame:
-    """The valid lines among events, each as its latest copy, with that copy's ``batch_id``.
+def distinct_lines(rows: DataFrame, details: Sequence[str] = (), per_batch: bool = False) -> DataFrame:
+    """One row per identity among typed rows, nulls being equal, with ``details`` from its latest copy.
 
-    With ``per_batch``, a line is kept once for every batch that brought it.
+    ``batch_id`` is the first batch that brought the line. With ``per_batch``, each such batch gets a row.
     """
-    # Grouping by the parts of the key equals grouping by the key, but shuffles less and sorts faster.
-    key = ["invoice_ts", "codes", "quantity", "unit_price", *(["batch_id"] if per_batch else [])]
-    copies = valid(typed(events)).withColumn("codes", F.concat_ws("||", "invoice_no", "stock_code"))
-    return _latest_copies(copies, key)
+    key, least = ([*IDENTITY_BY_TIME, "batch_id"], []) if per_batch else (IDENTITY_BY_TIME, ["batch_id"])
+    return _with_derived_values(fold(rows, key, least=least, latest=details, order=schemas.ARRIVAL_ORDER))
 
 
 def batch_rows(events: DataFrame) -> DataFrame:
-    """What each batch brought, invalid rows included: one typed row per identity, as its latest copy."""
-    key = ["invoice_ts", "invoice_no", "stock_code", "quantity", "unit_price", "batch_id"]
-    return _latest_copies(typed(events), key)
+    """What each batch brought, invalid rows included: one keyed row per identity, as its latest copy there."""
+    rows = keyed(distinct_lines(typed(events), schemas.LINE_DETAILS, per_batch=True))
+    return rows.selectExpr(*_LINE, "batch_id")
+
 
+def sales_lines(events: DataFrame, per_batch: bool = False) -> DataFrame:
+    """The valid lines among events, one per key, each as its latest copy and with that copy's ``batch_id``.
 
-def _latest_copies(copies: DataFrame, key: list[str]) -> DataFrame:
-    columns = [*schemas.names(schemas.LINE), "batch_id"]
-    others = [name for name in columns if name not in (*key, "line_key")]
-    return keyed(fold(copies, key, latest=others, order=schemas.ARRIVAL_ORDER)).selectExpr(*columns)
+    With ``per_batch``, a line is kept once for every batch that brought it.
+    """
+    # Grouping by the parts of the key's text equals grouping by the key, but shuffles less and sorts faster.
+    key = ["invoice_ts", "codes", "quantity", "unit_price", *(["batch_id"] if per_batch else [])]
+    copies = valid(typed(events)).selectExpr("*", "concat_ws('||', invoice_no, stock_code) AS codes")
+    others = [name for name in (*_LINE, "batch_id") if name not in (*key, "line_key")]
+    return keyed(fold(copies, key, latest=others, order=schemas.ARRIVAL_ORDER)).selectExpr(*_LINE, "batch_id")

@@ -15,31 +15,29 @@ def fold(
     amounts: Sequence[str] = (),
     counts: Sequence[str] = (),
     flags: Sequence[str] = (),
+    least: Sequence[str] = (),
     greatest: Sequence[str] = (),
     latest: Sequence[str] = (),
     order: Sequence[str] = (),
 ) -> DataFrame:
     """One row per key. Columns that no policy names are dropped.
 
-    ``amounts`` are summed to cents, ``counts`` are summed, ``flags`` are true if they ever were and
-    ``greatest`` keep their maximum. The ``latest`` columns come together, nulls too, from the row that sorts
+    ``amounts`` are summed to cents, ``counts`` are summed, ``flags`` are true if they ever were, and ``least``
+    and ``greatest`` keep their extremes. The ``latest`` columns come together, nulls too, from the row that sorts
     last by ``order``. Every policy is associative, so folded rows can be folded again with new ones, and each
     task reduces a hot key to one row before the shuffle.
     """
-    aggregates = [
-        *(money.total(name).alias(name) for name in amounts),
-        *(F.sum(name).alias(name) for name in counts),
-        *(F.bool_or(name).alias(name) for name in flags),
-        *(F.max(name).alias(name) for name in greatest),
-    ]
+    plain = {"sum": counts, "bool_or": flags, "min": least, "max": greatest}
+    aggregates = [money.total(name).alias(name) for name in amounts]
+    aggregates += [F.expr(f"{function}({name}) AS {name}") for function, names in plain.items() for name in names]
     if not latest:
-        return rows.groupBy(*key).agg(*aggregates)
-    last_row = F.max_by(F.struct(*latest), F.struct(*order)).alias("last_row")
+        return rows.groupBy(*key).agg(*aggregates) if aggregates else rows.selectExpr(*key).distinct()
+    last_row = F.expr(f"max_by(struct({', '.join(latest)}), struct({', '.join(order)})) AS last_row")
     folded = rows.groupBy(*key).agg(last_row, *aggregates)
-    return folded.select(*key, "last_row.*", *amounts, *counts, *flags, *greatest)
+    return folded.selectExpr(*key, "last_row.*", *amounts, *counts, *flags, *least, *greatest)
 
 
 def keep_latest(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row of each key that sorts last by ``order``. Null keys are equal to each other."""
     others = [name for name in rows.columns if name not in key]
-    return fold(rows, key, latest=others, order=order).select(*rows.columns)
+    return fold(rows, key, latest=others, order=order).selectExpr(*rows.columns)

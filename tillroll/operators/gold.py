@@ -21,11 +21,6 @@ def signed_lines(feed: DataFrame) -> DataFrame:
     )
 
 
-def as_inserts(lines: DataFrame) -> DataFrame:
-    """Lines as the feed that would put them into an empty table."""
-    return lines.withColumn("change_type", F.lit(changes.INSERT))
-
-
 def _any_value(column: str) -> Column:
     """A non-null value among signed rows, the same in every run, and rather a new one than one taken back."""
     return F.expr(f"coalesce(max({column}) FILTER (WHERE sign > 0), max({column})) AS {column}")

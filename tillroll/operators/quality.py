@@ -38,7 +38,8 @@ class Rule:
 class Check:
     """The column type and parameters that a check needs, and the test that a row passes.
 
-    A null outcome is a failure. A check without a test compares rows with each other: it is uniqueness.
+    The test takes the column's name and the parameters, and a null outcome is a failure. A check without a test
+    compares rows with each other: it is uniqueness.
     """
 
     column_type: type[DataType]
@@ -46,18 +47,20 @@ class Check:
     test: Callable[..., Column] | None
 
 
-def _is_among(value: Column, allowed: Sequence[str | None]) -> Column:
-    return value.isin([text for text in allowed if text is not None])
+def _is_among(column: str, allowed: Sequence[str | None]) -> Column:
+    """One parsed expression for any number of values. Written as bytes, no value needs escaping."""
+    values = ", ".join(f"string(X'{text.encode().hex()}')" for text in allowed if text is not None)
+    return F.expr(f"{column} IN ({values})" if values else "false")
 
 
 CHECKS = {
     "not_null": Check(DataType, (), F.isnotnull),
-    "min_value": Check(NumericType, ("min_value",), lambda value, least: value >= least),
-    "max_value": Check(NumericType, ("max_value",), lambda value, most: value <= most),
-    "between": Check(NumericType, ("min_value", "max_value"), lambda value, least, most: value.between(least, most)),
+    "min_value": Check(NumericType, ("min_value",), lambda column, least: F.col(column) >= least),
+    "max_value": Check(NumericType, ("max_value",), lambda column, most: F.col(column) <= most),
+    "between": Check(NumericType, ("min_value", "max_value"), lambda column, *ends: F.col(column).between(*ends)),
     "in_set": Check(StringType, ("allowed",), _is_among),
-    "regex": Check(StringType, ("regex_text",), lambda value, pattern: value.rlike(pattern)),
-    "length": Check(StringType, ("exact_length",), lambda value, length: F.length(value) == length),
+    "regex": Check(StringType, ("regex_text",), lambda column, pattern: F.col(column).rlike(pattern)),
+    "length": Check(StringType, ("exact_length",), lambda column, length: F.length(column) == length),
     "unique": Check(DataType, (), None),
 }
 
@@ -115,13 +118,13 @@ def _require_usable(rules: Sequence[Rule], rows: DataFrame) -> None:
         raise ValueError("; ".join(faults))
 
 
-def _value(rule: Rule) -> Column:
-    return F.col("`" + rule.column.replace("`", "``") + "`")
+def _column(rule: Rule) -> str:
+    return "`" + rule.column.replace("`", "``") + "`"
 
 
 def _passes(rule: Rule) -> Column:
     check = CHECKS[rule.check]
-    return check.test(_value(rule), *(rule.params[name] for name in check.params))
+    return check.test(_column(rule), *(rule.params[name] for name in check.params))
 
 
 def _described(indexed: DataFrame, rules: Sequence[Rule]) -> DataFrame:
@@ -138,31 +141,51 @@ def _described(indexed: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 def evaluate(rows: DataFrame, rules: Sequence[Rule], per: Sequence[str] = (), keep_unusable: bool = False) -> DataFrame:
     """Score rows against rules: one result per rule, and per value of the ``per`` columns if there are any.
 
-    All row checks share one pass without a shuffle of rows. Each uniqueness rule counts its column's values.
-    A rule that cannot be applied is an error, or with ``keep_unusable`` a result whose counts are null.
+    Each uniqueness rule takes one pass to count its column's values. All row checks ride along with the first of
+    those, or take a single pass without a shuffle of rows if there is none. A rule that cannot be applied is an
+    error, or with ``keep_unusable`` a result whose counts are null.
     """
     if not keep_unusable:
         _require_usable(rules, rows)
-    row_counts, parts = [], []
+    tests, unique_columns = {}, []
     for index, rule in enumerate(rules):
         if keep_unusable and fault(rule, rows):
-            row_counts += [F.lit(index), F.lit(None)]
+            tests[index] = None
         elif CHECKS[rule.check].test:
-            row_counts += [F.lit(index), F.count_if(_passes(rule))]
+            tests[index] = _passes(rule)
         else:
-            copies = rows.groupBy(*per, _value(rule).alias("checked_value")).count()
-            passed = F.expr(f"map({index}, count_if(count = 1)) AS passed")
-            parts.append(copies.groupBy(*per).agg(F.expr("coalesce(sum(count), 0) AS total"), passed))
-    passed = F.create_map(*row_counts).cast("map<int, bigint>").alias("passed")
-    parts.append(rows.groupBy(*per).agg(F.count("*").alias("total"), passed))
-    counts = reduce(DataFrame.union, parts).selectExpr(*per, "total", "explode(passed) AS (rule_index, rows_passed)")
-    return _described(counts, rules).select(
+            unique_columns.append((index, _column(rule)))
+    first, *others = unique_columns or [None]
+    passes = [_count_passed(rows, per, tests, first), *(_count_passed(rows, per, {}, other) for other in others)]
+    return _described(reduce(DataFrame.union, passes), rules).select(
         "*",
         F.expr("total - rows_passed AS rows_failed"),
         F.when(F.isnotnull("rows_passed"), money.percent("rows_passed", "total")).alias("passed_percent"),
     )
 
 
+def _count_passed(
+    rows: DataFrame, per: Sequence[str], tests: Mapping[int, Column | None], unique: tuple[int, str] | None
+) -> DataFrame:
+    """One pass for row tests and at most one unique column, each known by its rule's index."""
+    counts = [F.count("*").alias("total")]
+    counts += [F.count_if(test).alias(f"passed_{index}") for index, test in tests.items() if test is not None]
+    passed = {index: "NULL" if test is None else f"coalesce(sum(passed_{index}), 0)" for index, test in tests.items()}
+    values = []
+    if unique:
+        index, column = unique
+        values.append(F.col(column).alias("checked_value"))
+        passed[index] = "count_if(total = 1)"
+    entries = ", ".join(f"{index}, {count}" for index, count in passed.items())
+    return (
+        rows.groupBy(*per, *values)
+        .agg(*counts)
+        .groupBy(*per)
+        .agg(F.expr("coalesce(sum(total), 0) AS checked"), F.expr(f"CAST(map({entries}) AS map<int, bigint>) AS passed"))
+        .selectExpr(*per, "checked AS total", "explode(passed) AS (rule_index, rows_passed)")
+    )
+
+
 def failing_rows(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Each row once for every rule that it fails, with that rule's description."""
     _require_usable(rules, rows)
@@ -172,8 +195,8 @@ def failing_rows(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
             passes = _passes(rule)
         else:
             value, copies = f"repeated_value_{index}", f"copies_{index}"
-            repeated = rows.groupBy(_value(rule)).count().where("count > 1").toDF(value, copies)
-            marked = marked.join(repeated, _value(rule).eqNullSafe(F.col(value)), "left")
+            repeated = rows.groupBy(_column(rule)).count().where("count > 1").toDF(value, copies)
+            marked = marked.join(repeated, F.expr(f"{_column(rule)} <=> {value}"), "left")
             passes = F.isnull(copies)
         failures.append(F.when(passes, None).otherwise(index))
     indexed = marked.select(*rows.columns, F.explode(F.array(*failures).cast("array<int>")).alias("rule_index"))

@@ -4,11 +4,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def top(rows: DataFrame, count: int, by: str, ties: str | Column) -> DataFrame:
-    """The ``count`` rows with the greatest ``by``, numbered in ``rank``. The lower value of ``ties`` wins a tie."""
-    order = (F.desc(by), ties)
-    best = rows.orderBy(*order).limit(count)
-    return best.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), "*")
+def best(rows: DataFrame, count: int, by: str, ties: str | Column) -> DataFrame:
+    """The ``count`` rows with the greatest ``by``, in order. The lower value of ``ties`` wins a tie."""
+    return rows.orderBy(F.desc(by), ties).limit(count)
+
+
+def top(rows: DataFrame, count: int, by: str, ties: str) -> DataFrame:
+    """The ``best`` rows, numbered in ``rank``. The window sees only those."""
+    rank = F.row_number().over(Window.orderBy(F.desc(by), ties))
+    return best(rows, count, by, ties).select(rank.alias("rank"), "*")
 
 
 def top_within(rows: DataFrame, group: str, count: int, by: str, ties: str) -> DataFrame:

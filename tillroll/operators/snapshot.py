@@ -1,10 +1,12 @@
 """The dashboard's whole payload as one JSON row, so that a page load reads one row and never scans gold."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Mapping
+from datetime import datetime
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll import schemas
-from tillroll.functions import clock
 from tillroll.operators import live, quality, quality_log, ranking
 
 TOP_COUNTRIES = 12
@@ -17,9 +19,9 @@ PAYLOAD = f"""
     generated_at string,
     overview struct<total_revenue double, total_orders bigint, avg_order_value double,
                     unique_customers bigint, revenue_per_customer double>,
-    country array<struct<rank int, country string, revenue double, orders bigint>>,
-    top_products array<struct<rank int, {schemas.PRODUCT}>>,
-    customers array<struct<rank int, customer_id bigint, customer_name string, lifetime_value double,
+    country array<struct<country string, revenue double, orders bigint>>,
+    top_products array<struct<{schemas.PRODUCT}>>,
+    customers array<struct<customer_id bigint, customer_name string, lifetime_value double,
                            orders bigint, last_order_date string>>,
     data_quality struct<batch_id bigint, generated_at string,
                         current struct<row_count bigint, {quality.SUMMARY}>,
@@ -27,49 +29,38 @@ PAYLOAD = f"""
 """
 
 
-def _only_row(rows: DataFrame) -> Column:
-    return rows.select(F.struct("*")).scalar()
-
-
-def _ranked_list(ranked: DataFrame) -> Column:
-    return ranked.selectExpr("sort_array(collect_list(struct(*)))").scalar()
+def sections(invoices: DataFrame, products: DataFrame, current: DataFrame, control: DataFrame) -> dict[str, DataFrame]:
+    """The parts of the payload, from the gold totals, the newest batch's quality results and the control table.
 
+    Each is a top list or a single row, so the payload's size does not depend on the data.
+    """
+    customer_label = F.expr("string(customer_id)")
+    return {
+        "overview": live.overview(invoices).fillna({"revenue_per_customer": 0.0}),
+        "country": ranking.best(live.countries(invoices), TOP_COUNTRIES, "revenue", "country"),
+        "top_products": ranking.best(live.products(products), TOP_PRODUCTS, "revenue", "stock_code"),
+        "customers": ranking.best(live.customers(invoices), TOP_CUSTOMERS, "lifetime_value", customer_label),
+        "current": quality.report(current),
+        "overall": quality_log.overall(control),
+    }
 
-def build(
-    invoices: DataFrame,
-    products: DataFrame,
-    current: DataFrame,
-    control: DataFrame,
-    version: int | None,
-    offset_minutes: int = clock.SHOP_OFFSET_MINUTES,
-) -> DataFrame:
-    """The snapshot row for the gold totals, the quality results of batch ``version`` and the control table.
 
-    Every section is a top list or has one entry per rule, so the row's size does not depend on the data.
-    """
-    now = clock.now(offset_minutes)
-    stamp, number = F.lit(now.isoformat(timespec="seconds")), F.lit(version).cast("bigint")
-    customer_label = F.col("customer_id").cast("string")
-    sections = {
-        "version": number,
-        "generated_at": stamp,
-        "overview": _only_row(live.overview(invoices).fillna({"revenue_per_customer": 0.0})),
-        "country": _ranked_list(ranking.top(live.countries(invoices), TOP_COUNTRIES, "revenue", "country")),
-        "top_products": _ranked_list(ranking.top(live.products(products), TOP_PRODUCTS, "revenue", "stock_code")),
-        "customers": _ranked_list(
-            ranking.top(live.customers(invoices), TOP_CUSTOMERS, "lifetime_value", customer_label)
-        ),
-        "data_quality": F.struct(
-            number.alias("batch_id"),
-            F.lit(f"{now:%Y-%m-%d %H:%M:%S}").alias("generated_at"),
-            _only_row(quality.report(current)).alias("current"),
-            _only_row(quality_log.overall(control)).alias("overall"),
-        ),
+def payload(parts: Mapping[str, list[dict]], version: int | None, now: datetime) -> dict:
+    """The rows of the ``sections``, laid out as the dashboard expects them."""
+    return {
+        "version": version,
+        "generated_at": now.isoformat(timespec="seconds"),
+        "overview": parts["overview"][0],
+        "country": parts["country"],
+        "top_products": parts["top_products"],
+        "customers": parts["customers"],
+        "data_quality": {
+            "batch_id": version,
+            "generated_at": f"{now:%Y-%m-%d %H:%M:%S}",
+            "current": parts["current"][0],
+            "overall": parts["overall"][0],
+        },
     }
-    payload = F.to_json(F.struct(*(part.alias(name) for name, part in sections.items())), {"ignoreNullFields": "false"})
-    return invoices.sparkSession.range(1, numPartitions=1).select(
-        number.alias("snapshot_version"), stamp.alias("generated_at"), payload.alias("payload")
-    )
 
 
 def entries(snapshot: DataFrame) -> DataFrame:

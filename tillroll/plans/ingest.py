@@ -10,6 +10,7 @@ from tillroll.jobs import batch, ingest, silver, star_schema
 from tillroll.jobs.home import Home
 from tillroll.operators import sales
 from tillroll.plans import shared_sql as sql
+from tillroll.runtime import materialize
 from tillroll.sources import landing, workbook
 from tillroll.sources.datasets import load
 
@@ -19,7 +20,8 @@ TILL_ROLLOUT = "2024-09-20 00:00:00"
 
 def _split_at_rollout(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The lines of the files that had landed before the rollout, and those of the others."""
-    later_files = lines.where(f"landed_at >= TIMESTAMP_NTZ '{TILL_ROLLOUT}'").select("file_name").distinct()
+    later_lines = lines.where(f"landed_at >= TIMESTAMP_NTZ '{TILL_ROLLOUT}'")
+    later_files = materialize(later_lines.select("file_name").distinct(), "files")
     return lines.join(later_files, "file_name", "left_anti"), lines.join(later_files, "file_name", "left_semi")
 
 

@@ -12,7 +12,6 @@ from tillroll.jobs.home import Home
 from tillroll.operators import quality_log
 from tillroll.plans import shared_sql as sql
 from tillroll.plans.quality import BATCH_SCORES_SQL
-from tillroll.runtime import temporary_folder
 from tillroll.sources import landing
 from tillroll.sources.datasets import load
 from tillroll.streaming import from_changes, from_events, replay
@@ -21,11 +20,12 @@ from tillroll.streaming.medallion import Medallion
 
 
 def _landing_waves(spark: SparkSession, data_dir: str) -> Iterator[DataFrame]:
-    """Land the archived events as JSON files, wave by wave, and give the landing stream after each wave."""
-    with temporary_folder(spark, "landing") as folder:
-        for wave in replay.in_waves(load(spark, data_dir, "landed_events"), "batch_id"):
-            landing.land_replay(wave, folder)
-            yield landing.read_stream(spark, folder, replayed=True)
+    """Land the archived events as JSON-Lines files, wave by wave, and give their stream after each wave.
+
+    Beside its nine text fields, each event says where it first arrived, so that the same copy of a line wins.
+    """
+    events = landing.as_sent(load(spark, data_dir, "landed_events").drop("ingested_at"))
+    return replay.deliveries(events, "batch_id", file_format="json")
 
 
 def _drain(job: Medallion, events: DataFrame) -> None:

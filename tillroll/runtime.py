@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.sources import files
 
 T = TypeVar("T")
+MAX_ACTIONS_AT_ONCE = 8
 
 
 def session_builder(app_name: str) -> SparkSession.Builder:
@@ -61,7 +62,11 @@ def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Write rows to scratch space and read them back: lineage is cut, and no executor holds the only copy."""
+    """Write rows to scratch space and read them back.
+
+    Their lineage is cut and no executor holds the only copy. Spark also learns their size, and so broadcasts them
+    in a join if they are small and shuffles if they are not.
+    """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark, purpose)}/rows"
     rows.write.parquet(path)
@@ -78,8 +83,21 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def default_setting(spark: SparkSession, key: str, value: object) -> Iterator[None]:
+    """Give a session setting a value for the length of a block, unless the user has chosen one."""
+    is_chosen = spark.conf.get(key, None) is not None
+    if not is_chosen:
+        spark.conf.set(key, str(value))
+    try:
+        yield
+    finally:
+        if not is_chosen:
+            spark.conf.unset(key)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent Spark actions side by side. All of them end before the first failure is raised."""
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(MAX_ACTIONS_AT_ONCE) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]

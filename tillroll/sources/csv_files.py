@@ -6,6 +6,7 @@ from pyspark.sql.types import StructType
 
 from tillroll import schemas
 from tillroll.functions import records
+from tillroll.runtime import materialize
 
 # Quotes are doubled, backslashes are ordinary characters and outer spaces belong to the text.
 _DIALECT = {
@@ -46,7 +47,7 @@ def parse_exports(lines: DataFrame) -> DataFrame:
     )
     split = (
         lines.where("body != ''")
-        .join(headers, "file_name")
+        .join(materialize(headers, "headers"), "file_name")
         .where("line_no != header_no")
         .select("positions", records.csv_fields("body").alias("fields"))
     )

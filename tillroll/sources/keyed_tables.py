@@ -1,10 +1,11 @@
 """Tables with one row per key that are changed by appending, so that a merge writes only what changed.
 
 Late corrections reach back over years. Rewriting every partition they touch would rewrite most of a table at
-each batch. Instead the new rows are appended and combined with the old ones when the table is read, until a
-compaction writes the combined rows out.
+each batch. Instead the new rows are appended and settled against the old ones when the table is read, until a
+compaction writes the settled rows out.
 """
 
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from contextlib import nullcontext
 
@@ -12,68 +13,52 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import changes
-from tillroll.operators.fold import keep_latest
 from tillroll.runtime import cached
 from tillroll.sources.tables import VERSION, Mark, Table, Version, retry_on_conflict
 
 # Up to this size, shuffling a whole table is cheaper than first finding out which of its rows are needed.
 SMALL_TABLE_BYTES = 256 * 2**20
-# At most this many 8-byte key hashes are broadcast. Beyond that, the table is shuffled instead.
-MAX_BROADCAST_KEYS = 2_000_000
+# Rows are counted before they are broadcast, as whole keys or as 8-byte hashes. More than this are shuffled.
+MAX_BROADCAST_KEYS = 500_000
+MAX_BROADCAST_HASHES = 2_000_000
 
 
-class KeyedTable(Table):
-    """A table whose stored rows ``combine`` reduces to one per key.
+class KeyedTable(Table, ABC):
+    """A table whose stored rows settle to one per key.
 
-    ``combine`` must be associative and keep the table's columns; it may order rows by ``table_version``.
-    Rows given to ``overwrite`` must be combined already. If the table is partitioned, all rows of a key must
-    have the same partition value or null, and there should be few such values, as with months or days.
+    If it is partitioned, then by one column with few values, such as the month, in which all rows of a key
+    agree or are null.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        key: Sequence[str],
-        combine: Callable[[DataFrame], DataFrame],
-        **partitioning: Sequence[str],
-    ):
-        super().__init__(spark, path, schema, key, **partitioning)
-        self.combine = combine
-
     def read(self, version: Version | None = None) -> DataFrame:
-        """One row per key. Of a large table, only the rows of recently changed keys are shuffled."""
+        """One row per key."""
         version = version or self.latest()
-        if version.base == version.number:
-            return super().read(version)
-        if version.base and _is_large(version):
-            base, recent = self._base(version), self._recent(version)
-            if recent.count() <= MAX_BROADCAST_KEYS:
-                changed = self._combined(self._match(base, recent, "left_semi").unionByName(recent))
-                return self._match(base, recent, "left_anti").drop(VERSION).unionByName(changed)
-        return self._combined(self.stored(version))
+        return self._current(self.stored(version), version)
 
-    def lookup(self, wanted: DataFrame, version: Version | None = None, prune_by: str | None = None) -> DataFrame:
+    def lookup(self, wanted: DataFrame, version: Version | None = None) -> DataFrame:
         """The current rows for the keys in ``wanted``, and perhaps others.
 
-        With ``prune_by``, a large table is read only where that column is null or has a value found in ``wanted``.
+        Of a large table, only the partitions of the wanted rows are read, and if those rows are few, only
+        their matches leave the scan.
         """
         version = version or self.latest()
         if not _is_large(version):
             return self.read(version)
         rows = self.stored(version)
-        if prune_by:
-            count, values = wanted.agg(F.count("*"), F.collect_set(prune_by)).first()
-            rows = rows.where(F.col(prune_by).isin(values) | F.isnull(prune_by))
-        else:
-            count = wanted.count()
-        if count <= MAX_BROADCAST_KEYS:
+        count, *partitions = wanted.agg(F.count("*"), *map(F.collect_set, self.partition_by)).first()
+        for column, values in zip(self.partition_by, partitions):
+            rows = rows.where(F.col(column).isin(values) | F.isnull(column))
+        if count <= MAX_BROADCAST_HASHES:
             rows = self._match(rows, wanted, "left_semi")
-        return rows.drop(VERSION) if version.base == version.number else self._combined(rows)
+        return self._current(rows, version)
 
-    def _combined(self, rows: DataFrame) -> DataFrame:
-        return self.combine(rows).selectExpr(*(name for name in rows.columns if name != VERSION))
+    @abstractmethod
+    def _settle(self, rows: DataFrame, version: Version) -> DataFrame:
+        """Reduce all the stored rows of some keys to one row each."""
+
+    def _current(self, rows: DataFrame, version: Version) -> DataFrame:
+        settled = rows if version.base == version.number else self._settle(rows, version)
+        return settled.selectExpr(*(name for name in rows.columns if name != VERSION))
 
     def _match(self, rows: DataFrame, few: DataFrame, how: str) -> DataFrame:
         """Filter rows by the hashed keys of ``few``. A collision only sends a row the longer way."""
@@ -81,45 +66,90 @@ class KeyedTable(Table):
         return rows.join(hashes, F.xxhash64(*self.key) == F.col("key_hash"), how)
 
 
+class FoldedTable(KeyedTable):
+    """A keyed table to which deltas are appended. ``combine`` reduces the rows of each key to one.
+
+    ``combine`` must be associative and keep the table's columns; it may order rows by ``table_version``.
+    Rows given to ``overwrite`` must be combined already.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, key: Sequence[str], combine: Callable[[DataFrame], DataFrame]
+    ):
+        super().__init__(spark, path, schema, key)
+        self.combine = combine
+
+    def read(self, version: Version | None = None) -> DataFrame:
+        """One row per key. Of a large table, only the rows of recently changed keys are shuffled."""
+        version = version or self.latest()
+        if 0 < version.base < version.number and _is_large(version):
+            base, recent = self._base(version), self._recent(version)
+            if recent.count() <= MAX_BROADCAST_HASHES:
+                changed = self._current(self._match(base, recent, "left_semi").unionByName(recent), version)
+                return self._match(base, recent, "left_anti").drop(VERSION).unionByName(changed)
+        return super().read(version)
+
+    def _settle(self, rows: DataFrame, version: Version) -> DataFrame:
+        return self.combine(rows)
+
+
 class UpsertTable(KeyedTable):
     """A keyed table in which new rows replace old ones and which keeps its change feed.
 
-    What an upsert appends is its change feed, and a key's current row is its newest image there. So the table
-    and its feed are one write and cannot disagree. ``step`` is the column that orders the changes of a write.
+    What an upsert appends is its change feed, and the current rows are the images that no later update has taken
+    back. So the table and its feed are one write and cannot disagree. ``step`` is the column that orders the
+    changes within a write.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, key: Sequence[str], step: str, **partitioning: Sequence[str]
+        self, spark: SparkSession, path: str, schema: str, key: Sequence[str], step: str, partition_by: Sequence[str] = ()
     ):
-        super().__init__(spark, path, f"{schema}, change_type string", key, self._newest_images, **partitioning)
+        super().__init__(spark, path, f"{schema}, change_type string", key, partition_by)
         self.step = step
 
     @retry_on_conflict
-    def upsert(
-        self, rows: DataFrame, mark: Mark | None = None, prune_by: str | None = None, only_later: bool = False
-    ) -> None:
-        """Replace the rows with known keys and insert the others. ``rows`` has one row per key and step.
+    def replace_all(self, rows: DataFrame) -> None:
+        """Make rows with distinct keys the table's contents."""
+        self._write_whole(rows, self.latest().without_marks(), None)
+
+    @retry_on_conflict
+    def upsert(self, rows: DataFrame, mark: Mark | None = None, only_later: bool = False) -> None:
+        """Replace the rows with known keys and insert the others, or create the table. Keys must be distinct.
 
         With ``only_later``, a row is ignored unless its step comes after that of the row it would replace.
         """
         seen = self.latest()
-        if seen.includes(mark):
-            return
-        with cached(rows) if _is_large(seen) else nullcontext():
-            held = self.lookup(rows, seen, prune_by)
-            if only_later:
-                steps = rows.join(held.select(*self.key, F.col(self.step).alias("held_step")), self.key, "left")
-                rows = steps.where(f"held_step IS NULL OR held_step < {self.step}").drop("held_step")
-            self.write(changes.change_feed(held, rows, self.key, self.step), seen, mark)
+        if seen.number == 0:
+            self._write_whole(rows, seen, mark)
+        elif not seen.includes(mark):
+            with cached(rows) if _is_large(seen) else nullcontext():
+                held = self.lookup(rows, seen)
+                self.write(changes.upsert_feed(held, rows, self.key, self.step, only_later), seen, mark)
+
+    @retry_on_conflict
+    def upsert_in_steps(self, rows: DataFrame, mark: Mark | None = None) -> None:
+        """Upsert step after step in one write, keeping the changes of each. A large table reads ``rows`` thrice."""
+        seen = self.latest()
+        if not seen.includes(mark):
+            self.write(changes.stepwise_feed(self.lookup(rows, seen), rows, self.key, self.step), seen, mark)
 
     def count(self) -> int:
-        """The number of keys, without combining rows: every key is in the base or was inserted once since."""
+        """The number of keys, without settling rows: every key is in the base or has been inserted once since."""
         version = self.latest()
-        is_first_image = (F.col(VERSION) == version.base) | (F.col("change_type") == changes.INSERT)
-        return self.stored(version).where(is_first_image).count()
-
-    def _newest_images(self, feed: DataFrame) -> DataFrame:
-        return keep_latest(feed.where(F.col("change_type") != changes.BEFORE), self.key, [VERSION, self.step])
+        return self.stored(version).where(f"{VERSION} = {version.base} OR change_type = '{changes.INSERT}'").count()
+
+    def _write_whole(self, rows: DataFrame, seen: Version, mark: Mark | None) -> None:
+        arranged = rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
+        self.write(changes.as_inserts(arranged), seen, mark, whole=True)
+
+    def _settle(self, rows: DataFrame, version: Version) -> DataFrame:
+        moment = f"struct({VERSION}, {self.step})"
+        updates = self._recent(version).where(f"change_type = '{changes.BEFORE}'")
+        strategy = "broadcast" if updates.count() <= MAX_BROADCAST_KEYS else "merge"
+        taken_back = updates.selectExpr(*(f"{name} AS updated_{name}" for name in self.key), f"{moment} AS updated_at")
+        is_older = " AND ".join([*(f"{name} = updated_{name}" for name in self.key), f"{moment} < updated_at"])
+        images = rows.where(f"change_type != '{changes.BEFORE}'")
+        return images.join(taken_back.hint(strategy), F.expr(is_older), "left_anti")
 
 
 def _is_large(version: Version) -> bool:

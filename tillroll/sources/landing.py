@@ -12,9 +12,6 @@ from tillroll.sources import files
 FINISHED_SUFFIX = ".json"
 EVENTS_PER_FILE = 1000
 
-# A replayed event says in these members where it first arrived, so that the same copy of a line wins again.
-_ARRIVAL_MEMBERS = {"_batch_id": "bigint", "_source_file": "string", "_line_no": "bigint"}
-
 
 def is_finished(file_name: str) -> Column:
     """Whether a file is complete. Senders write under another name, such as ``x.json.tmp``, and then rename."""
@@ -35,18 +32,9 @@ def parse_events(lines: DataFrame, members: Sequence[str] = schemas.EVENT_FIELDS
     )
 
 
-def read_stream(
-    spark: SparkSession, folder: str, members: Sequence[str] = schemas.EVENT_FIELDS, replayed: bool = False
-) -> DataFrame:
-    """The events of the finished files in a landing folder, as a stream in which every member is text.
-
-    ``replayed`` events were written by ``land_replay`` and keep their first arrival.
-    """
-    lines = _stream_lines(spark, folder).where(is_finished("file_name"))
-    if not replayed:
-        return parse_events(lines, members)
-    arrival = (f"CAST({member} AS {kind}) AS {member[1:]}" for member, kind in _ARRIVAL_MEMBERS.items())
-    return parse_events(lines, [*members, *_ARRIVAL_MEMBERS]).selectExpr(*arrival, *map(str.lower, members))
+def read_stream(spark: SparkSession, folder: str, members: Sequence[str] = schemas.EVENT_FIELDS) -> DataFrame:
+    """The events of the finished files in a landing folder, as a stream in which every member is text."""
+    return parse_events(_stream_lines(spark, folder).where(is_finished("file_name")), members)
 
 
 def _stream_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,10 +58,14 @@ def with_arrival(events: DataFrame, batch_id: int) -> DataFrame:
     return events.toDF(*map(str.lower, events.columns)).selectExpr(*missing, "*")
 
 
+def as_sent(events: DataFrame) -> DataFrame:
+    """Bronze rows with their event columns spelled as in landed files."""
+    return events.withColumnsRenamed(dict(zip(schemas.EVENT_COLUMNS, schemas.EVENT_FIELDS)))
+
+
 def land(events: DataFrame, folder: str, events_per_file: int = EVENTS_PER_FILE) -> None:
     """Add events to a landing folder. Spark moves the files in only when they are complete."""
-    named = events.selectExpr(*(f"{member.lower()} AS {member}" for member in schemas.EVENT_FIELDS))
-    named.write.mode("append").options(maxRecordsPerFile=events_per_file, ignoreNullFields=False).json(folder)
+    as_sent(events).write.mode("append").options(maxRecordsPerFile=events_per_file, ignoreNullFields=False).json(folder)
 
 
 def read_landed(spark: SparkSession, folder: str) -> DataFrame:
@@ -82,13 +74,6 @@ def read_landed(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(schema).json(folder).toDF(*schemas.EVENT_COLUMNS)
 
 
-def land_replay(bronze_rows: DataFrame, folder: str) -> None:
-    """Land archived bronze rows again, each with the batch, file and line in which it first arrived."""
-    members = (f"{member.lower()} AS {member}" for member in schemas.EVENT_FIELDS)
-    arrival = (f"{member[1:]} AS {member}" for member in _ARRIVAL_MEMBERS)
-    bronze_rows.selectExpr(*members, *arrival).write.mode("append").json(folder)
-
-
 def restore(lines: DataFrame, folder: str) -> None:
     """Put archived lines (``file_name``, ``line_no``, ``body``) back into an otherwise unused landing folder.
 

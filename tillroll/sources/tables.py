@@ -57,6 +57,9 @@ class Version:
         """Whether the rows that come with a mark are in the table already."""
         return mark is not None and mark.source in self.marks and mark.position <= self.marks[mark.source]
 
+    def without_marks(self) -> "Version":
+        return replace(self, marks={})
+
 
 def retry_on_conflict(write: Callable) -> Callable:
     """Decorate a function that reads a table and then writes it: it starts over if another writer came between."""
@@ -141,7 +144,7 @@ class Table:
     @retry_on_conflict
     def overwrite(self, rows: DataFrame, mark: Mark | None = None) -> None:
         """Replace the contents, the schema and the marks."""
-        self.write(rows, replace(self.latest(), marks={}), mark, whole=True)
+        self.write(rows, self.latest().without_marks(), mark, whole=True)
 
     @retry_on_conflict
     def follow(self, source: "Table", derive: Callable[[DataFrame], DataFrame]) -> None:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillroll import schemas
 from tillroll.operators import changes, rollups
-from tillroll.sources.keyed_tables import KeyedTable
+from tillroll.sources.keyed_tables import FoldedTable
 from tillroll.sources.tables import Mark, Table
 from tillroll.streaming.job import StreamJob
 
@@ -19,7 +19,7 @@ class CustomerRollup(StreamJob):
     name = "customer_rollup"
 
     @cached_property
-    def customers(self) -> KeyedTable:
+    def customers(self) -> FoldedTable:
         schema = "customer_id bigint, opening_cents double, change_cents double, last_version bigint"
         policies = {"counts": ["opening_cents", "change_cents"], "greatest": ["last_version"]}
         return self.home.rollup("customers", schema, ["customer_id"], **policies)
@@ -44,10 +44,10 @@ class Replica(StreamJob):
     name = "replica"
 
     @cached_property
-    def lines(self) -> KeyedTable:
+    def lines(self) -> FoldedTable:
         schema = f"{schemas.LINE}, commit_version bigint, change_type string"
         decide = partial(changes.deciding_changes, key=["line_key"])
-        return KeyedTable(self.home.spark, f"{self.home.path}/silver/replica", schema, ["line_key"], decide)
+        return FoldedTable(self.home.spark, f"{self.home.path}/silver/replica", schema, ["line_key"], decide)
 
     def process(self, batch: DataFrame, mark: Mark) -> None:
         feed = batch.selectExpr(*schemas.names(schemas.LINE), "commit_version", "change_type")

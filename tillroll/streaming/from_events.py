@@ -1,23 +1,23 @@
 """Streaming jobs on raw sales events. Each takes any stream with the landing columns.
 
 A copy of a line may come years after the first, so no watermark could bound a de-duplication state. Jobs that
-must count each line once therefore upsert into silver, which remembers every line in storage, and add only
-silver's signed changes to their totals.
+must count each line once therefore remember lines in a stored table, not in the state store.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from typing import ClassVar
 
 from pyspark.sql import DataFrame
 
 from tillroll import schemas
 from tillroll.jobs import quality_checks, silver, totals
-from tillroll.operators import cleaning, estimates, rollups
+from tillroll.operators import cleaning, estimates, gold, rollups
 from tillroll.operators.quality import Rule
 from tillroll.rules import LINE_RULES
 from tillroll.sources import landing
-from tillroll.sources.keyed_tables import KeyedTable
+from tillroll.sources.keyed_tables import FoldedTable, UpsertTable
 from tillroll.sources.tables import VERSION, Mark, Table
 from tillroll.streaming.job import StreamJob
 
@@ -26,11 +26,9 @@ class SilverUpsert(StreamJob):
     """Keeps silver free of duplicates, with the latest copy of each line."""
 
     name = "silver_upsert"
-    per_batch = False
 
     def process(self, batch: DataFrame, mark: Mark) -> None:
-        events = landing.with_arrival(batch, mark.position)
-        silver.upsert(self.home, cleaning.sales_lines(events, self.per_batch), mark)
+        silver.upsert(self.home, landing.with_arrival(batch, mark.position), mark)
 
     def tables(self) -> Sequence[Table]:
         return [self.home.silver]
@@ -39,109 +37,137 @@ class SilverUpsert(StreamJob):
         return silver.lines(self.home)
 
 
-class ProductTotals(SilverUpsert):
+class LineRollup(StreamJob):
+    """A job that counts each line once. It upserts lines into a ledger, and its totals follow the ledger's feed.
+
+    The ledger is silver without the hashed key and with only the ``details`` that the job needs, which makes it
+    about a tenth of the size.
+    """
+
+    details: ClassVar[Sequence[str]] = ()
+
+    @cached_property
+    def ledger(self) -> UpsertTable:
+        return self.home.ledger(self.name, self.details)
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        unneeded = (name for name in schemas.LINE_DETAILS if name not in self.details)
+        return cleaning.valid(cleaning.typed(stream)).drop("line_amount", *unneeded)
+
+    def process(self, batch: DataFrame, mark: Mark) -> None:
+        lines = cleaning.distinct_lines(landing.with_arrival(batch, mark.position), self.details)
+        self.ledger.upsert(silver.with_period(lines), mark)
+
+
+class ProductTotals(LineRollup):
     """Keeps the revenue and units of each product."""
 
     name = "product_totals"
+    details = ("description",)
 
     def process(self, batch: DataFrame, mark: Mark) -> None:
         super().process(batch, mark)
-        totals.update_products(self.home)
+        self.home.products.follow(self.ledger, gold.product_deltas)
 
     def tables(self) -> Sequence[Table]:
-        return [*super().tables(), self.home.products]
+        return [self.ledger, self.home.products]
 
     def result(self) -> DataFrame:
         return totals.products(self.home)
 
 
-class DailyRevenue(SilverUpsert):
+class DailyRevenue(LineRollup):
     """Keeps sales by invoice day. A late line revises its own day."""
 
     name = "daily_revenue"
 
     @cached_property
-    def days(self) -> KeyedTable:
+    def days(self) -> FoldedTable:
         schema = "sale_date date, lines bigint, units bigint, revenue double"
         return self.home.rollup("days", schema, ["sale_date"], counts=["lines", "units"], amounts=["revenue"])
 
     def process(self, batch: DataFrame, mark: Mark) -> None:
         super().process(batch, mark)
-        self.days.follow(self.home.silver, rollups.daily_deltas)
+        self.days.follow(self.ledger, rollups.daily_deltas)
 
     def tables(self) -> Sequence[Table]:
-        return [*super().tables(), self.days]
+        return [self.ledger, self.days]
 
     def result(self) -> DataFrame:
         return self.days.read()
 
 
-class CountryRollup(SilverUpsert):
+class CountryRollup(LineRollup):
     """Keeps lines, revenue and distinct orders by country, and moves them when a line's country is corrected."""
 
     name = "country_rollup"
-    _SCHEMA = "country string, lines bigint, revenue double, orders bigint"
-    _SUMS = {"counts": ["lines", "orders"], "amounts": ["revenue"]}
+    details = ("country",)
 
     @cached_property
-    def invoices(self) -> KeyedTable:
+    def invoices(self) -> FoldedTable:
         """How many lines each invoice has in each country, which tells when it enters or leaves one."""
-        schema = f"invoice_no string, {self._SCHEMA}"
-        return self.home.rollup("country_invoices", schema, ["invoice_no", "country"], **self._SUMS)
+        return self._sums("country_invoices", "invoice_no string, country string")
 
     @cached_property
-    def countries(self) -> KeyedTable:
-        return self.home.rollup("countries", self._SCHEMA, ["country"], **self._SUMS)
+    def countries(self) -> FoldedTable:
+        return self._sums("countries", "country string")
 
     def process(self, batch: DataFrame, mark: Mark) -> None:
         super().process(batch, mark)
-        self.invoices.follow(self.home.silver, self._moves)
+        self.invoices.follow(self.ledger, self._moves)
         self.countries.follow(self.invoices, self.countries.combine)
 
-    def _moves(self, feed: DataFrame) -> DataFrame:
-        deltas = rollups.country_invoice_deltas(feed)
-        return rollups.with_order_moves(deltas, self.invoices.lookup(feed))
-
     def tables(self) -> Sequence[Table]:
-        return [*super().tables(), self.invoices, self.countries]
+        return [self.ledger, self.invoices, self.countries]
 
     def result(self) -> DataFrame:
         return self.countries.read().where("lines > 0")
 
+    def _sums(self, name: str, key: str) -> FoldedTable:
+        schema = f"{key}, lines bigint, revenue double, orders bigint"
+        return self.home.rollup(name, schema, schemas.names(key), counts=["lines", "orders"], amounts=["revenue"])
 
-class DashboardHistory(SilverUpsert):
+    def _moves(self, feed: DataFrame) -> DataFrame:
+        return rollups.with_order_moves(rollups.country_invoice_deltas(feed), self.invoices.lookup(feed))
+
+
+class DashboardHistory(LineRollup):
     """Keeps the headline KPIs as they stood after each batch, however many batches a trigger brings."""
 
     name = "dashboard_history"
-    per_batch = True
 
     @cached_property
-    def orders(self) -> KeyedTable:
+    def orders(self) -> FoldedTable:
         """The invoices that have been counted as orders."""
         schema = "invoice_no string, batch_id bigint, revenue double, orders bigint"
         policies = {"amounts": ["revenue"], "counts": ["orders"], "greatest": ["batch_id"]}
         return self.home.rollup("orders", schema, ["invoice_no"], **policies)
 
     @cached_property
-    def history(self) -> KeyedTable:
+    def history(self) -> FoldedTable:
         schema = "snapshot_version bigint, total_revenue double, total_orders bigint, avg_order_value double"
         key, *kpis = schemas.names(schema)
         return self.home.rollup("snapshot_history", schema, [key], latest=kpis, order=[VERSION])
 
-    def process(self, batch: DataFrame, mark: Mark) -> None:
-        super().process(batch, mark)
-        self.orders.follow(self.home.silver, self._new_orders)
-        self.history.follow(self.orders, lambda deltas: rollups.extend_history(self.history.read(), deltas, batch))
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        """Invalid rows are kept this far, because a batch of nothing else still gets its snapshot."""
+        return cleaning.typed(stream).drop("line_amount", *schemas.LINE_DETAILS)
 
-    def _new_orders(self, feed: DataFrame) -> DataFrame:
-        return rollups.with_new_orders(rollups.order_deltas(feed), self.orders.lookup(feed))
+    def process(self, batch: DataFrame, mark: Mark) -> None:
+        rows = landing.with_arrival(batch, mark.position)
+        super().process(cleaning.valid(rows), mark)
+        self.orders.follow(self.ledger, self._new_orders)
+        self.history.follow(self.orders, lambda deltas: rollups.extend_history(self.history.read(), deltas, rows))
 
     def tables(self) -> Sequence[Table]:
-        return [*super().tables(), self.orders, self.history]
+        return [self.ledger, self.orders, self.history]
 
     def result(self) -> DataFrame:
         return self.history.read()
 
+    def _new_orders(self, feed: DataFrame) -> DataFrame:
+        return rollups.with_new_orders(rollups.order_deltas(feed), self.orders.lookup(feed))
+
 
 @dataclass
 class QualityControl(StreamJob):
@@ -170,7 +196,7 @@ class CountryReach(StreamJob):
     output_mode = "update"
 
     @cached_property
-    def countries(self) -> KeyedTable:
+    def countries(self) -> FoldedTable:
         schema = "country string, valid_rows bigint, approx_customers bigint, approx_invoices bigint"
         key, *counts = schemas.names(schema)
         return self.home.rollup("country_reach", schema, [key], latest=counts, order=[VERSION])
@@ -179,6 +205,7 @@ class CountryReach(StreamJob):
         return estimates.country_reach(cleaning.valid(cleaning.typed(stream)))
 
     def process(self, batch: DataFrame, mark: Mark) -> None:
+        """A repeated trigger is written again: Spark needs it computed, and its rows replace their equals."""
         self.countries.append(batch)
 
     def tables(self) -> Sequence[Table]:

@@ -1,31 +1,57 @@
 """Feeding archived rows to a streaming job in their first order, to backfill it or to try it out."""
 
 from collections.abc import Callable, Iterator
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillroll.runtime import temporary_folder
+from tillroll.runtime import run_together, temporary_folder
+from tillroll.sources import files
 
 # Each wave is one trigger. More waves make each of them smaller and do not change any result.
 WAVES = 2
+MIN_ROWS_PER_FILE = 5_000
+MAX_ROWS_PER_FILE = 2_000_000
 
 
-def in_waves(rows: DataFrame, order: str, waves: int = WAVES) -> Iterator[DataFrame]:
+def in_waves(rows: DataFrame, order: str, waves: int = WAVES) -> list[DataFrame]:
     """Cut rows into ascending ranges of a whole-number column. Rows with the same value stay together."""
-    least, most = rows.agg(F.min(order), F.max(order)).first()
-    if least is None:
-        return
+    return _cut(rows, order, waves)[0]
+
+
+def _cut(rows: DataFrame, order: str, waves: int) -> tuple[list[DataFrame], int]:
+    least, most, count = rows.selectExpr(f"min({order})", f"max({order})", "count(*)").first()
+    if count == 0:
+        return [], 0
     width = (most - least) // waves + 1
-    for start in range(least, most + 1, width):
-        yield rows.where(F.col(order).between(start, min(start + width - 1, most)))
+    starts = range(least, most + 1, width)
+    return [rows.where(F.col(order).between(start, min(start + width - 1, most))) for start in starts], count
 
 
-def through(job: Callable[[DataFrame], StreamingQuery], rows: DataFrame, order: str, waves: int = WAVES) -> None:
-    """Deliver rows wave by wave as files. For each wave, ``job`` resumes from its checkpoint, drains and stops."""
+def deliveries(rows: DataFrame, order: str, file_format: str = "parquet", waves: int = WAVES) -> Iterator[DataFrame]:
+    """Let rows land as files, one whole wave at a time, and give the stream of landed files after each wave."""
     spark = rows.sparkSession
+    parts, count = _cut(rows, order, waves)
+    per_core = count // (waves * spark.sparkContext.defaultParallelism)
+    rows_per_file = min(max(per_core, MIN_ROWS_PER_FILE), MAX_ROWS_PER_FILE)
     with temporary_folder(spark, "replay") as folder:
-        for wave in in_waves(rows, order, waves):
-            wave.write.mode("append").parquet(folder)
-            job(spark.readStream.schema(rows.schema).parquet(folder)).awaitTermination()
+
+        def write(number: int) -> None:
+            writer = parts[number].write.format(file_format).option("maxRecordsPerFile", rows_per_file)
+            writer.save(f"{folder}/waiting/{number}")
+
+        run_together(spark, *(partial(write, number) for number in range(len(parts))))
+        files.make(spark, f"{folder}/landed")
+        reader = spark.readStream.format(file_format).schema(rows.schema).option("recursiveFileLookup", True)
+        for number in range(len(parts)):
+            if not files.rename(spark, f"{folder}/waiting/{number}", f"{folder}/landed/{number}"):
+                raise OSError(f"could not land wave {number} in {folder}")
+            yield reader.load(f"{folder}/landed")
+
+
+def through(job: Callable[[DataFrame], StreamingQuery], rows: DataFrame, order: str, waves: int = WAVES) -> None:
+    """Replay rows through a job. For each wave it resumes from its checkpoint, drains the stream and stops."""
+    for stream in deliveries(rows, order, waves=waves):
+        job(stream).awaitTermination()
