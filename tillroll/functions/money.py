@@ -20,7 +20,12 @@ def _summed_cents(amount: str, where: str | None) -> str:
 
 def total(amount: str, where: str | None = None) -> Column:
     """Aggregate: the sum of the amounts, rounded to cents; 0 without rows."""
-    return F.expr(f"round({_summed_cents(amount, where)}) / 100")
+    return F.expr(total_sql(amount, where))
+
+
+def total_sql(amount: str, where: str | None = None) -> str:
+    """``total`` as text, for use in Spark SQL statements."""
+    return f"round({_summed_cents(amount, where)}) / 100"
 
 
 def total_cents(amount: str, where: str | None = None) -> Column:

@@ -5,6 +5,11 @@ from collections.abc import Collection, Iterator, Mapping
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.functions import money
+from tillroll.jobs import star_schema, totals
+from tillroll.jobs.home import Home
+from tillroll.operators import live, star
+
 # The standard questions, as Spark SQL over the live KPI views.
 QUESTIONS = {
     "totals": "SELECT total_revenue, total_orders, avg_order_value FROM kpi_overview",
@@ -16,14 +21,11 @@ QUESTIONS = {
     "top_customers": "SELECT * FROM kpi_customers ORDER BY lifetime_value DESC, customer_id LIMIT 10",
 }
 
-MONTHLY_REVENUE = """
-    SELECT date_format(month_start, 'yyyy-MM') AS month, double(round(amount, 2)) AS revenue
-    FROM (
-        SELECT trunc(date, 'month') AS month_start, sum(CAST(line_amount AS decimal(28, 6))) AS amount
-        FROM fact_sales
-        WHERE NOT is_cancellation
-        GROUP BY month_start
-    )
+MONTHLY_REVENUE = f"""
+    SELECT left(string(trunc(date, 'month')), 7) AS month, {money.total_sql("line_amount")} AS revenue
+    FROM fact_sales
+    WHERE NOT is_cancellation
+    GROUP BY trunc(date, 'month')
     ORDER BY month
 """
 
@@ -47,6 +49,16 @@ def offer(views: Mapping[str, DataFrame]) -> None:
         rows.createOrReplaceTempView(name)
 
 
+def live_views(home: Home) -> dict[str, DataFrame]:
+    """The four live KPI views over a home's running totals."""
+    return live.views(totals.invoices(home), totals.products(home))
+
+
+def star_views(home: Home) -> dict[str, DataFrame]:
+    """The eight tables of a home's star schema, as last written."""
+    return {name: star_schema.read(home, name) for name in star.TABLES}
+
+
 def ask(spark: SparkSession, question: str) -> DataFrame:
     """Answer one of ``QUESTIONS`` from the offered views."""
     return spark.sql(QUESTIONS[question])

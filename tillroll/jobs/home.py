@@ -9,7 +9,7 @@ from tillroll import schemas
 from tillroll.operators import cleaning, gold, quality_log, snapshot
 from tillroll.operators.fold import fold
 from tillroll.runtime import scratch_folder
-from tillroll.sources.keyed_tables import FoldedTable, UpsertTable
+from tillroll.sources.keyed_tables import KeyedTable, UpsertTable
 from tillroll.sources.tables import VERSION, Table
 
 
@@ -35,9 +35,9 @@ class Home:
     def gold_path(self, table_name: str) -> str:
         return f"{self.path}/gold/{table_name}"
 
-    def rollup(self, name: str, schema: str, key: Sequence[str], **policies: Sequence[str]) -> FoldedTable:
+    def rollup(self, name: str, schema: str, key: Sequence[str], **policies: Sequence[str]) -> KeyedTable:
         """A gold table whose appended rows are combined by the column policies of ``fold``."""
-        return FoldedTable(self.spark, self.gold_path(name), schema, key, partial(fold, key=key, **policies))
+        return KeyedTable(self.spark, self.gold_path(name), schema, key, partial(fold, key=key, **policies))
 
     def ledger(self, name: str, details: Sequence[str]) -> UpsertTable:
         """A narrow silver table that knows lines by their identity and holds only some of their details."""
@@ -65,10 +65,10 @@ class Home:
         return self._lines("lines", schemas.LINE, ["line_key"])
 
     @cached_property
-    def invoices(self) -> FoldedTable:
+    def invoices(self) -> KeyedTable:
         """The net amount and the details of each invoice."""
         schema = f"{schemas.INVOICE}, commit_version bigint"
-        return FoldedTable(
+        return KeyedTable(
             self.spark,
             self.gold_path("invoices"),
             schema,
@@ -77,10 +77,10 @@ class Home:
         )
 
     @cached_property
-    def products(self) -> FoldedTable:
+    def products(self) -> KeyedTable:
         """The net revenue and units of each product."""
         schema = f"{schemas.PRODUCT}, commit_version bigint"
-        return FoldedTable(
+        return KeyedTable(
             self.spark,
             self.gold_path("products"),
             schema,
@@ -92,9 +92,7 @@ class Home:
     def quality_runs(self) -> Table:
         """The run log: one quality result per batch and rule, stored by date."""
         schema = f"{schemas.QUALITY_RUN}, passed_percent double, quality_date string"
-        by_date = ["quality_date"]
-        path = f"{self.path}/quality/runs"
-        return Table(self.spark, path, schema, ["batch_id"], partition_by=by_date, partition_appends_by=by_date)
+        return Table(self.spark, f"{self.path}/quality/runs", schema, ["batch_id"], partition_by=["quality_date"])
 
     @cached_property
     def imported_results(self) -> UpsertTable:
@@ -103,10 +101,10 @@ class Home:
         return UpsertTable(self.spark, path, schemas.QUALITY_RUN, quality_log.RUN_KEY, step="generated_ts")
 
     @cached_property
-    def quality_control(self) -> FoldedTable:
+    def quality_control(self) -> KeyedTable:
         """Each rule's totals over all batches."""
         path = f"{self.path}/quality/control"
-        return FoldedTable(self.spark, path, quality_log.STORED_CONTROL, ["rule_id"], quality_log.fold_control)
+        return KeyedTable(self.spark, path, quality_log.STORED_CONTROL, ["rule_id"], quality_log.fold_control)
 
     @cached_property
     def snapshot(self) -> Table:

@@ -2,7 +2,7 @@
 
 import logging
 import math
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, Window
@@ -10,14 +10,16 @@ from pyspark.sql import functions as F
 
 from tillroll.jobs.home import Home
 from tillroll.runtime import materialize, run_together
-from tillroll.sources.tables import Table
+from tillroll.sources.tables import Table, Version, retry_on_conflict
 
 log = logging.getLogger(__name__)
 
 EVERY_BATCHES = 50
 RETAIN_HOURS = 168
-MIN_FILE_BYTES = 16 * 2**20
+MIN_FILE_BYTES = 2 * 2**20
 MAX_FILE_BYTES = 256 * 2**20
+# A compacted folder is rewritten only if it is small, or at most this many times as large as all that came after it.
+REWRITE_RATIO = 4
 
 
 def is_due(previous_batch: int, batch: int, every: int = EVERY_BATCHES) -> bool:
@@ -30,27 +32,43 @@ def data_files(table: Table) -> int:
     return len(table.stored().inputFiles())
 
 
-def compact(table: Table) -> None:
+@retry_on_conflict
+def compact(table: Table, whole: bool = True) -> None:
     """Rewrite a table into fewer files that each hold one sorted range of keys.
 
-    The old files go on counting until the new ones are committed, so a stop loses nothing.
+    Unless ``whole``, large folders of earlier compactions stay as they are, so that regular upkeep costs in
+    proportion to what is new. The old files go on counting until the new ones are committed, so a stop loses nothing.
     """
-    version = table.latest()
-    if not version.number or not table.key:
+    seen = table.latest()
+    if not table.key or not (seen.number if whole else seen.appends):
         return
-    bytes_per_core = version.size / table.spark.sparkContext.defaultParallelism
-    wanted = math.ceil(version.size / min(max(bytes_per_core, MIN_FILE_BYTES), MAX_FILE_BYTES))
-    ranges = max(min(wanted, data_files(table) - 1), math.ceil(version.size / MAX_FILE_BYTES), 1)
+    keep = 0 if whole else _bases_to_keep(seen)
+    size = seen.size - sum(seen.base_bytes[:keep])
+    busy_cores = min(table.spark.sparkContext.defaultParallelism, size // MIN_FILE_BYTES)
+    ranges = max(min(busy_cores, data_files(table) - 1), math.ceil(size / MAX_FILE_BYTES), 1)
     order = [*table.partition_by, *table.key]
-    table.rearrange(lambda rows: rows.repartitionByRange(ranges, *order).sortWithinPartitions(*order))
+    table.rewrite(seen, lambda rows: rows.repartitionByRange(ranges, *order).sortWithinPartitions(*order), keep)
 
 
-def maintain(tables: Sequence[Table], retain_hours: float = RETAIN_HOURS) -> dict[str, Exception]:
-    """Compact each table by its key and expire its old folders. Failures are logged and returned by table name."""
+def _bases_to_keep(version: Version) -> int:
+    keep, newer_bytes = len(version.bases), version.appended_bytes
+    while keep and version.base_bytes[keep - 1] <= max(REWRITE_RATIO * newer_bytes, MAX_FILE_BYTES):
+        keep -= 1
+        newer_bytes += version.base_bytes[keep]
+    return keep
+
+
+def maintain(
+    tables: Sequence[Table], retain_hours: float = RETAIN_HOURS, whole: Collection[Table] = ()
+) -> dict[str, Exception]:
+    """Compact each table, those in ``whole`` entirely, and expire its old folders.
+
+    A failure is logged and returned under its table's name, and the other tables go on.
+    """
 
     def tend(table: Table) -> Exception | None:
         try:
-            compact(table)
+            compact(table, table in whole)
             _report_left(table, table.expire(retain_hours))
         except Exception as failure:
             log.exception("maintenance of %s failed", table.name)
@@ -58,13 +76,14 @@ def maintain(tables: Sequence[Table], retain_hours: float = RETAIN_HOURS) -> dic
         return None
 
     outcomes = run_together(tables[0].spark, *(partial(tend, table) for table in tables))
-    return {table.name: failure for table, failure in zip(tables, outcomes) if failure}
+    return {table.name: failure for table, failure in zip(tables, outcomes, strict=True) if failure}
 
 
-def run(home: Home, retain_hours: float = RETAIN_HOURS) -> dict[str, Exception]:
-    """Maintain the tables of a home that every batch writes to and reads again."""
-    tables = [home.silver, home.invoices, home.products, home.quality_runs, home.quality_control, home.snapshot]
-    return maintain(tables, retain_hours)
+def run(home: Home, retain_hours: float = RETAIN_HOURS, whole: bool = False) -> dict[str, Exception]:
+    """Maintain the tables of a home that every batch writes to and reads again. Bronze is never rewritten."""
+    read_by_every_snapshot = [home.invoices, home.products, home.quality_control]
+    tables = [home.silver, home.quality_runs, home.snapshot, *read_by_every_snapshot]
+    return maintain(tables, retain_hours, whole=tables if whole else read_by_every_snapshot)
 
 
 def expire_history(history: Table, retain_hours: float = RETAIN_HOURS) -> DataFrame:
@@ -86,8 +105,8 @@ def expire_history(history: Table, retain_hours: float = RETAIN_HOURS) -> DataFr
 
 
 def _report_left(table: Table, folders: Sequence[str]) -> None:
-    for folder in folders:
-        log.warning("%s no longer needs %s, which an earlier run wrote; it can be deleted", table.name, folder)
+    if folders:
+        log.warning("%s no longer needs these folders of earlier runs: %s", table.name, " ".join(folders))
 
 
 def overlapping_files(table: Table) -> DataFrame:

@@ -78,5 +78,5 @@ def import_results(home: Home, runs: DataFrame) -> None:
     replaces the one there, and only the difference reaches the totals; an earlier or equal one changes nothing.
     """
     results = quality_log.counted(runs.selectExpr(*schemas.names(schemas.QUALITY_RUN)))
-    home.imported_results.upsert(results, only_later=True)
+    home.imported_results.upsert(results, wanted=runs, only_later=True)
     home.quality_control.follow(home.imported_results, quality_log.control_deltas)

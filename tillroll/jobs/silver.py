@@ -1,7 +1,7 @@
 """The silver table: one typed, valid row per sales line, in which the latest correction wins.
 
-Silver is stored by month of sale. A line's time is part of its key, so a copy can only match a row of its own
-month, and a merge into a large table reads just the months that it brings.
+Every row is filed under its month of sale, and a compaction makes the months folders. A line's time is part of
+its key, so a copy can only match a row of its own month, and a merge into a large table skips the other months.
 """
 
 from pyspark.sql import DataFrame
@@ -28,8 +28,8 @@ def lines(home: Home) -> DataFrame:
 
 def feed(home: Home, from_batch: int | None = None) -> DataFrame:
     """The inserts and the before and after images that upserts have made, from a batch on."""
-    changes = home.silver.appended().selectExpr("batch_id", "change_type", *_LINE)
-    return changes if from_batch is None else changes.where(F.col("batch_id") >= from_batch)
+    changes = home.silver.history().selectExpr("batch_id", "change_type", *_LINE)
+    return changes.where(F.isnotnull("batch_id") if from_batch is None else F.col("batch_id") >= from_batch)
 
 
 def adopt(home: Home, stored: DataFrame) -> None:
@@ -40,23 +40,28 @@ def adopt(home: Home, stored: DataFrame) -> None:
     """
     rows = with_period(stored.selectExpr(*_LINE, "bigint(NULL) AS batch_id"))
     period = F.when(F.col("line_key") == cleaning.line_key(), F.col("period"))
-    home.silver.replace_all(rows.withColumn("period", period))
+    home.silver.overwrite(rows.withColumn("period", period))
 
 
 def upsert(home: Home, events: DataFrame, mark: Mark | None = None) -> None:
     """Clean bronze rows and upsert the latest copy of each line. The table is created if there is none."""
-    home.silver.upsert(with_period(cleaning.sales_lines(events)), mark)
+    clean = cleaning.sales_lines_to_merge if home.silver.exists() else cleaning.sales_lines
+    home.silver.upsert(with_period(clean(events)), mark, wanted=_keys(events))
 
 
-def upsert_by_batch(home: Home, batch_lines: DataFrame, mark: Mark | None = None) -> None:
-    """Upsert cleaned lines, one per key and ``batch_id``, so that the feed shows what each batch changed."""
-    home.silver.upsert_in_steps(with_period(batch_lines), mark)
+def upsert_by_batch(home: Home, events: DataFrame, mark: Mark | None = None) -> None:
+    """Clean bronze rows and upsert batch after batch, so that the feed shows what each of them changed."""
+    home.silver.upsert_in_steps(with_period(cleaning.sales_lines(events, per_batch=True)), mark, wanted=_keys(events))
+
+
+def _keys(events: DataFrame) -> DataFrame:
+    return with_period(cleaning.keyed(cleaning.typed(events)))
 
 
 def merge_events(home: Home, events: DataFrame, mark: Mark | None = None) -> int:
     """Upsert bronze rows and return the silver row count."""
     upsert(home, events, mark)
-    return home.silver.count()
+    return lines(home).count()
 
 
 def run(home: Home) -> int:
@@ -64,7 +69,7 @@ def run(home: Home) -> int:
     bronze = home.bronze.latest()
     merged = home.silver.latest().marks.get(home.bronze.name, 0)
     if bronze.number == merged:
-        return home.silver.count()
+        return lines(home).count()
     return merge_events(home, home.bronze.added(merged, bronze), Mark(home.bronze.name, bronze.number))
 
 

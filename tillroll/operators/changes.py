@@ -15,9 +15,11 @@ AFTER = "update_postimage"
 
 
 def upsert(held: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
-    """One row per key: an incoming one if there is any, else the held one."""
-    both = held.selectExpr("*", "0 AS turn").unionByName(incoming.selectExpr(*held.columns, "1 AS turn"))
-    return keep_latest(both, key, ["turn"]).drop("turn")
+    """The incoming rows, and the held rows with other keys. Keys must be distinct and not null on either side."""
+    image = _image(held, key)
+    before, after = held.selectExpr(*key, f"{image} AS before"), incoming.selectExpr(*key, f"{image} AS after")
+    merged = before.join(after, list(key), "full").selectExpr(*key, "coalesce(after, before) AS image")
+    return merged.selectExpr(*key, "image.*").select(*held.columns)
 
 
 def as_inserts(rows: DataFrame) -> DataFrame:
@@ -25,6 +27,11 @@ def as_inserts(rows: DataFrame) -> DataFrame:
     return rows.withColumn("change_type", F.lit(INSERT))
 
 
+def new_images(feed: DataFrame) -> DataFrame:
+    """The rows that a feed has put into its table."""
+    return feed.where(f"change_type IN ('{INSERT}', '{AFTER}')")
+
+
 def upsert_feed(
     held: DataFrame, incoming: DataFrame, key: Sequence[str], step: str, only_later: bool = False
 ) -> DataFrame:
@@ -33,7 +40,7 @@ def upsert_feed(
     A new key gives an insert. A known key gives its image before and after, even if the two are equal, but with
     ``only_later`` only if the incoming step is greater than the held one.
     """
-    image = _image(incoming, key, step)
+    image = _image(incoming, [*key, step])
     held_step = [f"{step} AS held_step"] if only_later else []
     images = incoming.selectExpr(*key, step, f"{image} AS after").join(
         _never_broadcast(held.selectExpr(*key, *held_step, f"{image} AS before")), list(key), "left"
@@ -46,7 +53,7 @@ def stepwise_feed(held: DataFrame, incoming: DataFrame, key: Sequence[str], step
 
     ``incoming`` has at most one row per key and step, so a key's window holds no more rows than there are steps.
     """
-    image = _image(incoming, key, step)
+    image = _image(incoming, [*key, step])
     images = (
         incoming.selectExpr(*key, step, f"{image} AS after")
         .withColumn("earlier", F.lag("after").over(Window.partitionBy(*key).orderBy(step)))
@@ -61,8 +68,8 @@ def _never_broadcast(rows: DataFrame) -> DataFrame:
     return rows.hint("merge")
 
 
-def _image(rows: DataFrame, key: Sequence[str], step: str) -> str:
-    return f"struct({', '.join(name for name in rows.columns if name not in (*key, step))})"
+def _image(rows: DataFrame, without: Sequence[str]) -> str:
+    return f"struct({', '.join(name for name in rows.columns if name not in without)})"
 
 
 def _as_changes(images: DataFrame, key: Sequence[str], step: str) -> DataFrame:

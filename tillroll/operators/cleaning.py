@@ -76,7 +76,8 @@ def rejected(events: DataFrame) -> DataFrame:
 def line_key() -> Column:
     """The hex SHA-256 of a line's five identifying values, as text joined by two bars."""
     parts = "invoice_no, stock_code, string(quantity), string(unit_price), nvl(string(invoice_ts), '')"
-    return F.expr(f"sha2(concat_ws('||', {parts}), 256)")
+    # The hash is never null. Saying so keeps a join from computing it once more in a null check.
+    return F.expr(f"nvl(sha2(concat_ws('||', {parts}), 256), '')")
 
 
 def keyed(rows: DataFrame) -> DataFrame:
@@ -104,8 +105,17 @@ def sales_lines(events: DataFrame, per_batch: bool = False) -> DataFrame:
 
     With ``per_batch``, a line is kept once for every batch that brought it.
     """
-    # Grouping by the parts of the key's text equals grouping by the key, but shuffles less and sorts faster.
+    # Grouping by the parts of the key's text equals grouping by the key, but shuffles half as much.
     key = ["invoice_ts", "codes", "quantity", "unit_price", *(["batch_id"] if per_batch else [])]
     copies = valid(typed(events)).selectExpr("*", "concat_ws('||', invoice_no, stock_code) AS codes")
-    others = [name for name in (*_LINE, "batch_id") if name not in (*key, "line_key")]
-    return keyed(fold(copies, key, latest=others, order=schemas.ARRIVAL_ORDER)).selectExpr(*_LINE, "batch_id")
+    return keyed(_latest_copies(copies, key)).selectExpr(*_LINE, "batch_id")
+
+
+def sales_lines_to_merge(events: DataFrame) -> DataFrame:
+    """The same rows as ``sales_lines``, but shuffled by their key, so that a join on it needs no other shuffle."""
+    return _latest_copies(keyed(valid(typed(events))), ["line_key"]).selectExpr(*_LINE, "batch_id")
+
+
+def _latest_copies(copies: DataFrame, key: Sequence[str]) -> DataFrame:
+    others = [name for name in (*schemas.LINE_IDENTITY, *schemas.LINE_DETAILS, "batch_id") if name not in key]
+    return _with_derived_values(fold(copies, key, latest=others, order=schemas.ARRIVAL_ORDER))

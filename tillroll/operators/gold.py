@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions import money
-from tillroll.operators import changes
+from tillroll.operators import changes, cleaning
 from tillroll.operators.cleaning import IS_CANCELLED_INVOICE
-from tillroll.operators.fold import fold
+from tillroll.operators.fold import fold, keep_latest
 
 INVOICE_DETAILS = ("country", "customer_id", "customer_name")
 
@@ -65,13 +65,26 @@ def fold_products(deltas: DataFrame, *order: str) -> DataFrame:
     return fold(deltas, ["stock_code"], amounts=["revenue"], counts=["units"], latest=latest, order=order)
 
 
-def reconcile(opening: DataFrame, feed: DataFrame, closing: DataFrame) -> DataFrame:
+def reconcile(stored: DataFrame, events: DataFrame) -> DataFrame:
+    """Merge events into stored lines in two ways, batch by batch and all at once, and ``compare`` the totals.
+
+    Both ways start from the same two shuffles by key, which Spark runs once. A key has one row per batch by then.
+    """
+    key, columns = ["line_key"], ["line_key", "invoice_no", "stock_code", "line_amount"]
+    lines = cleaning.keyed(cleaning.distinct_lines(cleaning.valid(cleaning.typed(events)), per_batch=True))
+    by_batch = lines.select(*columns, "batch_id").repartition(*key)
+    held = stored.select(*columns).where("line_key IS NOT NULL").repartition(*key)
+    feed = changes.stepwise_feed(held, by_batch, key, "batch_id")
+    return compare(stored, feed, changes.upsert(held, keep_latest(by_batch, key, ["batch_id"]), key))
+
+
+def compare(opening: DataFrame, feed: DataFrame, closing: DataFrame) -> DataFrame:
     """Per invoice and per product: the opening lines plus the signed feed, beside the closing lines."""
     codes = ("invoice_no", "stock_code")
     amounts = (
         opening.selectExpr(*codes, "line_amount AS incremental", "0D AS recomputed")
-        .unionByName(signed_lines(feed).selectExpr(*codes, "signed_amount AS incremental", "0D AS recomputed"))
-        .unionByName(closing.selectExpr(*codes, "0D AS incremental", "line_amount AS recomputed"))
+        .union(changes.signed(feed).selectExpr(*codes, "sign * line_amount", "0D"))
+        .union(closing.selectExpr(*codes, "0D", "line_amount"))
     )
     return (
         amounts.selectExpr("*", "stack(2, 'invoice', invoice_no, 'product', stock_code) AS (level, item)")

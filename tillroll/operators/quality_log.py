@@ -64,7 +64,7 @@ def fold_control(deltas: DataFrame) -> DataFrame:
     first = "struct(check_name, column_name, dimension, critical, first_batch_id, first_ts)"
     summed = (*schemas.names(schemas.RULE_COUNTS), "batches")
     folded = deltas.groupBy("rule_id").agg(
-        F.expr(f"max_by({first}, struct(-first_batch_id, first_ts)) AS first"),
+        F.expr(f"max_by({first}, struct(-1 - first_batch_id, first_ts)) AS first"),
         F.expr("max(struct(last_batch_id, updated_ts)) AS last"),
         *(F.sum(name).alias(name) for name in summed),
     )

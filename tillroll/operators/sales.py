@@ -6,17 +6,21 @@ from pyspark.sql import functions as F
 from tillroll.functions import clock, money
 from tillroll.operators import ranking
 from tillroll.operators.cleaning import IS_CANCELLED_INVOICE
+from tillroll.runtime import materialize
 
 
 def weekday_revenue(fact: DataFrame, customers: DataFrame, dates: DataFrame) -> DataFrame:
-    """Sales by year, weekday and whether the buyer was new that day, returning or a guest."""
+    """Sales by year, weekday and whether the buyer was new that day, returning or a guest.
+
+    The date dimension is broadcast: it has one short row per calendar day, however many sales there are.
+    """
     # Joining on the day as well spreads the lines of a very large customer, and those of guests, over many tasks.
     first_days = customers.selectExpr("customer_id", "date(first_seen) AS date", "true AS is_first_day")
     buyer_type = "CASE WHEN customer_id IS NULL THEN 'guest' WHEN is_first_day THEN 'new' ELSE 'returning' END"
     return (
         fact.where("NOT is_cancellation")
         .join(first_days, ["customer_id", "date"], "left")
-        .join(dates, "date")
+        .join(F.broadcast(dates), "date")
         .groupBy("year", "day_of_week", F.expr(f"{buyer_type} AS buyer_type"))
         .agg(
             money.total("line_amount").alias("revenue"),
@@ -29,11 +33,12 @@ def weekday_revenue(fact: DataFrame, customers: DataFrame, dates: DataFrame) ->
 
 def top_products_by_country(fact: DataFrame, count: int = 10) -> DataFrame:
     """Each country's best-selling products, with their share of all its sales."""
-    products = (
+    sums = (
         fact.where("NOT is_cancellation")
         .groupBy("country", "stock_code")
         .agg(money.total("line_amount").alias("revenue"), F.sum("quantity").alias("units"))
     )
+    products = materialize(sums, "products")
     totals = products.groupBy(F.col("country").alias("market")).agg(money.total("revenue").alias("market_revenue"))
     return (
         ranking.top_within(products, "country", count, by="revenue", ties="stock_code")

@@ -3,6 +3,8 @@
 Where lines disagree on a name or a description, the greatest non-null one is taken, so reruns agree.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -112,16 +114,19 @@ def headline(totals: DataFrame, without_customers: str = "0") -> DataFrame:
     )
 
 
+# The three dimensions, the fact table and the four KPI tables, each with the way to build it from sales lines.
+TABLES: dict[str, Callable[[DataFrame], DataFrame]] = {
+    "dim_customer": dim_customer,
+    "dim_product": dim_product,
+    "dim_date": dim_date,
+    "fact_sales": fact_sales,
+    "kpi_cltv": lambda lines: kpi_cltv(fact_sales(lines)),
+    "kpi_country": lambda lines: kpi_country(fact_sales(lines)),
+    "kpi_top_products": lambda lines: kpi_top_products(fact_sales(lines), dim_product(lines)),
+    "kpi_overview": lambda lines: kpi_overview(fact_sales(lines)),
+}
+
+
 def tables(lines: DataFrame) -> dict[str, DataFrame]:
-    """The three dimensions, the fact table and the four KPI tables, by name."""
-    fact, products = fact_sales(lines), dim_product(lines)
-    return {
-        "dim_customer": dim_customer(lines),
-        "dim_product": products,
-        "dim_date": dim_date(lines),
-        "fact_sales": fact,
-        "kpi_cltv": kpi_cltv(fact),
-        "kpi_country": kpi_country(fact),
-        "kpi_top_products": kpi_top_products(fact, products),
-        "kpi_overview": kpi_overview(fact),
-    }
+    """All ``TABLES`` over the given lines, by name."""
+    return {name: build(lines) for name, build in TABLES.items()}

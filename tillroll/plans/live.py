@@ -8,8 +8,6 @@ from tillroll.operators import estimates, live, quality_log, ranking, snapshot
 from tillroll.plans import shared_sql as sql
 from tillroll.sources.datasets import load
 
-TOP_COUNT = 10
-
 INVOICE_OVERVIEW_SQL = f"""
     SELECT round(revenue, 2)::DOUBLE AS total_revenue, total_orders,
         {sql.quotient("revenue", "total_orders")} AS avg_order_value, unique_customers,
@@ -73,7 +71,7 @@ TOP_PRODUCTS_SQL = f"""
 
 def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best-selling products."""
-    return ranking.top(live_products(spark, data_dir), TOP_COUNT, by="revenue", ties="stock_code")
+    return ranking.top(live_products(spark, data_dir), snapshot.TOP_PRODUCTS, by="revenue", ties="stock_code")
 
 
 TOP_CUSTOMERS_SQL = f"""
@@ -84,7 +82,18 @@ TOP_CUSTOMERS_SQL = f"""
 
 def top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten customers with the highest lifetime value."""
-    return ranking.top(live_customers(spark, data_dir), TOP_COUNT, by="lifetime_value", ties="customer_id")
+    return ranking.top(live_customers(spark, data_dir), snapshot.TOP_CUSTOMERS, by="lifetime_value", ties="customer_id")
+
+
+TOP_COUNTRIES_SQL = f"""
+    SELECT (row_number() OVER (ORDER BY revenue DESC, country NULLS FIRST))::INTEGER AS rank, *
+    FROM ({INVOICE_COUNTRIES_SQL}) ORDER BY rank LIMIT 12
+"""
+
+
+def top_countries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twelve countries with the highest net revenue, as the dashboard charts them."""
+    return ranking.top(live_country(spark, data_dir), snapshot.TOP_COUNTRIES, by="revenue", ties="country")
 
 
 # A typical analyst's question, which touches all four views: how does each country compare with the whole shop?

@@ -9,6 +9,7 @@ from tillroll.functions import money
 from tillroll.jobs import maintenance
 from tillroll.operators import changes
 from tillroll.runtime import run_together, scratch_folder
+from tillroll.sources import datasets, files
 from tillroll.sources.datasets import load
 from tillroll.sources.tables import Table
 
@@ -18,23 +19,28 @@ _MERGED_TABLES = {
     "invoice_state": ("invoice_no", "amount"),
     "product_state": ("stock_code", "revenue"),
 }
+_SHUFFLED_FILE_BYTES = 32 * 2**20
 
 
 def table_compaction_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store silver and the totals as merges leave them, compact them, and check each result against its input."""
     folder = scratch_folder(spark, "compaction")
-    inputs = {name: load(spark, data_dir, name) for name in _MERGED_TABLES}
     tables = [Table(spark, f"{folder}/{name}", key=[key]) for name, (key, _) in _MERGED_TABLES.items()]
-    run_together(spark, *(partial(_store_hashed, table, inputs[table.name]) for table in tables))
-    files_before = [maintenance.data_files(table) for table in tables]
-    maintenance.maintain(tables)
-    reports = (_compaction_report(table, inputs[table.name], files) for table, files in zip(tables, files_before))
+    files_before = run_together(spark, *(partial(_store_hashed, table, data_dir) for table in tables))
+    maintenance.maintain(tables, whole=tables)
+    reports = (
+        _compaction_report(table, load(spark, data_dir, table.name), count)
+        for table, count in zip(tables, files_before, strict=True)
+    )
     return reduce(DataFrame.union, reports)
 
 
-def _store_hashed(table: Table, rows: DataFrame) -> None:
-    """Store rows as a shuffle by key leaves them: a file per task, each with keys from the whole range."""
-    table.overwrite(rows.repartition(max(4, 2 * rows.rdd.getNumPartitions()), *table.key))
+def _store_hashed(table: Table, data_dir: str) -> int:
+    """Store a dataset as a shuffle by key leaves it, in small files that each span all keys, and count them."""
+    size = files.size(table.spark, datasets.path(data_dir, table.name))
+    tasks = max(table.spark.sparkContext.defaultParallelism, 2 + size // _SHUFFLED_FILE_BYTES)
+    table.overwrite(load(table.spark, data_dir, table.name).repartition(tasks, *table.key))
+    return maintenance.data_files(table)
 
 
 def _compaction_report(table: Table, original: DataFrame, files_before: int) -> DataFrame:

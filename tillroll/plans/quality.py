@@ -11,7 +11,7 @@ from tillroll.jobs.home import Home
 from tillroll.operators import cleaning, quality
 from tillroll.plans import shared_sql as sql
 from tillroll.rules import KNOWN_COUNTRIES, LINE_RULES, WEB_EVENT_RULES
-from tillroll.sources.datasets import load
+from tillroll.sources.datasets import load, load_to_parse
 
 _RESULT = schemas.names(schemas.RULE_RESULT)
 
@@ -102,7 +102,7 @@ BATCH_SCORES_SQL = f"""
 def quality_run_log_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each batch of bronze before invalid rows are dropped, and return the run log."""
     home = Home.scratch(spark)
-    quality_checks.score_batches(home, cleaning.batch_rows(load(spark, data_dir, "landed_events")))
+    quality_checks.score_batches(home, cleaning.batch_rows(load_to_parse(spark, data_dir, "landed_events")))
     return home.quality_runs.read().select("batch_id", *_RESULT)
 
 

@@ -1,6 +1,8 @@
-"""Queries that replay archived rows through a streaming job and return the table that it leaves."""
+"""Queries that replay archived rows through a streaming job and return the table that it leaves.
 
-from collections.abc import Iterator
+The job drains the backlog and stops. Then each of the last ``fresh`` deliveries arrives, and the job resumes from
+its checkpoint to take it.
+"""
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +11,7 @@ from pyspark.sql import functions as F
 from tillroll.functions import money
 from tillroll.jobs import quality_checks, silver, totals
 from tillroll.jobs.home import Home
-from tillroll.operators import quality_log
+from tillroll.operators import quality_log, snapshot
 from tillroll.plans import shared_sql as sql
 from tillroll.plans.quality import BATCH_SCORES_SQL
 from tillroll.sources import landing
@@ -17,18 +19,10 @@ from tillroll.sources.datasets import load
 from tillroll.streaming import from_changes, from_events, replay
 from tillroll.streaming.job import StreamJob
 from tillroll.streaming.medallion import Medallion
+from tillroll.streaming.replay import FRESH_DELIVERIES
 
 
-def _landing_waves(spark: SparkSession, data_dir: str) -> Iterator[DataFrame]:
-    """Land the archived events as JSON-Lines files, wave by wave, and give their stream after each wave.
-
-    Beside its nine text fields, each event says where it first arrived, so that the same copy of a line wins.
-    """
-    events = landing.as_sent(load(spark, data_dir, "landed_events").drop("ingested_at"))
-    return replay.deliveries(events, "batch_id", file_format="json")
-
-
-def _drain(job: Medallion, events: DataFrame) -> None:
+def _drain(job: Medallion, events: DataFrame | None = None) -> None:
     job.start(events, every_seconds=None).awaitTermination()
 
 
@@ -46,14 +40,22 @@ STREAMED_INVOICES_SQL = f"""
 """
 
 
-def stream_medallion_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_medallion_job(spark: SparkSession, data_dir: str, fresh: int = FRESH_DELIVERIES) -> DataFrame:
     """Run the main streaming job over the archived events and return its per-invoice totals."""
     job = Medallion(Home.scratch(spark))
-    for events in _landing_waves(spark, data_dir):
+    for events in replay.streams(spark, data_dir, "landed_events", fresh):
         _drain(job, events)
     return totals.invoices(job.home)
 
 
+def stream_landing_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the main streaming job on a landing folder of raw JSON-Lines files and return what the dashboard shows."""
+    home = Home.scratch(spark)
+    landing.restore(load(spark, data_dir, "landing_json"), home.landing)
+    _drain(Medallion(home))
+    return snapshot.entries(home.snapshot.read())
+
+
 class _PlannedStop(Exception):
     """Ends a run in a recovery drill."""
 
@@ -79,14 +81,14 @@ STREAMED_TABLE_TOTALS_SQL = f"""
 """
 
 
-def stream_medallion_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A recovery drill: stop the main job inside its first batch, restart it, and total every table it wrote.
+def stream_medallion_restart(spark: SparkSession, data_dir: str, fresh: int = FRESH_DELIVERIES) -> DataFrame:
+    """A recovery drill: stop the main job inside each fresh delivery, restart it, and total every table it wrote.
 
     Each run opens the home anew, so it knows nothing but the checkpoint and the stored tables.
     """
     path = Home.scratch(spark).path
-    for wave, events in enumerate(_landing_waves(spark, data_dir)):
-        if wave == 0:
+    for wave, events in enumerate(replay.streams(spark, data_dir, "landed_events", fresh)):
+        if wave > 0:
             try:
                 _drain(_StopsBeforeGold(Home(spark, path)), events)
             except StreamingQueryException as stop:
@@ -114,15 +116,15 @@ def _table_totals(home: Home) -> DataFrame:
     return home.spark.range(1, numPartitions=1).withColumns(parts).select(*(f"{part}.*" for part in parts))
 
 
-def _replay_events(job_type: type[StreamJob], spark: SparkSession, data_dir: str) -> DataFrame:
+def _replay_events(job_type: type[StreamJob], spark: SparkSession, data_dir: str, fresh: int) -> DataFrame:
     job = job_type(Home.scratch(spark))
-    replay.through(job.start, load(spark, data_dir, "landed_events"), "batch_id")
+    replay.through(job.start, spark, data_dir, "landed_events", fresh)
     return job.result()
 
 
-def stream_silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_silver_upsert(spark: SparkSession, data_dir: str, fresh: int = FRESH_DELIVERIES) -> DataFrame:
     """Silver, kept free of duplicates from a stream of events."""
-    return _replay_events(from_events.SilverUpsert, spark, data_dir)
+    return _replay_events(from_events.SilverUpsert, spark, data_dir, fresh)
 
 
 PRODUCT_SUMS_SQL = f"""
@@ -131,9 +133,9 @@ PRODUCT_SUMS_SQL = f"""
 """
 
 
-def stream_gold_product(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_gold_product(spark: SparkSession, data_dir: str, fresh: int = FRESH_DELIVERIES) -> DataFrame:
     """Each product's revenue and units, kept current from a stream of events."""
-    return _replay_events(from_events.ProductTotals, spark, data_dir)
+    return _replay_events(from_events.ProductTotals, spark, data_dir, fresh)
 
 
 STREAMED_RULE_TOTALS_SQL = f"""
@@ -145,9 +147,9 @@ STREAMED_RULE_TOTALS_SQL = f"""
 """
 
 
-def stream_quality_control(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_quality_control(spark: SparkSession, data_dir: str, fresh: int = FRESH_DELIVERIES) -> DataFrame:
     """Every rule's cumulative pass rate over a stream of events."""
-    return _replay_events(from_events.QualityControl, spark, data_dir).drop("updated_ts")
+    return _replay_events(from_events.QualityControl, spark, data_dir, fresh).drop("updated_ts")
 
 
 HEADLINE_HISTORY_SQL = f"""
@@ -163,9 +165,9 @@ HEADLINE_HISTORY_SQL = f"""
 """
 
 
-def stream_dashboard_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_dashboard_history(spark: SparkSession, data_dir: str, fresh: int = FRESH_DELIVERIES) -> DataFrame:
     """The headline KPIs as the dashboard showed them after each batch."""
-    return _replay_events(from_events.DashboardHistory, spark, data_dir)
+    return _replay_events(from_events.DashboardHistory, spark, data_dir, fresh)
 
 
 COUNTRY_TOTALS_SQL = f"""
@@ -175,9 +177,9 @@ COUNTRY_TOTALS_SQL = f"""
 """
 
 
-def stream_country_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_country_rollup(spark: SparkSession, data_dir: str, fresh: int = FRESH_DELIVERIES) -> DataFrame:
     """Lines, revenue and orders by country, following corrections of a line's country."""
-    return _replay_events(from_events.CountryRollup, spark, data_dir)
+    return _replay_events(from_events.CountryRollup, spark, data_dir, fresh)
 
 
 DAILY_SALES_SQL = f"""
@@ -188,14 +190,14 @@ DAILY_SALES_SQL = f"""
 """
 
 
-def stream_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_revenue(spark: SparkSession, data_dir: str, fresh: int = FRESH_DELIVERIES) -> DataFrame:
     """Sales by invoice day, with past days revised when late lines arrive."""
-    return _replay_events(from_events.DailyRevenue, spark, data_dir)
+    return _replay_events(from_events.DailyRevenue, spark, data_dir, fresh)
 
 
-def stream_approx_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_approx_customers(spark: SparkSession, data_dir: str, fresh: int = FRESH_DELIVERIES) -> DataFrame:
     """Estimated distinct customers and invoices by country over a stream of events."""
-    return _replay_events(from_events.CountryReach, spark, data_dir)
+    return _replay_events(from_events.CountryReach, spark, data_dir, fresh)
 
 
 CUSTOMER_VALUES_SQL = f"""
@@ -211,11 +213,11 @@ CUSTOMER_VALUES_SQL = f"""
 """
 
 
-def stream_customer_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_customer_rollup(spark: SparkSession, data_dir: str, fresh: int = FRESH_DELIVERIES) -> DataFrame:
     """Each customer's lifetime value, from the per-invoice totals and a streamed change feed."""
     job = from_changes.CustomerRollup(Home.scratch(spark))
     job.open(load(spark, data_dir, "invoice_state"))
-    replay.through(job.start, load(spark, data_dir, "line_changes"), "commit_version")
+    replay.through(job.start, spark, data_dir, "line_changes", fresh)
     return job.result()
 
 
@@ -227,8 +229,8 @@ SURVIVING_LINES_SQL = f"""
 """
 
 
-def stream_change_replica(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_change_replica(spark: SparkSession, data_dir: str, fresh: int = FRESH_DELIVERIES) -> DataFrame:
     """A copy of the changed lines, kept current from a streamed change feed with deletes."""
     job = from_changes.Replica(Home.scratch(spark))
-    replay.through(job.start, load(spark, data_dir, "line_changes"), "commit_version")
+    replay.through(job.start, spark, data_dir, "line_changes", fresh)
     return job.result()

@@ -4,7 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -22,7 +22,6 @@ def session_builder(app_name: str) -> SparkSession.Builder:
         SparkSession.builder.appName(app_name)
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true")
         # A stream builds the same plans at every trigger: keep their generated code and skip call-site capture.
         .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
@@ -76,7 +75,9 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows for the length of a block. Lost partitions are recomputed from the lineage."""
-    rows.persist()
+    # Without this setting a cached plan keeps all its shuffle partitions, however few rows they hold.
+    with default_setting(rows.sparkSession, "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true"):
+        rows.persist()
     try:
         yield rows
     finally:
@@ -96,6 +97,12 @@ def default_setting(spark: SparkSession, key: str, value: object) -> Iterator[No
             spark.conf.unset(key)
 
 
+def listing_by_core(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have Spark list many paths with one task per core, where it would start one task per path."""
+    tasks = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    return default_setting(spark, tasks, spark.sparkContext.defaultParallelism)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent Spark actions side by side. All of them end before the first failure is raised."""
     with ThreadPoolExecutor(MAX_ACTIONS_AT_ONCE) as pool:

@@ -23,6 +23,10 @@ LINE_DETAILS = ("description", "customer_id", "customer_name", "country")
 
 EVENT = ", ".join(f"{name} string" for name in EVENT_COLUMNS)
 BRONZE = f"source_file string, line_no bigint, batch_id bigint, ingested_at timestamp_ntz, {EVENT}"
+SHEET = (
+    "invoice string, stockcode string, description string, quantity bigint, "
+    "invoicedate timestamp_ntz, price double, customer_id double, country string"
+)
 LINE = (
     "line_key string, invoice_no string, stock_code string, description string, quantity int, "
     "unit_price double, line_amount double, invoice_ts timestamp_ntz, customer_id bigint, "
@@ -35,6 +39,10 @@ INVOICE = (
 )
 PRODUCT = "stock_code string, description string, revenue double, units bigint"
 RULE = "rule_id string, check_name string, column_name string, dimension string, critical boolean"
+RULE_SETTINGS = (
+    "rule_no bigint, rule_set string, column_name string, check_name string, dimension string, critical boolean, "
+    "params struct<min_value double, max_value double, exact_length int, regex_text string, allowed array<string>>"
+)
 RULE_COUNTS = "total bigint, rows_passed bigint, rows_failed bigint"
 RULE_RESULT = f"{RULE}, {RULE_COUNTS}, passed_percent double"
 QUALITY_RUN = f"batch_id bigint, generated_ts string, {RULE}, {RULE_COUNTS}"

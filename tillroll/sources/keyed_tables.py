@@ -1,39 +1,55 @@
 """Tables with one row per key that are changed by appending, so that a merge writes only what changed.
 
 Late corrections reach back over years. Rewriting every partition they touch would rewrite most of a table at
-each batch. Instead the new rows are appended and settled against the old ones when the table is read, until a
-compaction writes the settled rows out.
+each batch. Instead the new rows are appended and combined with the old ones when the table is read, until a
+compaction writes the combined rows out.
 """
 
-from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
-from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import changes
-from tillroll.runtime import cached
+from tillroll.operators.fold import keep_latest
 from tillroll.sources.tables import VERSION, Mark, Table, Version, retry_on_conflict
 
 # Up to this size, shuffling a whole table is cheaper than first finding out which of its rows are needed.
-SMALL_TABLE_BYTES = 256 * 2**20
+SMALL_TABLE_BYTES = 64 * 2**20
 # Rows are counted before they are broadcast, as whole keys or as 8-byte hashes. More than this are shuffled.
 MAX_BROADCAST_KEYS = 500_000
 MAX_BROADCAST_HASHES = 2_000_000
 
 
-class KeyedTable(Table, ABC):
-    """A table whose stored rows settle to one per key.
+class KeyedTable(Table):
+    """A table to which deltas are appended. ``combine`` reduces the rows of each key to one.
 
-    If it is partitioned, then by one column with few values, such as the month, in which all rows of a key
-    agree or are null.
+    ``combine`` must be associative and keep the table's columns; it may order rows by ``table_version``.
+    Rows given to ``overwrite`` must be combined already. If the table is partitioned, then by one column with few
+    values, such as the month, in which all rows of a key agree or are null.
     """
 
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        key: Sequence[str],
+        combine: Callable[[DataFrame], DataFrame],
+        partition_by: Sequence[str] = (),
+    ):
+        super().__init__(spark, path, schema, key, partition_by, partition_writes=False)
+        self.combine = combine
+
     def read(self, version: Version | None = None) -> DataFrame:
-        """One row per key."""
+        """One row per key. Of a large table, only the rows of recently changed keys are shuffled."""
         version = version or self.latest()
-        return self._current(self.stored(version), version)
+        if version.bases and not version.is_in_one_piece and version.size > SMALL_TABLE_BYTES:
+            oldest, newer = self._scan(version.bases[:1], version), self.stored(version, skip_bases=1)
+            if newer.count() <= MAX_BROADCAST_HASHES:
+                changed = self._combined(self._match(oldest, newer, "left_semi").union(newer), version)
+                return self._match(oldest, newer, "left_anti").drop(VERSION).union(changed)
+        return self._combined(self.stored(version), version)
 
     def lookup(self, wanted: DataFrame, version: Version | None = None) -> DataFrame:
         """The current rows for the keys in ``wanted``, and perhaps others.
@@ -42,23 +58,21 @@ class KeyedTable(Table, ABC):
         their matches leave the scan.
         """
         version = version or self.latest()
-        if not _is_large(version):
-            return self.read(version)
         rows = self.stored(version)
-        count, *partitions = wanted.agg(F.count("*"), *map(F.collect_set, self.partition_by)).first()
-        for column, values in zip(self.partition_by, partitions):
-            rows = rows.where(F.col(column).isin(values) | F.isnull(column))
-        if count <= MAX_BROADCAST_HASHES:
-            rows = self._match(rows, wanted, "left_semi")
-        return self._current(rows, version)
+        if version.size > SMALL_TABLE_BYTES:
+            count, *partitions = wanted.agg(F.count("*"), *map(F.collect_set, self.partition_by)).first()
+            for column, values in zip(self.partition_by, partitions, strict=True):
+                rows = rows.where(F.col(column).isin(values) | F.isnull(column))
+            if count <= MAX_BROADCAST_HASHES:
+                rows = self._match(rows, wanted, "left_semi")
+        return self._combined(rows, version)
 
-    @abstractmethod
-    def _settle(self, rows: DataFrame, version: Version) -> DataFrame:
-        """Reduce all the stored rows of some keys to one row each."""
+    def _condense(self, newer_rows: DataFrame) -> DataFrame:
+        return self.combine(newer_rows)
 
-    def _current(self, rows: DataFrame, version: Version) -> DataFrame:
-        settled = rows if version.base == version.number else self._settle(rows, version)
-        return settled.selectExpr(*(name for name in rows.columns if name != VERSION))
+    def _combined(self, rows: DataFrame, version: Version) -> DataFrame:
+        combined = rows if version.is_in_one_piece else self.combine(rows)
+        return combined.selectExpr(*(name for name in rows.columns if name != VERSION))
 
     def _match(self, rows: DataFrame, few: DataFrame, how: str) -> DataFrame:
         """Filter rows by the hashed keys of ``few``. A collision only sends a row the longer way."""
@@ -66,91 +80,75 @@ class KeyedTable(Table, ABC):
         return rows.join(hashes, F.xxhash64(*self.key) == F.col("key_hash"), how)
 
 
-class FoldedTable(KeyedTable):
-    """A keyed table to which deltas are appended. ``combine`` reduces the rows of each key to one.
-
-    ``combine`` must be associative and keep the table's columns; it may order rows by ``table_version``.
-    Rows given to ``overwrite`` must be combined already.
-    """
-
-    def __init__(
-        self, spark: SparkSession, path: str, schema: str, key: Sequence[str], combine: Callable[[DataFrame], DataFrame]
-    ):
-        super().__init__(spark, path, schema, key)
-        self.combine = combine
-
-    def read(self, version: Version | None = None) -> DataFrame:
-        """One row per key. Of a large table, only the rows of recently changed keys are shuffled."""
-        version = version or self.latest()
-        if 0 < version.base < version.number and _is_large(version):
-            base, recent = self._base(version), self._recent(version)
-            if recent.count() <= MAX_BROADCAST_HASHES:
-                changed = self._current(self._match(base, recent, "left_semi").unionByName(recent), version)
-                return self._match(base, recent, "left_anti").drop(VERSION).unionByName(changed)
-        return super().read(version)
-
-    def _settle(self, rows: DataFrame, version: Version) -> DataFrame:
-        return self.combine(rows)
-
-
 class UpsertTable(KeyedTable):
-    """A keyed table in which new rows replace old ones and which keeps its change feed.
+    """A keyed table in which new rows replace old ones and which keeps its change feed. Keys are never null.
 
     What an upsert appends is its change feed, and the current rows are the images that no later update has taken
     back. So the table and its feed are one write and cannot disagree. ``step`` is the column that orders the
     changes within a write.
+
+    Before it merges into a large table, an upsert looks twice at the keys that it brings. If those are dear to
+    compute, pass as ``wanted`` any cheaper rows that have the same keys and partitions, and perhaps more.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, key: Sequence[str], step: str, partition_by: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        key: Sequence[str],
+        step: str,
+        partition_by: Sequence[str] = (),
     ):
-        super().__init__(spark, path, f"{schema}, change_type string", key, partition_by)
+        super().__init__(spark, path, f"{schema}, change_type string", key, self._newest_images, partition_by)
         self.step = step
 
-    @retry_on_conflict
-    def replace_all(self, rows: DataFrame) -> None:
+    def read(self, version: Version | None = None) -> DataFrame:
+        """One row per key. Unless very many have been updated since the last compaction, none is shuffled."""
+        version = version or self.latest()
+        if version.is_in_one_piece:
+            return self.stored(version).drop(VERSION)
+        images = changes.new_images(self.stored(version))
+        return self._not_taken_back(images, self.stored(version, skip_bases=1)).drop(VERSION)
+
+    def overwrite(self, rows: DataFrame, mark: Mark | None = None) -> None:
         """Make rows with distinct keys the table's contents."""
-        self._write_whole(rows, self.latest().without_marks(), None)
+        super().overwrite(changes.as_inserts(rows), mark)
 
     @retry_on_conflict
-    def upsert(self, rows: DataFrame, mark: Mark | None = None, only_later: bool = False) -> None:
+    def upsert(
+        self, rows: DataFrame, mark: Mark | None = None, wanted: DataFrame | None = None, only_later: bool = False
+    ) -> None:
         """Replace the rows with known keys and insert the others, or create the table. Keys must be distinct.
 
         With ``only_later``, a row is ignored unless its step comes after that of the row it would replace.
         """
         seen = self.latest()
         if seen.number == 0:
-            self._write_whole(rows, seen, mark)
+            self.write(changes.as_inserts(rows), seen, mark, whole=True)
         elif not seen.includes(mark):
-            with cached(rows) if _is_large(seen) else nullcontext():
-                held = self.lookup(rows, seen)
-                self.write(changes.upsert_feed(held, rows, self.key, self.step, only_later), seen, mark)
+            held = self.lookup(rows if wanted is None else wanted, seen)
+            self.write(changes.upsert_feed(held, rows, self.key, self.step, only_later), seen, mark)
 
     @retry_on_conflict
-    def upsert_in_steps(self, rows: DataFrame, mark: Mark | None = None) -> None:
-        """Upsert step after step in one write, keeping the changes of each. A large table reads ``rows`` thrice."""
+    def upsert_in_steps(self, rows: DataFrame, mark: Mark | None = None, wanted: DataFrame | None = None) -> None:
+        """Upsert step after step in one write, keeping the changes of each. Keys must be distinct within a step."""
         seen = self.latest()
         if not seen.includes(mark):
-            self.write(changes.stepwise_feed(self.lookup(rows, seen), rows, self.key, self.step), seen, mark)
+            held = self.lookup(rows if wanted is None else wanted, seen)
+            self.write(changes.stepwise_feed(held, rows, self.key, self.step), seen, mark)
 
-    def count(self) -> int:
-        """The number of keys, without settling rows: every key is in the base or has been inserted once since."""
-        version = self.latest()
-        return self.stored(version).where(f"{VERSION} = {version.base} OR change_type = '{changes.INSERT}'").count()
+    def _newest_images(self, rows: DataFrame) -> DataFrame:
+        return keep_latest(changes.new_images(rows), self.key, [VERSION, self.step])
 
-    def _write_whole(self, rows: DataFrame, seen: Version, mark: Mark | None) -> None:
-        arranged = rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
-        self.write(changes.as_inserts(arranged), seen, mark, whole=True)
+    def _condense(self, newer_rows: DataFrame) -> DataFrame:
+        """Each key's last change. An update keeps its before image, which goes on hiding the older folders' row."""
+        return self._not_taken_back(newer_rows, newer_rows)
 
-    def _settle(self, rows: DataFrame, version: Version) -> DataFrame:
+    def _not_taken_back(self, rows: DataFrame, feed: DataFrame) -> DataFrame:
         moment = f"struct({VERSION}, {self.step})"
-        updates = self._recent(version).where(f"change_type = '{changes.BEFORE}'")
+        updates = feed.where(f"change_type = '{changes.BEFORE}'")
         strategy = "broadcast" if updates.count() <= MAX_BROADCAST_KEYS else "merge"
         taken_back = updates.selectExpr(*(f"{name} AS updated_{name}" for name in self.key), f"{moment} AS updated_at")
         is_older = " AND ".join([*(f"{name} = updated_{name}" for name in self.key), f"{moment} < updated_at"])
-        images = rows.where(f"change_type != '{changes.BEFORE}'")
-        return images.join(taken_back.hint(strategy), F.expr(is_older), "left_anti")
-
-
-def _is_large(version: Version) -> bool:
-    return version.size > SMALL_TABLE_BYTES
+        return rows.join(taken_back.hint(strategy), F.expr(is_older), "left_anti")

@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from tillroll import schemas
 from tillroll.functions import clock, records
+from tillroll.runtime import listing_by_core
 from tillroll.sources import files
 
 FINISHED_SUFFIX = ".json"
 EVENTS_PER_FILE = 1000
+_LINES_PER_PART = 20_000
 
 
 def is_finished(file_name: str) -> Column:
@@ -34,15 +36,17 @@ def parse_events(lines: DataFrame, members: Sequence[str] = schemas.EVENT_FIELDS
 
 def read_stream(spark: SparkSession, folder: str, members: Sequence[str] = schemas.EVENT_FIELDS) -> DataFrame:
     """The events of the finished files in a landing folder, as a stream in which every member is text."""
-    return parse_events(_stream_lines(spark, folder).where(is_finished("file_name")), members)
+    with listing_by_core(spark):
+        lines = _stream_lines(spark, folder)
+    return parse_events(lines.where(is_finished("file_name")), members)
 
 
 def _stream_lines(spark: SparkSession, folder: str) -> DataFrame:
     files.make(spark, folder)
     is_restored = any(name.startswith("file_name=") for name in files.children(spark, folder))
     if is_restored:
-        return spark.readStream.schema("body string, file_name string").text(folder)
-    lines = spark.readStream.option("pathGlobFilter", f"*{FINISHED_SUFFIX}").text(folder)
+        return spark.readStream.schema("body string, file_name string").text(folder, lineSep="\n")
+    lines = spark.readStream.text(folder, lineSep="\n", pathGlobFilter=f"*{FINISHED_SUFFIX}")
     return lines.selectExpr("value AS body", "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name")
 
 
@@ -79,5 +83,6 @@ def restore(lines: DataFrame, folder: str) -> None:
 
     Each file becomes a folder of parts, so that many tasks can write a large one and any name is safe.
     """
-    in_order = lines.sortWithinPartitions("file_name", "line_no").select("body", "file_name")
+    parts = lines.repartition("file_name", F.expr(f"line_no div {_LINES_PER_PART}"))
+    in_order = parts.sortWithinPartitions("file_name", "line_no").select("body", "file_name")
     in_order.write.mode("append").partitionBy("file_name").text(folder)

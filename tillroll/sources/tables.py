@@ -1,6 +1,6 @@
 """Stored tables as numbered Parquet folders, for jobs that must survive a stop and a rerun.
 
-Every write goes to a hidden draft folder, which is then renamed to ``table_version=N``. The rename is the
+Spark writes each change to a hidden draft folder, which is then renamed to ``table_version=N``. The rename is the
 commit: readers see all of a write or none of it, nothing is changed in place, and of two writers that want the
 same number one loses and tries again. Like a streaming checkpoint, this needs a file system on which renaming a
 folder is atomic.
@@ -8,12 +8,14 @@ folder is atomic.
 
 import json
 import logging
+import math
 import random
 import time
 import uuid
+from bisect import bisect_right
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, field, replace
-from functools import wraps
+from functools import lru_cache, reduce, wraps
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +29,8 @@ log = logging.getLogger(__name__)
 VERSION = "table_version"
 MAX_RETRIES = 5
 FIRST_RETRY_SECONDS = 0.25
+# A table that was looked at this recently is only probed for its next folder, not listed again.
+RELIST_AFTER_SECONDS = 300
 _NOTE = "_version.json"
 
 
@@ -43,23 +47,36 @@ class Mark(NamedTuple):
 
 @dataclass(frozen=True)
 class Version:
-    """The note that each folder carries about the table as that write left it."""
+    """The note that each folder carries about the table as that write left it.
+
+    The table is then its ``bases``, which overwrites and compactions wrote, and all folders appended after them.
+    """
 
     schema: dict
     number: int = 0
-    base: int = 0  # The newest folder that holds the whole table; older ones are superseded.
-    origin: int = 0  # The newest folder that replaced the table's contents instead of rearranging them.
-    size: int = 0  # The bytes in the folders from the base on.
+    origin: int = 0  # The last overwrite.
+    bases: Sequence[int] = ()
+    base_bytes: Sequence[int] = ()
+    appended_bytes: int = 0
     marks: dict[str, int] = field(default_factory=dict)
     written_at: float = 0.0
 
+    @property
+    def appends(self) -> range:
+        return range(max(self.bases, default=0) + 1, self.number + 1)
+
+    @property
+    def size(self) -> int:
+        return sum(self.base_bytes) + self.appended_bytes
+
+    @property
+    def is_in_one_piece(self) -> bool:
+        return len(self.bases) <= 1 and not self.appends
+
     def includes(self, mark: Mark | None) -> bool:
         """Whether the rows that come with a mark are in the table already."""
         return mark is not None and mark.source in self.marks and mark.position <= self.marks[mark.source]
 
-    def without_marks(self) -> "Version":
-        return replace(self, marks={})
-
 
 def retry_on_conflict(write: Callable) -> Callable:
     """Decorate a function that reads a table and then writes it: it starts over if another writer came between."""
@@ -81,7 +98,7 @@ class Table:
     """A table that is appended to or overwritten.
 
     ``schema`` is what the table reads as before its first write, and ``key`` is what a compaction sorts it by.
-    Folders that hold the whole table are partitioned by ``partition_by``, appended ones by ``partition_appends_by``.
+    A compaction partitions it by ``partition_by``; other writes do so too unless ``partition_writes`` is off.
     """
 
     def __init__(
@@ -91,20 +108,28 @@ class Table:
         schema: str = "",
         key: Sequence[str] = (),
         partition_by: Sequence[str] = (),
-        partition_appends_by: Sequence[str] = (),
+        partition_writes: bool = True,
     ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.name = self.path.rpartition("/")[2]
         self.key = list(key)
         self.partition_by = list(partition_by)
-        self.partition_appends_by = list(partition_appends_by)
-        self._versions = {0: Version((StructType.fromDDL(schema) if schema else StructType()).jsonValue())}
+        self.partition_writes = partition_writes
+        self._unwritten = Version((StructType.fromDDL(schema) if schema else StructType()).jsonValue())
+        self._version = lru_cache(maxsize=128)(self._read_note)
+        self._last_look = (-math.inf, 0)
         self._written: set[int] = set()
 
     def latest(self) -> Version:
         """The newest committed version; number 0 if nothing has been written."""
-        return self._version(max(self._numbers(), default=0))
+        looked_at, number = self._last_look
+        if time.monotonic() - looked_at > RELIST_AFTER_SECONDS:
+            number = max(self._numbers(), default=0)
+        while files.exists(self.spark, self._folder(number + 1)):
+            number += 1
+        self._last_look = (time.monotonic(), number)
+        return self._version(number)
 
     def exists(self) -> bool:
         return self.latest().number > 0
@@ -113,28 +138,27 @@ class Table:
         """The table's contents, now or as of a version."""
         return self.stored(version).drop(VERSION)
 
-    def stored(self, version: Version | None = None) -> DataFrame:
+    def stored(self, version: Version | None = None, skip_bases: int = 0) -> DataFrame:
         """The rows of all folders that count, each with the ``table_version`` that wrote it."""
         version = version or self.latest()
-        if not version.base:
-            return self._recent(version)
-        if version.base == version.number:
-            return self._base(version)
-        return self._base(version).unionByName(self._recent(version))
+        scans = [self._scan([base], version) for base in version.bases[skip_bases:]]
+        if version.appends or not scans:
+            scans.append(self._scan(version.appends, version))
+        return reduce(DataFrame.union, scans)
 
     def added(self, after: int, version: Version | None = None) -> DataFrame:
         """The rows that a reader who has seen version ``after`` has not seen yet."""
         version = version or self.latest()
-        if after == 0:
-            return self.stored(version)
+        if after == 0 and version.bases:
+            return self.read(version)
         if after < version.origin:
             raise ValueError(f"{self.name} was overwritten after version {after}; rebuild the tables that follow it")
-        return self._scan_appends(range(after + 1, version.number + 1), version)
+        return self._new_rows(range(after + 1, version.number + 1), version)
 
-    def appended(self) -> DataFrame:
-        """The rows of all appends since the last overwrite that have not expired, compacted since or not."""
+    def history(self) -> DataFrame:
+        """The rows as they were written, from the last overwrite on and as far as they have not expired."""
         version = self.latest()
-        return self._scan_appends((n for n in self._numbers() if version.origin < n <= version.number), version)
+        return self._new_rows((n for n in self._numbers() if version.origin <= n <= version.number), version)
 
     @retry_on_conflict
     def append(self, rows: DataFrame, mark: Mark | None = None) -> None:
@@ -144,7 +168,7 @@ class Table:
     @retry_on_conflict
     def overwrite(self, rows: DataFrame, mark: Mark | None = None) -> None:
         """Replace the contents, the schema and the marks."""
-        self.write(rows, self.latest().without_marks(), mark, whole=True)
+        self.write(rows, replace(self.latest(), marks={}), mark, whole=True)
 
     @retry_on_conflict
     def follow(self, source: "Table", derive: Callable[[DataFrame], DataFrame]) -> None:
@@ -154,13 +178,6 @@ class Table:
         if upstream.number > position:
             self.write(derive(source.added(position, upstream)), seen, Mark(source.name, upstream.number))
 
-    @retry_on_conflict
-    def rearrange(self, arrange: Callable[[DataFrame], DataFrame]) -> None:
-        """Write the same contents again as one folder, laid out by ``arrange``. Followers see no new rows."""
-        seen = self.latest()
-        rows = arrange(self.read(seen))
-        self._publish(rows, replace(seen, number=seen.number + 1, base=seen.number + 1, size=0), self.partition_by)
-
     def write(self, rows: DataFrame, seen: Version, mark: Mark | None = None, whole: bool = False) -> None:
         """Commit rows on top of the version ``seen``, or raise ``WriteConflict`` if it is no longer the latest."""
         if seen.includes(mark):
@@ -168,26 +185,30 @@ class Table:
         number = seen.number + 1
         marks = {**seen.marks, mark.source: mark.position} if mark else seen.marks
         if whole:
-            version = Version(rows.schema.jsonValue(), number, base=number, origin=number, marks=marks)
+            version = Version(rows.schema.jsonValue(), number, origin=number, bases=[number], marks=marks)
         else:
             version = replace(seen, schema=_widen(seen.schema, rows.schema), number=number, marks=marks)
-        self._publish(rows, version, self.partition_by if whole else self.partition_appends_by)
+        self._publish(rows, version, self.partition_by if self.partition_writes else [])
+
+    def rewrite(self, seen: Version, arrange: Callable[[DataFrame], DataFrame], keep_bases: int = 0) -> None:
+        """Merge all folders but the oldest ``keep_bases`` into one, laid out by ``arrange``. Followers see nothing."""
+        rows = self._condense(self.stored(seen, keep_bases)).drop(VERSION) if keep_bases else self.read(seen)
+        number = seen.number + 1
+        bases, base_bytes = [*seen.bases[:keep_bases], number], seen.base_bytes[:keep_bases]
+        version = replace(seen, number=number, bases=bases, base_bytes=base_bytes, appended_bytes=0)
+        self._publish(arrange(rows), version, self.partition_by)
 
     def expire(self, retain_hours: float) -> list[str]:
         """Free the folders that have been superseded for longer than the retention period.
 
-        Only folders that this object wrote are removed. The paths of the other expired ones are returned, for
-        whoever looks after the storage.
+        The period must outlast every other reader, follower and writer of the table. Only folders that this object
+        wrote are removed. The paths of the other expired ones are returned, for whoever looks after the storage.
         """
-        horizon = time.time() - retain_hours * 3600
         numbers = sorted(self._numbers())
-        superseded_below = 0
-        for number in numbers:
-            if self._version(number).written_at > horizon:
-                break
-            superseded_below = self._version(number).base
-        expired = [number for number in numbers if number < superseded_below]
-        return self._release((number, self._folder(number)) for number in expired)
+        horizon = time.time() - retain_hours * 3600
+        old = numbers[: bisect_right(numbers, horizon, key=lambda number: self._version(number).written_at)]
+        then = self._version(max(old, default=0))
+        return self._release((n, self._folder(n)) for n in old if n not in then.bases and n not in then.appends)
 
     def drop_partitions(self, column: str, values: Iterable[int]) -> list[str]:
         """Free the partitions with the given values, under the same rule and with the same result as ``expire``."""
@@ -199,6 +220,10 @@ class Table:
             if name in dropped
         )
 
+    def _condense(self, newer_rows: DataFrame) -> DataFrame:
+        """Rows that have the same effect on top of the older folders, and are perhaps fewer."""
+        return newer_rows
+
     def _release(self, folders: Iterable[tuple[int, str]]) -> list[str]:
         left = []
         for number, folder in folders:
@@ -215,20 +240,14 @@ class Table:
         names = (name.partition("=") for name in files.children(self.spark, self.path))
         return [int(number) for prefix, _, number in names if prefix == VERSION]
 
-    def _version(self, number: int) -> Version:
-        if number not in self._versions:
-            note = files.read_text(self.spark, f"{self._folder(number)}/{_NOTE}")
-            self._versions[number] = Version(**json.loads(note))
-        return self._versions[number]
+    def _read_note(self, number: int) -> Version:
+        if number == 0:
+            return self._unwritten
+        return Version(**json.loads(files.read_text(self.spark, f"{self._folder(number)}/{_NOTE}")))
 
-    def _base(self, version: Version) -> DataFrame:
-        return self._scan([version.base], version)
-
-    def _recent(self, version: Version) -> DataFrame:
-        return self._scan(range(version.base + 1, version.number + 1), version)
-
-    def _scan_appends(self, numbers: Iterable[int], version: Version) -> DataFrame:
-        return self._scan([number for number in numbers if self._version(number).base != number], version)
+    def _new_rows(self, numbers: Iterable[int], version: Version) -> DataFrame:
+        writes = [number for number in numbers if number == version.origin or self._version(number).appends]
+        return self._scan(writes, version).drop(VERSION)
 
     def _scan(self, numbers: Sequence[int], version: Version) -> DataFrame:
         schema = StructType.fromJson(version.schema).add(VERSION, LongType()).toNullable()
@@ -241,10 +260,10 @@ class Table:
         name = f"_draft-{uuid.uuid4().hex}"
         draft, target = f"{self.path}/{name}", self._folder(version.number)
         try:
-            rows.write.partitionBy(*partition_by).parquet(draft)
-            version = replace(version, size=version.size + files.size(self.spark, draft), written_at=time.time())
-            files.write_text(self.spark, f"{draft}/{_NOTE}", json.dumps(asdict(version)))
-            renamed = not files.exists(self.spark, target) and files.rename(self.spark, draft, target)
+            rows.write.partitionBy(*partition_by).parquet(draft, compression="zstd")
+            note = asdict(_stamped(version, files.size(self.spark, draft)))
+            files.write_text(self.spark, f"{draft}/{_NOTE}", json.dumps(note))
+            renamed = self.latest().number < version.number and files.rename(self.spark, draft, target)
             # A rename onto a folder that has appeared meanwhile does not fail: it moves the draft inside.
             if renamed and files.exists(self.spark, f"{target}/{name}"):
                 renamed, draft = False, f"{target}/{name}"
@@ -252,8 +271,14 @@ class Table:
                 raise WriteConflict(f"another writer committed version {version.number} of {self.name}")
         finally:
             files.remove(self.spark, draft)
-        self._versions[version.number] = version
         self._written.add(version.number)
+        self._last_look = (time.monotonic(), version.number)
+
+
+def _stamped(version: Version, new_bytes: int) -> Version:
+    if version.appends:
+        return replace(version, appended_bytes=version.appended_bytes + new_bytes, written_at=time.time())
+    return replace(version, base_bytes=[*version.base_bytes, new_bytes], written_at=time.time())
 
 
 def _widen(stored: dict, incoming: StructType) -> dict:

@@ -2,7 +2,7 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions import clock
@@ -14,6 +14,13 @@ CONFORMED = (
 MAX_SHEETS = 64
 
 
+def read_sheet(spark: SparkSession, path: str) -> DataFrame:
+    """A sheet that was saved as Parquet, or as CSV with a header."""
+    if path.rstrip("/").endswith(".parquet"):
+        return spark.read.parquet(path)
+    return spark.read.csv(path, header=True, escape='"', multiLine=True)
+
+
 def split_sheets(rows: DataFrame) -> list[DataFrame]:
     """The sheets of a workbook that is held as one table. With very many sheets, it stays in one piece."""
     names = sorted(row.sheet for row in rows.select("sheet").distinct().take(MAX_SHEETS + 1))

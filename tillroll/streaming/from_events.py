@@ -10,6 +10,7 @@ from functools import cached_property
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillroll import schemas
 from tillroll.jobs import quality_checks, silver, totals
@@ -17,7 +18,7 @@ from tillroll.operators import cleaning, estimates, gold, rollups
 from tillroll.operators.quality import Rule
 from tillroll.rules import LINE_RULES
 from tillroll.sources import landing
-from tillroll.sources.keyed_tables import FoldedTable, UpsertTable
+from tillroll.sources.keyed_tables import KeyedTable, UpsertTable
 from tillroll.sources.tables import VERSION, Mark, Table
 from tillroll.streaming.job import StreamJob
 
@@ -51,12 +52,14 @@ class LineRollup(StreamJob):
         return self.home.ledger(self.name, self.details)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        unneeded = (name for name in schemas.LINE_DETAILS if name not in self.details)
-        return cleaning.valid(cleaning.typed(stream)).drop("line_amount", *unneeded)
+        """Blank the other details here. What a micro-batch leaves unused is no longer pruned from the scan."""
+        unneeded = (name.replace("_", "") for name in schemas.LINE_DETAILS if name not in self.details)
+        return stream.withColumns(dict.fromkeys(unneeded, F.expr("string(NULL)")))
 
     def process(self, batch: DataFrame, mark: Mark) -> None:
-        lines = cleaning.distinct_lines(landing.with_arrival(batch, mark.position), self.details)
-        self.ledger.upsert(silver.with_period(lines), mark)
+        rows = cleaning.typed(landing.with_arrival(batch, mark.position))
+        lines = cleaning.distinct_lines(cleaning.valid(rows), self.details)
+        self.ledger.upsert(silver.with_period(lines), mark, wanted=silver.with_period(rows))
 
 
 class ProductTotals(LineRollup):
@@ -82,7 +85,7 @@ class DailyRevenue(LineRollup):
     name = "daily_revenue"
 
     @cached_property
-    def days(self) -> FoldedTable:
+    def days(self) -> KeyedTable:
         schema = "sale_date date, lines bigint, units bigint, revenue double"
         return self.home.rollup("days", schema, ["sale_date"], counts=["lines", "units"], amounts=["revenue"])
 
@@ -104,12 +107,12 @@ class CountryRollup(LineRollup):
     details = ("country",)
 
     @cached_property
-    def invoices(self) -> FoldedTable:
+    def invoices(self) -> KeyedTable:
         """How many lines each invoice has in each country, which tells when it enters or leaves one."""
         return self._sums("country_invoices", "invoice_no string, country string")
 
     @cached_property
-    def countries(self) -> FoldedTable:
+    def countries(self) -> KeyedTable:
         return self._sums("countries", "country string")
 
     def process(self, batch: DataFrame, mark: Mark) -> None:
@@ -123,7 +126,7 @@ class CountryRollup(LineRollup):
     def result(self) -> DataFrame:
         return self.countries.read().where("lines > 0")
 
-    def _sums(self, name: str, key: str) -> FoldedTable:
+    def _sums(self, name: str, key: str) -> KeyedTable:
         schema = f"{key}, lines bigint, revenue double, orders bigint"
         return self.home.rollup(name, schema, schemas.names(key), counts=["lines", "orders"], amounts=["revenue"])
 
@@ -137,27 +140,23 @@ class DashboardHistory(LineRollup):
     name = "dashboard_history"
 
     @cached_property
-    def orders(self) -> FoldedTable:
+    def orders(self) -> KeyedTable:
         """The invoices that have been counted as orders."""
         schema = "invoice_no string, batch_id bigint, revenue double, orders bigint"
         policies = {"amounts": ["revenue"], "counts": ["orders"], "greatest": ["batch_id"]}
         return self.home.rollup("orders", schema, ["invoice_no"], **policies)
 
     @cached_property
-    def history(self) -> FoldedTable:
+    def history(self) -> KeyedTable:
         schema = "snapshot_version bigint, total_revenue double, total_orders bigint, avg_order_value double"
         key, *kpis = schemas.names(schema)
         return self.home.rollup("snapshot_history", schema, [key], latest=kpis, order=[VERSION])
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        """Invalid rows are kept this far, because a batch of nothing else still gets its snapshot."""
-        return cleaning.typed(stream).drop("line_amount", *schemas.LINE_DETAILS)
-
     def process(self, batch: DataFrame, mark: Mark) -> None:
-        rows = landing.with_arrival(batch, mark.position)
-        super().process(cleaning.valid(rows), mark)
+        super().process(batch, mark)
         self.orders.follow(self.ledger, self._new_orders)
-        self.history.follow(self.orders, lambda deltas: rollups.extend_history(self.history.read(), deltas, rows))
+        events = landing.with_arrival(batch, mark.position)
+        self.history.follow(self.orders, lambda deltas: rollups.extend_history(self.history.read(), deltas, events))
 
     def tables(self) -> Sequence[Table]:
         return [self.ledger, self.orders, self.history]
@@ -196,7 +195,7 @@ class CountryReach(StreamJob):
     output_mode = "update"
 
     @cached_property
-    def countries(self) -> FoldedTable:
+    def countries(self) -> KeyedTable:
         schema = "country string, valid_rows bigint, approx_customers bigint, approx_invoices bigint"
         key, *counts = schemas.names(schema)
         return self.home.rollup("country_reach", schema, [key], latest=counts, order=[VERSION])

@@ -69,7 +69,7 @@ class Medallion:
         totals.update(self.home)
 
     def _sales(self, rows: DataFrame, reached: Mark) -> None:
-        silver.upsert_by_batch(self.home, cleaning.valid(rows), reached)
+        self.home.silver.upsert_in_steps(silver.with_period(cleaning.valid(rows)), reached)
         self.update_gold()
 
     def _quality(self, rows: DataFrame, reached: Mark) -> None:

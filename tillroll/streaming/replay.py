@@ -1,57 +1,51 @@
-"""Feeding archived rows to a streaming job in their first order, to backfill it or to try it out."""
+"""Feeding an archive to a streaming job as a new deployment meets it: first the backlog, then fresh deliveries."""
 
 from collections.abc import Callable, Iterator
-from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillroll.runtime import run_together, temporary_folder
-from tillroll.sources import files
-
-# Each wave is one trigger. More waves make each of them smaller and do not change any result.
-WAVES = 2
-MIN_ROWS_PER_FILE = 5_000
-MAX_ROWS_PER_FILE = 2_000_000
-
-
-def in_waves(rows: DataFrame, order: str, waves: int = WAVES) -> list[DataFrame]:
-    """Cut rows into ascending ranges of a whole-number column. Rows with the same value stay together."""
-    return _cut(rows, order, waves)[0]
-
-
-def _cut(rows: DataFrame, order: str, waves: int) -> tuple[list[DataFrame], int]:
-    least, most, count = rows.selectExpr(f"min({order})", f"max({order})", "count(*)").first()
-    if count == 0:
-        return [], 0
-    width = (most - least) // waves + 1
-    starts = range(least, most + 1, width)
-    return [rows.where(F.col(order).between(start, min(start + width - 1, most))) for start in starts], count
-
-
-def deliveries(rows: DataFrame, order: str, file_format: str = "parquet", waves: int = WAVES) -> Iterator[DataFrame]:
-    """Let rows land as files, one whole wave at a time, and give the stream of landed files after each wave."""
-    spark = rows.sparkSession
-    parts, count = _cut(rows, order, waves)
-    per_core = count // (waves * spark.sparkContext.defaultParallelism)
-    rows_per_file = min(max(per_core, MIN_ROWS_PER_FILE), MAX_ROWS_PER_FILE)
-    with temporary_folder(spark, "replay") as folder:
-
-        def write(number: int) -> None:
-            writer = parts[number].write.format(file_format).option("maxRecordsPerFile", rows_per_file)
-            writer.save(f"{folder}/waiting/{number}")
-
-        run_together(spark, *(partial(write, number) for number in range(len(parts))))
-        files.make(spark, f"{folder}/landed")
-        reader = spark.readStream.format(file_format).schema(rows.schema).option("recursiveFileLookup", True)
-        for number in range(len(parts)):
-            if not files.rename(spark, f"{folder}/waiting/{number}", f"{folder}/landed/{number}"):
-                raise OSError(f"could not land wave {number} in {folder}")
-            yield reader.load(f"{folder}/landed")
-
-
-def through(job: Callable[[DataFrame], StreamingQuery], rows: DataFrame, order: str, waves: int = WAVES) -> None:
-    """Replay rows through a job. For each wave it resumes from its checkpoint, drains the stream and stops."""
-    for stream in deliveries(rows, order, waves=waves):
-        job(stream).awaitTermination()
+from tillroll.runtime import temporary_folder
+from tillroll.sources import datasets
+
+# How many of an archive's last deliveries get a trigger of their own. No result depends on it.
+FRESH_DELIVERIES = 1
+
+# The column that numbers the deliveries of each dataset that can be replayed.
+DELIVERY = {"landed_events": "batch_id", "line_changes": "commit_version"}
+
+
+def waves(rows: DataFrame, delivery: str, fresh: int = FRESH_DELIVERIES) -> list[Column]:
+    """Filters that cut rows into a backlog and, one by one in ascending order, the last ``fresh`` deliveries."""
+    numbers = sorted(number for (number,) in rows.select(delivery).distinct().orderBy(F.desc(delivery)).take(fresh))
+    backlog = F.col(delivery) < numbers[0] if numbers else F.lit(True)
+    return [backlog, *(F.col(delivery) == number for number in numbers)]
+
+
+def streams(spark: SparkSession, data_dir: str, name: str, fresh: int = FRESH_DELIVERIES) -> Iterator[DataFrame]:
+    """The same stream again and again, each time with one more wave of a dataset available.
+
+    The backlog is read where it lies. Only the fresh deliveries are copied, into an inbox that the stream watches.
+    """
+    archive = datasets.load(spark, data_dir, name)
+    backlog, *later = waves(archive, DELIVERY[name], fresh)
+    with temporary_folder(spark, "inbox") as inbox:
+        arrivals = spark.readStream.schema(archive.schema).parquet(inbox)
+        stream = datasets.stream(spark, data_dir, name).where(backlog).union(arrivals)
+        yield stream
+        for wave in later:
+            archive.where(wave).hint("rebalance").write.mode("append").parquet(inbox)
+            yield stream
+
+
+def through(
+    start: Callable[[DataFrame], StreamingQuery],
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    fresh: int = FRESH_DELIVERIES,
+) -> None:
+    """Replay a dataset through a job. For each wave it resumes from its checkpoint, drains the stream and stops."""
+    for stream in streams(spark, data_dir, name, fresh):
+        start(stream).awaitTermination()

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tillroll.runtime import listing_by_core
 from tillroll.sources.tables import Mark
 
 Step = Callable[[DataFrame, Mark], None]
@@ -26,7 +27,8 @@ def start(
             step(batch, Mark(query_id, trigger_id))
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(on_trigger)
-    return _paced(writer, every_seconds).option("checkpointLocation", checkpoint).start()
+    with listing_by_core(stream.sparkSession):
+        return _paced(writer, every_seconds).option("checkpointLocation", checkpoint).start()
 
 
 def _paced(writer: DataStreamWriter, every_seconds: float | None) -> DataStreamWriter:
