@@ -12,7 +12,7 @@ from tillroll.operators import sales
 from tillroll.plans import shared_sql as sql
 from tillroll.runtime import materialize
 from tillroll.sources import landing, workbook
-from tillroll.sources.datasets import load, load_to_parse
+from tillroll.sources.datasets import load
 
 # From this time on, tills add their own name to each event.
 TILL_ROLLOUT = "2024-09-20 00:00:00"
@@ -73,7 +73,7 @@ TILLS_BY_LOAD_SQL = f"""
 def bronze_schema_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append events with the new Till member to an older bronze table, and count both loads under one schema."""
     home = Home.scratch(spark)
-    lines = load_to_parse(spark, data_dir, "landing_json")
+    lines = load(spark, data_dir, "landing_json")
     earlier, later = _split_at_rollout(lines.where(landing.is_finished("file_name")))
     ingest.append_bronze(home, landing.parse_events(earlier))
     ingest.append_bronze(home, landing.parse_events(later, [*schemas.EVENT_FIELDS, "Till"]))

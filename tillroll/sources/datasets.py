@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll import schemas
-from tillroll.sources import files
 
 SCHEMAS = {
     "landed_events": schemas.BRONZE,
@@ -18,10 +17,6 @@ SCHEMAS = {
     "quality_rules": schemas.RULE_SETTINGS,
 }
 
-# Spark reads a dataset up to this size with three tasks at most, though a task's worth of parsing is far less.
-FEW_SPLITS_BYTES = 12 * 2**20
-PARSING_TASK_BYTES = 128 * 2**10
-
 
 def path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
@@ -33,20 +28,7 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(path(data_dir, name))
 
 
-def load_to_parse(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a dataset of raw text. A small one is dealt out to all cores; a large one is never shuffled for this."""
-    return _dealt_out(load(spark, data_dir, name), path(data_dir, name))
-
-
 def stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a dataset as a stream, where it lies."""
     # A file stream refuses the path of a single file, but takes a pattern that matches just that path.
-    rows = spark.readStream.schema(SCHEMAS[name]).parquet(path(data_dir, f"{{{name}}}"))
-    return _dealt_out(rows, path(data_dir, name)) if "line_no" in rows.columns else rows
-
-
-def _dealt_out(lines: DataFrame, source: str) -> DataFrame:
-    spark = lines.sparkSession
-    size = files.size(spark, source)
-    tasks = min(size // PARSING_TASK_BYTES, spark.sparkContext.defaultParallelism)
-    return lines.repartition(tasks, "line_no") if tasks > 1 and size <= FEW_SPLITS_BYTES else lines
+    return spark.readStream.schema(SCHEMAS[name]).parquet(path(data_dir, f"{{{name}}}"))
