@@ -16,9 +16,10 @@ from tillroll.jobs import analyst, batch, ingest, maintenance, quality_checks, s
 from tillroll.jobs.home import Home
 from tillroll.operators import quality
 from tillroll.rules import LINE_RULES
-from tillroll.runtime import session_builder
+from tillroll.runtime import listing_by_core, session_builder
 from tillroll.sources import csv_files, landing, workbook
-from tillroll.streaming.medallion import TRIGGER_SECONDS, Medallion
+from tillroll.streaming import triggers
+from tillroll.streaming.medallion import Medallion
 
 MAX_PRINTED_ROWS = 10_000
 
@@ -102,8 +103,12 @@ def _batch(home: Home, args: Namespace) -> None:
 
 def _stream(home: Home, args: Namespace) -> None:
     """Keep bronze, silver, the running totals, the quality tables and the snapshot current as files land."""
-    job = Medallion(home, _rules(home, args), args.offset_minutes, args.maintain_every, args.retain_hours)
-    job.start(checkpoint=args.checkpoint, every_seconds=None if args.once else args.every).awaitTermination()
+    rules = _rules(home, args)
+    job = Medallion(home, rules, args.offset_minutes, args.maintain_every, args.retain_hours, args.checkpoint)
+    if args.once:
+        job.drain()
+    else:
+        job.start(every_seconds=args.every).awaitTermination()
     _print(snapshot_version=serving.version(home))
 
 
@@ -165,7 +170,7 @@ def _parser() -> argparse.ArgumentParser:
     command(_star).add_argument("--single-file", action="store_true", help="export each table as one file")
     run_all = command(_batch)
     stream = command(_stream)
-    stream.add_argument("--every", type=float, default=TRIGGER_SECONDS, help="seconds between triggers")
+    stream.add_argument("--every", type=float, default=triggers.EVERY_SECONDS, help="seconds between triggers")
     stream.add_argument("--once", action="store_true", help="take what has landed and stop")
     stream.add_argument("--checkpoint", help="by default a folder in the home")
     stream.add_argument("--offset-minutes", type=int, default=clock.SHOP_OFFSET_MINUTES, help="the display zone")
@@ -197,7 +202,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     spark = spark or session_builder(f"tillroll {args.command}").getOrCreate()
     try:
-        args.job(Home(spark, args.home), args)
+        with listing_by_core(spark):
+            args.job(Home(spark, args.home), args)
     except _EXPECTED_FAILURES as failure:
         print(f"tillroll: {failure}", file=sys.stderr)
         return 1

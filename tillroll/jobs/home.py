@@ -21,6 +21,7 @@ class Home:
         self.path = path.rstrip("/")
         self.workbook_csv = f"{self.path}/raw/workbook"
         self.landing = f"{self.path}/landing"
+        self.landing_checkpoint = self.checkpoint("landing")
         self.exports = f"{self.path}/exports"
         self.quality_reports = f"{self.path}/quality/reports"
 

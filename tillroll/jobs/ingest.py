@@ -56,5 +56,5 @@ def append_bronze(home: Home, events: DataFrame, mark: Mark | None = None) -> No
 def drain_landing(home: Home, members: Sequence[str] = schemas.EVENT_FIELDS) -> int:
     """Append the files that have landed since the last run to bronze, stop, and return the bronze row count."""
     stream = landing.read_stream(home.spark, home.landing, members)
-    triggers.start(stream, partial(append_bronze, home), home.checkpoint("landing")).awaitTermination()
+    triggers.drain(stream, partial(append_bronze, home), home.landing_checkpoint)
     return home.bronze.read().count()

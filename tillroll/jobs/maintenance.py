@@ -19,6 +19,7 @@ RETAIN_HOURS = 168
 MIN_FILE_BYTES = 2 * 2**20
 MAX_FILE_BYTES = 256 * 2**20
 # A compacted folder is rewritten only if it is small, or at most this many times as large as all that came after it.
+ALWAYS_REWRITE_BYTES = 256 * 2**20
 REWRITE_RATIO = 4
 
 
@@ -36,13 +37,15 @@ def data_files(table: Table) -> int:
 def compact(table: Table, whole: bool = True) -> None:
     """Rewrite a table into fewer files that each hold one sorted range of keys.
 
-    Unless ``whole``, large folders of earlier compactions stay as they are, so that regular upkeep costs in
-    proportion to what is new. The old files go on counting until the new ones are committed, so a stop loses nothing.
+    Unless ``whole``, large folders of earlier compactions stay as they are, and so does a folder that has no other
+    to be merged with, so that regular upkeep costs in proportion to what is new. The old files go on counting
+    until the new ones are committed, so a stop loses nothing.
     """
     seen = table.latest()
-    if not table.key or not (seen.number if whole else seen.appends):
-        return
     keep = 0 if whole else _bases_to_keep(seen)
+    folders = len(seen.bases) - keep + len(seen.appends)
+    if not table.key or folders < (1 if whole else 2):
+        return
     size = seen.size - sum(seen.base_bytes[:keep])
     busy_cores = min(table.spark.sparkContext.defaultParallelism, size // MIN_FILE_BYTES)
     ranges = max(min(busy_cores, data_files(table) - 1), math.ceil(size / MAX_FILE_BYTES), 1)
@@ -51,8 +54,11 @@ def compact(table: Table, whole: bool = True) -> None:
 
 
 def _bases_to_keep(version: Version) -> int:
+    was_never_sorted = version.origin in version.bases
+    if was_never_sorted:
+        return 0
     keep, newer_bytes = len(version.bases), version.appended_bytes
-    while keep and version.base_bytes[keep - 1] <= max(REWRITE_RATIO * newer_bytes, MAX_FILE_BYTES):
+    while keep and version.base_bytes[keep - 1] <= max(REWRITE_RATIO * newer_bytes, ALWAYS_REWRITE_BYTES):
         keep -= 1
         newer_bytes += version.base_bytes[keep]
     return keep

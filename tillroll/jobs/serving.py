@@ -3,7 +3,7 @@
 import json
 from functools import partial
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions import clock
@@ -11,6 +11,9 @@ from tillroll.jobs import totals
 from tillroll.jobs.home import Home
 from tillroll.operators import live, quality_log, snapshot
 from tillroll.runtime import cached, run_together
+from tillroll.sources.tables import Mark
+
+_BATCHES = "batches"
 
 
 def publish(
@@ -22,17 +25,17 @@ def publish(
     offset_minutes: int = clock.SHOP_OFFSET_MINUTES,
 ) -> int | None:
     """Overwrite the snapshot from the given tables and return its version, the highest batch in the run log."""
-    newest = runs.selectExpr("max(batch_id)").first()[0]
     with cached(live.condense(invoices)) as condensed:
-        sections = snapshot.sections(condensed, products, quality_log.batch_results(runs, newest), control)
+        sections = snapshot.sections(condensed, products, quality_log.newest_batch(runs), control)
         parts = run_together(home.spark, *(partial(_as_dicts, section) for section in sections.values()))
-    content = snapshot.payload(dict(zip(sections, parts)), newest, clock.now(offset_minutes))
+    content = snapshot.payload(dict(zip(sections, parts, strict=True)), clock.now(offset_minutes))
+    newest = content["version"]
     row = home.spark.range(1, numPartitions=1).select(
         F.lit(newest).cast("bigint").alias("snapshot_version"),
         F.lit(content["generated_at"]).alias("generated_at"),
         F.lit(json.dumps(content)).alias("payload"),
     )
-    home.snapshot.overwrite(row)
+    home.snapshot.overwrite(row, None if newest is None else Mark(_BATCHES, newest))
     return newest
 
 
@@ -47,17 +50,12 @@ def refresh(home: Home, offset_minutes: int = clock.SHOP_OFFSET_MINUTES) -> int
     return publish(home, totals.invoices(home), totals.products(home), runs, control, offset_minutes)
 
 
-def _snapshot_row(home: Home) -> Row | None:
-    return home.snapshot.read().first()
-
-
 def payload(home: Home) -> dict | None:
     """What the dashboard shows; None before the first snapshot."""
-    row = _snapshot_row(home)
+    row = home.snapshot.read().first()
     return json.loads(row.payload) if row else None
 
 
 def version(home: Home) -> int | None:
-    """The batch that the snapshot reflects, for readers that poll for changes; None before the first snapshot."""
-    row = _snapshot_row(home)
-    return row.snapshot_version if row else None
+    """The batch that the snapshot reflects; None before the first. This runs no Spark job, so it can be polled."""
+    return home.snapshot.latest().marks.get(_BATCHES)

@@ -66,8 +66,7 @@ def merge_events(home: Home, events: DataFrame, mark: Mark | None = None) -> int
 
 def run(home: Home) -> int:
     """Merge what bronze has gained since the last run, and return the silver row count."""
-    bronze = home.bronze.latest()
-    merged = home.silver.latest().marks.get(home.bronze.name, 0)
+    merged, bronze = home.silver.position_in(home.bronze), home.bronze.latest()
     if bronze.number == merged:
         return lines(home).count()
     return merge_events(home, home.bronze.added(merged, bronze), Mark(home.bronze.name, bronze.number))

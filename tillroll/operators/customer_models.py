@@ -142,7 +142,8 @@ def segments(fact: DataFrame, count: int = 4, starts: int = 3) -> DataFrame:
     with cached(scaler.transform(raw)) as points:
 
         def cluster(seed: int) -> KMeansModel:
-            return KMeans(k=count, seed=seed, maxIter=100, tol=0.01, predictionCol="segment").fit(points)
+            # The default solver fails if there are fewer distinct points than segments.
+            return KMeans(k=count, seed=seed, maxIter=100, tol=0.01, solver="row", predictionCol="segment").fit(points)
 
         models = run_together(fact.sparkSession, *(lambda seed=seed: cluster(seed) for seed in range(starts)))
     best = min(models, key=lambda model: model.summary.trainingCost)

@@ -118,13 +118,13 @@ def _require_usable(rules: Sequence[Rule], rows: DataFrame) -> None:
         raise ValueError("; ".join(faults))
 
 
-def _column(rule: Rule) -> str:
-    return "`" + rule.column.replace("`", "``") + "`"
+def _quoted(column: str) -> str:
+    return "`" + column.replace("`", "``") + "`"
 
 
 def _passes(rule: Rule) -> Column:
     check = CHECKS[rule.check]
-    return check.test(_column(rule), *(rule.params[name] for name in check.params))
+    return check.test(_quoted(rule.column), *(rule.params[name] for name in check.params))
 
 
 def _described(indexed: DataFrame, rules: Sequence[Rule]) -> DataFrame:
@@ -154,7 +154,7 @@ def evaluate(rows: DataFrame, rules: Sequence[Rule], per: Sequence[str] = (), ke
         elif CHECKS[rule.check].test:
             tests[index] = _passes(rule)
         else:
-            unique_columns.append((index, _column(rule)))
+            unique_columns.append((index, _quoted(rule.column)))
     first, *others = unique_columns or [None]
     passes = [_count_passed(rows, per, tests, first), *(_count_passed(rows, per, {}, other) for other in others)]
     return _described(reduce(DataFrame.union, passes), rules).select(
@@ -195,11 +195,12 @@ def failing_rows(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
             passes = _passes(rule)
         else:
             value, copies = f"repeated_value_{index}", f"copies_{index}"
-            repeated = rows.groupBy(_column(rule)).count().where("count > 1").toDF(value, copies)
-            marked = marked.join(repeated, F.expr(f"{_column(rule)} <=> {value}"), "left")
+            repeated = rows.groupBy(_quoted(rule.column)).count().where("count > 1").toDF(value, copies)
+            marked = marked.join(repeated, F.expr(f"{_quoted(rule.column)} <=> {value}"), "left")
             passes = F.isnull(copies)
         failures.append(F.when(passes, None).otherwise(index))
-    indexed = marked.select(*rows.columns, F.explode(F.array(*failures).cast("array<int>")).alias("rule_index"))
+    rule_index = F.explode(F.array(*failures).cast("array<int>")).alias("rule_index")
+    indexed = marked.select(*map(_quoted, rows.columns), rule_index)
     return _described(indexed.where("rule_index IS NOT NULL"), rules)
 
 
@@ -237,6 +238,6 @@ def summarize(results: DataFrame, *extras: Column) -> DataFrame:
     return gathered.selectExpr("*", f"{dimensions} AS by_dimension")
 
 
-def report(results: DataFrame) -> DataFrame:
+def report(results: DataFrame, *extras: Column) -> DataFrame:
     """The summary of one table's or one batch's results, led by its ``row_count``."""
-    return summarize(results, F.expr("coalesce(max(total), 0) AS row_count"))
+    return summarize(results, F.expr("coalesce(max(total), 0) AS row_count"), *extras)

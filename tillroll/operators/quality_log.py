@@ -4,7 +4,7 @@ A batch that was replayed may be in a log several times. ``counted`` picks the r
 functions expect its output.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll import schemas
@@ -30,14 +30,9 @@ def with_date(runs: DataFrame) -> DataFrame:
     return runs.withColumn("quality_date", F.substring("generated_ts", 1, 10))
 
 
-def batch_results(runs: DataFrame, batch_id: int | Column | None) -> DataFrame:
-    """The results that count for one batch. This takes the raw log too, as it filters before it picks."""
-    return with_percent(counted(runs.where(F.col("batch_id") == batch_id)))
-
-
 def newest_batch(runs: DataFrame) -> DataFrame:
-    """``batch_results`` for the highest batch."""
-    return batch_results(runs, runs.agg(F.max("batch_id")).scalar())
+    """The results that count for the highest batch. This takes the raw log too, as it filters before it picks."""
+    return with_percent(counted(runs.where(F.col("batch_id") == runs.agg(F.max("batch_id")).scalar())))
 
 
 def control(runs: DataFrame) -> DataFrame:

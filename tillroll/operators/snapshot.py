@@ -40,13 +40,15 @@ def sections(invoices: DataFrame, products: DataFrame, current: DataFrame, contr
         "country": ranking.best(live.countries(invoices), TOP_COUNTRIES, "revenue", "country"),
         "top_products": ranking.best(live.products(products), TOP_PRODUCTS, "revenue", "stock_code"),
         "customers": ranking.best(live.customers(invoices), TOP_CUSTOMERS, "lifetime_value", customer_label),
-        "current": quality.report(current),
+        "current": quality.report(current, F.max("batch_id").alias("batch_id")),
         "overall": quality_log.overall(control),
     }
 
 
-def payload(parts: Mapping[str, list[dict]], version: int | None, now: datetime) -> dict:
-    """The rows of the ``sections``, laid out as the dashboard expects them."""
+def payload(parts: Mapping[str, list[dict]], now: datetime) -> dict:
+    """The rows of the ``sections``, laid out as the dashboard expects them. The newest batch is the version."""
+    current = dict(parts["current"][0])
+    version = current.pop("batch_id")
     return {
         "version": version,
         "generated_at": now.isoformat(timespec="seconds"),
@@ -57,7 +59,7 @@ def payload(parts: Mapping[str, list[dict]], version: int | None, now: datetime)
         "data_quality": {
             "batch_id": version,
             "generated_at": f"{now:%Y-%m-%d %H:%M:%S}",
-            "current": parts["current"][0],
+            "current": current,
             "overall": parts["overall"][0],
         },
     }

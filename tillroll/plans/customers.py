@@ -92,16 +92,48 @@ def frequent_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     return baskets.frequent_sets(fact_sales(spark, data_dir))
 
 
+_PURCHASES = """
+    purchases AS (
+        SELECT *, max(invoice_ts::DATE) OVER () - invoice_ts::DATE AS days_ago
+        FROM stored_lines WHERE customer_id IS NOT NULL AND NOT is_cancellation AND quantity <= 10000
+    )
+"""
+
+# The three statements below leave out the column that a model fills.
+CUSTOMER_HABITS_SQL = f"""
+    WITH {_PURCHASES}
+    SELECT customer_id, min(days_ago) AS recency_days, count(DISTINCT invoice_no) AS orders,
+        {sql.money("line_amount")} AS spend
+    FROM purchases GROUP BY customer_id
+"""
+
+
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four customer segments by recency, frequency and spend."""
     return customer_models.segments(fact_sales(spark, data_dir))
 
 
+LATER_SPEND_SQL = f"""
+    WITH {_PURCHASES}
+    SELECT customer_id, {sql.money("line_amount", "days_ago >= 90")} AS past_value,
+        {sql.money("line_amount", "days_ago < 90")} AS actual_value
+    FROM purchases GROUP BY customer_id HAVING max(days_ago) >= 90
+"""
+
+
 def customer_value_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """A forecast of each customer's spend in the last 90 days, made without seeing them, beside the truth."""
     return customer_models.value_forecast(fact_sales(spark, data_dir))
 
 
+LATER_PURCHASES_SQL = f"""
+    WITH {_PURCHASES}
+    SELECT customer_id, count(DISTINCT invoice_no) FILTER (days_ago >= 90) AS orders,
+        min(days_ago - 90) FILTER (days_ago >= 90) AS recency_days, min(days_ago) < 90 AS bought_again
+    FROM purchases GROUP BY customer_id HAVING orders > 0
+"""
+
+
 def repeat_purchase_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's chance of buying in the last 90 days, learned without seeing them, beside the truth."""
     return customer_models.repeat_purchase(fact_sales(spark, data_dir))

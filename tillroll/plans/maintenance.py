@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillroll.functions import money
 from tillroll.jobs import maintenance
 from tillroll.operators import changes
+from tillroll.plans import shared_sql as sql
 from tillroll.runtime import run_together, scratch_folder
 from tillroll.sources import datasets, files
 from tillroll.sources.datasets import load
@@ -21,6 +22,13 @@ _MERGED_TABLES = {
 }
 _SHUFFLED_FILE_BYTES = 32 * 2**20
 
+COMPACTED_TABLES_SQL = " UNION ALL ".join(
+    f"""SELECT '{name}' AS table_name, count(*) AS row_count, min({key}) AS min_key, max({key}) AS max_key,
+        {sql.money(amount)} AS total_amount, 0 AS changed_rows, 0 AS overlapping_files
+    FROM {name}"""
+    for name, (key, amount) in _MERGED_TABLES.items()
+)
+
 
 def table_compaction_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store silver and the totals as merges leave them, compact them, and check each result against its input."""

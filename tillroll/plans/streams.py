@@ -21,11 +21,6 @@ from tillroll.streaming.job import StreamJob
 from tillroll.streaming.medallion import Medallion
 from tillroll.streaming.replay import FRESH_DELIVERIES
 
-
-def _drain(job: Medallion, events: DataFrame | None = None) -> None:
-    job.start(events, every_seconds=None).awaitTermination()
-
-
 STREAMED_INVOICES_SQL = f"""
     WITH {sql.LANDED}, {sql.feed("(SELECT * FROM lines LIMIT 0)")},
     last_batch AS (
@@ -44,7 +39,7 @@ def stream_medallion_job(spark: SparkSession, data_dir: str, fresh: int = FRESH_
     """Run the main streaming job over the archived events and return its per-invoice totals."""
     job = Medallion(Home.scratch(spark))
     for events in replay.streams(spark, data_dir, "landed_events", fresh):
-        _drain(job, events)
+        job.drain(events)
     return totals.invoices(job.home)
 
 
@@ -52,7 +47,7 @@ def stream_landing_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the main streaming job on a landing folder of raw JSON-Lines files and return what the dashboard shows."""
     home = Home.scratch(spark)
     landing.restore(load(spark, data_dir, "landing_json"), home.landing)
-    _drain(Medallion(home))
+    Medallion(home).drain()
     return snapshot.entries(home.snapshot.read())
 
 
@@ -90,11 +85,11 @@ def stream_medallion_restart(spark: SparkSession, data_dir: str, fresh: int = FR
     for wave, events in enumerate(replay.streams(spark, data_dir, "landed_events", fresh)):
         if wave > 0:
             try:
-                _drain(_StopsBeforeGold(Home(spark, path)), events)
+                _StopsBeforeGold(Home(spark, path)).drain(events)
             except StreamingQueryException as stop:
                 if _PlannedStop.__name__ not in str(stop):
                     raise
-        _drain(Medallion(Home(spark, path)), events)
+        Medallion(Home(spark, path)).drain(events)
     return _table_totals(Home(spark, path))
 
 
@@ -116,15 +111,15 @@ def _table_totals(home: Home) -> DataFrame:
     return home.spark.range(1, numPartitions=1).withColumns(parts).select(*(f"{part}.*" for part in parts))
 
 
-def _replay_events(job_type: type[StreamJob], spark: SparkSession, data_dir: str, fresh: int) -> DataFrame:
-    job = job_type(Home.scratch(spark))
-    replay.through(job.start, spark, data_dir, "landed_events", fresh)
+def _replay(job: StreamJob, data_dir: str, fresh: int, dataset: str = "landed_events") -> DataFrame:
+    for stream in replay.streams(job.home.spark, data_dir, dataset, fresh):
+        job.drain(stream)
     return job.result()
 
 
 def stream_silver_upsert(spark: SparkSession, data_dir: str, fresh: int = FRESH_DELIVERIES) -> DataFrame:
     """Silver, kept free of duplicates from a stream of events."""
-    return _replay_events(from_events.SilverUpsert, spark, data_dir, fresh)
+    return _replay(from_events.SilverUpsert(Home.scratch(spark)), data_dir, fresh)
 
 
 PRODUCT_SUMS_SQL = f"""
@@ -135,7 +130,7 @@ PRODUCT_SUMS_SQL = f"""
 
 def stream_gold_product(spark: SparkSession, data_dir: str, fresh: int = FRESH_DELIVERIES) -> DataFrame:
     """Each product's revenue and units, kept current from a stream of events."""
-    return _replay_events(from_events.ProductTotals, spark, data_dir, fresh)
+    return _replay(from_events.ProductTotals(Home.scratch(spark)), data_dir, fresh)
 
 
 STREAMED_RULE_TOTALS_SQL = f"""
@@ -149,7 +144,7 @@ STREAMED_RULE_TOTALS_SQL = f"""
 
 def stream_quality_control(spark: SparkSession, data_dir: str, fresh: int = FRESH_DELIVERIES) -> DataFrame:
     """Every rule's cumulative pass rate over a stream of events."""
-    return _replay_events(from_events.QualityControl, spark, data_dir, fresh).drop("updated_ts")
+    return _replay(from_events.QualityControl(Home.scratch(spark)), data_dir, fresh).drop("updated_ts")
 
 
 HEADLINE_HISTORY_SQL = f"""
@@ -167,7 +162,7 @@ HEADLINE_HISTORY_SQL = f"""
 
 def stream_dashboard_history(spark: SparkSession, data_dir: str, fresh: int = FRESH_DELIVERIES) -> DataFrame:
     """The headline KPIs as the dashboard showed them after each batch."""
-    return _replay_events(from_events.DashboardHistory, spark, data_dir, fresh)
+    return _replay(from_events.DashboardHistory(Home.scratch(spark)), data_dir, fresh)
 
 
 COUNTRY_TOTALS_SQL = f"""
@@ -179,7 +174,7 @@ COUNTRY_TOTALS_SQL = f"""
 
 def stream_country_rollup(spark: SparkSession, data_dir: str, fresh: int = FRESH_DELIVERIES) -> DataFrame:
     """Lines, revenue and orders by country, following corrections of a line's country."""
-    return _replay_events(from_events.CountryRollup, spark, data_dir, fresh)
+    return _replay(from_events.CountryRollup(Home.scratch(spark)), data_dir, fresh)
 
 
 DAILY_SALES_SQL = f"""
@@ -192,12 +187,12 @@ DAILY_SALES_SQL = f"""
 
 def stream_daily_revenue(spark: SparkSession, data_dir: str, fresh: int = FRESH_DELIVERIES) -> DataFrame:
     """Sales by invoice day, with past days revised when late lines arrive."""
-    return _replay_events(from_events.DailyRevenue, spark, data_dir, fresh)
+    return _replay(from_events.DailyRevenue(Home.scratch(spark)), data_dir, fresh)
 
 
 def stream_approx_customers(spark: SparkSession, data_dir: str, fresh: int = FRESH_DELIVERIES) -> DataFrame:
     """Estimated distinct customers and invoices by country over a stream of events."""
-    return _replay_events(from_events.CountryReach, spark, data_dir, fresh)
+    return _replay(from_events.CountryReach(Home.scratch(spark)), data_dir, fresh)
 
 
 CUSTOMER_VALUES_SQL = f"""
@@ -217,8 +212,7 @@ def stream_customer_rollup(spark: SparkSession, data_dir: str, fresh: int = FRES
     """Each customer's lifetime value, from the per-invoice totals and a streamed change feed."""
     job = from_changes.CustomerRollup(Home.scratch(spark))
     job.open(load(spark, data_dir, "invoice_state"))
-    replay.through(job.start, spark, data_dir, "line_changes", fresh)
-    return job.result()
+    return _replay(job, data_dir, fresh, "line_changes")
 
 
 SURVIVING_LINES_SQL = f"""
@@ -231,6 +225,4 @@ SURVIVING_LINES_SQL = f"""
 
 def stream_change_replica(spark: SparkSession, data_dir: str, fresh: int = FRESH_DELIVERIES) -> DataFrame:
     """A copy of the changed lines, kept current from a streamed change feed with deletes."""
-    job = from_changes.Replica(Home.scratch(spark))
-    replay.through(job.start, spark, data_dir, "line_changes", fresh)
-    return job.result()
+    return _replay(from_changes.Replica(Home.scratch(spark)), data_dir, fresh, "line_changes")

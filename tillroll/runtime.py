@@ -74,11 +74,12 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache rows for the length of a block. Lost partitions are recomputed from the lineage."""
+    """Compute rows once for the length of a block. Lost partitions are recomputed from the lineage."""
     # Without this setting a cached plan keeps all its shuffle partitions, however few rows they hold.
     with default_setting(rows.sparkSession, "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true"):
         rows.persist()
     try:
+        rows.count()
         yield rows
     finally:
         rows.unpersist()

@@ -1,5 +1,7 @@
 """CSV in and out: raw sales exports, each with a header of its own, and exports of stored tables."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -71,4 +73,5 @@ def write(rows: DataFrame, folder: str, single_file: bool = False, mark_empty_te
 
 def read(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
     """Read back what ``write`` wrote."""
-    return spark.read.schema(schema).options(**_DIALECT, multiLine=True).csv(folder)
+    # A bare empty field is null whatever the marker. With Spark's default marker, a quoted one would be null too.
+    return spark.read.schema(schema).options(**_DIALECT, multiLine=True, nullValue=uuid.uuid4().hex).csv(folder)

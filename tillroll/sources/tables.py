@@ -134,6 +134,10 @@ class Table:
     def exists(self) -> bool:
         return self.latest().number > 0
 
+    def position_in(self, source: "Table") -> int:
+        """The last version of ``source`` that this table has taken; 0 if none."""
+        return self.latest().marks.get(source.name, 0)
+
     def read(self, version: Version | None = None) -> DataFrame:
         """The table's contents, now or as of a version."""
         return self.stored(version).drop(VERSION)

@@ -25,11 +25,15 @@ class StreamJob(ABC):
     name: ClassVar[str]
     output_mode: ClassVar[str] = "append"
 
-    def start(self, stream: DataFrame, every_seconds: float | None = None) -> StreamingQuery:
-        """Start or resume. Without an interval, the job takes what is there and stops."""
+    def start(self, stream: DataFrame, every_seconds: float = triggers.EVERY_SECONDS) -> StreamingQuery:
+        """Start or resume, and go on until the query is stopped."""
         checkpoint = self.home.checkpoint(self.name)
         return triggers.start(self.prepare(stream), self._step, checkpoint, every_seconds, self.output_mode)
 
+    def drain(self, stream: DataFrame) -> None:
+        """Take what has arrived since the last run and stop."""
+        triggers.drain(self.prepare(stream), self._step, self.home.checkpoint(self.name), self.output_mode)
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The part of the job that Spark runs as a streaming query."""
         return stream

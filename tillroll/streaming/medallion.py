@@ -5,10 +5,10 @@ has come together with its rows. So a run can stop anywhere, and the next one do
 """
 
 from collections.abc import Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.functions import clock
@@ -22,52 +22,62 @@ from tillroll.sources import landing
 from tillroll.sources.tables import Mark
 from tillroll.streaming import triggers
 
-TRIGGER_SECONDS = 5.0
-
 
 @dataclass
 class Medallion:
-    """The job's settings and steps. It keeps no state but the tables of its home."""
+    """The job's settings and steps. It keeps no state but its checkpoint and the tables of its home.
+
+    It takes any stream with the landing columns, by default that of the home's landing folder.
+    """
 
     home: Home
     rules: Sequence[Rule] = LINE_RULES
     offset_minutes: int = clock.SHOP_OFFSET_MINUTES
     maintain_every: int = maintenance.EVERY_BATCHES
     retain_hours: float = maintenance.RETAIN_HOURS
+    checkpoint: str | None = None
 
-    def start(
-        self,
-        events: DataFrame | None = None,
-        checkpoint: str | None = None,
-        every_seconds: float | None = TRIGGER_SECONDS,
-    ) -> StreamingQuery:
-        """Start on any stream with the landing columns, by default on the home's landing folder.
+    def start(self, events: DataFrame | None = None, every_seconds: float = triggers.EVERY_SECONDS) -> StreamingQuery:
+        """Start or resume, and go on until the query is stopped."""
+        return triggers.start(self._source(events), self.process, self._checkpoint(), every_seconds)
 
-        With ``every_seconds`` None, the job takes what is there and stops.
-        """
-        if events is None:
-            events = landing.read_stream(self.home.spark, self.home.landing)
-        return triggers.start(events, self.process, checkpoint or self.home.checkpoint("landing"), every_seconds)
+    def drain(self, events: DataFrame | None = None) -> None:
+        """Take what has arrived since the last run and stop."""
+        triggers.drain(self._source(events), self.process, self._checkpoint())
 
     def process(self, events: DataFrame, mark: Mark) -> None:
         """Take one micro-batch through all tables."""
-        home = self.home
-        ingest.append_bronze(home, events, mark)
-
-        bronze = home.bronze.latest()
-        reached = Mark(home.bronze.name, bronze.number)
-        behind = min(table.latest().marks.get(reached.source, 0) for table in (home.silver, home.quality_runs))
-        with cached(cleaning.batch_rows(home.bronze.added(behind, bronze))) as rows:
-            first_batch = rows.agg(F.min("batch_id")).first()[0]
-            run_together(home.spark, lambda: self._sales(rows, reached), lambda: self._quality(rows, reached))
-
-        last_batch = serving.refresh(home, self.offset_minutes)
-        if None not in (first_batch, last_batch) and maintenance.is_due(first_batch - 1, last_batch, self.maintain_every):
-            maintenance.run(home, self.retain_hours)
+        ingest.append_bronze(self.home, events, mark)
+        self._follow_bronze()
+        shown_before, shown = serving.version(self.home), serving.refresh(self.home, self.offset_minutes)
+        if maintenance.is_due(shown_before or 0, shown or 0, self.maintain_every):
+            maintenance.run(self.home, self.retain_hours)
 
     def update_gold(self) -> None:
         totals.update(self.home)
 
+    def _source(self, events: DataFrame | None) -> DataFrame:
+        return landing.read_stream(self.home.spark, self.home.landing) if events is None else events
+
+    def _checkpoint(self) -> str:
+        return self.checkpoint or self.home.landing_checkpoint
+
+    def _follow_bronze(self) -> None:
+        """Feed the sales and the quality side. Unless one is ahead of the other, they share one cleaning."""
+        home, bronze = self.home, self.home.bronze.latest()
+        reached = Mark(home.bronze.name, bronze.number)
+        merged, scored = home.silver.position_in(home.bronze), home.quality_runs.position_in(home.bronze)
+        with ExitStack() as stack:
+            rows_after = {
+                position: stack.enter_context(cached(cleaning.batch_rows(home.bronze.added(position, bronze))))
+                for position in {merged, scored}
+            }
+            run_together(
+                home.spark,
+                lambda: self._sales(rows_after[merged], reached),
+                lambda: self._quality(rows_after[scored], reached),
+            )
+
     def _sales(self, rows: DataFrame, reached: Mark) -> None:
         self.home.silver.upsert_in_steps(silver.with_period(cleaning.valid(rows)), reached)
         self.update_gold()

@@ -1,4 +1,8 @@
-"""Running a step on each micro-batch of a stream."""
+"""Running a step on each micro-batch of a stream.
+
+After a stop, Spark repeats the unfinished micro-batch with the same mark, so tables that commit the mark with their
+rows take it once. The mark names the query, so a new checkpoint is not mistaken for a repeat.
+"""
 
 from collections.abc import Callable
 
@@ -9,29 +13,28 @@ from tillroll.runtime import listing_by_core
 from tillroll.sources.tables import Mark
 
 Step = Callable[[DataFrame, Mark], None]
+EVERY_SECONDS = 5.0
 
 
 def start(
-    stream: DataFrame, step: Step, checkpoint: str, every_seconds: float | None = None, output_mode: str = "append"
+    stream: DataFrame, step: Step, checkpoint: str, every_seconds: float = EVERY_SECONDS, output_mode: str = "append"
 ) -> StreamingQuery:
-    """Call ``step`` for every micro-batch with rows. Without an interval, the query drains its source and stops.
+    """Start or resume a query that calls ``step`` for every micro-batch with rows, until it is stopped."""
+    interval = f"{round(every_seconds * 1000)} milliseconds"
+    return _writer(stream, step, checkpoint, output_mode).trigger(processingTime=interval).start()
+
+
+def drain(stream: DataFrame, step: Step, checkpoint: str, output_mode: str = "append") -> None:
+    """Call ``step`` for what has arrived since the checkpoint, and return when that is done."""
+    with listing_by_core(stream.sparkSession):
+        _writer(stream, step, checkpoint, output_mode).trigger(availableNow=True).start().awaitTermination()
 
-    After a stop, Spark repeats the unfinished micro-batch with the same mark, so tables that commit the mark with
-    their rows take it once. The mark names the query, so a new checkpoint is not mistaken for a repeat.
-    """
 
+def _writer(stream: DataFrame, step: Step, checkpoint: str, output_mode: str) -> DataStreamWriter:
     def on_trigger(batch: DataFrame, trigger_id: int) -> None:
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         # A stateful query must be consumed whole and once, so its output is not probed for rows first.
         if output_mode != "append" or not batch.isEmpty():
             step(batch, Mark(query_id, trigger_id))
 
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(on_trigger)
-    with listing_by_core(stream.sparkSession):
-        return _paced(writer, every_seconds).option("checkpointLocation", checkpoint).start()
-
-
-def _paced(writer: DataStreamWriter, every_seconds: float | None) -> DataStreamWriter:
-    if every_seconds is None:
-        return writer.trigger(availableNow=True)
-    return writer.trigger(processingTime=f"{round(every_seconds * 1000)} milliseconds")
+    return stream.writeStream.outputMode(output_mode).foreachBatch(on_trigger).option("checkpointLocation", checkpoint)
