@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from tillroll.jobs.home import Home
+from tillroll.operators import membership
 from tillroll.runtime import session_builder
 from tillroll.sources import keyed_tables, tables
 
@@ -62,6 +63,8 @@ def any_size(request, monkeypatch):
     """Run a test once for each way in which keyed tables choose to join."""
     if request.param != "small table":
         monkeypatch.setattr(keyed_tables, "SMALL_TABLE_BYTES", 0)
+        monkeypatch.setattr(keyed_tables, "STORED_BYTES_PER_WANTED_KEY", 0)
+        monkeypatch.setattr(keyed_tables, "SETTLED_SHARE", 0)
     if request.param == "large table and large change":
         monkeypatch.setattr(keyed_tables, "MAX_BROADCAST_KEYS", 0)
-        monkeypatch.setattr(keyed_tables, "MAX_BROADCAST_HASHES", 0)
+        monkeypatch.setattr(membership, "WORD_BITS", 1)

@@ -1,10 +1,12 @@
 """The command line, from a saved workbook to answers."""
 
 import json
+import shutil
 
 import pytest
 
 from tillroll import cli
+from tillroll.jobs import reports
 
 SHEET = """Invoice,StockCode,Description,Quantity,InvoiceDate,Price,Customer ID,Country
 1,MUG,"Mug, large",2,2022-01-01 10:00:00,2.5,7.0,France
@@ -44,6 +46,13 @@ def test_the_batch_jobs_one_by_one_and_together(run, landed):
     (outcome,) = run("batch")
     assert (outcome["bronze_rows"], outcome["fact_sales"], outcome["dim_customer"]) == (4, 2, 1)
     assert run("sql", "--star", "SELECT sum(line_amount) AS sales FROM fact_sales") == [{"sales": 9.0}]
+    assert [row["copies"] for row in run("report", "duplicate_lines")] == [2]
+    assert all(isinstance(run("report", name), list) for name in reports.NAMES)
+
+
+def test_a_rollup_on_its_own(run, landed):
+    run("rollup", "country_rollup", "--once")
+    assert {row["country"]: row["revenue"] for row in run("report", "country_rollup")} == {"France": 5.0, "Spain": 4.0}
 
 
 def test_the_stream_and_its_readers(spark, run, landed, tmp_path):
@@ -54,7 +63,9 @@ def test_the_stream_and_its_readers(spark, run, landed, tmp_path):
     (scored,) = run("snapshot")[0]["data_quality"]["current"]["rules"]
     assert (scored["rule_id"], scored["rows_failed"]) == ("not_null::customer_id::completeness", 2)
 
-    assert "maintained" in run("maintain", "--whole")[0]
+    assert run("maintain", "--whole") == []
+    for report in run("maintain", "--retain-hours", 0):
+        shutil.rmtree(report["expired"])
     assert run("rebuild") == [{"invoices": 2, "products": 2}]
     assert run("ask", "totals") == [{"total_revenue": 9.0, "total_orders": 2, "avg_order_value": 4.5}]
     assert "not a single read-only query" in run("sql", "DROP VIEW kpi_country")

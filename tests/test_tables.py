@@ -5,7 +5,6 @@ from datetime import timedelta
 from pathlib import Path
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.support import NOON, bag, change, frame, line, listed
 from tillroll import schemas
@@ -112,7 +111,7 @@ def test_upserts_and_sums_match_a_dictionary_through_partial_compactions(spark,
         latest.upsert(frame(spark, schema, [(key, value, step, f"p{key % 3}") for key, value in written.items()]))
         sums.follow(latest, lambda feed: feed.selectExpr("id", "IF(change_type LIKE '%pre%', -value, value) AS value"))
         if step in (1, 3, 5):
-            assert maintenance.maintain([latest, sums], retain_hours=0) == {}
+            assert maintenance.maintain([latest, sums], retain_hours=0) == maintenance.Upkeep()
     assert len(latest.latest().bases) == 3
     assert bag(latest.read(), "id", "value") == bag(sums.read()) == bag(expected.items())
 
@@ -140,7 +139,7 @@ def test_a_failed_compaction_is_reported_and_the_others_go_on(open_table, number
         return rename(spark, source, target)
 
     monkeypatch.setattr(files, "rename", fails_for_one)
-    assert list(maintenance.maintain([stuck, sound])) == ["stuck"]
+    assert list(maintenance.maintain([stuck, sound]).failures) == ["stuck"]
     assert listed(stuck.read()) == listed(sound.read()) == [1, 1]
     assert maintenance.data_files(sound) == 1
 
@@ -164,9 +163,11 @@ def test_history_older_than_the_retention_is_freed_once(spark, tmp_path):
     history = Table(spark, str(tmp_path / "history"), partition_by=["commit_version"])
     history.overwrite(frame(spark, schemas.LINE_CHANGE, feed))
 
-    assert listed(maintenance.expire_history(history, 24).where(F.col("expired")), "commit_version") == [1]
+    versions, left = maintenance.expire_history(history, 24)
+    assert (listed(versions.where("expired"), "commit_version"), left) == ([1], [])
     assert not list(tmp_path.rglob("commit_version=1"))
-    assert maintenance.expire_history(history, 24).where(F.col("expired")).isEmpty()
+    versions, _ = maintenance.expire_history(history, 24)
+    assert versions.where("expired").isEmpty()
     assert bag(history.read(), "commit_version") == bag([2, 3])
 
 

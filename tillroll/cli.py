@@ -12,16 +12,29 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll import schemas
 from tillroll.functions import clock
-from tillroll.jobs import analyst, batch, ingest, maintenance, quality_checks, serving, silver, star_schema, totals
+from tillroll.jobs import (
+    analyst,
+    batch,
+    ingest,
+    maintenance,
+    quality_checks,
+    reports,
+    serving,
+    silver,
+    star_schema,
+    totals,
+)
 from tillroll.jobs.home import Home
 from tillroll.operators import quality
 from tillroll.rules import LINE_RULES
 from tillroll.runtime import listing_by_core, session_builder
 from tillroll.sources import csv_files, landing, workbook
 from tillroll.streaming import triggers
+from tillroll.streaming.from_events import CountryReach, CountryRollup, DailyRevenue, DashboardHistory
 from tillroll.streaming.medallion import Medallion
 
 MAX_PRINTED_ROWS = 10_000
+_ROLLUPS = {job.name: job for job in (CountryReach, CountryRollup, DailyRevenue, DashboardHistory)}
 
 
 class JobFailed(RuntimeError):
@@ -112,6 +125,20 @@ def _stream(home: Home, args: Namespace) -> None:
     _print(snapshot_version=serving.version(home))
 
 
+def _rollup(home: Home, args: Namespace) -> None:
+    """Keep one rollup current as files land, without the tables of the main stream."""
+    job, events = _ROLLUPS[args.name](home), landing.read_stream(home.spark, home.landing)
+    if args.once:
+        job.drain(events)
+    else:
+        job.start(events, args.every).awaitTermination()
+
+
+def _report(home: Home, args: Namespace) -> None:
+    """Run an audit or an analysis on the home's tables, or show a rollup."""
+    _deliver(_ROLLUPS[args.name](home).result() if args.name in _ROLLUPS else reports.run(home, args.name), args)
+
+
 def _rebuild(home: Home, args: Namespace) -> None:
     """Rebuild the per-invoice and per-product totals from silver."""
     totals.rebuild(home)
@@ -120,9 +147,11 @@ def _rebuild(home: Home, args: Namespace) -> None:
 
 def _maintain(home: Home, args: Namespace) -> None:
     """Compact the tables and list the folders that they no longer need."""
-    if failures := maintenance.run(home, args.retain_hours, args.whole):
-        raise JobFailed(f"maintenance failed for {', '.join(failures)}")
-    _print(maintained=home.path)
+    upkeep = maintenance.run(home, args.retain_hours, args.whole)
+    for folder in upkeep.left_to_remove:
+        _print(expired=folder)
+    if upkeep.failures:
+        raise JobFailed(f"maintenance failed for {', '.join(upkeep.failures)}")
 
 
 def _snapshot(home: Home, args: Namespace) -> None:
@@ -170,11 +199,13 @@ def _parser() -> argparse.ArgumentParser:
     command(_star).add_argument("--single-file", action="store_true", help="export each table as one file")
     run_all = command(_batch)
     stream = command(_stream)
-    stream.add_argument("--every", type=float, default=triggers.EVERY_SECONDS, help="seconds between triggers")
-    stream.add_argument("--once", action="store_true", help="take what has landed and stop")
     stream.add_argument("--checkpoint", help="by default a folder in the home")
     stream.add_argument("--offset-minutes", type=int, default=clock.SHOP_OFFSET_MINUTES, help="the display zone")
     stream.add_argument("--maintain-every", type=int, default=maintenance.EVERY_BATCHES, help="batches; 0 is never")
+    rollup = command(_rollup)
+    rollup.add_argument("name", choices=_ROLLUPS)
+    report = command(_report)
+    report.add_argument("name", choices=[*reports.NAMES, *_ROLLUPS])
     command(_rebuild)
     maintain = command(_maintain)
     maintain.add_argument("--whole", action="store_true", help="rewrite all of each table, not only its newer part")
@@ -189,9 +220,12 @@ def _parser() -> argparse.ArgumentParser:
         job.add_argument("--rules", help="a JSON-Lines or Parquet table of rules to use instead of the standard ones")
     for job in (check, run_all):
         job.add_argument("--strict", action="store_true", help="fail if a critical rule is broken")
+    for job in (stream, rollup):
+        job.add_argument("--every", type=float, default=triggers.EVERY_SECONDS, help="seconds between triggers")
+        job.add_argument("--once", action="store_true", help="take what has landed and stop")
     for job in (stream, maintain):
         job.add_argument("--retain-hours", type=float, default=maintenance.RETAIN_HOURS)
-    for job in (ask, sql):
+    for job in (ask, sql, report):
         job.add_argument("--output", help="write the answer as Parquet to this new folder instead of printing it")
     return parser
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END_OF_LINE = "__end_of_line"
-_BARE_NUMBER = r':(?<=\w"\s{0,8}:)\s*+(?=-0|-?\d++[.eE])(-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?)'
+_BARE_NUMBER = r':(?=\s*+(?:-0|-?\d++[.eE]))(?<=\w"\s{0,8}:)\s*+(-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?)'
 _CSV_FIELD = r',("(?:[^"]++|"")*+"(?=,|\z)|[^,]*+)'
 
 

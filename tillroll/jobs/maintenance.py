@@ -3,6 +3,7 @@
 import logging
 import math
 from collections.abc import Collection, Sequence
+from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.sql import DataFrame, Window
@@ -23,6 +24,14 @@ ALWAYS_REWRITE_BYTES = 256 * 2**20
 REWRITE_RATIO = 4
 
 
+@dataclass(frozen=True)
+class Upkeep:
+    """What upkeep could not do: the errors by table name, and the expired folders that earlier runs wrote."""
+
+    failures: dict[str, Exception] = field(default_factory=dict)
+    left_to_remove: list[str] = field(default_factory=list)
+
+
 def is_due(previous_batch: int, batch: int, every: int = EVERY_BATCHES) -> bool:
     """Whether a positive multiple of ``every`` lies after one batch number and up to another. Never if it is 0."""
     return every > 0 and batch // every > max(previous_batch, 0) // every
@@ -54,8 +63,7 @@ def compact(table: Table, whole: bool = True) -> None:
 
 
 def _bases_to_keep(version: Version) -> int:
-    was_never_sorted = version.origin in version.bases
-    if was_never_sorted:
+    if not version.is_compacted:
         return 0
     keep, newer_bytes = len(version.bases), version.appended_bytes
     while keep and version.base_bytes[keep - 1] <= max(REWRITE_RATIO * newer_bytes, ALWAYS_REWRITE_BYTES):
@@ -64,39 +72,35 @@ def _bases_to_keep(version: Version) -> int:
     return keep
 
 
-def maintain(
-    tables: Sequence[Table], retain_hours: float = RETAIN_HOURS, whole: Collection[Table] = ()
-) -> dict[str, Exception]:
-    """Compact each table, those in ``whole`` entirely, and expire its old folders.
-
-    A failure is logged and returned under its table's name, and the other tables go on.
-    """
+def maintain(tables: Sequence[Table], retain_hours: float = RETAIN_HOURS, whole: Collection[Table] = ()) -> Upkeep:
+    """Compact each table, those in ``whole`` entirely, and expire its old folders. If one fails, the others go on."""
+    upkeep = Upkeep()
 
-    def tend(table: Table) -> Exception | None:
+    def tend(table: Table) -> None:
         try:
             compact(table, table in whole)
-            _report_left(table, table.expire(retain_hours))
+            upkeep.left_to_remove.extend(_noted(table, table.expire(retain_hours)))
         except Exception as failure:
             log.exception("maintenance of %s failed", table.name)
-            return failure
-        return None
+            upkeep.failures[table.name] = failure
 
-    outcomes = run_together(tables[0].spark, *(partial(tend, table) for table in tables))
-    return {table.name: failure for table, failure in zip(tables, outcomes, strict=True) if failure}
+    run_together(tables[0].spark, *(partial(tend, table) for table in tables))
+    return upkeep
 
 
-def run(home: Home, retain_hours: float = RETAIN_HOURS, whole: bool = False) -> dict[str, Exception]:
+def run(home: Home, retain_hours: float = RETAIN_HOURS, whole: bool = False) -> Upkeep:
     """Maintain the tables of a home that every batch writes to and reads again. Bronze is never rewritten."""
     read_by_every_snapshot = [home.invoices, home.products, home.quality_control]
     tables = [home.silver, home.quality_runs, home.snapshot, *read_by_every_snapshot]
     return maintain(tables, retain_hours, whole=tables if whole else read_by_every_snapshot)
 
 
-def expire_history(history: Table, retain_hours: float = RETAIN_HOURS) -> DataFrame:
+def expire_history(history: Table, retain_hours: float = RETAIN_HOURS) -> tuple[DataFrame, list[str]]:
     """Drop the versions of a change history, stored by ``commit_version``, that are older than the retention period.
 
     Age is measured from the last commit, not from the present, so a paused feed keeps its latest versions.
-    Returns each version with ``commit_ts``, ``expired`` and ``rows_before``.
+    Returns each version with ``commit_ts``, ``expired`` and ``rows_before``, and the expired folders that are left
+    to remove because an earlier run wrote them.
     """
     rows = history.read()
     horizon = rows.agg(F.max("commit_ts")).scalar() - F.expr("INTERVAL '1' HOUR") * retain_hours
@@ -106,13 +110,13 @@ def expire_history(history: Table, retain_hours: float = RETAIN_HOURS) -> DataFr
     report = materialize(versions.withColumn("expired", F.col("commit_ts") < horizon), "versions")
     # One number per partition folder, a list that Spark holds anyway to plan a read of the table.
     expired = report.where("expired").agg(F.collect_list("commit_version")).first()[0]
-    _report_left(history, history.drop_partitions("commit_version", expired))
-    return report
+    return report, _noted(history, history.drop_partitions("commit_version", expired))
 
 
-def _report_left(table: Table, folders: Sequence[str]) -> None:
-    if folders:
-        log.warning("%s no longer needs these folders of earlier runs: %s", table.name, " ".join(folders))
+def _noted(table: Table, left: list[str]) -> list[str]:
+    if left:
+        log.warning("%s no longer needs %d folders of earlier runs, such as %s", table.name, len(left), left[0])
+    return left
 
 
 def overlapping_files(table: Table) -> DataFrame:

@@ -1,6 +1,7 @@
 """Publishing the dashboard snapshot, and reading it back without touching any other table."""
 
 import json
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -25,10 +26,15 @@ def publish(
     offset_minutes: int = clock.SHOP_OFFSET_MINUTES,
 ) -> int | None:
     """Overwrite the snapshot from the given tables and return its version, the highest batch in the run log."""
-    with cached(live.condense(invoices)) as condensed:
-        sections = snapshot.sections(condensed, products, quality_log.newest_batch(runs), control)
-        parts = run_together(home.spark, *(partial(_as_dicts, section) for section in sections.values()))
-    content = snapshot.payload(dict(zip(sections, parts, strict=True)), clock.now(offset_minutes))
+
+    def from_invoices() -> dict[str, list[dict]]:
+        with cached(live.condense(invoices)) as condensed:
+            return _fetch(home, snapshot.invoice_sections(condensed))
+
+    sales, others = run_together(
+        home.spark, from_invoices, lambda: _fetch(home, snapshot.other_sections(products, runs, control))
+    )
+    content = snapshot.payload(sales | others, clock.now(offset_minutes))
     newest = content["version"]
     row = home.spark.range(1, numPartitions=1).select(
         F.lit(newest).cast("bigint").alias("snapshot_version"),
@@ -39,6 +45,11 @@ def publish(
     return newest
 
 
+def _fetch(home: Home, sections: Mapping[str, DataFrame]) -> dict[str, list[dict]]:
+    parts = run_together(home.spark, *(partial(_as_dicts, section) for section in sections.values()))
+    return dict(zip(sections, parts, strict=True))
+
+
 def _as_dicts(section: DataFrame) -> list[dict]:
     encoded = section.selectExpr("to_json(struct(*), map('ignoreNullFields', 'false'))")
     return [json.loads(text) for (text,) in encoded.collect()]

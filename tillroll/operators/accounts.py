@@ -25,7 +25,7 @@ def connected_groups(edges: DataFrame) -> DataFrame:
 
     Large-star and small-star steps alternate (Kiveris et al., "Connected Components in MapReduce and Beyond",
     2014). They shorten a chain by half at each pass and never add to the number of edges. A node's neighbours
-    are reduced to their minimum and joined back, never gathered, so a hub is just a skewed join key.
+    are reduced to their minimum and joined back, never gathered, so even a hub's edges are spread over many tasks.
     """
     edges = materialize(edges, "links")
     while not _is_settled(edges):
@@ -34,19 +34,28 @@ def connected_groups(edges: DataFrame) -> DataFrame:
     return edges.selectExpr("high AS member", "low AS group_id").union(centres)
 
 
-def _least_neighbours(edges: DataFrame, name: str) -> DataFrame:
-    return edges.groupBy("high").agg(F.min("low")).toDF(name, "least")
+def _with_summary(rows: DataFrame, key: str, summaries: DataFrame) -> DataFrame:
+    """Rows with the columns of their key's summary, whose first column is that key.
+
+    A plain join would build on the aggregate's partitioning, and Spark could then not split a hot key over several
+    tasks. The null-safe comparison gives the join shuffles of its own, which it can split.
+    """
+    per_key = summaries.withColumnRenamed(summaries.columns[0], "summarized")
+    return rows.join(per_key, F.expr(f"{key} <=> summarized"), "left").drop("summarized")
+
+
+def _least_neighbours(edges: DataFrame) -> DataFrame:
+    return edges.groupBy("high").agg(F.min("low").alias("least"))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hang each node's higher neighbours on the least node that it knows."""
-    joined = edges.join(_least_neighbours(edges, "low"), "low", "left")
-    return joined.selectExpr("coalesce(least, low) AS low", "high")
+    return _with_summary(edges, "low", _least_neighbours(edges)).selectExpr("coalesce(least, low) AS low", "high")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Hang each node, and its lower neighbours, on the least of those."""
-    joined = edges.join(_least_neighbours(edges, "high"), "high")
+    joined = _with_summary(edges, "high", _least_neighbours(edges))
     return joined.selectExpr("least", "IF(low = least, high, low)").toDF("low", "high").distinct()
 
 
@@ -66,4 +75,4 @@ def linked_accounts(feed: DataFrame, invoices: DataFrame) -> DataFrame:
         .groupBy("group_id")
         .agg(F.count("*").alias("group_size"), money.total("cents / 100").alias("group_value"))
     )
-    return members.join(groups, "group_id").select("customer_id", "group_id", "group_size", "group_value")
+    return _with_summary(members, "group_id", groups)

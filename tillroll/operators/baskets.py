@@ -7,28 +7,25 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.operators import membership
 from tillroll.runtime import materialize
 
 
 def frequent_sets(fact: DataFrame, min_support: float = 0.005, min_baskets: int = 10) -> DataFrame:
     """All sets of two or more products that enough invoices contain, both as a share and as a number.
 
-    Rare products are removed before baskets are gathered, as they can be in no frequent set. So however many
-    lines an invoice has, its basket is no longer than the list of frequent products, and that list is no longer
-    than the mean basket size divided by ``min_support``. FP-Growth then mines the sets without listing pairs.
+    Products on too few lines are removed before baskets are gathered, as they can be in no frequent set. What is
+    left is at most the mean number of lines per invoice divided by ``min_support``, and that bounds the basket of
+    even the largest invoice. FP-Growth then mines the sets without listing pairs.
     """
     spark = fact.sparkSession
     items = fact.where("NOT is_cancellation").select("invoice_no", "stock_code")
     all_baskets = items.select("invoice_no").distinct().count()
     threshold = max(min_baskets, math.ceil(Fraction(str(min_support)) * all_baskets), 1)
 
-    popularity = items.groupBy("stock_code").agg(F.count_distinct("invoice_no").alias("baskets"))
-    frequent = materialize(popularity.where(F.col("baskets") >= threshold).select("stock_code"), "products")
-    gathered = (
-        items.join(frequent, "stock_code", "left_semi")
-        .groupBy("invoice_no")
-        .agg(F.collect_set("stock_code").alias("items"))
-    )
+    popular = items.groupBy("stock_code").count().where(F.col("count") >= threshold)
+    kept = membership.sift(items, popular, ["stock_code"]).candidates
+    gathered = kept.groupBy("invoice_no").agg(F.collect_set("stock_code").alias("items"))
     baskets = materialize(gathered.where("size(items) > 1").select("items"), "baskets")
 
     remaining = baskets.count()

@@ -1,0 +1,34 @@
+"""Telling which rows of a large table can have one of a set of keys, without shuffling that table.
+
+The keys are folded into a blocked Bloom filter (Putze, Sanders and Singler, "Cache-, Hash- and Space-Efficient
+Bloom Filters", 2007): a key's hash picks one 64-bit word and four bits in it. However many keys there are, the
+filter has at most ``2**WORD_BITS`` rows of two numbers, so it is always safe to broadcast. With ten million keys,
+about one other row in a hundred slips through; with far more, it filters less but is never wrong.
+"""
+
+from collections.abc import Sequence
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+WORD_BITS = 21
+
+
+class Sifted(NamedTuple):
+    candidates: DataFrame  # All rows that have one of the keys, and perhaps others.
+    others: DataFrame
+
+
+def sift(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> Sifted:
+    """Split rows by whether their key may occur in ``wanted``. Nulls in a key are equal to each other."""
+    key_hash = f"xxhash64({', '.join(key)}) AS key_hash"
+    word = f"shiftrightunsigned(key_hash, {64 - WORD_BITS})"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright(key_hash, {shift}) & 63))" for shift in (0, 6, 12, 18))
+    words = wanted.selectExpr(key_hash).groupBy(F.expr(f"{word} AS word")).agg(F.expr(f"bit_or({bits}) AS set_bits"))
+
+    def side(how: str) -> DataFrame:
+        is_marked = F.expr(f"word = {word} AND ({bits}) & ~set_bits = 0")
+        return rows.selectExpr("*", key_hash).join(F.broadcast(words), is_marked, how).drop("key_hash")
+
+    return Sifted(side("left_semi"), side("left_anti"))

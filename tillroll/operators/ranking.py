@@ -13,9 +13,3 @@ def top(rows: DataFrame, count: int, by: str, ties: str) -> DataFrame:
     """The ``best`` rows, numbered in ``rank``. The window sees only those."""
     rank = F.row_number().over(Window.orderBy(F.desc(by), ties))
     return best(rows, count, by, ties).select(rank.alias("rank"), "*")
-
-
-def top_within(rows: DataFrame, group: str, count: int, by: str, ties: str) -> DataFrame:
-    """``top`` for each group. Spark cuts each task's rows to ``count`` per group before it shuffles them."""
-    rank = F.row_number().over(Window.partitionBy(group).orderBy(F.desc(by), ties))
-    return rows.withColumn("rank", rank).where(F.col("rank") <= count)

@@ -1,12 +1,10 @@
 """Analyses of sales over the fact table."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions import clock, money
-from tillroll.operators import ranking
 from tillroll.operators.cleaning import IS_CANCELLED_INVOICE
-from tillroll.runtime import materialize
 
 
 def weekday_revenue(fact: DataFrame, customers: DataFrame, dates: DataFrame) -> DataFrame:
@@ -33,17 +31,19 @@ def weekday_revenue(fact: DataFrame, customers: DataFrame, dates: DataFrame) ->
 
 def top_products_by_country(fact: DataFrame, count: int = 10) -> DataFrame:
     """Each country's best-selling products, with their share of all its sales."""
-    sums = (
-        fact.where("NOT is_cancellation")
-        .groupBy("country", "stock_code")
-        .agg(money.total("line_amount").alias("revenue"), F.sum("quantity").alias("units"))
-    )
-    products = materialize(sums, "products")
-    totals = products.groupBy(F.col("country").alias("market")).agg(money.total("revenue").alias("market_revenue"))
+    units = F.sum("units").alias("units")
+    sold = fact.where("NOT is_cancellation").withColumnRenamed("quantity", "units")
+    products = sold.groupBy("country", "stock_code").agg(money.total("line_amount").alias("revenue"), units)
+    countries = products.groupBy("country").agg(money.total("revenue").alias("revenue"), units)
+    # Each country's total takes rank 0, so that one short list per country holds all that a share needs.
+    both = products.withColumn("is_product", F.lit(True)).unionByName(countries, allowMissingColumns=True)
+    in_order = Window.partitionBy("country").orderBy(F.asc_nulls_first("is_product"), F.desc("revenue"), "stock_code")
+    # Spark cuts each task's rows down to the list's length before it shuffles them.
+    listed = both.withColumn("position", F.row_number().over(in_order)).where(F.col("position") <= count + 1)
     return (
-        ranking.top_within(products, "country", count, by="revenue", ties="stock_code")
-        .join(totals, F.expr("country <=> market"))
-        .selectExpr("country", "rank", "stock_code", "revenue", "units", "try_divide(revenue, market_revenue) AS share")
+        listed.withColumn("share", F.try_divide("revenue", F.first("revenue").over(in_order)))
+        .where("position > 1")
+        .selectExpr("country", "position - 1 AS rank", "stock_code", "revenue", "units", "share")
     )
 
 

@@ -1,4 +1,7 @@
-"""The dashboard's whole payload as one JSON row, so that a page load reads one row and never scans gold."""
+"""The dashboard's whole payload as one JSON row, so that a page load reads one row and never scans gold.
+
+Each section is a top list or a single row, so the payload's size does not depend on the data.
+"""
 
 from collections.abc import Mapping
 from datetime import datetime
@@ -29,24 +32,27 @@ PAYLOAD = f"""
 """
 
 
-def sections(invoices: DataFrame, products: DataFrame, current: DataFrame, control: DataFrame) -> dict[str, DataFrame]:
-    """The parts of the payload, from the gold totals, the newest batch's quality results and the control table.
-
-    Each is a top list or a single row, so the payload's size does not depend on the data.
-    """
+def invoice_sections(invoices: DataFrame) -> dict[str, DataFrame]:
+    """The parts of the payload that come from the per-invoice totals."""
     customer_label = F.expr("string(customer_id)")
     return {
         "overview": live.overview(invoices).fillna({"revenue_per_customer": 0.0}),
         "country": ranking.best(live.countries(invoices), TOP_COUNTRIES, "revenue", "country"),
-        "top_products": ranking.best(live.products(products), TOP_PRODUCTS, "revenue", "stock_code"),
         "customers": ranking.best(live.customers(invoices), TOP_CUSTOMERS, "lifetime_value", customer_label),
-        "current": quality.report(current, F.max("batch_id").alias("batch_id")),
+    }
+
+
+def other_sections(products: DataFrame, runs: DataFrame, control: DataFrame) -> dict[str, DataFrame]:
+    """The parts that come from the per-product totals, the quality run log and the control table."""
+    return {
+        "top_products": ranking.best(live.products(products), TOP_PRODUCTS, "revenue", "stock_code"),
+        "current": quality.report(quality_log.newest_batch(runs), F.max("batch_id").alias("batch_id")),
         "overall": quality_log.overall(control),
     }
 
 
 def payload(parts: Mapping[str, list[dict]], now: datetime) -> dict:
-    """The rows of the ``sections``, laid out as the dashboard expects them. The newest batch is the version."""
+    """The rows of all sections, laid out as the dashboard expects them. The newest batch is the version."""
     current = dict(parts["current"][0])
     version = current.pop("batch_id")
     return {

@@ -5,7 +5,7 @@ Where lines disagree on a name or a description, the greatest non-null one is ta
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions import money
@@ -25,9 +25,13 @@ def dim_customer(lines: DataFrame) -> DataFrame:
     )
 
 
+def _description() -> Column:
+    return F.max("description").alias("description")
+
+
 def dim_product(lines: DataFrame) -> DataFrame:
     """One description per stock code."""
-    return lines.groupBy("stock_code").agg(F.max("description").alias("description"))
+    return lines.groupBy("stock_code").agg(_description())
 
 
 def dim_date(lines: DataFrame) -> DataFrame:
@@ -83,12 +87,11 @@ def kpi_country(fact: DataFrame) -> DataFrame:
     )
 
 
-def kpi_top_products(fact: DataFrame, products: DataFrame) -> DataFrame:
-    """All products by net revenue. The dimension is joined after aggregating, so best sellers cause no skew."""
+def kpi_top_products(lines: DataFrame) -> DataFrame:
+    """All products by net revenue, described as in ``dim_product``. One pass does both, which saves a join."""
     return (
-        fact.groupBy("stock_code")
-        .agg(money.total("line_amount").alias("revenue"), F.sum("quantity").alias("units"))
-        .join(products, "stock_code", "left")
+        lines.groupBy("stock_code")
+        .agg(money.total("line_amount").alias("revenue"), F.sum("quantity").alias("units"), _description())
         .orderBy(F.desc("revenue"), "stock_code")
     )
 
@@ -122,7 +125,7 @@ TABLES: dict[str, Callable[[DataFrame], DataFrame]] = {
     "fact_sales": fact_sales,
     "kpi_cltv": lambda lines: kpi_cltv(fact_sales(lines)),
     "kpi_country": lambda lines: kpi_country(fact_sales(lines)),
-    "kpi_top_products": lambda lines: kpi_top_products(fact_sales(lines), dim_product(lines)),
+    "kpi_top_products": kpi_top_products,
     "kpi_overview": lambda lines: kpi_overview(fact_sales(lines)),
 }
 

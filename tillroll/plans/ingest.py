@@ -18,9 +18,9 @@ from tillroll.sources.datasets import load
 TILL_ROLLOUT = "2024-09-20 00:00:00"
 
 
-def _split_at_rollout(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The lines of the files that had landed before the rollout, and those of the others."""
-    later_lines = lines.where(f"landed_at >= TIMESTAMP_NTZ '{TILL_ROLLOUT}'")
+def _split_files(lines: DataFrame, time: str) -> tuple[DataFrame, DataFrame]:
+    """The lines of the files that had landed before a time, and those of the others."""
+    later_lines = lines.where(F.col("landed_at") >= F.lit(time).cast("timestamp_ntz"))
     later_files = materialize(later_lines.select("file_name").distinct(), "files")
     return lines.join(later_files, "file_name", "left_anti"), lines.join(later_files, "file_name", "left_semi")
 
@@ -46,10 +46,10 @@ INGEST_RUNS_SQL = f"""
 """
 
 
-def bronze_ingest_resume(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_ingest_resume(spark: SparkSession, data_dir: str, first_run_at: str = TILL_ROLLOUT) -> DataFrame:
     """Ingest three times under one checkpoint while files keep landing, and show which run took each file."""
     home = Home.scratch(spark)
-    earlier, later = _split_at_rollout(load(spark, data_dir, "landing_json"))
+    earlier, later = _split_files(load(spark, data_dir, "landing_json"), first_run_at)
     last_batches = []
     for arrivals in (earlier, later, None):
         if arrivals is not None:
@@ -70,11 +70,11 @@ TILLS_BY_LOAD_SQL = f"""
 """
 
 
-def bronze_schema_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_schema_growth(spark: SparkSession, data_dir: str, rollout: str = TILL_ROLLOUT) -> DataFrame:
     """Append events with the new Till member to an older bronze table, and count both loads under one schema."""
     home = Home.scratch(spark)
     lines = load(spark, data_dir, "landing_json")
-    earlier, later = _split_at_rollout(lines.where(landing.is_finished("file_name")))
+    earlier, later = _split_files(lines.where(landing.is_finished("file_name")), rollout)
     ingest.append_bronze(home, landing.parse_events(earlier))
     ingest.append_bronze(home, landing.parse_events(later, [*schemas.EVENT_FIELDS, "Till"]))
     loads = home.bronze.read().groupBy(F.expr("int(batch_id) AS load_no"), "till")

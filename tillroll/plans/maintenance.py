@@ -87,7 +87,7 @@ def history_retention_job(
     """Store a copy of the change history, expire its old versions, and count what is left of each."""
     history = Table(spark, f"{scratch_folder(spark, 'retention')}/history", partition_by=["commit_version"])
     history.overwrite(load(spark, data_dir, "line_changes"))
-    versions = maintenance.expire_history(history, retain_hours)
+    versions, _ = maintenance.expire_history(history, retain_hours)
     left = history.read().groupBy("commit_version").count()
     return versions.join(left, "commit_version", "left").selectExpr(
         "commit_version", "commit_ts", "expired", "rows_before", "coalesce(count, 0) AS rows_after"

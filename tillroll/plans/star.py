@@ -92,8 +92,7 @@ PRODUCT_REVENUE_SQL = f"""
 
 def kpi_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """All products by net revenue."""
-    lines = load(spark, data_dir, "stored_lines")
-    return star.kpi_top_products(star.fact_sales(lines), star.dim_product(lines))
+    return star.kpi_top_products(load(spark, data_dir, "stored_lines"))
 
 
 SALES_OVERVIEW_SQL = f"""

@@ -24,12 +24,16 @@ _RECORDS_PER_FILE = 1_000_000
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of text files as ``file_name``, ``body`` and a ``line_no`` that sorts each file's lines."""
-    return spark.read.text(path).selectExpr(
+    """The lines of text files as ``file_name``, ``body`` and a ``line_no`` that sorts each file's lines.
+
+    They are stored once numbered, since a second read might split the files in another way and number them anew.
+    """
+    lines = spark.read.text(path).selectExpr(
         "_metadata.file_path AS file_name",
-        "struct(_metadata.file_block_start, monotonically_increasing_id()) AS line_no",
+        "named_struct('split', _metadata.file_block_start, 'row', monotonically_increasing_id()) AS line_no",
         "value AS body",
     )
+    return materialize(lines, "lines")
 
 
 def parse_exports(lines: DataFrame) -> DataFrame:

@@ -10,15 +10,16 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import changes
+from tillroll.operators import changes, membership
 from tillroll.operators.fold import keep_latest
 from tillroll.sources.tables import VERSION, Mark, Table, Version, retry_on_conflict
 
-# Up to this size, shuffling a whole table is cheaper than first finding out which of its rows are needed.
-SMALL_TABLE_BYTES = 64 * 2**20
-# Rows are counted before they are broadcast, as whole keys or as 8-byte hashes. More than this are shuffled.
+# Sifting out the rows of some keys pays only if the table is not small, and is larger than they are by far.
+SMALL_TABLE_BYTES = 2**20
+STORED_BYTES_PER_WANTED_KEY = 32
+SETTLED_SHARE = 0.75
+# Updated keys are counted before they are broadcast. More than this are shuffled.
 MAX_BROADCAST_KEYS = 500_000
-MAX_BROADCAST_HASHES = 2_000_000
 
 
 class KeyedTable(Table):
@@ -42,29 +43,27 @@ class KeyedTable(Table):
         self.combine = combine
 
     def read(self, version: Version | None = None) -> DataFrame:
-        """One row per key. Of a large table, only the rows of recently changed keys are shuffled."""
+        """One row per key. Of a large compacted table, only the rows of recently changed keys are shuffled."""
         version = version or self.latest()
-        if version.bases and not version.is_in_one_piece and version.size > SMALL_TABLE_BYTES:
-            oldest, newer = self._scan(version.bases[:1], version), self.stored(version, skip_bases=1)
-            if newer.count() <= MAX_BROADCAST_HASHES:
-                changed = self._combined(self._match(oldest, newer, "left_semi").union(newer), version)
-                return self._match(oldest, newer, "left_anti").drop(VERSION).union(changed)
-        return self._combined(self.stored(version), version)
+        is_mostly_settled = sum(version.base_bytes[:1]) > max(SMALL_TABLE_BYTES, SETTLED_SHARE * version.size)
+        if version.is_in_one_piece or not is_mostly_settled:
+            return self._combined(self.stored(version), version)
+        newer = self.stored(version, skip_bases=1)
+        changed, settled = membership.sift(self._scan(version.bases[:1], version), newer, self.key)
+        return settled.drop(VERSION).union(self._combined(changed.union(newer), version))
 
     def lookup(self, wanted: DataFrame, version: Version | None = None) -> DataFrame:
         """The current rows for the keys in ``wanted``, and perhaps others.
 
-        Of a large table, only the partitions of the wanted rows are read, and if those rows are few, only
-        their matches leave the scan.
+        Of a large table, only the partitions of the wanted rows are read, and only likely matches leave the scan.
         """
         version = version or self.latest()
         rows = self.stored(version)
-        if version.size > SMALL_TABLE_BYTES:
-            count, *partitions = wanted.agg(F.count("*"), *map(F.collect_set, self.partition_by)).first()
-            for column, values in zip(self.partition_by, partitions, strict=True):
+        if version.size > SMALL_TABLE_BYTES and version.size > STORED_BYTES_PER_WANTED_KEY * wanted.count():
+            for column in self.partition_by if version.is_compacted else ():
+                values = wanted.agg(F.collect_set(column)).first()[0]
                 rows = rows.where(F.col(column).isin(values) | F.isnull(column))
-            if count <= MAX_BROADCAST_HASHES:
-                rows = self._match(rows, wanted, "left_semi")
+            rows = membership.sift(rows, wanted, self.key).candidates
         return self._combined(rows, version)
 
     def _condense(self, newer_rows: DataFrame) -> DataFrame:
@@ -74,11 +73,6 @@ class KeyedTable(Table):
         combined = rows if version.is_in_one_piece else self.combine(rows)
         return combined.selectExpr(*(name for name in rows.columns if name != VERSION))
 
-    def _match(self, rows: DataFrame, few: DataFrame, how: str) -> DataFrame:
-        """Filter rows by the hashed keys of ``few``. A collision only sends a row the longer way."""
-        hashes = F.broadcast(few.select(F.xxhash64(*self.key).alias("key_hash")))
-        return rows.join(hashes, F.xxhash64(*self.key) == F.col("key_hash"), how)
-
 
 class UpsertTable(KeyedTable):
     """A keyed table in which new rows replace old ones and which keeps its change feed. Keys are never null.
@@ -87,7 +81,7 @@ class UpsertTable(KeyedTable):
     back. So the table and its feed are one write and cannot disagree. ``step`` is the column that orders the
     changes within a write.
 
-    Before it merges into a large table, an upsert looks twice at the keys that it brings. If those are dear to
+    Before it merges into a large table, an upsert looks again at the keys that it brings. If those are dear to
     compute, pass as ``wanted`` any cheaper rows that have the same keys and partitions, and perhaps more.
     """
 
@@ -104,7 +98,7 @@ class UpsertTable(KeyedTable):
         self.step = step
 
     def read(self, version: Version | None = None) -> DataFrame:
-        """One row per key. Unless very many have been updated since the last compaction, none is shuffled."""
+        """One row per key. At most the rows that were updated since the last compaction are shuffled."""
         version = version or self.latest()
         if version.is_in_one_piece:
             return self.stored(version).drop(VERSION)
@@ -146,9 +140,12 @@ class UpsertTable(KeyedTable):
         return self._not_taken_back(newer_rows, newer_rows)
 
     def _not_taken_back(self, rows: DataFrame, feed: DataFrame) -> DataFrame:
+        """The rows that no later update in the feed has replaced."""
         moment = f"struct({VERSION}, {self.step})"
         updates = feed.where(f"change_type = '{changes.BEFORE}'")
-        strategy = "broadcast" if updates.count() <= MAX_BROADCAST_KEYS else "merge"
         taken_back = updates.selectExpr(*(f"{name} AS updated_{name}" for name in self.key), f"{moment} AS updated_at")
-        is_older = " AND ".join([*(f"{name} = updated_{name}" for name in self.key), f"{moment} < updated_at"])
-        return rows.join(taken_back.hint(strategy), F.expr(is_older), "left_anti")
+        is_older = F.expr(" AND ".join([*(f"{name} = updated_{name}" for name in self.key), f"{moment} < updated_at"]))
+        if updates.count() <= MAX_BROADCAST_KEYS:
+            return rows.join(F.broadcast(taken_back), is_older, "left_anti")
+        updated, untouched = membership.sift(rows, updates, self.key)
+        return untouched.union(updated.join(taken_back.hint("merge"), is_older, "left_anti"))

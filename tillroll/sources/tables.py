@@ -73,6 +73,11 @@ class Version:
     def is_in_one_piece(self) -> bool:
         return len(self.bases) <= 1 and not self.appends
 
+    @property
+    def is_compacted(self) -> bool:
+        """Whether the oldest folder that counts was written by a compaction, and so is partitioned and sorted."""
+        return bool(self.bases) and self.origin not in self.bases
+
     def includes(self, mark: Mark | None) -> bool:
         """Whether the rows that come with a mark are in the table already."""
         return mark is not None and mark.source in self.marks and mark.position <= self.marks[mark.source]
