@@ -1,5 +1,9 @@
 """Every ready-made query whose result can be stated exactly, against that statement as DuckDB runs it."""
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import NamedTuple
+
 import pytest
 
 from tests import odd_data
@@ -106,39 +110,51 @@ SORTED = {
 STREAMED = [query for query in STATEMENTS if query.__module__ == streams.__name__]
 
 
-@pytest.fixture(scope="module")
-def odd_folder(spark, tmp_path_factory):
-    return odd_data.write(tmp_path_factory.mktemp("odd"))
-
-
-@pytest.fixture(scope="module")
-def empty_folder(spark, tmp_path_factory):
-    return odd_data.write(tmp_path_factory.mktemp("empty"), empty=True)
-
-
-def check(query, spark, folder, **options):
-    assert_matches_sql(query(spark, str(folder), **options), STATEMENTS[query], folder, in_order=query in SORTED)
+class Case(NamedTuple):
+    query: Callable
+    data: str
+    options: dict = {}
+    zone: str = "UTC"
 
+    def __str__(self):
+        return " ".join([self.query.__name__, self.data, *(f"{name}={value}" for name, value in self.options.items())])
 
-@pytest.mark.parametrize("query", STATEMENTS)
-def test_on_sample_data(spark, samples, query):
-    check(query, spark, samples / "sf0.01")
 
+CASES = [
+    *(Case(query, "sample") for query in STATEMENTS),
+    *(Case(query, "odd", zone="America/New_York") for query in STATEMENTS if query not in STREAMED),
+    # All deliveries in one trigger, and each in a trigger of its own.
+    *(Case(query, "odd", {"fresh": fresh}, "America/New_York") for query in STREAMED for fresh in (0, 3)),
+    *(Case(query, "empty") for query in STATEMENTS if query is not ingest.csv_replay_job),
+]
 
-@pytest.mark.parametrize("query", STATEMENTS)
-def test_on_odd_rows_in_another_time_zone(spark, odd_folder, setting, query):
-    setting("spark.sql.session.timeZone", "America/New_York")
-    check(query, spark, odd_folder, **({"fresh": 3} if query in STREAMED else {}))
 
-
-@pytest.mark.parametrize("query", STREAMED)
-def test_a_stream_taken_in_one_trigger(spark, odd_folder, query):
-    check(query, spark, odd_folder, fresh=0)
+@pytest.fixture(scope="module")
+def odd_folder(spark, tmp_path_factory):
+    return odd_data.write(tmp_path_factory.mktemp("odd"))
 
 
-@pytest.mark.parametrize("query", [query for query in STATEMENTS if query is not ingest.csv_replay_job])
-def test_without_rows(spark, empty_folder, query):
-    check(query, spark, empty_folder)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, samples, odd_folder, tmp_path_factory):
+    """The selected cases, running a few at a time in sessions of their own. One alone leaves most cores idle."""
+    empty_folder = odd_data.write(tmp_path_factory.mktemp("empty"), empty=True)
+    folders = {"sample": samples / "sf0.01", "odd": odd_folder, "empty": empty_folder}
+
+    def compare(case):
+        session, folder = spark.newSession(), folders[case.data]
+        session.conf.set("spark.sql.session.timeZone", case.zone)
+        rows = case.query(session, str(folder), **case.options)
+        assert_matches_sql(rows, STATEMENTS[case.query], folder, in_order=case.query in SORTED)
+
+    selected = [item.callspec.params["case"] for item in request.session.items if "comparisons" in item.fixturenames]
+    pool = ThreadPoolExecutor(5)
+    yield {str(case): pool.submit(compare, case) for case in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("case", CASES, ids=str)
+def test_a_query_matches_its_statement(comparisons, case):
+    comparisons[str(case)].result()
 
 
 def test_streamed_product_totals(spark, samples, odd_folder):

@@ -52,14 +52,16 @@ def test_there_is_no_snapshot_before_the_first(home):
 
 
 def test_the_snapshot_is_one_row_with_the_whole_payload(spark, home, invoices, products):
-    runs = frame(spark, schemas.QUALITY_RUN, [result(1, PRICE_RULE, 10, 1, critical=True), result(4, PRICE_RULE, 30, 0)])
+    results = [result(1, PRICE_RULE, 10, 1, critical=True), result(4, PRICE_RULE, 30, 0)]
+    runs = frame(spark, schemas.QUALITY_RUN, results)
     serving.publish(home, invoices.limit(0), products, runs, quality_log.control(runs))
     assert set(serving.payload(home)["overview"].values()) == {0}
     serving.publish(home, invoices, products, runs, quality_log.control(runs))
 
     reader = Home(spark, home.path)
     payload = serving.payload(reader)
-    assert listed(reader.snapshot.read(), "snapshot_version") == [serving.version(reader)] == [payload["version"]] == [4]
+    assert listed(reader.snapshot.read(), "snapshot_version") == [4]
+    assert serving.version(reader) == payload["version"] == 4
     assert payload["generated_at"].endswith("+05:30")
     assert list(payload["overview"].values()) == [30.01, 2, 15.01, 2, 15.01]
     assert payload["country"][1] == {"country": None, "revenue": -5.0, "orders": 1}
@@ -115,6 +117,10 @@ def test_a_query_on_the_views_runs(spark, views, statement):
         "SELECT (SELECT max(id) FROM payroll) FROM kpi_overview",
         "SELECT * FROM kpi_overview WHERE 1 IN (SELECT id FROM payroll)",
         "SELECT * FROM kpi_overview, LATERAL (SELECT * FROM payroll)",
+        "SELECT rank() OVER w FROM kpi_overview WINDOW w AS (ORDER BY (SELECT max(id) FROM payroll))",
+        "FROM kpi_overview |> SET total_orders = (SELECT max(id) FROM payroll)",
+        "SELECT * FROM VALUES ((SELECT max(id) FROM payroll))",
+        "SELECT * FROM VALUES (reflect('java.lang.System', 'getenv'))",
         "WITH payroll AS (SELECT * FROM payroll) SELECT * FROM payroll",
         "SELECT * FROM (WITH payroll AS (SELECT 1) SELECT * FROM payroll), payroll",
         "SELECT * FROM IDENTIFIER('pay' || 'roll')",

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import bag, change, event, frame, in_arrival_order, line, listed
+from tests.support import bag, change, event, frame, in_arrival_order, line
 from tillroll import schemas
 from tillroll.jobs import ingest, quality_checks, serving, silver, totals
 from tillroll.jobs.home import Home

@@ -1,7 +1,9 @@
 """SQL for analysts: named views, the standard questions, and a guard for statements typed by others."""
 
 from collections.abc import Collection, Iterator, Mapping
+from functools import cache
 
+from py4j.java_gateway import JavaObject
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
@@ -83,40 +85,41 @@ def check(spark: SparkSession, statement: str, views: Collection[str]) -> None:
         plan = parser.parsePlan(statement)
     except AnalysisException as error:
         raise QueryRefused(f"not a single read-only query: {statement!r}") from error
-    _check_plan(plan, {name.lower() for name in views})
+    _check_node(spark, plan, {name.lower() for name in views})
 
 
-def _items(sequence) -> Iterator:
-    return (sequence.apply(index) for index in range(sequence.size()))
-
-
-def _kind(node) -> str:
+def _check_node(spark: SparkSession, node: JavaObject, tables: set[str]) -> None:
+    """Check a part of a parsed statement and every field of it, as a subquery can stand almost anywhere."""
     kind = node.getClass().getSimpleName()
     if kind in _REFUSED_NODES:
         raise QueryRefused(f"a query may not use {kind}")
-    return kind
-
-
-def _check_plan(plan, tables: set[str]) -> None:
-    kind = _kind(plan)
+    if kind == "UnresolvedFunction" and node.nameParts().last().lower() in _REFUSED_FUNCTIONS:
+        raise QueryRefused(f"a query may not call {node.nameParts().last()}")
     if kind == "UnresolvedRelation":
-        parts = [part.lower() for part in _items(plan.multipartIdentifier())]
-        if len(parts) > 1 or parts[0] not in tables:
-            raise QueryRefused(f"unknown view {'.'.join(parts)}; offered: {', '.join(sorted(tables))}")
+        name = node.multipartIdentifier()
+        if name.size() > 1 or name.head().lower() not in tables:
+            raise QueryRefused(f"unknown view {node.tableName()}; offered: {', '.join(sorted(tables))}")
     if kind == "UnresolvedWith":
-        for definition in _items(plan.cteRelations()):
-            _check_plan(definition._2(), tables)
+        for definition in _parts(spark, node.cteRelations()):
+            _check_node(spark, definition._2(), tables)
             tables = tables | {definition._1().lower()}
-    for expression in _items(plan.expressions()):
-        _check_expression(expression, tables)
-    for child in _items(plan.children()):
-        _check_plan(child, tables)
-
-
-def _check_expression(expression, tables: set[str]) -> None:
-    if _kind(expression) == "UnresolvedFunction" and expression.nameParts().last().lower() in _REFUSED_FUNCTIONS:
-        raise QueryRefused(f"a query may not call {expression.nameParts().last()}")
-    if "plan" in dir(expression):
-        _check_plan(expression.plan(), tables)
-    for child in _items(expression.children()):
-        _check_expression(child, tables)
+        _check_node(spark, node.child(), tables)
+    else:
+        for part in _parts(spark, node):
+            _check_node(spark, part, tables)
+
+
+def _parts(spark: SparkSession, node: JavaObject) -> Iterator[JavaObject]:
+    """The items of a collection or the fields of a record, without plain values."""
+    for interface, method in (("scala.collection.IterableOnce", "iterator"), ("scala.Product", "productIterator")):
+        if _java_class(spark, interface).isInstance(node):
+            parts = getattr(node, method)()
+            while parts.hasNext():
+                if isinstance(part := parts.next(), JavaObject):
+                    yield part
+            return
+
+
+@cache
+def _java_class(spark: SparkSession, name: str) -> JavaObject:
+    return spark._jvm.java.lang.Class.forName(name)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillroll.functions import clock
 from tillroll.jobs import totals
 from tillroll.jobs.home import Home
-from tillroll.operators import live, quality_log, snapshot
+from tillroll.operators import live, snapshot
 from tillroll.runtime import cached, run_together
 from tillroll.sources.tables import Mark
 

@@ -1,6 +1,6 @@
 """From raw text events to sales lines: typing, validity, the line key and the choice among copies."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -48,6 +48,15 @@ def typed(events: DataFrame) -> DataFrame:
     return _with_derived_values(parsed)
 
 
+def only_details(events: DataFrame, needed: Collection[str]) -> DataFrame:
+    """Events with null for every line detail that is not needed, so that it is neither read nor shuffled.
+
+    Spark cannot prune these itself, as the details of a line's latest copy travel together.
+    """
+    unneeded = {name.replace("_", "") for name in schemas.LINE_DETAILS if name not in needed}
+    return events.withColumns({name: F.expr("string(NULL)") for name in events.columns if name.lower() in unneeded})
+
+
 def _with_derived_values(rows: DataFrame) -> DataFrame:
     return rows.selectExpr(
         "*",

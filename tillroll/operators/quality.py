@@ -177,11 +177,12 @@ def _count_passed(
         values.append(F.col(column).alias("checked_value"))
         passed[index] = "count_if(total = 1)"
     entries = ", ".join(f"{index}, {count}" for index, count in passed.items())
+    by_rule = F.expr(f"map({entries})").cast("map<int, bigint>")
     return (
         rows.groupBy(*per, *values)
         .agg(*counts)
         .groupBy(*per)
-        .agg(F.expr("coalesce(sum(total), 0) AS checked"), F.expr(f"CAST(map({entries}) AS map<int, bigint>) AS passed"))
+        .agg(F.expr("coalesce(sum(total), 0) AS checked"), by_rule.alias("passed"))
         .selectExpr(*per, "checked AS total", "explode(passed) AS (rule_index, rows_passed)")
     )
 

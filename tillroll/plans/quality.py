@@ -62,7 +62,8 @@ def quality_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
 GATE_OUTCOMES_SQL = f"""
     SELECT strict, row_count, critical_violations, critical_failures, strict AND critical_failures <> '' AS blocked
     FROM (
-        SELECT unnest([false, true]) AS strict, max(total) AS row_count, sum(rows_failed)::BIGINT AS critical_violations,
+        SELECT unnest([false, true]) AS strict, max(total) AS row_count,
+            sum(rows_failed)::BIGINT AS critical_violations,
             coalesce(string_agg(rule_id, ',' ORDER BY rule_id) FILTER (rows_failed > 0), '') AS critical_failures
         FROM ({LINE_SCORES_SQL}) WHERE critical
     )
@@ -102,7 +103,8 @@ BATCH_SCORES_SQL = f"""
 def quality_run_log_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each batch of bronze before invalid rows are dropped, and return the run log."""
     home = Home.scratch(spark)
-    quality_checks.score_batches(home, cleaning.batch_rows(load(spark, data_dir, "landed_events")))
+    events = cleaning.only_details(load(spark, data_dir, "landed_events"), {rule.column for rule in LINE_RULES})
+    quality_checks.score_batches(home, cleaning.batch_rows(events))
     return home.quality_runs.read().select("batch_id", *_RESULT)
 
 

@@ -25,6 +25,8 @@ def session_builder(app_name: str) -> SparkSession.Builder:
         # A stream builds the same plans at every trigger: keep their generated code and skip call-site capture.
         .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        # List the folders that a table gathers between two compactions directly, not with a Spark job.
+        .config("spark.sql.sources.parallelPartitionDiscovery.threshold", "128")
     )
 
 

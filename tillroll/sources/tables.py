@@ -32,6 +32,8 @@ FIRST_RETRY_SECONDS = 0.25
 # A table that was looked at this recently is only probed for its next folder, not listed again.
 RELIST_AFTER_SECONDS = 300
 _NOTE = "_version.json"
+# Hex keys take up most of silver. Snappy cannot shrink them, and zstd halves them even at its fastest level.
+_PARQUET = {"compression": "zstd", "parquet.compression.codec.zstd.level": 1}
 
 
 class WriteConflict(RuntimeError):
@@ -269,7 +271,7 @@ class Table:
         name = f"_draft-{uuid.uuid4().hex}"
         draft, target = f"{self.path}/{name}", self._folder(version.number)
         try:
-            rows.write.partitionBy(*partition_by).parquet(draft, compression="zstd")
+            rows.write.options(**_PARQUET).partitionBy(*partition_by).parquet(draft)
             note = asdict(_stamped(version, files.size(self.spark, draft)))
             files.write_text(self.spark, f"{draft}/{_NOTE}", json.dumps(note))
             renamed = self.latest().number < version.number and files.rename(self.spark, draft, target)

@@ -10,7 +10,6 @@ from functools import cached_property
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillroll import schemas
 from tillroll.jobs import quality_checks, silver, totals
@@ -52,9 +51,7 @@ class LineRollup(StreamJob):
         return self.home.ledger(self.name, self.details)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        """Blank the other details here. What a micro-batch leaves unused is no longer pruned from the scan."""
-        unneeded = (name.replace("_", "") for name in schemas.LINE_DETAILS if name not in self.details)
-        return stream.withColumns(dict.fromkeys(unneeded, F.expr("string(NULL)")))
+        return cleaning.only_details(stream, self.details)
 
     def process(self, batch: DataFrame, mark: Mark) -> None:
         rows = cleaning.typed(landing.with_arrival(batch, mark.position))
@@ -176,6 +173,9 @@ class QualityControl(StreamJob):
 
     name = "quality_control"
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return cleaning.only_details(stream, {rule.column for rule in self.rules})
+
     def process(self, batch: DataFrame, mark: Mark) -> None:
         rows = cleaning.batch_rows(landing.with_arrival(batch, mark.position))
         quality_checks.score_batches(self.home, rows, self.rules, mark=mark)

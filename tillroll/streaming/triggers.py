@@ -7,9 +7,9 @@ rows take it once. The mark names the query, so a new checkpoint is not mistaken
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
-from tillroll.runtime import listing_by_core
+from tillroll.runtime import default_setting, listing_by_core
 from tillroll.sources.tables import Mark
 
 Step = Callable[[DataFrame, Mark], None]
@@ -20,21 +20,25 @@ def start(
     stream: DataFrame, step: Step, checkpoint: str, every_seconds: float = EVERY_SECONDS, output_mode: str = "append"
 ) -> StreamingQuery:
     """Start or resume a query that calls ``step`` for every micro-batch with rows, until it is stopped."""
-    interval = f"{round(every_seconds * 1000)} milliseconds"
-    return _writer(stream, step, checkpoint, output_mode).trigger(processingTime=interval).start()
+    return _start(stream, step, checkpoint, output_mode, processingTime=f"{round(every_seconds * 1000)} milliseconds")
 
 
 def drain(stream: DataFrame, step: Step, checkpoint: str, output_mode: str = "append") -> None:
     """Call ``step`` for what has arrived since the checkpoint, and return when that is done."""
     with listing_by_core(stream.sparkSession):
-        _writer(stream, step, checkpoint, output_mode).trigger(availableNow=True).start().awaitTermination()
+        _start(stream, step, checkpoint, output_mode, availableNow=True).awaitTermination()
 
 
-def _writer(stream: DataFrame, step: Step, checkpoint: str, output_mode: str) -> DataStreamWriter:
+def _start(stream: DataFrame, step: Step, checkpoint: str, output_mode: str, **trigger: str | bool) -> StreamingQuery:
+    spark = stream.sparkSession
+
     def on_trigger(batch: DataFrame, trigger_id: int) -> None:
-        query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         # A stateful query must be consumed whole and once, so its output is not probed for rows first.
         if output_mode != "append" or not batch.isEmpty():
             step(batch, Mark(query_id, trigger_id))
 
-    return stream.writeStream.outputMode(output_mode).foreachBatch(on_trigger).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(on_trigger).trigger(**trigger)
+    # Every shuffle partition of a stateful query commits a store at each trigger, and none is ever merged.
+    with default_setting(spark, "spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism):
+        return writer.start(checkpointLocation=checkpoint)
