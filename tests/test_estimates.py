@@ -9,7 +9,7 @@ from tests.support import listed, run_sql
 from tillroll.functions import sketches
 from tillroll.jobs import totals
 from tillroll.operators import estimates
-from tillroll.plans import live, shared_sql, star, streams
+from tillroll.plans import live, star, streams
 
 
 @pytest.fixture(params=["sample data", "odd rows"])
@@ -29,31 +29,19 @@ def assert_estimates(rows, statement, folder):
 
 
 def test_orders_and_customers_by_country(spark, folder):
-    statement = f"""
-        SELECT country, {shared_sql.money("line_amount")}, count(DISTINCT invoice_no), count(DISTINCT customer_id)
-        FROM stored_lines GROUP BY country"""
-    assert_estimates(star.approx_country_kpis(spark, str(folder)), statement, folder)
+    assert_estimates(star.approx_country_kpis(spark, str(folder)), star.EXACT_COUNTRY_KPIS_SQL, folder)
 
 
 def test_customers_and_invoices_over_a_stream(spark, folder):
-    statement = f"""
-        WITH {shared_sql.LANDED}
-        SELECT country, count(*), count(DISTINCT customer_id), count(DISTINCT invoice_no) FROM valid GROUP BY country"""
-    assert_estimates(streams.stream_approx_customers(spark, str(folder)), statement, folder)
+    assert_estimates(streams.stream_approx_customers(spark, str(folder)), streams.EXACT_COUNTRY_REACH_SQL, folder)
 
 
 def test_customers_per_month_and_to_date(spark, folder):
-    statement = """
-        WITH dated AS (SELECT strftime(last_order_date, '%Y-%m') AS month, customer_id FROM invoice_state)
-        SELECT month, count(*), count(DISTINCT customer_id),
-            (SELECT count(DISTINCT customer_id) FROM dated AS earlier WHERE earlier.month <= dated.month)
-        FROM dated GROUP BY month"""
-    assert_estimates(live.approx_running_customers(spark, str(folder)), statement, folder)
+    assert_estimates(live.approx_running_customers(spark, str(folder)), live.EXACT_RUNNING_CUSTOMERS_SQL, folder)
 
 
 def test_quantiles_are_amounts_of_about_the_right_rank(spark, folder):
-    statement = "SELECT country, list(amount ORDER BY amount) FROM invoice_state WHERE NOT is_cancellation GROUP BY 1"
-    amounts_by_country = dict(run_sql(statement, folder)[1])
+    amounts_by_country = dict(run_sql(live.SORTED_ORDER_VALUES_SQL, folder)[1])
     for country, orders, mean, *quantiles in listed(live.approx_order_value_quantiles(spark, str(folder))):
         amounts = amounts_by_country.pop(country)
         assert (orders, mean) == (len(amounts), pytest.approx(sum(amounts) / orders))

@@ -1,6 +1,7 @@
 """From workbooks and CSV exports to the landing folder, and from there to bronze. Damaged lines are made up."""
 
 import json
+import os
 from pathlib import Path
 
 import pytest
@@ -47,6 +48,21 @@ def test_each_finished_file_is_ingested_once(home):
     assert earlier_files < set(bronze.inputFiles())
 
 
+def test_a_file_with_an_old_modification_time_is_not_left_out(home):
+    land(home, "new.json", {"InvoiceNo": 1})
+    ingest.drain_landing(home)
+    land(home, "from a backup.json", {"InvoiceNo": 2})
+    os.utime(Path(home.landing, "from a backup.json"), (NOON.timestamp(), NOON.timestamp()))
+    assert ingest.drain_landing(home) == 2
+
+
+def test_a_backlog_can_be_taken_in_portions(home):
+    for number in range(3):
+        land(home, f"{number}.json", {"InvoiceNo": number})
+    ingest.drain_landing(home, files_per_trigger=2)
+    assert bag(home.bronze.read(), "batch_id") == {1: 2, 2: 1}
+
+
 def test_a_new_member_widens_bronze(home):
     land(home, "1.json", {"InvoiceNo": "1", "Till": "not kept yet"})
     ingest.drain_landing(home)

@@ -31,6 +31,7 @@ from tillroll.runtime import listing_by_core, session_builder
 from tillroll.sources import csv_files, landing, workbook
 from tillroll.streaming import triggers
 from tillroll.streaming.from_events import CountryReach, CountryRollup, DailyRevenue, DashboardHistory
+from tillroll.streaming.job import StreamJob
 from tillroll.streaming.medallion import Medallion
 
 MAX_PRINTED_ROWS = 10_000
@@ -67,6 +68,15 @@ def _deliver(answer: DataFrame, args: Namespace) -> None:
         _print(**row.asDict(recursive=True))
 
 
+def _follow_landing(job: Medallion | StreamJob, args: Namespace) -> None:
+    members = [*schemas.EVENT_FIELDS, *args.member]
+    events = landing.read_stream(job.home.spark, job.home.landing, members, args.files_per_trigger)
+    if args.once:
+        job.drain(events)
+    else:
+        job.start(events, args.every).awaitTermination()
+
+
 def _workbook(home: Home, args: Namespace) -> None:
     """Stack the sheets of a historical workbook and write them as raw CSV."""
     ingest.conform_workbook(home, *(workbook.read_sheet(home.spark, path) for path in args.sheets))
@@ -83,7 +93,7 @@ def _replay(home: Home, args: Namespace) -> None:
 
 def _bronze(home: Home, args: Namespace) -> None:
     """Append newly landed files to bronze and stop."""
-    _print(bronze_rows=ingest.drain_landing(home, [*schemas.EVENT_FIELDS, *args.member]))
+    _print(bronze_rows=ingest.drain_landing(home, [*schemas.EVENT_FIELDS, *args.member], args.files_per_trigger))
 
 
 def _silver(home: Home, args: Namespace) -> None:
@@ -118,20 +128,13 @@ def _stream(home: Home, args: Namespace) -> None:
     """Keep bronze, silver, the running totals, the quality tables and the snapshot current as files land."""
     rules = _rules(home, args)
     job = Medallion(home, rules, args.offset_minutes, args.maintain_every, args.retain_hours, args.checkpoint)
-    if args.once:
-        job.drain()
-    else:
-        job.start(every_seconds=args.every).awaitTermination()
+    _follow_landing(job, args)
     _print(snapshot_version=serving.version(home))
 
 
 def _rollup(home: Home, args: Namespace) -> None:
     """Keep one rollup current as files land, without the tables of the main stream."""
-    job, events = _ROLLUPS[args.name](home), landing.read_stream(home.spark, home.landing)
-    if args.once:
-        job.drain(events)
-    else:
-        job.start(events, args.every).awaitTermination()
+    _follow_landing(_ROLLUPS[args.name](home), args)
 
 
 def _report(home: Home, args: Namespace) -> None:
@@ -192,7 +195,7 @@ def _parser() -> argparse.ArgumentParser:
     replay = command(_replay)
     replay.add_argument("csv", nargs="?", help="a CSV export or a folder of them; by default the workbook's CSV")
     replay.add_argument("--events-per-file", type=int, default=landing.EVENTS_PER_FILE)
-    command(_bronze).add_argument("--member", action="append", default=[], help="one more JSON member to keep")
+    bronze = command(_bronze)
     command(_silver)
     command(_quarantine)
     check = command(_quality)
@@ -220,6 +223,9 @@ def _parser() -> argparse.ArgumentParser:
         job.add_argument("--rules", help="a JSON-Lines or Parquet table of rules to use instead of the standard ones")
     for job in (check, run_all):
         job.add_argument("--strict", action="store_true", help="fail if a critical rule is broken")
+    for job in (bronze, stream, rollup):
+        job.add_argument("--member", action="append", default=[], help="one more JSON member to keep")
+        job.add_argument("--files-per-trigger", type=int, help="take a backlog in portions of this many files")
     for job in (stream, rollup):
         job.add_argument("--every", type=float, default=triggers.EVERY_SECONDS, help="seconds between triggers")
         job.add_argument("--once", action="store_true", help="take what has landed and stop")

@@ -53,8 +53,10 @@ def append_bronze(home: Home, events: DataFrame, mark: Mark | None = None) -> No
     home.bronze.write(landing.with_arrival(events, seen.number + 1), seen, mark)
 
 
-def drain_landing(home: Home, members: Sequence[str] = schemas.EVENT_FIELDS) -> int:
+def drain_landing(
+    home: Home, members: Sequence[str] = schemas.EVENT_FIELDS, files_per_trigger: int | None = None
+) -> int:
     """Append the files that have landed since the last run to bronze, stop, and return the bronze row count."""
-    stream = landing.read_stream(home.spark, home.landing, members)
+    stream = landing.read_stream(home.spark, home.landing, members, files_per_trigger)
     triggers.drain(stream, partial(append_bronze, home), home.landing_checkpoint)
     return home.bronze.read().count()

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillroll import schemas
 from tillroll.functions import clock
 from tillroll.jobs.home import Home
-from tillroll.operators import quality, quality_log
+from tillroll.operators import changes, quality, quality_log
 from tillroll.operators.quality import Rule
 from tillroll.rules import LINE_RULES
 from tillroll.sources.tables import Mark, retry_on_conflict
@@ -57,7 +57,7 @@ def score_batches(
 @retry_on_conflict
 def _log_new_results(home: Home, results: DataFrame, mark: Mark | None) -> None:
     seen = home.quality_runs.latest()
-    new = results.join(home.quality_runs.read(seen), list(quality_log.RUN_KEY), "left_anti")
+    new = results.join(changes.never_broadcast(home.quality_runs.read(seen)), list(quality_log.RUN_KEY), "left_anti")
     home.quality_runs.write(quality_log.with_date(new).hint("rebalance"), seen, mark)
 
 

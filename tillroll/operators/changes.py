@@ -43,7 +43,7 @@ def upsert_feed(
     image = _image(incoming, [*key, step])
     held_step = [f"{step} AS held_step"] if only_later else []
     images = incoming.selectExpr(*key, step, f"{image} AS after").join(
-        _never_broadcast(held.selectExpr(*key, *held_step, f"{image} AS before")), list(key), "left"
+        never_broadcast(held.selectExpr(*key, *held_step, f"{image} AS before")), list(key), "left"
     )
     return _as_changes(images.where(f"(held_step >= {step}) IS NOT TRUE") if only_later else images, key, step)
 
@@ -57,14 +57,14 @@ def stepwise_feed(held: DataFrame, incoming: DataFrame, key: Sequence[str], step
     images = (
         incoming.selectExpr(*key, step, f"{image} AS after")
         .withColumn("earlier", F.lag("after").over(Window.partitionBy(*key).orderBy(step)))
-        .join(_never_broadcast(held.selectExpr(*key, f"{image} AS held")), list(key), "left")
+        .join(never_broadcast(held.selectExpr(*key, f"{image} AS held")), list(key), "left")
         .selectExpr(*key, step, "coalesce(earlier, held) AS before", "after")
     )
     return _as_changes(images, key, step)
 
 
-def _never_broadcast(rows: DataFrame) -> DataFrame:
-    """Both sides of an upsert grow, and the size of well-compressed files would let Spark take one for small."""
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Mark a table that keeps growing. The size of its well-compressed files would let Spark take it for small."""
     return rows.hint("merge")
 
 

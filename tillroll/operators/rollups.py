@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions import money
+from tillroll.operators.changes import never_broadcast
 from tillroll.operators.gold import signed_lines
 
 
@@ -36,8 +37,8 @@ def with_order_moves(deltas: DataFrame, held: DataFrame) -> DataFrame:
     That makes a distinct count additive.
     """
     before = held.selectExpr("invoice_no AS held_invoice", "country AS held_country", "lines AS held_lines")
-    joined = deltas.join(before, F.expr("invoice_no = held_invoice AND country <=> held_country"), "left")
-    return joined.selectExpr(
+    is_same = F.expr("invoice_no = held_invoice AND country <=> held_country")
+    return deltas.join(never_broadcast(before), is_same, "left").selectExpr(
         *deltas.columns, "bigint(nvl(held_lines, 0) + lines > 0) - bigint(nvl(held_lines, 0) > 0) AS orders"
     )
 
@@ -88,7 +89,7 @@ def with_new_orders(deltas: DataFrame, held: DataFrame) -> DataFrame:
     first_batch = F.min("batch_id").over(Window.partitionBy("invoice_no"))
     return (
         deltas.withColumn("first_batch", first_batch)
-        .join(held.selectExpr("invoice_no", "true AS is_held"), "invoice_no", "left")
+        .join(never_broadcast(held.selectExpr("invoice_no", "true AS is_held")), "invoice_no", "left")
         .selectExpr(*deltas.columns, "bigint(is_held IS NULL AND batch_id = first_batch) AS orders")
     )
 

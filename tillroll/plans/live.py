@@ -146,6 +146,14 @@ def serving_snapshot_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshot.entries(home.snapshot.read())
 
 
+EXACT_RUNNING_CUSTOMERS_SQL = """
+    WITH dated AS (SELECT strftime(last_order_date, '%Y-%m') AS month, customer_id FROM invoice_state)
+    SELECT month, count(*) AS invoices, count(DISTINCT customer_id) AS customers,
+        (SELECT count(DISTINCT customer_id) FROM dated AS earlier WHERE earlier.month <= dated.month) AS to_date
+    FROM dated GROUP BY month
+"""
+
+
 def approx_running_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a sketch of each month's customers, and estimate them per month and to date from those alone."""
     months = totals.customer_months(Home.scratch(spark))
@@ -153,6 +161,11 @@ def approx_running_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimates.running_customers(months.read())
 
 
+SORTED_ORDER_VALUES_SQL = """
+    SELECT country, list(amount ORDER BY amount) AS amounts FROM invoice_state WHERE NOT is_cancellation GROUP BY 1
+"""
+
+
 def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typical and large order values by country, beside the mean."""
     return estimates.order_value_quantiles(load(spark, data_dir, "invoice_state"))

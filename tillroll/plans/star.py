@@ -78,6 +78,13 @@ def kpi_country(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.kpi_country(fact_sales(spark, data_dir))
 
 
+EXACT_COUNTRY_KPIS_SQL = f"""
+    SELECT country, {sql.money("line_amount")} AS revenue, count(DISTINCT invoice_no) AS orders,
+        count(DISTINCT customer_id) AS customers
+    FROM stored_lines GROUP BY country
+"""
+
+
 def approx_country_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue by country with estimated orders and customers, which shuffles one sketch per country and task."""
     return estimates.country_kpis(fact_sales(spark, data_dir))

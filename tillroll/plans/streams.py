@@ -190,6 +190,14 @@ def stream_daily_revenue(spark: SparkSession, data_dir: str, fresh: int = FRESH_
     return _replay(from_events.DailyRevenue(Home.scratch(spark)), data_dir, fresh)
 
 
+EXACT_COUNTRY_REACH_SQL = f"""
+    WITH {sql.LANDED}
+    SELECT country, count(*) AS valid_rows, count(DISTINCT customer_id) AS customers,
+        count(DISTINCT invoice_no) AS invoices
+    FROM valid GROUP BY country
+"""
+
+
 def stream_approx_customers(spark: SparkSession, data_dir: str, fresh: int = FRESH_DELIVERIES) -> DataFrame:
     """Estimated distinct customers and invoices by country over a stream of events."""
     return _replay(from_events.CountryReach(Home.scratch(spark)), data_dir, fresh)

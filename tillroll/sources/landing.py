@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from tillroll import schemas
 from tillroll.functions import clock, records
@@ -13,6 +14,8 @@ from tillroll.sources import files
 FINISHED_SUFFIX = ".json"
 EVENTS_PER_FILE = 1000
 _LINES_PER_PART = 20_000
+# By default, Spark passes over a new file whose modification time is a week behind that of the newest.
+_ANY_AGE = "36500d"
 
 
 def is_finished(file_name: str) -> Column:
@@ -34,22 +37,39 @@ def parse_events(lines: DataFrame, members: Sequence[str] = schemas.EVENT_FIELDS
     )
 
 
-def read_stream(spark: SparkSession, folder: str, members: Sequence[str] = schemas.EVENT_FIELDS) -> DataFrame:
-    """The events of the finished files in a landing folder, as a stream in which every member is text."""
+def read_stream(
+    spark: SparkSession,
+    folder: str,
+    members: Sequence[str] = schemas.EVENT_FIELDS,
+    files_per_trigger: int | None = None,
+) -> DataFrame:
+    """The events of the finished files in a landing folder, as a stream in which every member is text.
+
+    With ``files_per_trigger``, a backlog is taken in portions, oldest first, and a stop repeats only one of them.
+    """
+    files.make(spark, folder)
+    reader = spark.readStream.options(lineSep="\n", maxFileAge=_ANY_AGE)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     with listing_by_core(spark):
-        lines = _stream_lines(spark, folder)
-    return parse_events(lines.where(is_finished("file_name")), members)
+        lines = _restored_lines(reader, folder) if _is_restored(spark, folder) else _landed_lines(reader, folder)
+    return parse_events(lines, members)
 
 
-def _stream_lines(spark: SparkSession, folder: str) -> DataFrame:
-    files.make(spark, folder)
-    is_restored = any(name.startswith("file_name=") for name in files.children(spark, folder))
-    if is_restored:
-        return spark.readStream.schema("body string, file_name string").text(folder, lineSep="\n")
-    lines = spark.readStream.text(folder, lineSep="\n", pathGlobFilter=f"*{FINISHED_SUFFIX}")
+def _landed_lines(reader: DataStreamReader, folder: str) -> DataFrame:
+    lines = reader.text(folder, pathGlobFilter=f"*{FINISHED_SUFFIX}")
     return lines.selectExpr("value AS body", "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name")
 
 
+def _is_restored(spark: SparkSession, folder: str) -> bool:
+    """Whether a landing folder has the layout that ``restore`` writes."""
+    return any(name.startswith("file_name=") for name in files.children(spark, folder))
+
+
+def _restored_lines(reader: DataStreamReader, folder: str) -> DataFrame:
+    return reader.schema("body string, file_name string").text(folder).where(is_finished("file_name"))
+
+
 def with_arrival(events: DataFrame, batch_id: int) -> DataFrame:
     """A micro-batch with the arrival columns filled in that its source does not supply."""
     defaults = {

@@ -2,6 +2,9 @@
 
 A copy of a line may come years after the first, so no watermark could bound a de-duplication state. Jobs that
 must count each line once therefore remember lines in a stored table, not in the state store.
+
+``SilverUpsert``, ``ProductTotals`` and ``QualityControl`` each do one part of the main job and write the same tables
+as it does, so they need a home in which it does not run. The others have tables of their own.
 """
 
 from collections.abc import Sequence
