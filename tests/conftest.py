@@ -65,6 +65,7 @@ def any_size(request, monkeypatch):
         monkeypatch.setattr(keyed_tables, "SMALL_TABLE_BYTES", 0)
         monkeypatch.setattr(keyed_tables, "STORED_BYTES_PER_WANTED_KEY", 0)
         monkeypatch.setattr(keyed_tables, "SETTLED_SHARE", 0)
+        monkeypatch.setattr(keyed_tables, "PARTITION_FROM_BYTES", (0, 0))
     if request.param == "large table and large change":
         monkeypatch.setattr(keyed_tables, "MAX_BROADCAST_KEYS", 0)
         monkeypatch.setattr(membership, "WORD_BITS", 1)

@@ -1,6 +1,9 @@
 """Merges into silver, the feed that they leave, and the totals that follow it."""
 
 from datetime import date, datetime
+from pathlib import Path
+
+import pytest
 
 from tests.support import NOON, bag, bronze, change, event, frame, line, lines, listed
 from tillroll import schemas
@@ -23,6 +26,18 @@ def test_a_merge_replaces_and_inserts_and_can_be_repeated(spark, home, any_size)
     assert bag(silver.lines(home)) == bag(merged)
 
 
+@pytest.mark.parametrize("any_size", ["large table"], indirect=True)
+def test_a_merge_into_a_large_table_reads_only_the_days_that_it_brings(spark, home, any_size):
+    silver.upsert(home, bronze(spark, event(), event(invoicedate="2024-07-02 12:00:00")))
+    maintenance.compact(home.silver)
+    # The other day's file is damaged on purpose, so that any read of it fails.
+    (other_day,) = Path(home.silver.path).rglob("sale_month=2024-07-01/sale_day=2024-07-02/*.parquet")
+    other_day.write_text("unreadable")
+
+    silver.upsert(home, bronze(spark, event(batch_id=2)))
+    assert bag(silver.feed(home, from_batch=2), "change_type") == bag(["update_preimage", "update_postimage"])
+
+
 def test_a_merge_that_is_overtaken_builds_on_its_rival(spark, home, monkeypatch, quick_retries):
     rename = files.rename
 

@@ -102,7 +102,7 @@ def test_upserts_and_sums_match_a_dictionary_through_partial_compactions(spark,
     monkeypatch.setattr(maintenance, "REWRITE_RATIO", 0)
     monkeypatch.setattr(maintenance, "ALWAYS_REWRITE_BYTES", 0)
     schema = "id bigint, value bigint, step bigint, part string"
-    latest = UpsertTable(spark, f"{home.path}/latest", schema, ["id"], step="step", partition_by=["part"])
+    latest = UpsertTable(spark, f"{home.path}/latest", schema, ["id"], step="step", periods=["part"])
     sums = home.rollup("sums", "id bigint, value bigint", ["id"], counts=["value"])
     dice, expected = random.Random(1), {}
     for step in range(7):
@@ -157,6 +157,16 @@ def test_expiry_removes_only_what_this_run_wrote(open_table, numbers):
     assert bag(open_table().read()) == bag([1, 2])
 
 
+def test_the_draft_of_a_killed_run_is_never_read_and_is_reported(open_table, numbers):
+    table = open_table()
+    draft = f"{table.path}/_draft-1-killed"
+    numbers(1).write.parquet(draft)
+    assert table.expire(retain_hours=0) == []
+    table.append(numbers(2))
+    assert listed(table.read()) == [2]
+    assert table.expire(retain_hours=0) == [draft]
+
+
 def test_history_older_than_the_retention_is_freed_once(spark, tmp_path):
     ages = {1: timedelta(hours=24, microseconds=1), 2: timedelta(hours=24), 3: timedelta()}
     feed = [change(version, "insert", line(), NOON - age) for version, age in ages.items()]

@@ -47,8 +47,8 @@ class Home:
         return self._lines(f"{name}_ledger", columns, cleaning.IDENTITY_BY_TIME)
 
     def _lines(self, name: str, columns: str, key: Sequence[str]) -> UpsertTable:
-        path, schema = f"{self.path}/silver/{name}", f"{columns}, batch_id bigint, period string"
-        return UpsertTable(self.spark, path, schema, key, step="batch_id", partition_by=["period"])
+        path, schema = f"{self.path}/silver/{name}", f"{columns}, batch_id bigint, {schemas.PERIODS}"
+        return UpsertTable(self.spark, path, schema, key, step="batch_id", periods=schemas.names(schemas.PERIODS))
 
     @cached_property
     def bronze(self) -> Table:

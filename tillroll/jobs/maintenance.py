@@ -58,8 +58,7 @@ def compact(table: Table, whole: bool = True) -> None:
     size = seen.size - sum(seen.base_bytes[:keep])
     busy_cores = min(table.spark.sparkContext.defaultParallelism, size // MIN_FILE_BYTES)
     ranges = max(min(busy_cores, data_files(table) - 1), math.ceil(size / MAX_FILE_BYTES), 1)
-    order = [*table.partition_by, *table.key]
-    table.rewrite(seen, lambda rows: rows.repartitionByRange(ranges, *order).sortWithinPartitions(*order), keep)
+    table.rewrite(seen, ranges, keep)
 
 
 def _bases_to_keep(version: Version) -> int:

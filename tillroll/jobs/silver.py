@@ -1,7 +1,7 @@
 """The silver table: one typed, valid row per sales line, in which the latest correction wins.
 
-Every row is filed under its month of sale, and a compaction makes the months folders. A line's time is part of
-its key, so a copy can only match a row of its own month, and a merge into a large table skips the other months.
+Every row is filed under its month and day of sale, which become folders as the table grows. A line's time is part
+of its key, so a copy can only match a row of its own day, and a merge into a large table skips the other days.
 """
 
 from pyspark.sql import DataFrame
@@ -16,9 +16,9 @@ from tillroll.sources.tables import Mark
 _LINE = schemas.names(schemas.LINE)
 
 
-def with_period(rows: DataFrame) -> DataFrame:
-    """Lines with the ``period`` under which they are filed."""
-    return rows.withColumn("period", clock.month_label("invoice_ts"))
+def with_periods(rows: DataFrame, time: str = "invoice_ts") -> DataFrame:
+    """Lines with the month and the day under which they are filed."""
+    return rows.withColumns({"sale_month": clock.month_start(time), "sale_day": F.col(time).cast("date")})
 
 
 def lines(home: Home) -> DataFrame:
@@ -35,27 +35,27 @@ def feed(home: Home, from_batch: int | None = None) -> DataFrame:
 def adopt(home: Home, stored: DataFrame) -> None:
     """Make lines that were keyed elsewhere the contents of silver.
 
-    Their keys are taken as given. One that is not its line's hash says nothing about the month, so that row is
-    filed under no month, where every merge looks.
+    Their keys are taken as given. One that is not its line's hash says nothing about the day, so that row is
+    filed under none, where every merge looks.
     """
-    rows = with_period(stored.selectExpr(*_LINE, "bigint(NULL) AS batch_id"))
-    period = F.when(F.col("line_key") == cleaning.line_key(), F.col("period"))
-    home.silver.overwrite(rows.withColumn("period", period))
+    keyed_time = F.when(F.col("line_key") == cleaning.line_key(), F.col("invoice_ts"))
+    rows = stored.selectExpr(*_LINE, "bigint(NULL) AS batch_id").withColumn("keyed_time", keyed_time)
+    home.silver.overwrite(with_periods(rows, "keyed_time").drop("keyed_time"))
 
 
 def upsert(home: Home, events: DataFrame, mark: Mark | None = None) -> None:
     """Clean bronze rows and upsert the latest copy of each line. The table is created if there is none."""
     clean = cleaning.sales_lines_to_merge if home.silver.exists() else cleaning.sales_lines
-    home.silver.upsert(with_period(clean(events)), mark, wanted=_keys(events))
+    home.silver.upsert(with_periods(clean(events)), mark, wanted=_keys(events))
 
 
 def upsert_by_batch(home: Home, events: DataFrame, mark: Mark | None = None) -> None:
     """Clean bronze rows and upsert batch after batch, so that the feed shows what each of them changed."""
-    home.silver.upsert_in_steps(with_period(cleaning.sales_lines(events, per_batch=True)), mark, wanted=_keys(events))
+    home.silver.upsert_in_steps(with_periods(cleaning.sales_lines(events, per_batch=True)), mark, wanted=_keys(events))
 
 
 def _keys(events: DataFrame) -> DataFrame:
-    return with_period(cleaning.keyed(cleaning.typed(events)))
+    return with_periods(cleaning.keyed(cleaning.typed(events)))
 
 
 def merge_events(home: Home, events: DataFrame, mark: Mark | None = None) -> int:

@@ -118,7 +118,11 @@ def repeat_purchase(fact: DataFrame, horizon_days: int = HORIZON_DAYS) -> DataFr
 
 
 def value_forecast(fact: DataFrame, horizon_days: int = HORIZON_DAYS) -> DataFrame:
-    """Each customer's forecast spend after the cutoff (chance of buying times typical spend), and the actual one."""
+    """Each customer's forecast spend after the cutoff, and the actual one.
+
+    The forecast is the chance of buying times the typical spend. Typical is less than average, so it suits ranking
+    single customers, and its sum falls well short of the sales to expect.
+    """
     examples, customers = _backtest(fact, horizon_days)
     chance, spend = run_together(
         fact.sparkSession, lambda: _return_probability(examples), lambda: _spend_on_return(examples)

@@ -18,6 +18,8 @@ from tillroll.sources.tables import VERSION, Mark, Table, Version, retry_on_conf
 SMALL_TABLE_BYTES = 2**20
 STORED_BYTES_PER_WANTED_KEY = 32
 SETTLED_SHARE = 0.75
+# The sizes from which a first and a second level of partitions no longer give tiny files.
+PARTITION_FROM_BYTES = (128 * 2**20, 16 * 2**30)
 # Updated keys are counted before they are broadcast. More than this are shuffled.
 MAX_BROADCAST_KEYS = 500_000
 
@@ -26,8 +28,10 @@ class KeyedTable(Table):
     """A table to which deltas are appended. ``combine`` reduces the rows of each key to one.
 
     ``combine`` must be associative and keep the table's columns; it may order rows by ``table_version``.
-    Rows given to ``overwrite`` must be combined already. If the table is partitioned, then by one column with few
-    values, such as the month, in which all rows of a key agree or are null.
+    Rows given to ``overwrite`` must be combined already.
+
+    ``periods`` are columns with few values, from coarse to fine, such as month and day, in which all rows of a key
+    agree or are null. Lookups filter on them, and a compaction partitions by as many as its size warrants.
     """
 
     def __init__(
@@ -37,10 +41,11 @@ class KeyedTable(Table):
         schema: str,
         key: Sequence[str],
         combine: Callable[[DataFrame], DataFrame],
-        partition_by: Sequence[str] = (),
+        periods: Sequence[str] = (),
     ):
-        super().__init__(spark, path, schema, key, partition_by, partition_writes=False)
+        super().__init__(spark, path, schema, key)
         self.combine = combine
+        self.periods = list(periods)
 
     def read(self, version: Version | None = None) -> DataFrame:
         """One row per key. Of a large compacted table, only the rows of recently changed keys are shuffled."""
@@ -55,17 +60,20 @@ class KeyedTable(Table):
     def lookup(self, wanted: DataFrame, version: Version | None = None) -> DataFrame:
         """The current rows for the keys in ``wanted``, and perhaps others.
 
-        Of a large table, only the partitions of the wanted rows are read, and only likely matches leave the scan.
+        Of a large table, only the periods of the wanted rows are read, and only likely matches leave the scan.
         """
         version = version or self.latest()
         rows = self.stored(version)
         if version.size > SMALL_TABLE_BYTES and version.size > STORED_BYTES_PER_WANTED_KEY * wanted.count():
-            for column in self.partition_by if version.is_compacted else ():
+            for column in self._partitions_for(version.size):
                 values = wanted.agg(F.collect_set(column)).first()[0]
                 rows = rows.where(F.col(column).isin(values) | F.isnull(column))
             rows = membership.sift(rows, wanted, self.key).candidates
         return self._combined(rows, version)
 
+    def _partitions_for(self, size: int) -> list[str]:
+        return [column for column, least in zip(self.periods, PARTITION_FROM_BYTES, strict=False) if size >= least]
+
     def _condense(self, newer_rows: DataFrame) -> DataFrame:
         return self.combine(newer_rows)
 
@@ -82,7 +90,7 @@ class UpsertTable(KeyedTable):
     changes within a write.
 
     Before it merges into a large table, an upsert looks again at the keys that it brings. If those are dear to
-    compute, pass as ``wanted`` any cheaper rows that have the same keys and partitions, and perhaps more.
+    compute, pass as ``wanted`` any cheaper rows that have the same keys and periods, and perhaps more.
     """
 
     def __init__(
@@ -92,9 +100,9 @@ class UpsertTable(KeyedTable):
         schema: str,
         key: Sequence[str],
         step: str,
-        partition_by: Sequence[str] = (),
+        periods: Sequence[str] = (),
     ):
-        super().__init__(spark, path, f"{schema}, change_type string", key, self._newest_images, partition_by)
+        super().__init__(spark, path, f"{schema}, change_type string", key, self._newest_images, periods)
         self.step = step
 
     def read(self, version: Version | None = None) -> DataFrame:

@@ -32,6 +32,7 @@ FIRST_RETRY_SECONDS = 0.25
 # A table that was looked at this recently is only probed for its next folder, not listed again.
 RELIST_AFTER_SECONDS = 300
 _NOTE = "_version.json"
+_DRAFT = "_draft"
 # Hex keys take up most of silver. Snappy cannot shrink them, and zstd halves them even at its fastest level.
 _PARQUET = {"compression": "zstd", "parquet.compression.codec.zstd.level": 1}
 
@@ -77,7 +78,7 @@ class Version:
 
     @property
     def is_compacted(self) -> bool:
-        """Whether the oldest folder that counts was written by a compaction, and so is partitioned and sorted."""
+        """Whether the oldest folder that counts was written by a compaction, and so is sorted."""
         return bool(self.bases) and self.origin not in self.bases
 
     def includes(self, mark: Mark | None) -> bool:
@@ -105,7 +106,6 @@ class Table:
     """A table that is appended to or overwritten.
 
     ``schema`` is what the table reads as before its first write, and ``key`` is what a compaction sorts it by.
-    A compaction partitions it by ``partition_by``; other writes do so too unless ``partition_writes`` is off.
     """
 
     def __init__(
@@ -115,14 +115,12 @@ class Table:
         schema: str = "",
         key: Sequence[str] = (),
         partition_by: Sequence[str] = (),
-        partition_writes: bool = True,
     ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.name = self.path.rpartition("/")[2]
         self.key = list(key)
         self.partition_by = list(partition_by)
-        self.partition_writes = partition_writes
         self._unwritten = Version((StructType.fromDDL(schema) if schema else StructType()).jsonValue())
         self._version = lru_cache(maxsize=128)(self._read_note)
         self._last_look = (-math.inf, 0)
@@ -199,15 +197,17 @@ class Table:
             version = Version(rows.schema.jsonValue(), number, origin=number, bases=[number], marks=marks)
         else:
             version = replace(seen, schema=_widen(seen.schema, rows.schema), number=number, marks=marks)
-        self._publish(rows, version, self.partition_by if self.partition_writes else [])
+        self._publish(rows, version, self.partition_by)
 
-    def rewrite(self, seen: Version, arrange: Callable[[DataFrame], DataFrame], keep_bases: int = 0) -> None:
-        """Merge all folders but the oldest ``keep_bases`` into one, laid out by ``arrange``. Followers see nothing."""
+    def rewrite(self, seen: Version, ranges: int, keep_bases: int = 0) -> None:
+        """Merge all folders but the oldest ``keep_bases`` into one, as sorted ranges of keys. Followers see nothing."""
         rows = self._condense(self.stored(seen, keep_bases)).drop(VERSION) if keep_bases else self.read(seen)
         number = seen.number + 1
         bases, base_bytes = [*seen.bases[:keep_bases], number], seen.base_bytes[:keep_bases]
         version = replace(seen, number=number, bases=bases, base_bytes=base_bytes, appended_bytes=0)
-        self._publish(arrange(rows), version, self.partition_by)
+        partition_by = self._partitions_for(seen.size - sum(base_bytes))
+        order = [*partition_by, *self.key]
+        self._publish(rows.repartitionByRange(ranges, *order).sortWithinPartitions(*order), version, partition_by)
 
     def expire(self, retain_hours: float) -> list[str]:
         """Free the folders that have been superseded for longer than the retention period.
@@ -219,7 +219,8 @@ class Table:
         horizon = time.time() - retain_hours * 3600
         old = numbers[: bisect_right(numbers, horizon, key=lambda number: self._version(number).written_at)]
         then = self._version(max(old, default=0))
-        return self._release((n, self._folder(n)) for n in old if n not in then.bases and n not in then.appends)
+        superseded = ((n, self._folder(n)) for n in old if n not in then.bases and n not in then.appends)
+        return self._release(superseded) + self._abandoned_drafts(then.number)
 
     def drop_partitions(self, column: str, values: Iterable[int]) -> list[str]:
         """Free the partitions with the given values, under the same rule and with the same result as ``expire``."""
@@ -231,6 +232,10 @@ class Table:
             if name in dropped
         )
 
+    def _partitions_for(self, size: int) -> list[str]:
+        """The columns by which a compaction of this many bytes is partitioned."""
+        return self.partition_by
+
     def _condense(self, newer_rows: DataFrame) -> DataFrame:
         """Rows that have the same effect on top of the older folders, and are perhaps fewer."""
         return newer_rows
@@ -244,6 +249,11 @@ class Table:
                 left.append(folder)
         return left
 
+    def _abandoned_drafts(self, up_to: int) -> list[str]:
+        """What killed runs left of versions that others have committed since."""
+        drafts = (name for name in files.children(self.spark, self.path) if name.startswith(f"{_DRAFT}-"))
+        return [f"{self.path}/{name}" for name in drafts if int(name.split("-")[1]) <= up_to]
+
     def _folder(self, number: int) -> str:
         return f"{self.path}/{VERSION}={number}"
 
@@ -268,7 +278,7 @@ class Table:
         return reader.parquet(*map(self._folder, numbers)).to(schema)
 
     def _publish(self, rows: DataFrame, version: Version, partition_by: list[str]) -> None:
-        name = f"_draft-{uuid.uuid4().hex}"
+        name = f"{_DRAFT}-{version.number}-{uuid.uuid4().hex}"
         draft, target = f"{self.path}/{name}", self._folder(version.number)
         try:
             rows.write.options(**_PARQUET).partitionBy(*partition_by).parquet(draft)

@@ -59,7 +59,7 @@ class LineRollup(StreamJob):
     def process(self, batch: DataFrame, mark: Mark) -> None:
         rows = cleaning.typed(landing.with_arrival(batch, mark.position))
         lines = cleaning.distinct_lines(cleaning.valid(rows), self.details)
-        self.ledger.upsert(silver.with_period(lines), mark, wanted=silver.with_period(rows))
+        self.ledger.upsert(silver.with_periods(lines), mark, wanted=silver.with_periods(rows))
 
 
 class ProductTotals(LineRollup):

@@ -79,7 +79,7 @@ class Medallion:
             )
 
     def _sales(self, rows: DataFrame, reached: Mark) -> None:
-        self.home.silver.upsert_in_steps(silver.with_period(cleaning.valid(rows)), reached)
+        self.home.silver.upsert_in_steps(silver.with_periods(cleaning.valid(rows)), reached)
         self.update_gold()
 
     def _quality(self, rows: DataFrame, reached: Mark) -> None:
