@@ -92,7 +92,8 @@ def test_a_very_large_export_is_split_over_tasks(spark, as_if_large, capsys):
 
 def test_one_very_large_order_is_split_over_tasks(spark, as_if_large, capsys):
     lines = repeated(spark, line(), stock_code="string(id)")
-    report = sales.weekday_revenue(star.fact_sales(lines), star.dim_customer(lines), star.dim_date(lines))
+    fact = star.fact_sales(lines)
+    report = sales.weekday_revenue(fact, star.dim_customer(lines), star.dim_date(fact))
     assert "skew=true" in final_plan(report, capsys)
 
 

@@ -126,6 +126,7 @@ def test_a_query_on_the_views_runs(spark, views, statement):
         "SELECT * FROM IDENTIFIER('pay' || 'roll')",
         "SELECT * FROM text.`/etc/hostname`",
         "SELECT * FROM range(10)",
+        "SELECT '${env:HOME}' FROM kpi_overview",
         "SELECT reflect('java.lang.System', 'getenv') FROM kpi_overview",
         "SELECT TRANSFORM(country) USING 'cat' FROM kpi_country",
     ],

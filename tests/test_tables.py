@@ -42,7 +42,7 @@ def test_a_write_that_fails_leaves_no_trace(spark, open_table, numbers, tmp_path
     table = open_table()
     table.append(numbers(1))
     with pytest.raises(Exception, match="lost"):
-        table.overwrite(spark.range(100).selectExpr("IF(id = 99, raise_error('lost'), id) AS id"))
+        table.overwrite(spark.range(100, numPartitions=1).selectExpr("IF(id = 99, raise_error('lost'), id) AS id"))
     assert listed(table.read()) == [1]
     assert [path.name for path in (tmp_path / "numbers").iterdir()] == ["table_version=1"]
 

@@ -3,7 +3,7 @@
 from collections.abc import Collection, Iterator, Mapping
 from functools import cache
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaObject, JVMView
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
@@ -79,16 +79,18 @@ def check(spark: SparkSession, statement: str, views: Collection[str]) -> None:
     Spark's own parser reads the statement, so comments, quotes and words inside strings cannot mislead the
     check. Nothing is resolved or run.
     """
+    if "${" in statement:
+        raise QueryRefused("a query may not use ${...}, which Spark fills from its settings and environment")
     parser = spark._jsparkSession.sessionState().sqlParser()
     try:
         parser.parseQuery(statement.strip().rstrip(";"))
         plan = parser.parsePlan(statement)
     except AnalysisException as error:
         raise QueryRefused(f"not a single read-only query: {statement!r}") from error
-    _check_node(spark, plan, {name.lower() for name in views})
+    _check_node(spark._jvm, plan, {name.lower() for name in views})
 
 
-def _check_node(spark: SparkSession, node: JavaObject, tables: set[str]) -> None:
+def _check_node(jvm: JVMView, node: JavaObject, tables: set[str]) -> None:
     """Check a part of a parsed statement and every field of it, as a subquery can stand almost anywhere."""
     kind = node.getClass().getSimpleName()
     if kind in _REFUSED_NODES:
@@ -100,19 +102,19 @@ def _check_node(spark: SparkSession, node: JavaObject, tables: set[str]) -> None
         if name.size() > 1 or name.head().lower() not in tables:
             raise QueryRefused(f"unknown view {node.tableName()}; offered: {', '.join(sorted(tables))}")
     if kind == "UnresolvedWith":
-        for definition in _parts(spark, node.cteRelations()):
-            _check_node(spark, definition._2(), tables)
+        for definition in _parts(jvm, node.cteRelations()):
+            _check_node(jvm, definition._2(), tables)
             tables = tables | {definition._1().lower()}
-        _check_node(spark, node.child(), tables)
+        _check_node(jvm, node.child(), tables)
     else:
-        for part in _parts(spark, node):
-            _check_node(spark, part, tables)
+        for part in _parts(jvm, node):
+            _check_node(jvm, part, tables)
 
 
-def _parts(spark: SparkSession, node: JavaObject) -> Iterator[JavaObject]:
+def _parts(jvm: JVMView, node: JavaObject) -> Iterator[JavaObject]:
     """The items of a collection or the fields of a record, without plain values."""
     for interface, method in (("scala.collection.IterableOnce", "iterator"), ("scala.Product", "productIterator")):
-        if _java_class(spark, interface).isInstance(node):
+        if _java_class(jvm, interface).isInstance(node):
             parts = getattr(node, method)()
             while parts.hasNext():
                 if isinstance(part := parts.next(), JavaObject):
@@ -121,5 +123,5 @@ def _parts(spark: SparkSession, node: JavaObject) -> Iterator[JavaObject]:
 
 
 @cache
-def _java_class(spark: SparkSession, name: str) -> JavaObject:
-    return spark._jvm.java.lang.Class.forName(name)
+def _java_class(jvm: JVMView, name: str) -> JavaObject:
+    return jvm.java.lang.Class.forName(name)

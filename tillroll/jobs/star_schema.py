@@ -25,24 +25,27 @@ def read_export(home: Home, name: str) -> DataFrame:
 
 
 def run(home: Home, lines: DataFrame, single_file: bool = False) -> dict[str, int]:
-    """Overwrite the eight tables and their exports from sales lines, and return the row count of each."""
-    tables = star.tables(lines)
-    writes = (partial(_write, home, name, rows, single_file) for name, rows in tables.items())
-    return dict(zip(tables, run_together(home.spark, *writes)))
+    """Overwrite the eight tables and their exports from sales lines, and return the row count of each.
+
+    What can be is built from the written fact table, which is cheaper to scan than a silver table with updates.
+    """
+    fact = write_fact(home, lines)
+
+    def publish(name: str) -> int:
+        written = fact if name == star.FACT else _overwrite(home, name, star.TABLES[name](lines, fact))
+        csv_files.write(written, f"{home.exports}/{name}", single_file)
+        return written.count()
+
+    counts = run_together(home.spark, *(partial(publish, name) for name in star.TABLES))
+    return dict(zip(star.TABLES, counts, strict=True))
 
 
 def write_fact(home: Home, lines: DataFrame) -> DataFrame:
     """Overwrite the fact table alone and return it."""
-    return _overwrite(home, "fact_sales", star.fact_sales(lines))
+    return _overwrite(home, star.FACT, star.fact_sales(lines))
 
 
 def _overwrite(home: Home, name: str, rows: DataFrame) -> DataFrame:
     table = Table(home.spark, home.gold_path(name))
     table.overwrite(rows)
     return table.read()
-
-
-def _write(home: Home, name: str, rows: DataFrame, single_file: bool) -> int:
-    written = _overwrite(home, name, rows)
-    csv_files.write(written, f"{home.exports}/{name}", single_file)
-    return written.count()

@@ -34,9 +34,9 @@ def dim_product(lines: DataFrame) -> DataFrame:
     return lines.groupBy("stock_code").agg(_description())
 
 
-def dim_date(lines: DataFrame) -> DataFrame:
+def dim_date(fact: DataFrame) -> DataFrame:
     """The days on which something was invoiced, with their calendar parts."""
-    days = lines.selectExpr("date(invoice_ts) AS date").distinct()
+    days = fact.select("date").distinct()
     return days.selectExpr(
         "date",
         "year(date) AS year",
@@ -117,19 +117,21 @@ def headline(totals: DataFrame, without_customers: str = "0") -> DataFrame:
     )
 
 
-# The three dimensions, the fact table and the four KPI tables, each with the way to build it from sales lines.
-TABLES: dict[str, Callable[[DataFrame], DataFrame]] = {
-    "dim_customer": dim_customer,
-    "dim_product": dim_product,
-    "dim_date": dim_date,
-    "fact_sales": fact_sales,
-    "kpi_cltv": lambda lines: kpi_cltv(fact_sales(lines)),
-    "kpi_country": lambda lines: kpi_country(fact_sales(lines)),
-    "kpi_top_products": kpi_top_products,
-    "kpi_overview": lambda lines: kpi_overview(fact_sales(lines)),
+FACT = "fact_sales"
+# The three dimensions, the fact table and the four KPI tables, each built from the sales lines or their fact table.
+TABLES: dict[str, Callable[[DataFrame, DataFrame], DataFrame]] = {
+    "dim_customer": lambda lines, fact: dim_customer(lines),
+    "dim_product": lambda lines, fact: dim_product(lines),
+    "dim_date": lambda lines, fact: dim_date(fact),
+    FACT: lambda lines, fact: fact,
+    "kpi_cltv": lambda lines, fact: kpi_cltv(fact),
+    "kpi_country": lambda lines, fact: kpi_country(fact),
+    "kpi_top_products": lambda lines, fact: kpi_top_products(lines),
+    "kpi_overview": lambda lines, fact: kpi_overview(fact),
 }
 
 
 def tables(lines: DataFrame) -> dict[str, DataFrame]:
     """All ``TABLES`` over the given lines, by name."""
-    return {name: build(lines) for name, build in TABLES.items()}
+    fact = fact_sales(lines)
+    return {name: build(lines, fact) for name, build in TABLES.items()}

@@ -40,7 +40,7 @@ DIM_DATE_SQL = """
 
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """The date dimension."""
-    return star.dim_date(load(spark, data_dir, "stored_lines"))
+    return star.dim_date(fact_sales(spark, data_dir))
 
 
 FACT_SALES_SQL = """
@@ -175,8 +175,7 @@ WEEKDAY_REVENUE_SQL = f"""
 
 def star_weekday_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales by year and weekday, split into new, returning and guest buyers."""
-    lines = load(spark, data_dir, "stored_lines")
-    return sales.weekday_revenue(star.fact_sales(lines), star.dim_customer(lines), star.dim_date(lines))
+    return sales.weekday_revenue(fact_sales(spark, data_dir), dim_customer(spark, data_dir), dim_date(spark, data_dir))
 
 
 COUNTRY_BEST_SELLERS_SQL = f"""
