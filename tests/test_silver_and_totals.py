@@ -9,7 +9,7 @@ from tests.support import NOON, bag, bronze, change, event, frame, line, lines,
 from tillroll import schemas
 from tillroll.jobs import ingest, maintenance, silver, totals
 from tillroll.jobs.home import Home
-from tillroll.operators import gold
+from tillroll.operators import changes, gold
 from tillroll.sources import files
 
 LAST_YEAR = datetime(2023, 5, 1)
@@ -81,6 +81,15 @@ def test_changes_are_signed(spark):
     assert signed == [(1, -10.0, -4, False)] * 2 + [(-1, 10.0, 4, False)] * 2
 
 
+def test_net_changes_lead_from_the_first_image_to_the_last(spark):
+    before, after = changes.BEFORE, changes.AFTER
+    new = [("new", 1, "insert", "a"), ("new", 2, before, "a"), ("new", 2, after, None)]
+    old = [("old", 1, before, "x"), ("old", 1, after, "y"), ("old", 3, before, "y"), ("old", 3, after, "z")]
+    feed = frame(spark, "id string, step int, change_type string, value string", [*new, *old])
+    net = bag(changes.net_changes(feed, ["id"], ["step"]), *feed.columns)
+    assert net == bag([("new", 2, "insert", None), ("old", 3, before, "x"), ("old", 3, after, "z")])
+
+
 def test_a_version_that_is_applied_twice_counts_once(spark, home):
     bare = line(stock_code="TEA", invoice_ts=LAST_YEAR, country=None)
     rows = [change(1, "insert", line()), change(2, "insert", line("2")), change(3, "delete", line("2"))]

@@ -113,6 +113,7 @@ def test_upserts_and_sums_match_a_dictionary_through_partial_compactions(spark,
         if step in (1, 3, 5):
             assert maintenance.maintain([latest, sums], retain_hours=0) == maintenance.Upkeep()
     assert len(latest.latest().bases) == 3
+    assert latest.count() == len(expected)
     assert bag(latest.read(), "id", "value") == bag(sums.read()) == bag(expected.items())
 
 
@@ -187,3 +188,13 @@ def test_history_older_than_the_retention_is_freed_once(spark, tmp_path):
 )
 def test_upkeep_is_due_when_a_multiple_is_reached(previous, batch, every, is_due):
     assert maintenance.is_due(previous, batch, every) is is_due
+
+
+def test_upkeep_is_due_early_after_a_backlog(open_table, numbers, monkeypatch):
+    monkeypatch.setattr(maintenance, "BACKLOG_BYTES", 1)
+    table = open_table()
+    table.overwrite(numbers(1))
+    assert maintenance.is_due(1, 2, tables=[table])
+    assert not maintenance.is_due(1, 2, every=0, tables=[table])
+    maintenance.compact(table)
+    assert not maintenance.is_due(1, 2, tables=[table])

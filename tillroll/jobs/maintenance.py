@@ -17,6 +17,8 @@ log = logging.getLogger(__name__)
 
 EVERY_BATCHES = 50
 RETAIN_HOURS = 168
+# With less than this left to compact, upkeep waits for its turn.
+BACKLOG_BYTES = 16 * 2**30
 MIN_FILE_BYTES = 2 * 2**20
 MAX_FILE_BYTES = 256 * 2**20
 # A compacted folder is rewritten only if it is small, or at most this many times as large as all that came after it.
@@ -32,9 +34,16 @@ class Upkeep:
     left_to_remove: list[str] = field(default_factory=list)
 
 
-def is_due(previous_batch: int, batch: int, every: int = EVERY_BATCHES) -> bool:
-    """Whether a positive multiple of ``every`` lies after one batch number and up to another. Never if it is 0."""
-    return every > 0 and batch // every > max(previous_batch, 0) // every
+def is_due(previous_batch: int, batch: int, every: int = EVERY_BATCHES, tables: Sequence[Table] = ()) -> bool:
+    """Whether a stream has just passed a multiple of ``every``, or one of its tables has a backlog. Never with 0."""
+    return every > 0 and (batch // every > max(previous_batch, 0) // every or any(map(_has_backlog, tables)))
+
+
+def _has_backlog(table: Table) -> bool:
+    """Whether so much is not compacted, as after a first start or an outage, that it slows down every trigger."""
+    version = table.latest()
+    sorted_bytes = sum(version.base_bytes) if version.is_compacted else 0
+    return version.size - sorted_bytes > max(BACKLOG_BYTES, sorted_bytes / REWRITE_RATIO)
 
 
 def data_files(table: Table) -> int:

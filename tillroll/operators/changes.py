@@ -63,6 +63,21 @@ def stepwise_feed(held: DataFrame, incoming: DataFrame, key: Sequence[str], step
     return _as_changes(images, key, step)
 
 
+def net_changes(feed: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """A feed of inserts and updates, cut to one change per key that has the effect of all of them.
+
+    Each change carries its key's last step, which is the last column of ``order``.
+    """
+    step = order[-1]
+    image, moment = _image(feed, [*key, step, "change_type"]), f"struct({', '.join(order)}, sign)"
+    ends = (
+        F.expr(f"max_by({step}, {moment}) AS {step}"),
+        F.expr(f"IF(sum(sign) = 0, min_by({image}, {moment}), NULL) AS before"),
+        F.expr(f"max_by({image}, {moment}) AS after"),
+    )
+    return _as_changes(signed(feed).groupBy(*key).agg(*ends), key, step)
+
+
 def never_broadcast(rows: DataFrame) -> DataFrame:
     """Mark a table that keeps growing. The size of its well-compressed files would let Spark take it for small."""
     return rows.hint("merge")

@@ -44,7 +44,7 @@ COHORTS_SQL = f"""
 
 
 def customer_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Retention and value per customer of each monthly cohort."""
+    """For the customers first seen in each month: how many are active in later months, and their value per head."""
     return retention.cohorts(fact_sales(spark, data_dir))
 
 
@@ -109,7 +109,7 @@ CUSTOMER_HABITS_SQL = f"""
 
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Four customer segments by recency, frequency and spend."""
+    """Four segments of similar customers, learned from how recently, how often and for how much they bought."""
     return customer_models.segments(fact_sales(spark, data_dir))
 
 

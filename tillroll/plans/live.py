@@ -21,7 +21,7 @@ INVOICE_OVERVIEW_SQL = f"""
 
 
 def live_overview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five headline KPIs, also offered as the view ``kpi_overview``."""
+    """The five headline KPIs without cancelled invoices, also offered as the view ``kpi_overview``."""
     analyst.offer({"kpi_overview": live.overview(load(spark, data_dir, "invoice_state"))})
     return analyst.ask(spark, "overview")
 
@@ -70,7 +70,7 @@ TOP_PRODUCTS_SQL = f"""
 
 
 def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten best-selling products."""
+    """The ten products with the highest net revenue. A tie goes to the lower stock code."""
     return ranking.top(live_products(spark, data_dir), snapshot.TOP_PRODUCTS, by="revenue", ties="stock_code")
 
 
@@ -81,7 +81,7 @@ TOP_CUSTOMERS_SQL = f"""
 
 
 def top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten customers with the highest lifetime value."""
+    """The ten customers with the highest net lifetime value. A tie goes to the lower id."""
     return ranking.top(live_customers(spark, data_dir), snapshot.TOP_CUSTOMERS, by="lifetime_value", ties="customer_id")
 
 

@@ -46,7 +46,7 @@ NEWEST_RESULTS_SQL = f"""
 
 
 def quality_current_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The results of the newest batch."""
+    """Each rule's result for the highest batch. If that was logged twice, the later result stands."""
     return quality_log.newest_batch(load(spark, data_dir, "quality_runs"))
 
 
@@ -77,7 +77,7 @@ OVERALL_QUALITY_SQL = f"""
 
 
 def quality_overall(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All checking so far in one row."""
+    """All checking so far in one row: rows checked, batches, and the violations of critical rules."""
     summary = quality_log.overall(quality_log.control(_counted(spark, data_dir)))
     return _with_failures_as_text(summary.drop("rules", "by_dimension"))
 
@@ -92,7 +92,7 @@ CRITICAL_BATCHES_SQL = f"""
 
 
 def quality_critical_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The batches that a strict gate would have stopped."""
+    """The batches that a strict gate would have stopped, with the critical rules that each of them broke."""
     return _with_failures_as_text(quality_log.critical_batches(_counted(spark, data_dir)))
 
 
@@ -110,5 +110,5 @@ DAILY_PASS_RATES_SQL = f"""
 
 
 def quality_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each rule's daily and running pass rate."""
+    """Each rule's pass rate by day, beside its rate up to that day, so that a bad day stands out."""
     return quality_log.daily_trend(_counted(spark, data_dir))

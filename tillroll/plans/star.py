@@ -19,7 +19,7 @@ DIM_CUSTOMER_SQL = """
 
 
 def dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The customer dimension."""
+    """One row per known customer, with a name, a country and the first and last time seen. Guests have none."""
     return star.dim_customer(load(spark, data_dir, "stored_lines"))
 
 
@@ -27,7 +27,7 @@ DIM_PRODUCT_SQL = "SELECT stock_code, max(description) AS description FROM store
 
 
 def dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The product dimension."""
+    """One description for each stock code, so that lines which word it differently stay one product."""
     return star.dim_product(load(spark, data_dir, "stored_lines"))
 
 
@@ -39,7 +39,7 @@ DIM_DATE_SQL = """
 
 
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The date dimension."""
+    """The days on which something was invoiced, with year, month, day and the weekday's English name."""
     return star.dim_date(fact_sales(spark, data_dir))
 
 
@@ -51,7 +51,7 @@ FACT_SALES_SQL = """
 
 
 def fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fact table, one row per sales line."""
+    """One row per sales line, cancellations and guests included, keyed to the three dimensions."""
     return star.fact_sales(load(spark, data_dir, "stored_lines"))
 
 
@@ -63,7 +63,7 @@ LIFETIME_VALUES_SQL = f"""
 
 
 def kpi_cltv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customers by lifetime value."""
+    """Customers by lifetime value net of cancellations, with their distinct invoices and last order date."""
     return star.kpi_cltv(fact_sales(spark, data_dir))
 
 
@@ -74,7 +74,7 @@ COUNTRY_REVENUE_SQL = f"""
 
 
 def kpi_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Countries by net revenue."""
+    """Countries by revenue net of cancellations, with the distinct invoices that have a line there."""
     return star.kpi_country(fact_sales(spark, data_dir))
 
 
@@ -98,7 +98,7 @@ PRODUCT_REVENUE_SQL = f"""
 
 
 def kpi_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All products by net revenue."""
+    """All products by revenue net of cancellations, with their net units and description."""
     return star.kpi_top_products(load(spark, data_dir, "stored_lines"))
 
 
@@ -116,7 +116,7 @@ SALES_OVERVIEW_SQL = f"""
 
 
 def kpi_overview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five headline KPIs."""
+    """Revenue, orders, average order value, customers and revenue per customer, without cancelled lines."""
     return star.kpi_overview(fact_sales(spark, data_dir))
 
 
@@ -191,7 +191,7 @@ COUNTRY_BEST_SELLERS_SQL = f"""
 
 
 def top_products_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each country's ten best-selling products."""
+    """Each country's ten best-selling products, with their share of its sales. Cancelled lines are left out."""
     return sales.top_products_by_country(fact_sales(spark, data_dir))
 
 
@@ -207,7 +207,11 @@ CANCELLATION_GAP_SQL = f"""
 
 
 def cancellation_gap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Why batch and live revenue differ, month by month."""
+    """Why the star schema and the live KPIs report different revenue, month by month.
+
+    The first leaves out every negative line. The second leaves out only cancelled invoices, so it nets the returns
+    that were booked on ordinary ones.
+    """
     return sales.cancellation_gap(fact_sales(spark, data_dir))
 
 
@@ -223,5 +227,5 @@ RETURN_RATES_SQL = f"""
 
 
 def product_return_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each product's sales, cancellations and return rate."""
+    """Each product's sales beside its cancellations, and the share of sold units that came back."""
     return sales.return_rates(fact_sales(spark, data_dir))

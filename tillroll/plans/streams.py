@@ -36,7 +36,10 @@ STREAMED_INVOICES_SQL = f"""
 
 
 def stream_medallion_job(spark: SparkSession, data_dir: str, fresh: int = FRESH_DELIVERIES) -> DataFrame:
-    """Run the main streaming job over the archived events and return its per-invoice totals."""
+    """Run the main streaming job over the archived events and return its per-invoice totals.
+
+    On the way it writes bronze, silver with its change feed, the product totals, the quality tables and the snapshot.
+    """
     job = Medallion(Home.scratch(spark))
     for events in replay.streams(spark, data_dir, "landed_events", fresh):
         job.drain(events)
@@ -118,7 +121,7 @@ def _replay(job: StreamJob, data_dir: str, fresh: int, dataset: str = "landed_ev
 
 
 def stream_silver_upsert(spark: SparkSession, data_dir: str, fresh: int = FRESH_DELIVERIES) -> DataFrame:
-    """Silver, kept free of duplicates from a stream of events."""
+    """Silver, kept from a stream of events: each line once, as its latest copy, however late that arrives."""
     return _replay(from_events.SilverUpsert(Home.scratch(spark)), data_dir, fresh)
 
 
@@ -143,7 +146,7 @@ STREAMED_RULE_TOTALS_SQL = f"""
 
 
 def stream_quality_control(spark: SparkSession, data_dir: str, fresh: int = FRESH_DELIVERIES) -> DataFrame:
-    """Every rule's cumulative pass rate over a stream of events."""
+    """Every rule's cumulative pass rate over a stream of events. Broken rules are recorded and never stop it."""
     return _replay(from_events.QualityControl(Home.scratch(spark)), data_dir, fresh).drop("updated_ts")
 
 

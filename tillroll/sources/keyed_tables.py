@@ -17,6 +17,7 @@ from tillroll.sources.tables import VERSION, Mark, Table, Version, retry_on_conf
 # Sifting out the rows of some keys pays only if the table is not small, and is larger than they are by far.
 SMALL_TABLE_BYTES = 2**20
 STORED_BYTES_PER_WANTED_KEY = 32
+# Likewise, a read sifts only if at least this share of the table is in its oldest folder.
 SETTLED_SHARE = 0.75
 # The sizes from which a first and a second level of partitions no longer give tiny files.
 PARTITION_FROM_BYTES = (128 * 2**20, 16 * 2**30)
@@ -65,9 +66,9 @@ class KeyedTable(Table):
         version = version or self.latest()
         rows = self.stored(version)
         if version.size > SMALL_TABLE_BYTES and version.size > STORED_BYTES_PER_WANTED_KEY * wanted.count():
-            for column in self._partitions_for(version.size):
-                values = wanted.agg(F.collect_set(column)).first()[0]
-                rows = rows.where(F.col(column).isin(values) | F.isnull(column))
+            if periods := self._partitions_for(version.size):
+                for column, values in zip(periods, wanted.agg(*map(F.collect_set, periods)).first(), strict=True):
+                    rows = rows.where(F.col(column).isin(values) | F.isnull(column))
             rows = membership.sift(rows, wanted, self.key).candidates
         return self._combined(rows, version)
 
@@ -110,8 +111,12 @@ class UpsertTable(KeyedTable):
         version = version or self.latest()
         if version.is_in_one_piece:
             return self.stored(version).drop(VERSION)
-        images = changes.new_images(self.stored(version))
-        return self._not_taken_back(images, self.stored(version, skip_bases=1)).drop(VERSION)
+        updates = self.stored(version, skip_bases=1).where(F.col("change_type") == changes.BEFORE)
+        return self._not_taken_back(changes.new_images(self.stored(version)), updates).drop(VERSION)
+
+    def count(self) -> int:
+        """The number of current rows. Each before image hides exactly one row, so no key has to be read."""
+        return changes.signed(self.stored()).agg(F.sum("sign")).first()[0] or 0
 
     def overwrite(self, rows: DataFrame, mark: Mark | None = None) -> None:
         """Make rows with distinct keys the table's contents."""
@@ -144,16 +149,15 @@ class UpsertTable(KeyedTable):
         return keep_latest(changes.new_images(rows), self.key, [VERSION, self.step])
 
     def _condense(self, newer_rows: DataFrame) -> DataFrame:
-        """Each key's last change. An update keeps its before image, which goes on hiding the older folders' row."""
-        return self._not_taken_back(newer_rows, newer_rows)
+        """An update keeps its before image, which goes on hiding the row in the older folders."""
+        return changes.net_changes(newer_rows, self.key, [VERSION, self.step])
 
-    def _not_taken_back(self, rows: DataFrame, feed: DataFrame) -> DataFrame:
-        """The rows that no later update in the feed has replaced."""
+    def _not_taken_back(self, rows: DataFrame, updates: DataFrame) -> DataFrame:
+        """The rows that have no later before image among the updates."""
         moment = f"struct({VERSION}, {self.step})"
-        updates = feed.where(f"change_type = '{changes.BEFORE}'")
         taken_back = updates.selectExpr(*(f"{name} AS updated_{name}" for name in self.key), f"{moment} AS updated_at")
         is_older = F.expr(" AND ".join([*(f"{name} = updated_{name}" for name in self.key), f"{moment} < updated_at"]))
         if updates.count() <= MAX_BROADCAST_KEYS:
             return rows.join(F.broadcast(taken_back), is_older, "left_anti")
         updated, untouched = membership.sift(rows, updates, self.key)
-        return untouched.union(updated.join(taken_back.hint("merge"), is_older, "left_anti"))
+        return untouched.union(updated.join(changes.never_broadcast(taken_back), is_older, "left_anti"))

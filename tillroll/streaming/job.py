@@ -52,5 +52,5 @@ class StreamJob(ABC):
 
     def _step(self, batch: DataFrame, mark: Mark) -> None:
         self.process(batch, mark)
-        if maintenance.is_due(mark.position - 1, mark.position, self.maintain_every):
+        if maintenance.is_due(mark.position - 1, mark.position, self.maintain_every, self.tables()):
             maintenance.maintain(self.tables(), self.retain_hours)

@@ -47,11 +47,12 @@ class Medallion:
 
     def process(self, events: DataFrame, mark: Mark) -> None:
         """Take one micro-batch through all tables."""
-        ingest.append_bronze(self.home, events, mark)
+        home = self.home
+        ingest.append_bronze(home, events, mark)
         self._follow_bronze()
-        shown_before, shown = serving.version(self.home), serving.refresh(self.home, self.offset_minutes)
-        if maintenance.is_due(shown_before or 0, shown or 0, self.maintain_every):
-            maintenance.run(self.home, self.retain_hours)
+        shown_before, shown = serving.version(home), serving.refresh(home, self.offset_minutes)
+        if maintenance.is_due(shown_before or 0, shown or 0, self.maintain_every, [home.silver, home.invoices]):
+            maintenance.run(home, self.retain_hours)
 
     def update_gold(self) -> None:
         totals.update(self.home)
