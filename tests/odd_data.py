@@ -180,7 +180,18 @@ def _rows() -> dict[str, list]:
             *((f"tie{number}", "", 5.0 + number * 1e-12, number) for number in range(11)),
         ],
         "quality_runs": _quality_runs(),
-        "quality_rules": [(1, "finance", "line_key", "unique", "uniqueness", None, None)],
+        "quality_rules": [
+            (1, "finance", "line_key", "unique", "uniqueness", None, None),
+            (2, "finance", "customer_name", "unique", "uniqueness", True, None),
+            (3, "buying", "description", "length", "validity", False, {"exact_length": len(AWKWARD_TEXT)}),
+            (4, "buying", "description", "length", "validity", True, {"exact_length": 0}),
+            (5, "buying", "country", "in_set", "validity", None, {"allowed": [AWKWARD_TEXT, "", None]}),
+            (6, "buying", "customer_name", "regex", "validity", None, {"regex_text": "o\\nl"}),
+            (7, "buying", "quantity", "between", "accuracy", None, {"min_value": -10_000, "max_value": 2}),
+            (8, "buying", "quantity", "between", "accuracy", None, None),
+            (9, "buying", "quantity", "in_set", "accuracy", None, {"allowed": ["2"]}),
+            (10, "buying", "`; no such column", "not_null", "it's", None, None),
+        ],
         "events": [
             (1, NOON, 1, "view", 0.01, '{"k": 42}'),
             (1, NOON, 1, "view", 0.01, '{"k": 42}'),

@@ -8,6 +8,7 @@ from pathlib import Path
 
 import pytest
 
+from tests import odd_data
 from tests.support import bag, bronze, event, frame, line, lines, listed, result
 from tillroll import schemas
 from tillroll.jobs import quality_checks
@@ -74,12 +75,14 @@ def failures_by_hand(rule, rows):
     values, params = [row[rule.column_name] for row in rows], rule.params
     if rule.check_name == "unique":
         return sum(copies for copies in Counter(values).values() if copies > 1)
+    if rule.check_name == "in_set" and not any(isinstance(value, str) for value in values):
+        return None
     tests = {
         "not_null": lambda value: True,
         "min_value": lambda value: value >= params.min_value,
         "max_value": lambda value: value <= params.max_value,
         "between": lambda value: params.min_value <= value <= params.max_value,
-        "in_set": lambda value: str.__str__(value) in params.allowed,
+        "in_set": lambda value: value in params.allowed,
         "regex": lambda value: re.search(params.regex_text, value),
         "length": lambda value: len(value) - params.exact_length == 0,
     }
@@ -89,8 +92,9 @@ def failures_by_hand(rule, rows):
         return None
 
 
-def test_configured_rules_match_a_count_by_hand(spark, samples):
-    folder = str(samples / "sf0.01")
+@pytest.mark.parametrize("data", ["sample", "odd"])
+def test_configured_rules_match_a_count_by_hand(spark, samples, tmp_path, data):
+    folder = str(samples / "sf0.01" if data == "sample" else odd_data.write(tmp_path))
     rows, rules = (load(spark, folder, name).collect() for name in ("stored_lines", "quality_rules"))
     expected = {rule.rule_no: failures_by_hand(rule, rows) for rule in rules}
     scores = bag(quality_rules_from_table(spark, folder), "rule_no", "usable", "total", "rows_failed")

@@ -7,11 +7,11 @@ gives the labels to learn from, and the outcome is returned beside the predictio
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +24,8 @@ HORIZON_DAYS = 90
 # With fewer examples than this, a model is only the overall average.
 MIN_EXAMPLES = 20
 
+LinearModel = LinearRegressionModel | LogisticRegressionModel
+
 _SEGMENT_FEATURES = ("recency_days", "orders", "spend")
 _RETURN_FEATURES = ("recency_days", "tenure_days", "orders", "recent_orders")
 _SPEND_FEATURES = ("spend", "tenure_days", "orders", "recent_orders")
@@ -78,30 +80,41 @@ def _vector(features: Sequence[str]) -> Column:
     return array_to_vector(F.array(*map(_damped, features)))
 
 
-def _linear_score(model, features: Sequence[str]) -> Column:
-    """A fitted linear model as a plain expression, so that scoring stays in generated code."""
-    return sum((float(weight) * _damped(name) for weight, name in zip(model.coefficients, features)), model.intercept)
+def _ceilings(features: Sequence[str]) -> Column:
+    """Aggregate: the highest damped value of each feature."""
+    return F.array(*(F.max(_damped(name)) for name in features))
+
+
+def _linear_score(model: LinearModel, features: Sequence[str], ceilings: Sequence[float]) -> Column:
+    """A fitted linear model as a plain expression, so that scoring stays in generated code.
+
+    Everyone's history is a horizon longer when scored than when learned from. Features are held at the highest
+    values that the model has seen, or it would take the mere passing of time for a change in behaviour.
+    """
+    terms = zip(model.coefficients, features, ceilings, strict=True)
+    return sum((float(weight) * F.least(_damped(name), F.lit(top)) for weight, name, top in terms), model.intercept)
 
 
 def _return_probability(examples: DataFrame) -> Column:
     """Learn how likely a profile is to buy within the horizon."""
-    count, returned = examples.agg(F.count("*"), F.count_if("bought_again")).first()
+    features = _RETURN_FEATURES
+    count, returned, ceilings = examples.agg(F.count("*"), F.count_if("bought_again"), _ceilings(features)).first()
     if min(returned, count - returned) < MIN_EXAMPLES:
         return F.lit((returned + 1) / (count + 2))
-    labelled = examples.select(_vector(_RETURN_FEATURES).alias("features"), F.expr("double(bought_again) AS label"))
+    labelled = examples.select(_vector(features).alias("features"), F.expr("double(bought_again) AS label"))
     model = LogisticRegression(regParam=0.01, tol=1e-4).fit(labelled)
-    return 1 / (1 + F.exp(-_linear_score(model, _RETURN_FEATURES)))
+    return 1 / (1 + F.exp(-_linear_score(model, features, ceilings)))
 
 
 def _spend_on_return(examples: DataFrame) -> Column:
     """Learn what a profile typically spends if it buys. On a log scale, one huge account is one example."""
-    buyers = examples.where("bought_again")
-    count, typical = buyers.agg(F.count("*"), F.avg(_damped("later_spend"))).first()
+    features, buyers = _SPEND_FEATURES, examples.where("bought_again")
+    count, typical, ceilings = buyers.agg(F.count("*"), F.avg(_damped("later_spend")), _ceilings(features)).first()
     if count < MIN_EXAMPLES:
         return F.expm1(F.lit(typical or 0.0))
-    labelled = buyers.select(_vector(_SPEND_FEATURES).alias("features"), _damped("later_spend").alias("label"))
+    labelled = buyers.select(_vector(features).alias("features"), _damped("later_spend").alias("label"))
     model = LinearRegression(regParam=0.01, solver="normal").fit(labelled)
-    return F.greatest(F.expm1(_linear_score(model, _SPEND_FEATURES)), F.lit(0.0))
+    return F.greatest(F.expm1(_linear_score(model, features, ceilings)), F.lit(0.0))
 
 
 def _backtest(fact: DataFrame, horizon_days: int) -> tuple[DataFrame, DataFrame]:
