@@ -50,6 +50,13 @@ def test_the_batch_jobs_one_by_one_and_together(run, landed):
     assert all(isinstance(run("report", name), list) for name in reports.NAMES)
 
 
+def test_upkeep_lists_what_a_second_run_has_replaced(run, home):
+    run("star")
+    run("star")
+    expired = {report["expired"] for report in run("maintain", "--retain-hours", 0)}
+    assert len(expired) == 16 and f"{home.path}/gold/fact_sales/table_version=1" in expired
+
+
 def test_a_rollup_on_its_own(run, landed):
     run("rollup", "country_rollup", "--once")
     assert {row["country"]: row["revenue"] for row in run("report", "country_rollup")} == {"France": 5.0, "Spain": 4.0}

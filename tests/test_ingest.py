@@ -100,6 +100,20 @@ def test_text_survives_an_export(spark, tmp_path, single_file):
     assert not single_file or len(list((tmp_path / "out").glob("*.csv"))) == 1
 
 
+def test_an_earlier_export_outlives_a_failed_one_and_is_never_deleted(spark, tmp_path):
+    folder, numbers = str(tmp_path / "out"), spark.range(1, numPartitions=1)
+    csv_files.write(numbers, folder)
+    with pytest.raises(Exception, match="lost"):
+        csv_files.write(numbers.selectExpr("IF(id = 0, raise_error('lost'), id) AS id"), folder)
+    assert [path.name for path in tmp_path.iterdir()] == ["out"]
+    assert listed(csv_files.read(spark, folder, "id bigint")) == [0]
+
+    csv_files.write(spark.range(1, 2), folder)
+    assert listed(csv_files.read(spark, folder, "id bigint")) == [1]
+    (earlier,) = csv_files.replaced(spark, str(tmp_path))
+    assert [file.read_text() for file in Path(earlier).glob("*.csv")] == ["id\n0\n"]
+
+
 def test_sheets_are_stacked_by_name_and_replace_an_earlier_workbook(spark, home):
     first = frame(spark, schemas.SHEET, [("1", "MUG", "", 2, NOON, 2.5, 12_345_678.0, "Spain")])
     second = first.select(*reversed(first.columns)).withColumnRenamed("customer_id", "Customer ID")

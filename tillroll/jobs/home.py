@@ -19,7 +19,8 @@ class Home:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.workbook_csv = f"{self.path}/raw/workbook"
+        self.raw = f"{self.path}/raw"
+        self.workbook_csv = f"{self.raw}/workbook"
         self.landing = f"{self.path}/landing"
         self.landing_checkpoint = self.checkpoint("landing")
         self.exports = f"{self.path}/exports"
@@ -36,6 +37,10 @@ class Home:
     def gold_path(self, table_name: str) -> str:
         return f"{self.path}/gold/{table_name}"
 
+    def star_table(self, name: str) -> Table:
+        """A dimension, the fact table or a KPI table of the star schema."""
+        return Table(self.spark, self.gold_path(name))
+
     def rollup(self, name: str, schema: str, key: Sequence[str], **policies: Sequence[str]) -> KeyedTable:
         """A gold table whose appended rows are combined by the column policies of ``fold``."""
         return KeyedTable(self.spark, self.gold_path(name), schema, key, partial(fold, key=key, **policies))

@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.jobs.home import Home
+from tillroll.operators import star
 from tillroll.runtime import materialize, run_together
+from tillroll.sources import csv_files
 from tillroll.sources.tables import Table, Version, retry_on_conflict
 
 log = logging.getLogger(__name__)
@@ -97,10 +99,14 @@ def maintain(tables: Sequence[Table], retain_hours: float = RETAIN_HOURS, whole:
 
 
 def run(home: Home, retain_hours: float = RETAIN_HOURS, whole: bool = False) -> Upkeep:
-    """Maintain the tables of a home that every batch writes to and reads again. Bronze is never rewritten."""
+    """Maintain the tables of the main stream and of the batch jobs. Bronze is never rewritten."""
     read_by_every_snapshot = [home.invoices, home.products, home.quality_control]
-    tables = [home.silver, home.quality_runs, home.snapshot, *read_by_every_snapshot]
-    return maintain(tables, retain_hours, whole=tables if whole else read_by_every_snapshot)
+    only_overwritten = [home.snapshot, home.quarantine, *map(home.star_table, star.TABLES)]
+    tables = [home.silver, home.quality_runs, *read_by_every_snapshot, *only_overwritten]
+    upkeep = maintain(tables, retain_hours, whole=tables if whole else read_by_every_snapshot)
+    for folder in (home.raw, home.exports):
+        upkeep.left_to_remove.extend(csv_files.replaced(home.spark, folder))
+    return upkeep
 
 
 def expire_history(history: Table, retain_hours: float = RETAIN_HOURS) -> tuple[DataFrame, list[str]]:

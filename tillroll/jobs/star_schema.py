@@ -8,12 +8,11 @@ from tillroll.jobs.home import Home
 from tillroll.operators import star
 from tillroll.runtime import run_together
 from tillroll.sources import csv_files
-from tillroll.sources.tables import Table
 
 
 def read(home: Home, name: str) -> DataFrame:
     """One of the written tables."""
-    table = Table(home.spark, home.gold_path(name))
+    table = home.star_table(name)
     if not table.exists():
         raise FileNotFoundError(f"{name} has not been built in {home.path}")
     return table.read()
@@ -46,6 +45,6 @@ def write_fact(home: Home, lines: DataFrame) -> DataFrame:
 
 
 def _overwrite(home: Home, name: str, rows: DataFrame) -> DataFrame:
-    table = Table(home.spark, home.gold_path(name))
+    table = home.star_table(name)
     table.overwrite(rows)
     return table.read()

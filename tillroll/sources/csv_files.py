@@ -1,5 +1,6 @@
 """CSV in and out: raw sales exports, each with a header of its own, and exports of stored tables."""
 
+import posixpath
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,7 @@ from pyspark.sql.types import StructType
 from tillroll import schemas
 from tillroll.functions import records
 from tillroll.runtime import materialize
+from tillroll.sources import files
 
 # Quotes are doubled, backslashes are ordinary characters and outer spaces belong to the text.
 _DIALECT = {
@@ -21,6 +23,7 @@ _DIALECT = {
 }
 # A file whose fields may hold line breaks is read by one task, so none is allowed to grow large.
 _RECORDS_PER_FILE = 1_000_000
+_REPLACED = "_replaced-"
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -66,13 +69,27 @@ def parse_exports(lines: DataFrame) -> DataFrame:
 
 
 def write(rows: DataFrame, folder: str, single_file: bool = False, mark_empty_text: bool = True) -> None:
-    """Export rows with a header, in place of an earlier export.
+    """Export rows with a header. Once that is complete, it takes the place of an earlier export, which is set aside.
 
     ``single_file`` passes all rows through one task and is for small tables. Null is an empty field; empty text
     is a pair of quotes unless ``mark_empty_text`` is off.
     """
+    spark = rows.sparkSession
+    parent, name = posixpath.split(folder)
+    draft, aside = (posixpath.join(parent, f"{kind}{name}-{uuid.uuid4().hex}") for kind in ("_draft-", _REPLACED))
     writer = rows.repartition(1).write if single_file else rows.write.option("maxRecordsPerFile", _RECORDS_PER_FILE)
-    writer.mode("overwrite").options(**_DIALECT, emptyValue='""' if mark_empty_text else "").csv(folder)
+    try:
+        writer.options(**_DIALECT, emptyValue='""' if mark_empty_text else "").csv(draft)
+        is_free = not files.exists(spark, folder) or files.rename(spark, folder, aside)
+        if not (is_free and files.rename(spark, draft, folder)):
+            raise OSError(f"could not put the new export in place of {folder}")
+    finally:
+        files.remove(spark, draft)
+
+
+def replaced(spark: SparkSession, parent: str) -> list[str]:
+    """The earlier exports that ``write`` has set aside in a folder."""
+    return [f"{parent}/{name}" for name in files.children(spark, parent) if name.startswith(_REPLACED)]
 
 
 def read(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
