@@ -1,0 +1,54 @@
+"""Connected components: of a graph of any size in Spark, and of a small one inside a task."""
+
+import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillroll.llm.steps import Save
+
+
+def smallest_reachable(links: DataFrame, save: Save) -> DataFrame:
+    """From links (low, high) with low < high: one such link per node that reaches a smaller one, to the smallest.
+
+    Large-star and small-star steps alternate until only stars remain (Kiveris et al., 2014), which takes a number of
+    steps about logarithmic in a component's size. A step is an aggregate and a join, so no task gathers a component.
+    """
+    links = save(links.select("low", "high").distinct())
+    while not _are_stars(links):
+        links = save(_small_star(_large_star(links)))
+    return links
+
+
+def local_roots(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For each of ``count`` numbered nodes, the smallest that the links between left and right lead to."""
+    roots = np.arange(count)
+    while (apart := roots[left] != roots[right]).any():
+        left, right = roots[left[apart]], roots[right[apart]]
+        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
+    return roots
+
+
+def _smallest_neighbours(links: DataFrame, key: str) -> DataFrame:
+    return links.groupBy(F.col("high").alias(key)).agg(F.min("low").alias("smallest"))
+
+
+def _large_star(links: DataFrame) -> DataFrame:
+    """Each node hands its larger neighbours to its smallest neighbour, if that is smaller than itself."""
+    handed = links.join(_smallest_neighbours(links, "low"), "low", "left")
+    return handed.select(F.coalesce("smallest", "low").alias("low"), "high")
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    """Each node keeps the smallest of its smaller neighbours and hands the others to it."""
+    handed = links.join(_smallest_neighbours(links, "high"), "high")
+    high = F.when(F.col("low") == F.col("smallest"), F.col("high")).otherwise(F.col("low"))
+    return handed.select(F.col("smallest").alias("low"), high.alias("high")).distinct()
+
+
+def _are_stars(links: DataFrame) -> bool:
+    """Whether every node with a smaller neighbour has no other link."""
+    ends = links.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
+    degrees = ends.groupBy("node").agg(F.max("is_high").alias("is_high"), F.count("*").alias("links"))
+    return degrees.where((F.col("is_high") == 1) & (F.col("links") > 1)).count() == 0
