@@ -28,10 +28,13 @@ PRIOR_CURVE = (-4.0, 8.0, -1.5)
 PRIOR_STRENGTH = 0.2
 
 # Learning the lexicon. A document has one vote for each of its distinct words that an entry fits, up to MAX_VOTES.
+# An entry's lift is how many times commoner its votes are among toxic than among clean documents.
 MAX_VOTES = 3
-MIN_LIFT = 8.0
+MIN_LIFT = 4.0
+HALF_TRUSTED_LIFT = 8.0
 MIN_LOG_LIKELIHOOD = 9.0
-EXPLAINED_DISCOUNT = 0.4
+EXPLAINED_DISCOUNT = 0.5
+NEARLY_AS_TELLING = 0.6
 LEARNT_WEIGHT = 0.9
 
 
@@ -43,8 +46,8 @@ class ToxicityModel:
     curve: tuple[float, float, float] = PRIOR_CURVE
 
     def judge(self, text: bytes) -> tuple[float, int, list]:
-        clauses = self.grammar.matched_clauses(text.decode())
-        log_odds = sum(factor * value for factor, value in zip(self.curve, _features(text, clauses), strict=True))
+        clauses, features = _evidence(text, self.grammar)
+        log_odds = sum(factor * value for factor, value in zip(self.curve, features, strict=True))
         worst = max((score for *_, score in clauses), default=0.0)
         score = max(0.5 + 0.5 * math.tanh(log_odds / 2), worst / (worst + DECISIVE_CLAUSE)) if clauses else 0.0
         return score, int(score >= THRESHOLD), clauses
@@ -88,8 +91,11 @@ def fit(documents: DataFrame, labels: DataFrame, max_examples: int = 4000, max_e
         return ToxicityModel(grammar, _fit_curve(examples, grammar))
 
 
-def _features(text: bytes, clauses: list) -> tuple[float, float, float]:
-    return 1.0, math.log1p(sum(score for *_, score in clauses)), math.log1p(len(text) / 1000)
+def _evidence(content: bytes, grammar: Grammar) -> tuple[list, tuple[float, float, float]]:
+    """A text's matched clauses, and the inputs of the curve."""
+    text = content.decode()
+    clauses = grammar.matched_clauses(text)
+    return clauses, (1.0, math.log1p(sum(score for *_, score in clauses)), math.log1p(len(text) / 1000))
 
 
 def _votes(text: bytes) -> dict[str, int]:
@@ -137,8 +143,8 @@ def _rude_entries(examples: DataFrame, max_entries: int, save: Save) -> dict[str
     chosen = _cover(entries, len(known), matrix, np.array(sizes), clean_votes, everything.clean)
 
     def trust(row) -> float:
-        """Near 1 for an entry that clean texts lack, and one half at the least lift."""
-        return (row.toxic + 1) / (row.toxic + 1 + MIN_LIFT * row.clean * everything.toxic / everything.clean)
+        """Near 1 for an entry that clean texts lack, and less the commoner it is in them."""
+        return (row.toxic + 1) / (row.toxic + 1 + HALF_TRUSTED_LIFT * row.clean * everything.toxic / everything.clean)
 
     learnt = {entries[number]: LEARNT_WEIGHT * trust(candidates[number]) for number in chosen}
     return learnt | {row.entry: trust(row) for row in known}
@@ -150,36 +156,40 @@ def _cover(
     """Choose entries greedily, after the first ``given``. ``votes`` has a row per toxic text and a column per entry.
 
     A text counts less with each chosen entry that it holds. This keeps out harmless words that only keep company
-    with rude ones, as all words of a much-copied toxic text do. Of entries that begin one another, one is chosen.
+    with rude ones, as all words of a much-copied toxic text do. A chosen entry also takes its votes away from the
+    shorter and longer forms of itself, which must then earn their place with what is left.
     """
+    votes, clean_votes, unexplained = votes.astype(np.float32), clean_votes.copy(), np.ones(len(votes), np.float32)
 
-    def unrelated_to(chosen: list[str]) -> np.ndarray:
-        return np.array([not any(a.startswith(b) or b.startswith(a) for b in chosen) for a in entries], bool)
+    def choose(number: int) -> None:
+        unexplained[votes[:, number] > 0] *= EXPLAINED_DISCOUNT
+        related = [entry.startswith(entries[number]) or entries[number].startswith(entry) for entry in entries]
+        votes[:, related] = np.maximum(votes[:, related] - votes[:, [number]], 0)
+        clean_votes[related] = np.maximum(clean_votes[related] - clean_votes[number], 0)
 
-    unexplained = EXPLAINED_DISCOUNT ** np.count_nonzero(votes[:, :given], axis=1)
-    toxic_votes = unexplained @ votes
-    available = unrelated_to(entries[:given])
-    while available.any():
+    for number in range(given):
+        choose(number)
+    for _ in entries:
         share = max(unexplained @ sizes, 1.0) / (unexplained @ sizes + clean_size + 1.0)
-        toxic, clean = np.maximum(toxic_votes, 1e-9), clean_votes + 0.5
+        toxic, clean = np.maximum(unexplained @ votes, 1e-9), clean_votes + 0.5
         observed = toxic / (toxic + clean)
         gains = toxic * np.log(observed / share) + clean * np.log((1 - observed) / (1 - share))
-        gains[~available | (observed <= share)] = 0
-        best = gains.argmax()
-        if gains[best] < MIN_LOG_LIKELIHOOD:
+        gains[observed <= share] = 0
+        if gains.max() < MIN_LOG_LIKELIHOOD:
             return
+        # One of a stem's many extensions will look best by luck, so a stem that is nearly as telling goes first.
+        winner, good_enough = entries[gains.argmax()], np.flatnonzero(gains >= NEARLY_AS_TELLING * gains.max())
+        stems = (number for number in good_enough if winner.startswith(entries[number]))
+        best = max(stems, key=lambda number: gains[number] * toxic[number])
         yield best
-        holders = votes[:, best] > 0
-        toxic_votes -= (1 - EXPLAINED_DISCOUNT) * unexplained[holders] @ votes[holders]
-        unexplained[holders] *= EXPLAINED_DISCOUNT
-        available &= unrelated_to([entries[best]])
+        choose(best)
 
 
 def _fit_curve(examples: DataFrame, grammar: Grammar) -> tuple[float, float, float]:
     """Logistic regression on the examples with a matched clause, drawn towards the prior curve."""
 
     def describe(text: bytes) -> tuple[float, float, float]:
-        return _features(text, grammar.matched_clauses(text.decode()))
+        return _evidence(text, grammar)[1]
 
     described = with_fields(examples, record_of(F.col("text"), describe, "one double, evidence double, length double"))
     rows = described.where(F.col("evidence") > 0).select("one", "evidence", "length", "toxic").collect()
