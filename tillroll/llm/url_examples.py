@@ -27,12 +27,12 @@ NEUTRAL_WORDS = "best daily global home hub info local my new online open site t
 SUBDOMAINS = ("", "www.", "m.", "blog.")
 DOMAINS = ("example.com", "example.net", "example.org")
 LANGUAGES = ("en", "de", "fr", "es")
-URLS_PER_TOPIC = 8
+URLS_PER_TOPIC = 16
 MEANINGLESS_URLS = 2000
 
 
 def starter_examples(spark: SparkSession) -> DataFrame:
-    """About 3,000 rows of ``url`` and ``blocked``, the same at every call."""
+    """About 4,000 rows of ``url`` and ``blocked``, the same at every call."""
     draw = random.Random(0)
     meaningless = ["".join(draw.choices(string.ascii_lowercase, k=draw.randint(2, 9))) for _ in range(MEANINGLESS_URLS)]
     rows = []

@@ -86,13 +86,13 @@ def _with_score(rows: DataFrame, model: LogisticRegressionModel) -> DataFrame:
 
 
 def _with_features(rows: DataFrame, name: str, buckets: int) -> DataFrame:
-    """Add a vector that marks the n-grams which occur in the URL. Those of host and path are told apart."""
+    """Add a vector that marks the n-grams which occur in the URL. A word counts alike in host and path."""
 
-    def grams(kind: str, part: Column) -> Column:
+    def grams(part: Column) -> Column:
         padded = F.concat(F.lit("."), F.regexp_replace(ascii_lower(part), r"\p{Punct}+", "."), F.lit("."))
         found = (F.regexp_extract_all(padded, F.lit(f"(?s)(?=(.{{{length}}}))"), 1) for length in GRAM_LENGTHS)
-        return F.transform(F.concat(*found), lambda gram: F.concat(F.lit(kind), gram))
+        return F.concat(*found)
 
     terms, url = spare_name(), F.col("url")
-    with_terms = rows.withColumn(terms, F.concat(grams("host:", host_of(url)), grams("path:", path_of(url))))
+    with_terms = rows.withColumn(terms, F.concat(grams(host_of(url)), grams(path_of(url))))
     return HashingTF(inputCol=terms, outputCol=name, numFeatures=buckets, binary=True).transform(with_terms).drop(terms)
