@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import money
 from tillroll.operators import changes
-from tillroll.runtime import materialize
+from tillroll.operators.graphs import connected_groups, with_summary
 
 
 def links(feed: DataFrame) -> DataFrame:
@@ -20,52 +20,6 @@ def links(feed: DataFrame) -> DataFrame:
     )
 
 
-def connected_groups(edges: DataFrame) -> DataFrame:
-    """Every id in distinct ``edges`` (``low`` < ``high``) as ``member``, with the least id that it is connected to.
-
-    Large-star and small-star steps alternate (Kiveris et al., "Connected Components in MapReduce and Beyond",
-    2014). They shorten a chain by half at each pass and never add to the number of edges. A node's neighbours
-    are reduced to their minimum and joined back, never gathered, so even a hub's edges are spread over many tasks.
-    """
-    edges = materialize(edges, "links")
-    while not _is_settled(edges):
-        edges = materialize(_small_star(_large_star(edges)), "links")
-    centres = edges.selectExpr("low AS member", "low AS group_id").distinct()
-    return edges.selectExpr("high AS member", "low AS group_id").union(centres)
-
-
-def _with_summary(rows: DataFrame, key: str, summaries: DataFrame) -> DataFrame:
-    """Rows with the columns of their key's summary, whose first column is that key.
-
-    A plain join would build on the aggregate's partitioning, and Spark could then not split a hot key over several
-    tasks. The null-safe comparison gives the join shuffles of its own, which it can split.
-    """
-    per_key = summaries.withColumnRenamed(summaries.columns[0], "summarized")
-    return rows.join(per_key, F.expr(f"{key} <=> summarized"), "left").drop("summarized")
-
-
-def _least_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("high").agg(F.min("low").alias("least"))
-
-
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Hang each node's higher neighbours on the least node that it knows."""
-    return _with_summary(edges, "low", _least_neighbours(edges)).selectExpr("coalesce(least, low) AS low", "high")
-
-
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Hang each node, and its lower neighbours, on the least of those."""
-    joined = _with_summary(edges, "high", _least_neighbours(edges))
-    return joined.selectExpr("least", "IF(low = least, high, low)").toDF("low", "high").distinct()
-
-
-def _is_settled(edges: DataFrame) -> bool:
-    """Whether all groups are stars: a node with a lower neighbour has no other neighbour."""
-    ends = edges.selectExpr("stack(2, low, false, high, true) AS (node, has_lower)")
-    nodes = ends.groupBy("node").agg(F.expr("bool_or(has_lower) AND count(*) > 1 AS unsettled"))
-    return nodes.where("unsettled").isEmpty()
-
-
 def linked_accounts(feed: DataFrame, invoices: DataFrame) -> DataFrame:
     """Each linked customer with its group's id, size and total value."""
     members = connected_groups(links(feed)).withColumnRenamed("member", "customer_id")
@@ -75,4 +29,4 @@ def linked_accounts(feed: DataFrame, invoices: DataFrame) -> DataFrame:
         .groupBy("group_id")
         .agg(F.count("*").alias("group_size"), money.total("cents / 100").alias("group_value"))
     )
-    return _with_summary(members, "group_id", groups)
+    return with_summary(members, "group_id", groups)
