@@ -7,18 +7,14 @@ from pyspark.sql import functions as F
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END_OF_LINE = "__end_of_line"
-_BARE_NUMBER = r':(?=\s*+(?:-0|-?\d++[.eE]))(?<=\w"\s{0,8}:)\s*+(-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?)'
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_NUMBER = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?"
+# From the end of the last match, past whole strings, to the next colon before a number that parsing would respell.
+_NEXT_NUMBER = rf"""(?s)\G((?:{_STRING}|[^":]++|:(?!\s*+(?:-0|-?\d++[.eE])))*+:\s*+)({_NUMBER})"""
+_TOKEN = rf"""(?s){_STRING}|[^"\[\]{{}},:]++|."""
 _CSV_FIELD = r',("(?:[^"]++|"")*+"(?=,|\z)|[^,]*+)'
 
 
-def _nested_value_pattern(depth: int) -> str:
-    deeper = f"|{_nested_value_pattern(depth - 1)}" if depth > 1 else ""
-    return rf'[\[{{](?:[^"\[\]{{}}]++|"(?:[^"\\]++|\\.)*+"{deeper})*+[\]}}]'
-
-
-_NESTED_VALUE = _nested_value_pattern(depth=8)
-
-
 def is_blank(line: str) -> Column:
     """Whether a line is empty or all white space."""
     return F.expr(rf"{line} NOT RLIKE r'\S'")
@@ -42,15 +38,34 @@ def only_object(parsed: str) -> Column:
 
 def quote_numbers(line: str) -> Column:
     """A JSON line with its members' fractional numbers put in quotes, or parsing would turn 3.50 into 3.5."""
-    return F.regexp_replace(line, _BARE_NUMBER, ':"$1"')
+    return F.regexp_replace(line, _NEXT_NUMBER, '$1"$2"')
 
 
 def member_text(parsed: str, line: str, member: str) -> Column:
     """A member of a parsed object. An array or object, which the parser respaces, is cut from the line itself."""
     value = f"{parsed}.`{member}`"
-    written = rf"""regexp_extract({line}, r'"\Q{member}\E"\s*:\s*({_NESTED_VALUE})')"""
-    is_nested = f"(startswith({value}, '[') OR startswith({value}, '{{'))"
-    return F.expr(f"IF({is_nested}, coalesce(nullif({written}, ''), {value}), {value})")
+    unless_a_string = f"""cut -> IF(startswith(cut, '"'), {value}, cut)"""
+    exact = f"transform(array({_written_value(line, member)}), {unless_a_string})[0]"
+    return F.expr(f"IF(startswith({value}, '[') OR startswith({value}, '{{'), {exact}, {value})")
+
+
+def _written_value(line: str, member: str) -> str:
+    """SQL for the text of a top-level member of a valid JSON object, found by counting the depth token by token."""
+    ends_member = "walk.depth = 1 AND token IN (',', '}')"
+    name = "from_json(concat('[', walk.last_string, ']'), 'array<string>')[0]"
+    return rf"""aggregate(
+        regexp_extract_all({line}, r'{_TOKEN}', 0),
+        struct(0 AS depth, 0 AS passed, '' AS last_string, int(NULL) AS start, string(NULL) AS cut),
+        (walk, token) -> struct(
+            walk.depth + int(token IN ('[', '{{')) - int(token IN (']', '}}')) AS depth,
+            walk.passed + length(token) AS passed,
+            IF(startswith(token, '"'), token, walk.last_string) AS last_string,
+            CASE WHEN {ends_member} THEN NULL
+                WHEN walk.depth = 1 AND token = ':' AND {name} = string(X'{member.encode().hex()}') THEN walk.passed + 1
+                ELSE walk.start END AS start,
+            IF({ends_member} AND walk.start > 0, substring({line}, walk.start + 1, walk.passed - walk.start), walk.cut)
+                AS cut),
+        walk -> btrim(walk.cut, ' \t\r\n'))"""
 
 
 def csv_fields(line: str) -> Column:
