@@ -1,11 +1,13 @@
 """Models of customers, learned with MLlib from one row of features per customer.
 
-The two predictions are backtests. The last ``horizon_days`` of sales are held out, the horizon before that
-gives the labels to learn from, and the outcome is returned beside the prediction.
+The two predictions are backtests. The last ``horizon_days`` of sales are held out, and the outcome is returned
+beside the prediction. The history before that is split: its last horizon, or its second half if it is shorter than two,
+gives the labels to learn from. What is learnt for a shorter period is scaled up to the horizon.
 """
 
 from collections.abc import Sequence
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.clustering import KMeans, KMeansModel
@@ -21,8 +23,12 @@ from tillroll.runtime import cached, materialize, run_together
 # Larger quantities are typing errors, and would dominate any model.
 MAX_QUANTITY = 10_000
 HORIZON_DAYS = 90
-# With fewer examples than this, a model is only the overall average.
-MIN_EXAMPLES = 20
+# Two imagined customers, a regular and one long gone, always join the examples. Among many they weigh nothing, and
+# with few or none they leave a model that still ranks sensibly.
+PRIOR_EXAMPLES = """
+    SELECT * FROM VALUES (1, 60, 4L, 4L, 200D, 100D, true), (60, 60, 1L, 1L, 20D, 0D, false)
+    AS prior(recency_days, tenure_days, orders, recent_orders, spend, later_spend, bought_again)
+"""
 
 LinearModel = LinearRegressionModel | LogisticRegressionModel
 
@@ -41,8 +47,9 @@ def _last_day(bought: DataFrame) -> date | None:
 
 
 def profiles(bought: DataFrame, days_back: Sequence[int] = (0,), horizon_days: int = HORIZON_DAYS) -> DataFrame:
-    """Each customer as known ``days_back`` before the last purchase, and what they did in the following horizon.
+    """Each customer as known ``days_back`` before the last purchase, and what they did afterwards.
 
+    The latest viewpoint sees the rest of the purchases as its future; the earlier ones see no further than it.
     The result is stored, as learning reads it many times.
     """
     viewpoints = F.explode(F.array(*map(F.lit, days_back))).alias("days_back")
@@ -50,7 +57,7 @@ def profiles(bought: DataFrame, days_back: Sequence[int] = (0,), horizon_days: i
         "*", "days_ago - days_back AS age"
     )
     orders = (
-        aged.where(f"age >= -{horizon_days}")
+        aged.where(f"days_back = {min(days_back)} OR days_ago >= {min(days_back)}")
         .groupBy("days_back", "customer_id", "invoice_no")
         .agg(
             F.expr("min(age) FILTER (WHERE age >= 0) AS newest"),
@@ -95,38 +102,44 @@ def _linear_score(model: LinearModel, features: Sequence[str], ceilings: Sequenc
     return sum((float(weight) * F.least(_damped(name), F.lit(top)) for weight, name, top in terms), model.intercept)
 
 
+class _Backtest(NamedTuple):
+    examples: DataFrame  # Profiles whose outcome is known by the cutoff.
+    customers: DataFrame  # Profiles at the cutoff.
+    periods: float  # How many of the examples' outcome periods make one horizon.
+
+
+def _backtest(fact: DataFrame, horizon_days: int) -> _Backtest:
+    bought = purchases(fact)
+    span = bought.agg(F.datediff(F.max("date"), F.min("date"))).first()[0] or 0
+    outcome_days = min(max((span - horizon_days + 1) // 2, 1), horizon_days)
+    both = profiles(bought, (horizon_days, horizon_days + outcome_days), horizon_days)
+    prior = fact.sparkSession.sql(PRIOR_EXAMPLES)
+    examples = both.where(F.col("days_back") > horizon_days).select(*prior.columns).union(prior)
+    return _Backtest(examples, both.where(F.col("days_back") == horizon_days), horizon_days / outcome_days)
+
+
 def _return_probability(examples: DataFrame) -> Column:
-    """Learn how likely a profile is to buy within the horizon."""
+    """Learn how likely a profile is to buy within the examples' outcome period."""
     features = _RETURN_FEATURES
-    count, returned, ceilings = examples.agg(F.count("*"), F.count_if("bought_again"), _ceilings(features)).first()
-    if min(returned, count - returned) < MIN_EXAMPLES:
-        return F.lit((returned + 1) / (count + 2))
     labelled = examples.select(_vector(features).alias("features"), F.expr("double(bought_again) AS label"))
     model = LogisticRegression(regParam=0.01, tol=1e-4).fit(labelled)
-    return 1 / (1 + F.exp(-_linear_score(model, features, ceilings)))
+    return 1 / (1 + F.exp(-_linear_score(model, features, examples.agg(_ceilings(features)).first()[0])))
 
 
 def _spend_on_return(examples: DataFrame) -> Column:
     """Learn what a profile typically spends if it buys. On a log scale, one huge account is one example."""
     features, buyers = _SPEND_FEATURES, examples.where("bought_again")
-    count, typical, ceilings = buyers.agg(F.count("*"), F.avg(_damped("later_spend")), _ceilings(features)).first()
-    if count < MIN_EXAMPLES:
-        return F.expm1(F.lit(typical or 0.0))
     labelled = buyers.select(_vector(features).alias("features"), _damped("later_spend").alias("label"))
     model = LinearRegression(regParam=0.01, solver="normal").fit(labelled)
-    return F.greatest(F.expm1(_linear_score(model, features, ceilings)), F.lit(0.0))
-
-
-def _backtest(fact: DataFrame, horizon_days: int) -> tuple[DataFrame, DataFrame]:
-    """The examples to learn from, which end at the cutoff, and the customers at the cutoff."""
-    both = profiles(purchases(fact), (horizon_days, 2 * horizon_days), horizon_days)
-    return both.where(F.col("days_back") == 2 * horizon_days), both.where(F.col("days_back") == horizon_days)
+    return F.greatest(F.expm1(_linear_score(model, features, buyers.agg(_ceilings(features)).first()[0])), F.lit(0.0))
 
 
 def repeat_purchase(fact: DataFrame, horizon_days: int = HORIZON_DAYS) -> DataFrame:
     """Each customer's probability of buying again after the cutoff, and whether they did."""
-    examples, customers = _backtest(fact, horizon_days)
-    probability = F.round(_return_probability(examples), 6).alias("probability")
+    examples, customers, periods = _backtest(fact, horizon_days)
+    # Among customers whose rates of buying vary exponentially, the odds of a purchase grow in step with the time.
+    chance = _return_probability(examples)
+    probability = F.round(periods * chance / (1 + (periods - 1) * chance), 6).alias("probability")
     return customers.select("customer_id", "orders", "recency_days", "bought_again", probability)
 
 
@@ -136,7 +149,7 @@ def value_forecast(fact: DataFrame, horizon_days: int = HORIZON_DAYS) -> DataFra
     The forecast is the chance of buying times the typical spend. Typical is less than average, so it suits ranking
     single customers, and its sum falls well short of the sales to expect.
     """
-    examples, customers = _backtest(fact, horizon_days)
+    examples, customers, periods = _backtest(fact, horizon_days)
     chance, spend = run_together(
         fact.sparkSession, lambda: _return_probability(examples), lambda: _spend_on_return(examples)
     )
@@ -144,7 +157,7 @@ def value_forecast(fact: DataFrame, horizon_days: int = HORIZON_DAYS) -> DataFra
         "customer_id",
         F.col("spend").alias("past_value"),
         F.col("later_spend").alias("actual_value"),
-        F.round(chance * spend, 2).alias("predicted_value"),
+        F.round(periods * chance * spend, 2).alias("predicted_value"),
     )
 
 
