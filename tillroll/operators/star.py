@@ -1,6 +1,7 @@
 """The star schema over sales lines, and the KPIs that are computed from its fact table.
 
-Where lines disagree on a name or a description, the greatest non-null one is taken, so reruns agree.
+Where lines disagree on a name or a description, the greatest non-null one is taken, so reruns agree. Spark sorts the
+whole input of an aggregate that keeps a text, so lines are first reduced by key and text, which it does by hashing.
 """
 
 from collections.abc import Callable
@@ -15,12 +16,14 @@ def dim_customer(lines: DataFrame) -> DataFrame:
     """One row per known customer, with the first and last time seen."""
     return (
         lines.where("customer_id IS NOT NULL")
+        .groupBy("customer_id", "customer_name", "country")
+        .agg(F.min("invoice_ts").alias("first_seen"), F.max("invoice_ts").alias("last_seen"))
         .groupBy("customer_id")
         .agg(
             F.max("customer_name").alias("customer_name"),
             F.max("country").alias("country"),
-            F.min("invoice_ts").alias("first_seen"),
-            F.max("invoice_ts").alias("last_seen"),
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
         )
     )
 
@@ -31,7 +34,9 @@ def _description() -> Column:
 
 def dim_product(lines: DataFrame) -> DataFrame:
     """One description per stock code."""
-    return lines.groupBy("stock_code").agg(_description())
+    # The optimizer would drop a first step that yields nothing but its keys.
+    variants = lines.groupBy("stock_code", "description").count().where("count > 0")
+    return variants.groupBy("stock_code").agg(_description())
 
 
 def dim_date(fact: DataFrame) -> DataFrame:
@@ -67,10 +72,12 @@ def kpi_cltv(fact: DataFrame) -> DataFrame:
     """Each customer's net lifetime value, orders and last order date, highest value first."""
     return (
         fact.where("customer_id IS NOT NULL")
+        .groupBy("customer_id", "invoice_no", "customer_name")
+        .agg(money.total_cents("line_amount").alias("cents"), F.max("date").alias("date"))
         .groupBy("customer_id")
         .agg(
             F.max("customer_name").alias("customer_name"),
-            money.total("line_amount").alias("lifetime_value"),
+            money.total("cents / 100").alias("lifetime_value"),
             F.count_distinct("invoice_no").alias("orders"),
             F.max("date").alias("last_order_date"),
         )
@@ -90,8 +97,10 @@ def kpi_country(fact: DataFrame) -> DataFrame:
 def kpi_top_products(lines: DataFrame) -> DataFrame:
     """All products by net revenue, described as in ``dim_product``. One pass does both, which saves a join."""
     return (
-        lines.groupBy("stock_code")
-        .agg(money.total("line_amount").alias("revenue"), F.sum("quantity").alias("units"), _description())
+        lines.groupBy("stock_code", "description")
+        .agg(money.total_cents("line_amount").alias("cents"), F.sum("quantity").alias("units"))
+        .groupBy("stock_code")
+        .agg(money.total("cents / 100").alias("revenue"), F.sum("units").alias("units"), _description())
         .orderBy(F.desc("revenue"), "stock_code")
     )
 
