@@ -4,9 +4,8 @@ from pathlib import Path
 import pytest
 
 from tillroll.jobs.home import Home
-from tillroll.operators import membership
 from tillroll.runtime import session_builder
-from tillroll.sources import keyed_tables, tables
+from tillroll.sources import tables
 
 pytest.register_assert_rewrite("tests.support")
 
@@ -56,16 +55,3 @@ def setting(spark):
 @pytest.fixture
 def quick_retries(monkeypatch):
     monkeypatch.setattr(tables, "FIRST_RETRY_SECONDS", 0)
-
-
-@pytest.fixture(params=["small table", "large table", "large table and large change"])
-def any_size(request, monkeypatch):
-    """Run a test once for each way in which keyed tables choose to join."""
-    if request.param != "small table":
-        monkeypatch.setattr(keyed_tables, "SMALL_TABLE_BYTES", 0)
-        monkeypatch.setattr(keyed_tables, "STORED_BYTES_PER_WANTED_KEY", 0)
-        monkeypatch.setattr(keyed_tables, "SETTLED_SHARE", 0)
-        monkeypatch.setattr(keyed_tables, "PARTITION_FROM_BYTES", (0, 0))
-    if request.param == "large table and large change":
-        monkeypatch.setattr(keyed_tables, "MAX_BROADCAST_KEYS", 0)
-        monkeypatch.setattr(membership, "WORD_BITS", 1)

@@ -77,8 +77,7 @@ def test_line_key_is_the_hash_of_the_typed_identity(spark):
     assert listed(cleaning.keyed(cleaning.typed(events)), "line_key") == list(map(sha256, texts))
 
 
-@pytest.mark.parametrize("clean", [cleaning.sales_lines, cleaning.sales_lines_to_merge])
-def test_the_latest_copy_wins_with_its_nulls(spark, clean):
+def test_the_latest_copy_wins_with_its_nulls(spark):
     events = bronze(
         spark,
         event(batch_id=2, source_file="b", line_no=2, country=None),
@@ -86,7 +85,7 @@ def test_the_latest_copy_wins_with_its_nulls(spark, clean):
         event(batch_id=2, source_file="a", line_no=9, description="earlier file"),
         event(batch_id=1, source_file="z", line_no=9, description="earlier batch"),
     )
-    assert [row.asDict() for row in clean(events).collect()] == [line(country=None, batch_id=2)]
+    assert [row.asDict() for row in cleaning.sales_lines(events).collect()] == [line(country=None, batch_id=2)]
 
 
 def test_rejected_and_valid_rows_together_are_the_input(spark):

@@ -57,6 +57,19 @@ def test_upkeep_lists_what_a_second_run_has_replaced(run, home):
     assert len(expired) == 16 and f"{home.path}/gold/fact_sales/table_version=1" in expired
 
 
+def test_the_feed_a_purge_a_subscriber_and_expiry(run, landed, home):
+    run("bronze")
+    run("silver")
+    run("subscribe", home.path)
+    assert run("purge") == [{"purged_lines": 1}]
+    assert sorted(row["change_type"] for row in run("feed", "--from-version", 1)) == ["delete", "insert", "insert"]
+    assert "more than 2 rows" in run("feed", "--max-rows", 2)
+    run("subscribe", home.path)
+    assert [row["stock_code"] for row in run("report", "replica")] == ["MUG"]
+    run("expire", "--retain-hours", 0)
+    assert "have expired" in run("feed", "--from-version", 1)
+
+
 def test_a_rollup_on_its_own(run, landed):
     run("rollup", "country_rollup", "--once")
     assert {row["country"]: row["revenue"] for row in run("report", "country_rollup")} == {"France": 5.0, "Spain": 4.0}

@@ -28,6 +28,31 @@ def test_values_keep_their_written_text(spark):
     assert listed(events, "unitprice", "description") == [(value, '"x": 1.50') for value in values]
 
 
+def test_no_spacing_depth_or_namesake_changes_a_value(spark):
+    deep, space = '{"a": ' * 50 + "1.50" + " }" * 50, " " * 100
+    cases = {
+        f'{{"Description"{space}:{space}3.50{space}}}': "3.50",
+        f'{{"Description": {deep}{space}, "Quantity": 1.0}}': deep,
+        '{"Voucher":{"Description":["x"]},"Description":"[SALE] mug"}': "[SALE] mug",
+        '{"Description":[1, ",}"],"Voucher":{"Description":["x"]}}': '[1, ",}"]',
+        '{"Country":"\\\\","\\u0044escription":[ 1.0 ]}': "[ 1.0 ]",
+        '{"Country":"' + "\\n" * 50_000 + '","Description":1.10}': "1.10",
+        '{"Description": 01.5}': None,
+    }
+    assert listed(parse(spark, *cases), "description") == list(cases.values())
+
+
+def test_whole_files_and_files_in_parts_land_side_by_side(spark, home, caplog):
+    archived = [("a.json", 1, '{"InvoiceNo": 1}'), ("b.json.tmp", 1, '{"InvoiceNo": 2}')]
+    landing.restore(frame(spark, "file_name string, line_no bigint, body string", archived), home.landing)
+    for name in ("new%20.json", "file_name=c.json", "_hidden.json"):
+        land(home, name, {"InvoiceNo": 3})
+    ingest.drain_landing(home)
+    assert bag(home.bronze.read(), "source_file") == bag(["a.json", "new%20.json", "file_name=c.json"])
+    assert "_hidden.json" in caplog.text
+    assert all("/ingest_date=" in file for file in home.bronze.read().inputFiles())
+
+
 def test_a_line_that_is_not_one_object_gives_one_row_of_nulls(spark):
     whole = '{"InvoiceNo": "1"}'
     bodies = [whole[:-1], f"[{whole}]", "[]", f"{whole} x", f"{whole},{whole}", f"{whole}]", "{'InvoiceNo': '1'}", "7"]

@@ -35,6 +35,8 @@ STATEMENTS = {
     silver.silver_first_load: silver.LATEST_LINES_SQL,
     silver.silver_merge_job: silver.MERGED_LINES_SQL,
     silver.silver_change_feed: silver.UPSERT_CHANGES_SQL,
+    silver.silver_feed_subscriber_job: silver.SUBSCRIBED_CUSTOMERS_SQL,
+    silver.silver_purge_job: silver.PURGED_TOTALS_SQL,
     changes.version_history: changes.VERSION_HISTORY_SQL,
     changes.signed_changes_since: changes.RECENT_SIGNED_CHANGES_SQL,
     changes.invoice_deltas: changes.INVOICE_DELTAS_SQL,
@@ -53,6 +55,7 @@ STATEMENTS = {
     star.kpi_top_products: star.PRODUCT_REVENUE_SQL,
     star.kpi_overview: star.SALES_OVERVIEW_SQL,
     star.gold_star_job: star.STAR_ROW_COUNTS_SQL,
+    star.star_publish_job: star.PUBLISHED_TABLES_SQL,
     star.monthly_revenue: star.MONTHLY_REVENUE_SQL,
     star.star_weekday_revenue: star.WEEKDAY_REVENUE_SQL,
     star.top_products_by_country: star.COUNTRY_BEST_SELLERS_SQL,
@@ -97,6 +100,7 @@ STATEMENTS = {
     streams.stream_daily_revenue: streams.DAILY_SALES_SQL,
     streams.stream_customer_rollup: streams.CUSTOMER_VALUES_SQL,
     streams.stream_change_replica: streams.SURVIVING_LINES_SQL,
+    streams.rollup_snapshot_job: streams.VERSION_SNAPSHOTS_SQL,
 }
 SORTED = {
     star.kpi_cltv,
@@ -124,7 +128,7 @@ CASES = [
     *(Case(query, "sample") for query in STATEMENTS),
     *(Case(query, "odd", zone="America/New_York") for query in STATEMENTS if query not in STREAMED),
     # All deliveries in one trigger, and each in a trigger of its own.
-    *(Case(query, "odd", {"fresh": fresh}, "America/New_York") for query in STREAMED for fresh in (0, 3)),
+    *(Case(query, "odd", {"fresh": fresh}, "America/New_York") for query in STREAMED for fresh in (0, None)),
     *(Case(query, "empty") for query in STATEMENTS if query is not ingest.csv_replay_job),
 ]
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.support import bag, event, line, physical_plan
 from tillroll import runtime
-from tillroll.operators import accounts, audits, cleaning, gold, membership, retention, sales, star
+from tillroll.operators import accounts, audits, cleaning, gold, retention, sales, star
 from tillroll.plans import changes, live
 from tillroll.plans import star as star_plans
 from tillroll.sources import csv_files
@@ -37,15 +37,6 @@ def final_plan(rows, capsys):
     return physical_plan(rows, capsys).partition("== Initial Plan ==")[0]
 
 
-def test_the_key_filter_misses_nothing_and_lets_little_through(spark, monkeypatch):
-    monkeypatch.setattr(membership, "WORD_BITS", 10)
-    rows = spark.range(100_000).selectExpr("nullif(id, 0) AS id")
-    wanted = rows.where("id < 5000 OR id IS NULL")
-    candidates, others = (bag(part) for part in membership.sift(rows, wanted, ["id"]))
-    assert bag(wanted) <= candidates and candidates.total() < 5000 + 2000
-    assert candidates + others == bag(rows)
-
-
 def test_a_scan_reads_only_what_the_query_needs(spark, samples, capsys):
     plan = physical_plan(star_plans.monthly_revenue(spark, str(samples / "sf0.001")), capsys)
     assert "ReadSchema: struct<line_amount:double,invoice_ts:timestamp_ntz,is_cancellation:boolean>" in plan
@@ -62,7 +53,7 @@ def test_top_lists_are_cut_before_they_are_shuffled(spark, samples, capsys):
 
 @pytest.mark.parametrize(
     "operator",
-    [cleaning.sales_lines, cleaning.sales_lines_to_merge, cleaning.batch_rows, audits.late_arrivals],
+    [cleaning.sales_lines, cleaning.batch_rows, audits.duplicate_lines, audits.late_arrivals],
 )
 def test_copies_of_a_line_are_reduced_before_the_first_shuffle(spark, capsys, operator):
     events = repeated(spark, event(source_file="a.json"), line_no="id")
@@ -78,13 +69,18 @@ def test_lines_of_a_customer_are_reduced_before_the_first_shuffle(spark, capsys,
     assert "Aggregate" in physical_plan(operator(lines), capsys).rpartition("Exchange")[2]
 
 
-def test_a_line_with_very_many_copies_is_split_over_tasks(spark, as_if_large, capsys):
-    events = repeated(spark, event(), description="string(id % 1000)")
-    duplicates = audits.duplicate_lines(events)
-    assert "skew=true" in final_plan(duplicates, capsys)
+def test_copies_are_counted_in_one_scan(spark, capsys):
+    duplicates = audits.duplicate_lines(repeated(spark, event(), description="string(id % 1000)"))
+    assert physical_plan(duplicates, capsys).count("FileScan") == 1
     assert bag(duplicates, "copies", "variants") == bag([(ROWS, 1000)])
 
 
+@pytest.mark.parametrize("name", ["dim_customer", "dim_product", "kpi_cltv", "kpi_top_products"])
+def test_lines_are_hashed_before_any_text_is_compared(spark, samples, capsys, name):
+    plan = physical_plan(getattr(star_plans, name)(spark, str(samples / "sf0.001")), capsys)
+    assert "HashAggregate" in plan.rpartition("Exchange")[2] and "Sort" not in plan.rpartition("Exchange")[2]
+
+
 def test_a_very_large_export_is_split_over_tasks(spark, as_if_large, capsys):
     lines = repeated(spark, {"file_name": "a.csv"}, line_no="id", body="IF(id = 0, 'InvoiceNo', string(id))")
     assert "skew=true" in final_plan(csv_files.parse_exports(lines), capsys)

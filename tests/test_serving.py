@@ -1,8 +1,11 @@
 """What readers get: the star schema, the dashboard snapshot and SQL over the live views."""
 
 from datetime import date
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.odd_data import AWKWARD_TEXT
 from tests.support import bag, frame, line, lines, listed, result
@@ -46,6 +49,16 @@ def test_the_star_schema_is_replaced_and_its_exports_read_back(spark, home):
         assert bag(star_schema.read_export(home, name)) == bag(star_schema.read(home, name))
 
 
+def test_an_outside_reader_finds_the_current_rows_even_after_a_failed_run(spark, home):
+    for sales in (lines(spark, line("1"), line("2")), lines(spark, line("3"))):
+        star_schema.write_fact(home, sales)
+    with pytest.raises(Exception, match="lost"):
+        star_schema.write_fact(home, sales.withColumn("country", F.expr("string(raise_error('lost'))")))
+    versions = Path(home.gold_path("fact_sales")).glob("table_version=*")
+    newest = max(versions, key=lambda folder: int(folder.name.partition("=")[2]))
+    assert pq.read_table(newest)["invoice_no"].to_pylist() == ["3"]
+
+
 def test_there_is_no_snapshot_before_the_first(home):
     assert serving.payload(home) is None
     assert serving.version(home) is None
@@ -74,8 +87,8 @@ def test_the_snapshot_is_one_row_with_the_whole_payload(spark, home, invoices, p
 
 
 def test_the_standard_questions(spark, views):
-    analyst.offer(views)
-    answers = {question: listed(analyst.ask(spark, question)) for question in analyst.QUESTIONS}
+    analyst.offer(star.tables(lines(spark, line())))
+    answers = {question: listed(analyst.ask(spark, question, views)) for question in analyst.QUESTIONS}
     assert answers == {
         "totals": [(30.01, 2, 15.01)],
         "average_order_value": [15.01],
@@ -134,3 +147,9 @@ def test_a_query_on_the_views_runs(spark, views, statement):
 def test_anything_else_is_refused(spark, statement):
     with pytest.raises(analyst.QueryRefused):
         analyst.check(spark, statement, ["kpi_overview", "kpi_country"])
+
+
+def test_a_plan_node_that_is_not_known_is_refused(spark, monkeypatch):
+    monkeypatch.setattr(analyst, "ALLOWED_PLAN_NODES", analyst.ALLOWED_PLAN_NODES - {"Sort"})
+    with pytest.raises(analyst.QueryRefused, match="Sort"):
+        analyst.check(spark, "SELECT * FROM kpi_country ORDER BY 1", ["kpi_country"])

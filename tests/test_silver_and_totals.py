@@ -1,21 +1,24 @@
 """Merges into silver, the feed that they leave, and the totals that follow it."""
 
+import re
 from datetime import date, datetime
 from pathlib import Path
 
 import pytest
 
-from tests.support import NOON, bag, bronze, change, event, frame, line, lines, listed
+from tests.support import NOON, bag, bronze, change, event, frame, line, lines, listed, physical_plan
 from tillroll import schemas
 from tillroll.jobs import ingest, maintenance, silver, totals
 from tillroll.jobs.home import Home
 from tillroll.operators import changes, gold
 from tillroll.sources import files
+from tillroll.sources.keyed_tables import FeedExpired
+from tillroll.streaming.from_changes import Subscriber
 
 LAST_YEAR = datetime(2023, 5, 1)
 
 
-def test_a_merge_replaces_and_inserts_and_can_be_repeated(spark, home, any_size):
+def test_a_merge_replaces_and_inserts_and_can_be_repeated(spark, home):
     keyed_elsewhere = line("old", invoice_ts=LAST_YEAR, line_key=line("3")["line_key"])
     silver.adopt(home, lines(spark, line("1"), line("kept", invoice_ts=LAST_YEAR), keyed_elsewhere))
     maintenance.compact(home.silver)
@@ -26,18 +29,79 @@ def test_a_merge_replaces_and_inserts_and_can_be_repeated(spark, home, any_size)
     assert bag(silver.lines(home)) == bag(merged)
 
 
-@pytest.mark.parametrize("any_size", ["large table"], indirect=True)
-def test_a_merge_into_a_large_table_reads_only_the_days_that_it_brings(spark, home, any_size):
-    silver.upsert(home, bronze(spark, event(), event(invoicedate="2024-07-02 12:00:00")))
-    maintenance.compact(home.silver)
-    # The other day's file is damaged on purpose, so that any read of it fails.
-    (other_day,) = Path(home.silver.path).rglob("sale_month=2024-07-01/sale_day=2024-07-02/*.parquet")
-    other_day.write_text("unreadable")
+def test_the_first_merge_after_an_adoption_reads_only_the_months_that_it_brings(spark, home, capsys):
+    silver.adopt(home, lines(spark, line(), line(invoice_ts=LAST_YEAR)))
+    plan = physical_plan(home.silver.lookup(silver.filed(lines(spark, line()))), capsys)
+    assert re.search(r"PartitionFilters: \[[^\]]*sale_month#\d+ = 2024-07-01", plan)
+    # The other month's file is damaged on purpose, so that any read of it fails.
+    (other_month,) = Path(home.silver.path).rglob("sale_month=2023-05-01/*.parquet")
+    other_month.write_text("unreadable")
 
     silver.upsert(home, bronze(spark, event(batch_id=2)))
     assert bag(silver.feed(home, from_batch=2), "change_type") == bag(["update_preimage", "update_postimage"])
 
 
+def test_different_lines_with_one_key_all_stay(spark, home):
+    twins = [event("A||B", "X"), event("A", "B||X")]
+    assert silver.merge_events(home, bronze(spark, *twins)) == 2
+    assert silver.merge_events(home, bronze(spark, twins[1] | {"country": "Spain"})) == 2
+    assert bag(silver.lines(home), "invoice_no", "country") == bag([("A||B", "France"), ("A", "Spain")])
+    assert len(bag(silver.lines(home), "line_key")) == 1
+
+
+def test_a_read_of_the_feed_opens_no_earlier_version_and_refuses_an_expired_one(spark, home):
+    for batch_id in (1, 2, 3):
+        silver.upsert(home, bronze(spark, event(str(batch_id), batch_id=batch_id)))
+    assert all("table_version=3" in file for file in silver.feed(home, from_batch=3).inputFiles())
+
+    Home(spark, home.path).silver.expire(retain_hours=0)
+    silver.upsert(home, bronze(spark, event("4", batch_id=4)))
+    with pytest.raises(FeedExpired):
+        silver.feed(home, from_batch=3)
+    assert listed(silver.feed(home), "invoice_no") == listed(silver.feed(home, from_batch=4), "invoice_no") == ["4"]
+    assert silver.lines(home).count() == 4
+
+
+def test_a_subscriber_follows_corrections_and_deletes_until_it_falls_too_far_behind(spark, home, tmp_path):
+    def subscriber():
+        return Subscriber(Home(spark, str(tmp_path / "subscriber")), Home(spark, home.path))
+
+    silver.upsert(home, bronze(spark, event("1"), event("2", quantity="20000", customerid="9")))
+    subscriber().catch_up()
+    silver.upsert(home, bronze(spark, event("1", batch_id=2, customerid="8")))
+    silver.purge(home)
+    for _ in range(2):
+        subscriber().catch_up()
+    assert bag(subscriber().replica.result().drop("commit_version")) == bag(lines(spark, line(customer_id=8)))
+    values = bag(subscriber().rollup.result(), "customer_id", "opening_value", "lifetime_value")
+    assert values == bag([(7, 5.0, 0.0), (8, 0.0, 5.0), (9, 50_000.0, 0.0)])
+
+    silver.upsert(home, bronze(spark, event("3", batch_id=3)))
+    home.silver.expire(retain_hours=0)
+    with pytest.raises(FeedExpired):
+        subscriber().catch_up()
+
+
+def test_a_stopped_purge_can_run_again(spark, home, monkeypatch):
+    def stop(*arguments):
+        raise OSError("stopped")
+
+    silver.adopt(home, lines(spark, line("1"), line("1", "PIN", 20_000, 0.004), line("2", quantity=-10_001)))
+    totals.rebuild(home)
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(home.silver, "write", stop)
+        silver.purge(home)
+    assert [silver.purge(home), silver.purge(home)] == [2, 0]
+    totals.update(home)
+
+    too_many, too_cheap = "between::quantity::accuracy", "min_value::unit_price::accuracy"
+    purged = sorted(listed(home.purged_lines.read(), "invoice_no", "broken_rules"))
+    assert purged == [("1", [too_many, too_cheap]), ("2", [too_many])]
+    assert listed(silver.feed(home), "change_type") == ["delete"] * 2 and home.silver.count() == 1
+    assert bag(totals.invoices(home), "invoice_no", "amount") == bag([("1", 5.0), ("2", 0.0)])
+    assert bag(totals.products(home), "stock_code", "revenue", "units") == bag([("MUG", 5.0, 2), ("PIN", 0.0, 0)])
+
+
 def test_a_merge_that_is_overtaken_builds_on_its_rival(spark, home, monkeypatch, quick_retries):
     rename = files.rename
 
@@ -103,6 +167,22 @@ def test_a_version_that_is_applied_twice_counts_once(spark, home):
     assert bag(totals.products(home), "stock_code", "revenue", "units") == bag([("MUG", 5.0, 2), ("TEA", 5.0, 2)])
 
 
+def test_a_version_that_comes_after_a_later_one_is_refused(spark, home):
+    feed = frame(spark, schemas.LINE_CHANGE, [change(version, "insert", line()) for version in (1, 2, 3)])
+    for version in (1, 3, 1):
+        totals.merge_invoices(home, feed.where(f"commit_version = {version}"))
+    with pytest.raises(totals.VersionSkipped, match="never got 2"):
+        totals.merge_invoices(home, feed)
+    assert listed(totals.invoices(home), "amount") == [10.0]
+
+
+def test_an_unchanged_invoice_keeps_its_stored_amount(spark, home):
+    stored = [(number, None, None, None, False, NOON.date(), 1.004) for number in ("1", "untouched")]
+    totals.adopt_invoices(home, frame(spark, schemas.INVOICE, stored))
+    totals.merge_invoices(home, frame(spark, schemas.LINE_CHANGE, [change(1, "insert", line("1"))]))
+    assert bag(totals.invoices(home), "invoice_no", "amount") == bag([("1", 6.0), ("untouched", 1.004)])
+
+
 def test_updates_go_on_from_a_rebuild(spark, home):
     silver.adopt(home, lines(spark, line("1"), line("C2", quantity=-1)))
     totals.rebuild(home)

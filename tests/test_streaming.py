@@ -6,10 +6,13 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import bag, change, event, frame, in_arrival_order, line
+from tests import odd_data
+from tests.support import bag, change, event, frame, in_arrival_order, line, listed
 from tillroll import schemas
 from tillroll.jobs import ingest, quality_checks, serving, silver, totals
 from tillroll.jobs.home import Home
+from tillroll.plans import streams
+from tillroll.sources import csv_files
 from tillroll.sources.tables import Table
 from tillroll.streaming import from_changes, from_events
 from tillroll.streaming.medallion import Medallion
@@ -62,7 +65,7 @@ def test_the_main_job_can_stop_after_every_write(spark, home, inbox, monkeypatch
     inbox.drop(SECOND)
     write = Table.write
 
-    for stop_after in ("events", "lines", "invoices", "products", "runs", "control", "snapshot"):
+    for stop_after in ("events", "lines", "invoices", "kpi_totals", "products", "runs", "control", "snapshot"):
 
         def write_and_stop(table, *arguments, last=stop_after, **options):
             write(table, *arguments, **options)
@@ -97,15 +100,54 @@ def test_upkeep_runs_when_due_and_its_failure_does_not_stop_the_stream(home, inb
     job = Medallion(home, maintain_every=2)
     inbox.drop(FIRST)
     job.drain(inbox.stream)
-    assert not home.invoices.latest().bases
+    assert not home.invoices.latest().base
     inbox.drop(SECOND)
     job.drain(inbox.stream)
 
-    assert home.invoices.latest().is_in_one_piece and home.silver.latest().is_in_one_piece
+    assert not home.invoices.latest().changes and not home.silver.latest().changes
     assert "maintenance of products failed" in caplog.text
     assert_both_batches_count_once(home)
 
 
+def test_a_failed_listing_during_upkeep_does_not_stop_the_stream(home, inbox, monkeypatch, caplog):
+    def fail(*arguments):
+        raise OSError("no listing")
+
+    monkeypatch.setattr(csv_files, "replaced", fail)
+    inbox.drop(in_arrival_order([event("A||B", "X"), event("A", "B||X")]))
+    Medallion(home, maintain_every=1).drain(inbox.stream)
+    assert "upkeep failed" in caplog.text
+
+    # The two lines share a line_key, and every table counts both.
+    assert home.silver.count() == silver.lines(home).count() == 2
+    assert listed(totals.invoices(home), "amount") == listed(totals.products(home), "revenue") == [5.0, 5.0]
+
+
+def test_the_snapshot_follows_corrections_without_reading_all_invoices(spark, home, inbox, tmp_path, monkeypatch):
+    later = {"invoicedate": "2024-08-01 12:00:00", "customername": "Zed", "country": "Spain"}
+    inbox.drop(in_arrival_order([event("1"), event("2", **later), event("3", customerid="9")]))
+    Medallion(home).drain(inbox.stream)
+    moved = {"batch_id": 2, "customerid": "8", "country": "EIRE"}
+    inbox.drop(in_arrival_order([event("2", **later | moved), event("3", **moved)]))
+    with monkeypatch.context() as patch:
+        patch.setattr(home.invoices, "read", None)
+        Medallion(home).drain(inbox.stream)
+
+    recomputed, quality = Home(spark, str(tmp_path / "other")), (home.quality_runs.read(), home.quality_control.read())
+    serving.publish(recomputed, totals.invoices(home), totals.products(home), *quality)
+    kept, full = serving.payload(home), serving.payload(recomputed)
+    assert all(kept[part] == full[part] for part in ("version", "overview", "country", "customers", "top_products"))
+    assert [country["country"] for country in kept["country"]] == ["EIRE", "France"]
+    customers = [tuple(customer.values()) for customer in kept["customers"]]
+    assert customers == [(8, "Zed", 10.0, 2, "2024-08-01"), (7, "Customer Seven", 5.0, 1, "2024-07-01")]
+
+
+def test_the_drill_fails_if_its_stop_does_not_happen(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(streams, "_StopsBeforeGold", Medallion)
+    with pytest.raises(RuntimeError, match="did not stop"):
+        streams.stream_medallion_restart(spark, str(odd_data.write(tmp_path)))
+
+
 def test_the_running_job_takes_over_from_the_batch_jobs(home):
     land(home, "1.json", *FIRST)
     ingest.drain_landing(home)
@@ -132,6 +174,7 @@ def test_the_running_job_takes_over_from_the_batch_jobs(home):
         (from_events.CountryReach, [], bag([("France", 4, 1, 3), ("Spain", 1, 1, 1)])),
         (from_changes.CustomerRollup, [], bag([(7, 0.0, 15.0, 15.0, 2)])),
         (from_changes.Replica, ["invoice_no", "commit_version"], bag([("2", 1), ("3", 2)])),
+        (from_changes.LiveDashboard, ["snapshot_version", "amount"], {(1, 10.0): 5, (2, 15.0): 5}),
     ],
 )
 def test_a_repeated_trigger_counts_once_also_after_upkeep(spark, home, tmp_path, job_type, columns, expected):

@@ -5,10 +5,12 @@ from datetime import timedelta
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import NOON, bag, change, frame, line, listed
 from tillroll import schemas
 from tillroll.jobs import maintenance
+from tillroll.operators import changes
 from tillroll.sources import files
 from tillroll.sources.keyed_tables import UpsertTable
 from tillroll.sources.tables import Mark, Table, WriteConflict
@@ -98,33 +100,34 @@ def test_a_follower_takes_each_row_once_across_compactions(open_table, numbers):
         follower.follow(source, lambda rows: rows)
 
 
-def test_upserts_and_sums_match_a_dictionary_through_partial_compactions(spark, home, any_size, monkeypatch):
-    monkeypatch.setattr(maintenance, "REWRITE_RATIO", 0)
-    monkeypatch.setattr(maintenance, "ALWAYS_REWRITE_BYTES", 0)
+def test_upserts_deletes_and_sums_match_a_dictionary_through_compactions_of_the_changes(spark, home):
     schema = "id bigint, value bigint, step bigint, part string"
-    latest = UpsertTable(spark, f"{home.path}/latest", schema, ["id"], step="step", periods=["part"])
+    latest = UpsertTable(spark, f"{home.path}/latest", schema, ["id"], step="step", partition_by=["part"])
     sums = home.rollup("sums", "id bigint, value bigint", ["id"], counts=["value"])
     dice, expected = random.Random(1), {}
     for step in range(7):
-        written = {key: dice.randrange(100) for key in dice.sample(range(10), 4)}
+        written = {key: dice.randrange(1, 100) for key in dice.sample(range(10), 4)}
         expected |= written
         latest.upsert(frame(spark, schema, [(key, value, step, f"p{key % 3}") for key, value in written.items()]))
-        sums.follow(latest, lambda feed: feed.selectExpr("id", "IF(change_type LIKE '%pre%', -value, value) AS value"))
+        if step in (1, 2, 4):
+            gone = dice.choice(sorted(expected))
+            del expected[gone]
+            latest.append(latest.read().where(f"id = {gone}").withColumn("change_type", F.lit("delete")))
+        sums.follow(latest, lambda feed: changes.signed(feed).selectExpr("id", "sign * value AS value"))
         if step in (1, 3, 5):
             assert maintenance.maintain([latest, sums], retain_hours=0) == maintenance.Upkeep()
-    assert len(latest.latest().bases) == 3
+    assert latest.latest().base == 1 and len(latest.latest().changes) <= 3
     assert latest.count() == len(expected)
-    assert bag(latest.read(), "id", "value") == bag(sums.read()) == bag(expected.items())
+    assert bag(latest.read(), "id", "value") == bag(sums.read().where("value != 0")) == bag(expected.items())
 
 
-def test_compaction_leaves_sorted_files_that_do_not_overlap(spark, open_table, monkeypatch):
-    monkeypatch.setattr(maintenance, "MIN_FILE_BYTES", 1)
+def test_compaction_leaves_sorted_files_that_do_not_overlap(spark, open_table):
     table = open_table()
     table.append(spark.range(1000).repartition(4))
     assert maintenance.overlapping_files(table).count() == 4
-    maintenance.compact(table)
+    maintenance.compact(table, rows_per_file=400)
     assert maintenance.overlapping_files(table).isEmpty()
-    assert maintenance.data_files(table) == min(3, spark.sparkContext.defaultParallelism)
+    assert maintenance.data_files(table) == 3
     assert bag(table.read()) == bag(range(1000))
 
 
@@ -190,11 +193,22 @@ def test_upkeep_is_due_when_a_multiple_is_reached(previous, batch, every, is_due
     assert maintenance.is_due(previous, batch, every) is is_due
 
 
-def test_upkeep_is_due_early_after_a_backlog(open_table, numbers, monkeypatch):
-    monkeypatch.setattr(maintenance, "BACKLOG_BYTES", 1)
-    table = open_table()
-    table.overwrite(numbers(1))
-    assert maintenance.is_due(1, 2, tables=[table])
-    assert not maintenance.is_due(1, 2, every=0, tables=[table])
-    maintenance.compact(table)
-    assert not maintenance.is_due(1, 2, tables=[table])
+def test_an_expiry_by_another_run_holds_for_every_reader(spark, tmp_path):
+    def open_history():
+        return Table(spark, str(tmp_path / "history"), partition_by=["commit_version"])
+
+    feed = [change(1, "insert", line(), NOON - timedelta(days=8)), change(2, "insert", line())]
+    open_history().overwrite(frame(spark, schemas.LINE_CHANGE, feed))
+    _, left = maintenance.expire_history(open_history())
+    assert left == [str(folder) for folder in tmp_path.rglob("commit_version=1")] != []
+    assert listed(open_history().read(), "commit_version") == [2]
+    versions, left = maintenance.expire_history(open_history())
+    assert (listed(versions, "expired"), left) == ([False], [])
+
+
+def test_no_directory_of_a_shelved_table_keeps_growing(spark, numbers, tmp_path, monkeypatch):
+    monkeypatch.setattr("tillroll.sources.tables.FOLDERS_PER_SHELF", 2)
+    for value in range(4):
+        Table(spark, str(tmp_path), "id bigint", shelved=True).append(numbers(value))
+    assert sorted(len(list(shelf.iterdir())) for shelf in tmp_path.iterdir()) == [1, 1, 2]
+    assert bag(Table(spark, str(tmp_path), shelved=True).read()) == bag(range(4))

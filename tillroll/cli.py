@@ -29,20 +29,31 @@ from tillroll.operators import quality
 from tillroll.rules import LINE_RULES
 from tillroll.runtime import listing_by_core, session_builder
 from tillroll.sources import csv_files, landing, workbook
+from tillroll.sources.keyed_tables import FeedExpired
+from tillroll.sources.tables import Table
 from tillroll.streaming import triggers
+from tillroll.streaming.from_changes import CustomerRollup, Replica, Subscriber
 from tillroll.streaming.from_events import CountryReach, CountryRollup, DailyRevenue, DashboardHistory
 from tillroll.streaming.job import StreamJob
 from tillroll.streaming.medallion import Medallion
 
 MAX_PRINTED_ROWS = 10_000
 _ROLLUPS = {job.name: job for job in (CountryReach, CountryRollup, DailyRevenue, DashboardHistory)}
+_KEPT_RESULTS = _ROLLUPS | {job.name: job for job in (CustomerRollup, Replica)}
 
 
 class JobFailed(RuntimeError):
     """A job could not do what was asked, for a reason that needs no stack trace."""
 
 
-_EXPECTED_FAILURES = (JobFailed, FileNotFoundError, ingest.NoRecords, quality_checks.GateClosed, analyst.QueryRefused)
+_EXPECTED_FAILURES = (
+    JobFailed,
+    FeedExpired,
+    FileNotFoundError,
+    ingest.NoRecords,
+    quality_checks.GateClosed,
+    analyst.QueryRefused,
+)
 
 
 def _print(**outcome: object) -> None:
@@ -54,16 +65,17 @@ def _rules(home: Home, args: Namespace) -> Sequence[quality.Rule]:
         return LINE_RULES
     reader = home.spark.read.schema(schemas.RULE_SETTINGS)
     is_json = args.rules.endswith((".json", ".jsonl"))
-    return quality.load_rules(reader.json(args.rules, mode="FAILFAST") if is_json else reader.parquet(args.rules))
+    table = reader.json(args.rules, mode="FAILFAST") if is_json else reader.parquet(args.rules)
+    return quality.load_rules(table, args.max_rules)
 
 
 def _deliver(answer: DataFrame, args: Namespace) -> None:
     if args.output:
         answer.write.parquet(args.output)
         return
-    rows = answer.take(MAX_PRINTED_ROWS + 1)
-    if len(rows) > MAX_PRINTED_ROWS:
-        raise JobFailed(f"the answer has more than {MAX_PRINTED_ROWS} rows; write it with --output")
+    rows = answer.take(args.max_rows + 1)
+    if len(rows) > args.max_rows:
+        raise JobFailed(f"the answer has more than {args.max_rows} rows; write it with --output")
     for row in rows:
         _print(**row.asDict(recursive=True))
 
@@ -139,7 +151,38 @@ def _rollup(home: Home, args: Namespace) -> None:
 
 def _report(home: Home, args: Namespace) -> None:
     """Run an audit or an analysis on the home's tables, or show a rollup."""
-    _deliver(_ROLLUPS[args.name](home).result() if args.name in _ROLLUPS else reports.run(home, args.name), args)
+    job = _KEPT_RESULTS.get(args.name)
+    _deliver(job(home).result() if job else reports.run(home, args.name), args)
+
+
+def _feed(home: Home, args: Namespace) -> None:
+    """Show silver's change feed from a version on. Each batch is one version."""
+    _deliver(silver.feed(home, args.from_version).withColumnRenamed("batch_id", "commit_version"), args)
+
+
+def _subscribe(home: Home, args: Namespace) -> None:
+    """Bring a copy of another home's silver lines, and its customers' values, up to date from its change feed."""
+    publisher = Home(home.spark, args.publisher)
+    if not publisher.silver.exists():
+        raise JobFailed(f"{args.publisher} has no silver table")
+    Subscriber(home, publisher).catch_up()
+
+
+def _purge(home: Home, args: Namespace) -> None:
+    """Move the silver lines that break an accuracy rule to quarantine, and take them out of the totals."""
+    _print(purged_lines=silver.purge(home))
+    totals.update(home)
+
+
+def _expire(home: Home, args: Namespace) -> None:
+    """Expire the versions of silver's change feed, or of another stored history, that are past their retention."""
+    if args.history:
+        history = Table(home.spark, args.history, schemas.LINE_CHANGE, partition_by=["commit_version"])
+        _, left = maintenance.expire_history(history, args.retain_hours)
+    else:
+        left = home.silver.expire(args.retain_hours)
+    for folder in left:
+        _print(expired=folder)
 
 
 def _rebuild(home: Home, args: Namespace) -> None:
@@ -208,10 +251,16 @@ def _parser() -> argparse.ArgumentParser:
     rollup = command(_rollup)
     rollup.add_argument("name", choices=_ROLLUPS)
     report = command(_report)
-    report.add_argument("name", choices=[*reports.NAMES, *_ROLLUPS])
+    report.add_argument("name", choices=[*reports.NAMES, *_KEPT_RESULTS])
+    feed = command(_feed)
+    feed.add_argument("--from-version", type=int, help="by default the oldest that has not expired")
+    command(_subscribe).add_argument("publisher", help="the home whose silver table is followed")
+    command(_purge)
+    expire = command(_expire)
+    expire.add_argument("--history", help="the path of a table that is stored by commit_version")
     command(_rebuild)
     maintain = command(_maintain)
-    maintain.add_argument("--whole", action="store_true", help="rewrite all of each table, not only its newer part")
+    maintain.add_argument("--whole", action="store_true", help="rewrite all of each table, not only its changes")
     command(_snapshot)
     ask = command(_ask)
     ask.add_argument("question", choices=analyst.QUESTIONS)
@@ -221,17 +270,19 @@ def _parser() -> argparse.ArgumentParser:
 
     for job in (check, run_all, stream):
         job.add_argument("--rules", help="a JSON-Lines or Parquet table of rules to use instead of the standard ones")
+        job.add_argument("--max-rules", type=int, default=quality.MAX_RULES, help="refuse a longer table of rules")
     for job in (check, run_all):
         job.add_argument("--strict", action="store_true", help="fail if a critical rule is broken")
     for job in (bronze, stream, rollup):
         job.add_argument("--member", action="append", default=[], help="one more JSON member to keep")
-        job.add_argument("--files-per-trigger", type=int, help="take a backlog in portions of this many files")
+        job.add_argument("--files-per-trigger", type=int, default=landing.FILES_PER_TRIGGER, help="for a backlog")
     for job in (stream, rollup):
         job.add_argument("--every", type=float, default=triggers.EVERY_SECONDS, help="seconds between triggers")
         job.add_argument("--once", action="store_true", help="take what has landed and stop")
-    for job in (stream, maintain):
+    for job in (stream, maintain, expire):
         job.add_argument("--retain-hours", type=float, default=maintenance.RETAIN_HOURS)
-    for job in (ask, sql, report):
+    for job in (ask, sql, report, feed):
+        job.add_argument("--max-rows", type=int, default=MAX_PRINTED_ROWS, help="refuse to print a longer answer")
         job.add_argument("--output", help="write the answer as Parquet to this new folder instead of printing it")
     return parser
 

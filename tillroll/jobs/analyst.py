@@ -31,13 +31,16 @@ MONTHLY_REVENUE = f"""
     ORDER BY month
 """
 
-# What a query can use to reach beyond its tables: scripts, Java calls, table functions and computed names.
-_REFUSED_NODES = (
-    "ScriptTransformation",
-    "UnresolvedTableValuedFunction",
-    "PlanWithUnresolvedIdentifier",
-    "ExpressionWithUnresolvedIdentifier",
+# The kinds of plan node that a query may consist of. Any other is refused, such as a script or a table function.
+ALLOWED_PLAN_NODES = frozenset(
+    """Aggregate Distinct Except Filter Generate GlobalLimit Intersect Join LateralJoin LocalLimit LocalRelation Offset
+    OneRowRelation PipeOperator Pivot Project ResolvedInlineTable Sample Sort SubqueryAlias Union Unpivot
+    UnresolvedHaving UnresolvedHint UnresolvedInlineTable UnresolvedRelation UnresolvedSubqueryColumnAliases
+    UnresolvedWith WithWindowDefinition""".split()
 )
+_PLAN_NODE = "org.apache.spark.sql.catalyst.plans.logical.LogicalPlan"
+# What an expression can use to reach beyond the tables: computed names and Java calls.
+_COMPUTED_NAME = "ExpressionWithUnresolvedIdentifier"
 _REFUSED_FUNCTIONS = ("reflect", "try_reflect", "java_method")
 
 
@@ -61,9 +64,9 @@ def star_views(home: Home) -> dict[str, DataFrame]:
     return {name: star_schema.read(home, name) for name in star.TABLES}
 
 
-def ask(spark: SparkSession, question: str) -> DataFrame:
-    """Answer one of ``QUESTIONS`` from the offered views."""
-    return spark.sql(QUESTIONS[question])
+def ask(spark: SparkSession, question: str, views: Mapping[str, DataFrame]) -> DataFrame:
+    """Answer one of ``QUESTIONS`` from the given live views, whatever other views have their names by now."""
+    return run_sql(spark, QUESTIONS[question], views)
 
 
 def run_sql(spark: SparkSession, statement: str, views: Mapping[str, DataFrame]) -> DataFrame:
@@ -93,7 +96,7 @@ def check(spark: SparkSession, statement: str, views: Collection[str]) -> None:
 def _check_node(jvm: JVMView, node: JavaObject, tables: set[str]) -> None:
     """Check a part of a parsed statement and every field of it, as a subquery can stand almost anywhere."""
     kind = node.getClass().getSimpleName()
-    if kind in _REFUSED_NODES:
+    if kind == _COMPUTED_NAME or kind not in ALLOWED_PLAN_NODES and _java_class(jvm, _PLAN_NODE).isInstance(node):
         raise QueryRefused(f"a query may not use {kind}")
     if kind == "UnresolvedFunction" and node.nameParts().last().lower() in _REFUSED_FUNCTIONS:
         raise QueryRefused(f"a query may not call {node.nameParts().last()}")

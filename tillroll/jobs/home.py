@@ -6,7 +6,7 @@ from functools import cached_property, partial
 from pyspark.sql import SparkSession
 
 from tillroll import schemas
-from tillroll.operators import cleaning, gold, quality_log, snapshot
+from tillroll.operators import cleaning, gold, kpi_totals, quality_log, snapshot
 from tillroll.operators.fold import fold
 from tillroll.runtime import scratch_folder
 from tillroll.sources.keyed_tables import KeyedTable, UpsertTable
@@ -51,14 +51,15 @@ class Home:
         columns = ",".join(column for column in schemas.LINE.split(",") if column.split()[0] not in left_out)
         return self._lines(f"{name}_ledger", columns, cleaning.IDENTITY_BY_TIME)
 
-    def _lines(self, name: str, columns: str, key: Sequence[str]) -> UpsertTable:
-        path, schema = f"{self.path}/silver/{name}", f"{columns}, batch_id bigint, {schemas.PERIODS}"
-        return UpsertTable(self.spark, path, schema, key, step="batch_id", periods=schemas.names(schemas.PERIODS))
+    def _lines(self, name: str, columns: str, key: Sequence[str], counts_batches: bool = False) -> UpsertTable:
+        path, schema = f"{self.path}/silver/{name}", f"{columns}, batch_id bigint, sale_month date"
+        return UpsertTable(self.spark, path, schema, key, "batch_id", ["sale_month"], counts_batches)
 
     @cached_property
     def bronze(self) -> Table:
-        """Every event as it arrived."""
-        return Table(self.spark, f"{self.path}/bronze/events", schemas.BRONZE)
+        """Every event as it arrived, filed under the date of its ingest."""
+        path, schema = f"{self.path}/bronze/events", f"{schemas.BRONZE}, ingest_date date"
+        return Table(self.spark, path, schema, partition_by=["ingest_date"], shelved=True)
 
     @cached_property
     def quarantine(self) -> Table:
@@ -68,7 +69,12 @@ class Home:
     @cached_property
     def silver(self) -> UpsertTable:
         """One row per sales line, and the feed of its changes."""
-        return self._lines("lines", schemas.LINE, ["line_key"])
+        return self._lines("lines", f"{schemas.LINE}, invoice_bars int", cleaning.MERGE_KEY, counts_batches=True)
+
+    @cached_property
+    def purged_lines(self) -> Table:
+        """The quarantine of the lines that were deleted from silver, with the rules that they broke."""
+        return Table(self.spark, f"{self.path}/silver/quarantine", f"{schemas.LINE}, broken_rules array<string>")
 
     @cached_property
     def invoices(self) -> KeyedTable:
@@ -94,11 +100,19 @@ class Home:
             lambda deltas: gold.fold_products(deltas, VERSION, "commit_version"),
         )
 
+    @cached_property
+    def kpi_totals(self) -> KeyedTable:
+        """The invoices summed for the overview, by country and by customer."""
+        combine = partial(fold, key=kpi_totals.KEY, counts=["cents", "invoices"])
+        path = self.gold_path("kpi_totals")
+        return KeyedTable(self.spark, path, kpi_totals.SCHEMA, kpi_totals.KEY, combine, partition_by=["level"])
+
     @cached_property
     def quality_runs(self) -> Table:
         """The run log: one quality result per batch and rule, stored by date."""
         schema = f"{schemas.QUALITY_RUN}, passed_percent double, quality_date string"
-        return Table(self.spark, f"{self.path}/quality/runs", schema, ["batch_id"], partition_by=["quality_date"])
+        path = f"{self.path}/quality/runs"
+        return Table(self.spark, path, schema, ["batch_id"], partition_by=["quality_date"], counts_batches=True)
 
     @cached_property
     def imported_results(self) -> UpsertTable:

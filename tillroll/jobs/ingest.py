@@ -50,11 +50,12 @@ def _land(home: Home, events: DataFrame, events_per_file: int) -> int:
 def append_bronze(home: Home, events: DataFrame, mark: Mark | None = None) -> None:
     """Append raw events with their arrival. Events without a batch number get that of this append."""
     seen = home.bronze.latest()
-    home.bronze.write(landing.with_arrival(events, seen.number + 1), seen, mark)
+    arrived = landing.with_arrival(events, seen.number + 1)
+    home.bronze.write(arrived.withColumn("ingest_date", F.col("ingested_at").cast("date")), seen, mark)
 
 
 def drain_landing(
-    home: Home, members: Sequence[str] = schemas.EVENT_FIELDS, files_per_trigger: int | None = None
+    home: Home, members: Sequence[str] = schemas.EVENT_FIELDS, files_per_trigger: int = landing.FILES_PER_TRIGGER
 ) -> int:
     """Append the files that have landed since the last run to bronze, stop, and return the bronze row count."""
     stream = landing.read_stream(home.spark, home.landing, members, files_per_trigger)

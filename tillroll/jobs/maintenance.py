@@ -1,8 +1,8 @@
 """Keeping stored tables quick to read: compaction, and retention of their history."""
 
 import logging
-import math
-from collections.abc import Collection, Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import partial
 
@@ -13,19 +13,13 @@ from tillroll.jobs.home import Home
 from tillroll.operators import star
 from tillroll.runtime import materialize, run_together
 from tillroll.sources import csv_files
-from tillroll.sources.tables import Table, Version, retry_on_conflict
+from tillroll.sources.tables import Table, retry_on_conflict
 
 log = logging.getLogger(__name__)
 
 EVERY_BATCHES = 50
 RETAIN_HOURS = 168
-# With less than this left to compact, upkeep waits for its turn.
-BACKLOG_BYTES = 16 * 2**30
-MIN_FILE_BYTES = 2 * 2**20
-MAX_FILE_BYTES = 256 * 2**20
-# A compacted folder is rewritten only if it is small, or at most this many times as large as all that came after it.
-ALWAYS_REWRITE_BYTES = 256 * 2**20
-REWRITE_RATIO = 4
+ROWS_PER_FILE = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -36,16 +30,18 @@ class Upkeep:
     left_to_remove: list[str] = field(default_factory=list)
 
 
-def is_due(previous_batch: int, batch: int, every: int = EVERY_BATCHES, tables: Sequence[Table] = ()) -> bool:
-    """Whether a stream has just passed a multiple of ``every``, or one of its tables has a backlog. Never with 0."""
-    return every > 0 and (batch // every > max(previous_batch, 0) // every or any(map(_has_backlog, tables)))
+def is_due(previous_batch: int, batch: int, every: int = EVERY_BATCHES) -> bool:
+    """Whether a stream has just passed a multiple of ``every``. Never with 0."""
+    return every > 0 and batch // every > max(previous_batch, 0) // every
 
 
-def _has_backlog(table: Table) -> bool:
-    """Whether so much is not compacted, as after a first start or an outage, that it slows down every trigger."""
-    version = table.latest()
-    sorted_bytes = sum(version.base_bytes) if version.is_compacted else 0
-    return version.size - sorted_bytes > max(BACKLOG_BYTES, sorted_bytes / REWRITE_RATIO)
+@contextmanager
+def never_fatal() -> Iterator[None]:
+    """Log whatever goes wrong in a block of upkeep, so that the stream around it goes on."""
+    try:
+        yield
+    except Exception:
+        log.exception("upkeep failed; the stream goes on")
 
 
 def data_files(table: Table) -> int:
@@ -54,41 +50,24 @@ def data_files(table: Table) -> int:
 
 
 @retry_on_conflict
-def compact(table: Table, whole: bool = True) -> None:
+def compact(table: Table, whole: bool = True, rows_per_file: int = ROWS_PER_FILE) -> None:
     """Rewrite a table into fewer files that each hold one sorted range of keys.
 
-    Unless ``whole``, large folders of earlier compactions stay as they are, and so does a folder that has no other
-    to be merged with, so that regular upkeep costs in proportion to what is new. The old files go on counting
-    until the new ones are committed, so a stop loses nothing.
+    Unless ``whole``, the table's base stays as it is, and only the changes appended to it are merged. The old files
+    go on counting until the new ones are committed, so a stop loses nothing.
     """
     seen = table.latest()
-    keep = 0 if whole else _bases_to_keep(seen)
-    folders = len(seen.bases) - keep + len(seen.appends)
-    if not table.key or folders < (1 if whole else 2):
-        return
-    size = seen.size - sum(seen.base_bytes[:keep])
-    busy_cores = min(table.spark.sparkContext.defaultParallelism, size // MIN_FILE_BYTES)
-    ranges = max(min(busy_cores, data_files(table) - 1), math.ceil(size / MAX_FILE_BYTES), 1)
-    table.rewrite(seen, ranges, keep)
-
-
-def _bases_to_keep(version: Version) -> int:
-    if not version.is_compacted:
-        return 0
-    keep, newer_bytes = len(version.bases), version.appended_bytes
-    while keep and version.base_bytes[keep - 1] <= max(REWRITE_RATIO * newer_bytes, ALWAYS_REWRITE_BYTES):
-        keep -= 1
-        newer_bytes += version.base_bytes[keep]
-    return keep
-
-
-def maintain(tables: Sequence[Table], retain_hours: float = RETAIN_HOURS, whole: Collection[Table] = ()) -> Upkeep:
-    """Compact each table, those in ``whole`` entirely, and expire its old folders. If one fails, the others go on."""
+    if table.key and seen.number and (whole or len(seen.changes) > 1):
+        table.rewrite(seen, rows_per_file, whole or not seen.base)
+
+
+def maintain(tables: Sequence[Table], retain_hours: float = RETAIN_HOURS, whole: bool = False) -> Upkeep:
+    """Compact each table and expire its old folders. If one fails, the others go on."""
     upkeep = Upkeep()
 
     def tend(table: Table) -> None:
         try:
-            compact(table, table in whole)
+            compact(table, whole)
             upkeep.left_to_remove.extend(_noted(table, table.expire(retain_hours)))
         except Exception as failure:
             log.exception("maintenance of %s failed", table.name)
@@ -100,10 +79,9 @@ def maintain(tables: Sequence[Table], retain_hours: float = RETAIN_HOURS, whole:
 
 def run(home: Home, retain_hours: float = RETAIN_HOURS, whole: bool = False) -> Upkeep:
     """Maintain the tables of the main stream and of the batch jobs. Bronze is never rewritten."""
-    read_by_every_snapshot = [home.invoices, home.products, home.quality_control]
+    appended_to = [home.silver, home.invoices, home.products, home.kpi_totals, home.quality_runs, home.quality_control]
     only_overwritten = [home.snapshot, home.quarantine, *map(home.star_table, star.TABLES)]
-    tables = [home.silver, home.quality_runs, *read_by_every_snapshot, *only_overwritten]
-    upkeep = maintain(tables, retain_hours, whole=tables if whole else read_by_every_snapshot)
+    upkeep = maintain([*appended_to, *only_overwritten], retain_hours, whole)
     for folder in (home.raw, home.exports):
         upkeep.left_to_remove.extend(csv_files.replaced(home.spark, folder))
     return upkeep
@@ -112,7 +90,9 @@ def run(home: Home, retain_hours: float = RETAIN_HOURS, whole: bool = False) ->
 def expire_history(history: Table, retain_hours: float = RETAIN_HOURS) -> tuple[DataFrame, list[str]]:
     """Drop the versions of a change history, stored by ``commit_version``, that are older than the retention period.
 
-    Age is measured from the last commit, not from the present, so a paused feed keeps its latest versions.
+    Age is measured from the last commit, not from the present, so a paused feed keeps its latest versions. The expiry
+    is committed, so no reader sees those versions again, whoever wrote their files.
+
     Returns each version with ``commit_ts``, ``expired`` and ``rows_before``, and the expired folders that are left
     to remove because an earlier run wrote them.
     """
@@ -124,7 +104,7 @@ def expire_history(history: Table, retain_hours: float = RETAIN_HOURS) -> tuple[
     report = materialize(versions.withColumn("expired", F.col("commit_ts") < horizon), "versions")
     # One number per partition folder, a list that Spark holds anyway to plan a read of the table.
     expired = report.where("expired").agg(F.collect_list("commit_version")).first()[0]
-    return report, _noted(history, history.drop_partitions("commit_version", expired))
+    return report, _noted(history, history.drop_partitions(expired))
 
 
 def _noted(table: Table, left: list[str]) -> list[str]:

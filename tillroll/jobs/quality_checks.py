@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from tillroll import schemas
 from tillroll.functions import clock
 from tillroll.jobs.home import Home
-from tillroll.operators import changes, quality, quality_log
+from tillroll.operators import quality, quality_log
 from tillroll.operators.quality import Rule
 from tillroll.rules import LINE_RULES
+from tillroll.runtime import cached
 from tillroll.sources.tables import Mark, retry_on_conflict
 
 
@@ -50,14 +51,19 @@ def score_batches(
 ) -> None:
     """Score each batch of ``cleaning.batch_rows`` and log it. A batch that is logged already adds nothing."""
     stamp = F.lit(f"{clock.now(offset_minutes):%Y-%m-%d %H:%M:%S}")
-    results = quality.evaluate(rows, rules, per=["batch_id"]).withColumn("generated_ts", stamp)
-    _log_new_results(home, results.selectExpr(*schemas.names(schemas.QUALITY_RUN), "passed_percent"), mark)
+    scored = quality.evaluate(rows, rules, per=["batch_id"]).withColumn("generated_ts", stamp)
+    with cached(scored.selectExpr(*schemas.names(schemas.QUALITY_RUN), "passed_percent")) as results:
+        _log_new_results(home, results, results.agg(F.min("batch_id"), F.max("batch_id")).first(), mark)
 
 
 @retry_on_conflict
-def _log_new_results(home: Home, results: DataFrame, mark: Mark | None) -> None:
+def _log_new_results(home: Home, results: DataFrame, batches: Sequence[int | None], mark: Mark | None) -> None:
+    """Only the part of the log between the first and the last of the batches is searched for them."""
     seen = home.quality_runs.latest()
-    new = results.join(changes.never_broadcast(home.quality_runs.read(seen)), list(quality_log.RUN_KEY), "left_anti")
+    if seen.includes(mark):
+        return
+    logged = home.quality_runs.read(seen).where(F.col("batch_id").between(*batches))
+    new = results.join(logged, list(quality_log.RUN_KEY), "left_anti")
     home.quality_runs.write(quality_log.with_date(new).hint("rebalance"), seen, mark)
 
 
@@ -78,5 +84,5 @@ def import_results(home: Home, runs: DataFrame) -> None:
     replaces the one there, and only the difference reaches the totals; an earlier or equal one changes nothing.
     """
     results = quality_log.counted(runs.selectExpr(*schemas.names(schemas.QUALITY_RUN)))
-    home.imported_results.upsert(results, wanted=runs, only_later=True)
+    home.imported_results.upsert(results, only_later=True)
     home.quality_control.follow(home.imported_results, quality_log.control_deltas)

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from tillroll.functions import clock
 from tillroll.jobs import totals
 from tillroll.jobs.home import Home
-from tillroll.operators import live, snapshot
+from tillroll.operators import kpi_totals, live, snapshot
 from tillroll.runtime import cached, run_together
 from tillroll.sources.tables import Mark
 
 _BATCHES = "batches"
+Parts = dict[str, list[dict]]
 
 
 def publish(
@@ -27,25 +28,55 @@ def publish(
 ) -> int | None:
     """Overwrite the snapshot from the given tables and return its version, the highest batch in the run log."""
 
-    def from_invoices() -> dict[str, list[dict]]:
-        with cached(live.condense(invoices)) as condensed:
-            return _fetch(home, snapshot.invoice_sections(condensed))
+    def from_invoices() -> Parts:
+        with cached(live.condense(invoices)) as rows:
+            kpis = live.overview(rows), live.countries(rows), live.customers(rows)
+            return _fetch(home, snapshot.invoice_sections(*kpis))
 
-    sales, others = run_together(
-        home.spark, from_invoices, lambda: _fetch(home, snapshot.other_sections(products, runs, control))
-    )
-    content = snapshot.payload(sales | others, clock.now(offset_minutes))
-    newest = content["version"]
+    def others() -> Parts:
+        return _fetch(home, snapshot.product_sections(products) | snapshot.quality_sections(runs, control))
+
+    sales, rest = run_together(home.spark, from_invoices, others)
+    return _store(home, sales | rest, rest["current"][0]["batch_id"], offset_minutes)
+
+
+def refresh(home: Home, offset_minutes: int = clock.SHOP_OFFSET_MINUTES, version: int | None = None) -> int | None:
+    """Publish a snapshot from the home's KPI totals, which ``totals.update`` keeps. No invoice is read.
+
+    Returns its version, which unless given is the highest batch in the home's run log.
+    """
+    runs = home.quality_runs.latest()
+
+    def from_kpi_totals() -> Parts:
+        sums = home.kpi_totals.stored()
+        kpis = kpi_totals.overview(sums), kpi_totals.countries(sums), kpi_totals.customer_values(sums)
+        parts = _fetch(home, snapshot.invoice_sections(*kpis))
+        described = kpi_totals.customers(sums, [customer["customer_id"] for customer in parts["customers"]])
+        return parts | {"customers": _as_dicts(snapshot.top_customers(described))}
+
+    def others() -> Parts:
+        sections = snapshot.product_sections(totals.products(home))
+        if runs.number:
+            newest = home.quality_runs.read(runs).where(F.col("batch_id") == runs.last_batch)
+            sections |= snapshot.quality_sections(newest, home.quality_control.read())
+        return _fetch(home, sections)
+
+    sales, rest = run_together(home.spark, from_kpi_totals, others)
+    return _store(home, sales | rest, runs.last_batch if version is None else version, offset_minutes)
+
+
+def _store(home: Home, parts: Parts, version: int | None, offset_minutes: int) -> int | None:
+    content = snapshot.payload(parts, clock.now(offset_minutes), version)
     row = home.spark.range(1, numPartitions=1).select(
-        F.lit(newest).cast("bigint").alias("snapshot_version"),
+        F.lit(version).cast("bigint").alias("snapshot_version"),
         F.lit(content["generated_at"]).alias("generated_at"),
         F.lit(json.dumps(content)).alias("payload"),
     )
-    home.snapshot.overwrite(row, None if newest is None else Mark(_BATCHES, newest))
-    return newest
+    home.snapshot.overwrite(row, None if version is None else Mark(_BATCHES, version))
+    return version
 
 
-def _fetch(home: Home, sections: Mapping[str, DataFrame]) -> dict[str, list[dict]]:
+def _fetch(home: Home, sections: Mapping[str, DataFrame]) -> Parts:
     parts = run_together(home.spark, *(partial(_as_dicts, section) for section in sections.values()))
     return dict(zip(sections, parts, strict=True))
 
@@ -55,12 +86,6 @@ def _as_dicts(section: DataFrame) -> list[dict]:
     return [json.loads(text) for (text,) in encoded.collect()]
 
 
-def refresh(home: Home, offset_minutes: int = clock.SHOP_OFFSET_MINUTES) -> int | None:
-    """Publish a snapshot of the home's own gold and quality tables."""
-    runs, control = home.quality_runs.read(), home.quality_control.read()
-    return publish(home, totals.invoices(home), totals.products(home), runs, control, offset_minutes)
-
-
 def payload(home: Home) -> dict | None:
     """What the dashboard shows; None before the first snapshot."""
     row = home.snapshot.read().first()

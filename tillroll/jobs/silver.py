@@ -1,24 +1,33 @@
 """The silver table: one typed, valid row per sales line, in which the latest correction wins.
 
-Every row is filed under its month and day of sale, which become folders as the table grows. A line's time is part
-of its key, so a copy can only match a row of its own day, and a merge into a large table skips the other days.
+Every row is filed under its month of sale. A line's time is part of its key, so a copy can only match a row of its own
+month, and a merge reads no other.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll import schemas
 from tillroll.functions import clock
 from tillroll.jobs.home import Home
-from tillroll.operators import cleaning
-from tillroll.sources.tables import Mark
+from tillroll.operators import changes, cleaning, quality
+from tillroll.rules import ACCURACY_RULES
+from tillroll.runtime import cached
+from tillroll.sources.tables import Mark, retry_on_conflict
 
 _LINE = schemas.names(schemas.LINE)
 
 
-def with_periods(rows: DataFrame, time: str = "invoice_ts") -> DataFrame:
-    """Lines with the month and the day under which they are filed."""
-    return rows.withColumns({"sale_month": clock.month_start(time), "sale_day": F.col(time).cast("date")})
+def with_month(rows: DataFrame) -> DataFrame:
+    """Lines with the month under which they are filed."""
+    return rows.withColumn("sale_month", clock.month_start("invoice_ts"))
+
+
+def filed(rows: DataFrame) -> DataFrame:
+    """Keyed lines with the further columns that silver stores."""
+    return with_month(cleaning.with_merge_key(rows))
 
 
 def lines(home: Home) -> DataFrame:
@@ -27,35 +36,30 @@ def lines(home: Home) -> DataFrame:
 
 
 def feed(home: Home, from_batch: int | None = None) -> DataFrame:
-    """The inserts and the before and after images that upserts have made, from a batch on."""
-    changes = home.silver.history().selectExpr("batch_id", "change_type", *_LINE)
-    return changes.where(F.isnotnull("batch_id") if from_batch is None else F.col("batch_id") >= from_batch)
+    """The inserts, before and after images and deletes from a batch on. Raises ``FeedExpired`` if that is too old."""
+    return home.silver.feed(from_batch).selectExpr("batch_id", "change_type", *_LINE)
 
 
 def adopt(home: Home, stored: DataFrame) -> None:
     """Make lines that were keyed elsewhere the contents of silver.
 
-    Their keys are taken as given. One that is not its line's hash says nothing about the day, so that row is
+    Their keys are taken as given. One that is not its line's hash says nothing about the month, so that row is
     filed under none, where every merge looks.
     """
-    keyed_time = F.when(F.col("line_key") == cleaning.line_key(), F.col("invoice_ts"))
-    rows = stored.selectExpr(*_LINE, "bigint(NULL) AS batch_id").withColumn("keyed_time", keyed_time)
-    home.silver.overwrite(with_periods(rows, "keyed_time").drop("keyed_time"))
+    keyed_month = F.when(F.col("line_key") == cleaning.line_key(), F.col("sale_month"))
+    rows = filed(stored.selectExpr(*_LINE, "bigint(NULL) AS batch_id"))
+    home.silver.overwrite(rows.withColumn("sale_month", keyed_month))
 
 
 def upsert(home: Home, events: DataFrame, mark: Mark | None = None) -> None:
     """Clean bronze rows and upsert the latest copy of each line. The table is created if there is none."""
-    clean = cleaning.sales_lines_to_merge if home.silver.exists() else cleaning.sales_lines
-    home.silver.upsert(with_periods(clean(events)), mark, wanted=_keys(events))
+    home.silver.upsert(filed(cleaning.sales_lines(events)), mark)
 
 
 def upsert_by_batch(home: Home, events: DataFrame, mark: Mark | None = None) -> None:
     """Clean bronze rows and upsert batch after batch, so that the feed shows what each of them changed."""
-    home.silver.upsert_in_steps(with_periods(cleaning.sales_lines(events, per_batch=True)), mark, wanted=_keys(events))
-
-
-def _keys(events: DataFrame) -> DataFrame:
-    return with_periods(cleaning.keyed(cleaning.typed(events)))
+    with cached(filed(cleaning.sales_lines(events, per_batch=True))) as rows:
+        home.silver.upsert_in_steps(rows, mark)
 
 
 def merge_events(home: Home, events: DataFrame, mark: Mark | None = None) -> int:
@@ -75,3 +79,23 @@ def run(home: Home) -> int:
 def quarantine(home: Home, events: DataFrame) -> None:
     """Replace the quarantine table by the events that silver refuses, each with all its reasons."""
     home.quarantine.overwrite(cleaning.rejected(events))
+
+
+@retry_on_conflict
+def purge(home: Home, rules: Sequence[quality.Rule] = ACCURACY_RULES) -> int:
+    """Move the lines that break a rule from silver to its quarantine, and return how many they were.
+
+    The deletes join the newest batch of the feed, from where the totals take them. A line is quarantined first and
+    never twice, so a stopped purge can simply run again.
+    """
+    seen, quarantined = home.silver.latest(), home.purged_lines.latest()
+    current = home.silver.read(seen)
+    broken_rules = F.sort_array(F.collect_list("rule_id")).alias("broken_rules")
+    with cached(quality.failing_rows(current, rules).groupBy(*current.columns).agg(broken_rules)) as failing:
+        count = failing.count()
+        if count:
+            new = failing.join(home.purged_lines.read(quarantined), ["line_key", "invoice_no"], "left_anti")
+            home.purged_lines.write(new.select(*_LINE, "broken_rules"), quarantined)
+            deleted = {"change_type": F.lit(changes.DELETE), "batch_id": F.lit(seen.last_batch or 0).cast("bigint")}
+            home.silver.write(failing.drop("broken_rules").withColumns(deleted), seen)
+    return count

@@ -1,13 +1,18 @@
-"""Writing the star schema and its KPI tables, each as a stored table and as a CSV export."""
+"""Writing the star schema and its KPI tables, each as a stored table and as a CSV export.
+
+Readers need none of this library: a table's current rows are the plain Parquet files in the subfolder
+``table_version=N`` of its path that has the highest N. That folder appears by one rename, complete, and never changes.
+"""
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.jobs.home import Home
 from tillroll.operators import star
 from tillroll.runtime import run_together
-from tillroll.sources import csv_files
+from tillroll.sources import csv_files, files
+from tillroll.sources.tables import VERSION
 
 
 def read(home: Home, name: str) -> DataFrame:
@@ -18,6 +23,11 @@ def read(home: Home, name: str) -> DataFrame:
     return table.read()
 
 
+def current_folder(spark: SparkSession, table_path: str) -> str:
+    """The folder that an outside reader opens, found from a listing of the table's path alone."""
+    return f"{table_path}/{VERSION}={max(files.numbered(spark, table_path, VERSION))}"
+
+
 def read_export(home: Home, name: str) -> DataFrame:
     """The CSV export of one of the tables, with the table's types."""
     return csv_files.read(home.spark, f"{home.exports}/{name}", read(home, name).schema)

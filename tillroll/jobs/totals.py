@@ -1,20 +1,25 @@
-"""Upkeep of the stored per-invoice and per-product totals. Only a rebuild reads silver's lines."""
+"""Upkeep of the totals per invoice and per product, and of the KPI totals. Only a rebuild reads silver's lines."""
 
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll import schemas
 from tillroll.jobs.home import Home
-from tillroll.operators import changes, estimates, gold
+from tillroll.operators import changes, estimates, gold, kpi_totals
 from tillroll.runtime import run_together
 from tillroll.sources.keyed_tables import KeyedTable
-from tillroll.sources.tables import Mark, retry_on_conflict
+from tillroll.sources.tables import VERSION, Mark, retry_on_conflict
 
 DEFAULT_FEED = "feed"
 
 
+class VersionSkipped(ValueError):
+    """A version of a change feed arrives after a later one has been added, too late to be applied in order."""
+
+
 def invoices(home: Home) -> DataFrame:
     return home.invoices.read().selectExpr(*schemas.names(schemas.INVOICE))
 
@@ -25,36 +30,43 @@ def products(home: Home) -> DataFrame:
 
 def adopt_invoices(home: Home, totals: DataFrame, mark: Mark | None = None) -> None:
     """Make totals with one row per invoice the contents of the invoice table."""
-    _adopt(home.invoices, totals, "amount", mark)
+    _adopt(home.invoices, totals, mark)
 
 
 def adopt_products(home: Home, totals: DataFrame, mark: Mark | None = None) -> None:
     """Make totals with one row per product the contents of the product table."""
-    _adopt(home.products, totals, "revenue", mark)
+    _adopt(home.products, totals.withColumn("revenue", F.round("revenue", 2)), mark)
 
 
-def _adopt(table: KeyedTable, totals: DataFrame, amount: str, mark: Mark | None) -> None:
-    table.overwrite(totals.withColumns({amount: F.round(amount, 2), "commit_version": F.expr("bigint(NULL)")}), mark)
+def _adopt(table: KeyedTable, totals: DataFrame, mark: Mark | None) -> None:
+    table.overwrite(totals.withColumn("commit_version", F.expr("bigint(NULL)")), mark)
 
 
 def merge_invoices(home: Home, feed: DataFrame, feed_name: str = DEFAULT_FEED) -> None:
-    """Add whole versions of a change feed to the invoice table. Those up to the last one added are skipped."""
+    """Add whole versions of a change feed to the invoice table. Repeats are passed over, and latecomers refused."""
     _merge(home.invoices, gold.invoice_deltas, feed, feed_name)
 
 
 def merge_products(home: Home, feed: DataFrame, feed_name: str = DEFAULT_FEED) -> None:
-    """Add whole versions of a change feed to the product table. Those up to the last one added are skipped."""
+    """Add whole versions of a change feed to the product table. Repeats are passed over, and latecomers refused."""
     _merge(home.products, gold.product_deltas, feed, feed_name)
 
 
 @retry_on_conflict
 def _merge(table: KeyedTable, deltas: Callable[..., DataFrame], feed: DataFrame, feed_name: str) -> None:
-    seen, version = table.latest(), F.col("commit_version")
-    if feed_name in seen.marks:
-        feed = feed.where(version > seen.marks[feed_name])
-    newest = feed.agg(F.max(version)).first()[0]
-    if newest is not None:
-        table.write(deltas(feed.where(version <= newest), "commit_version"), seen, Mark(feed_name, newest))
+    """The marks hold each run of consecutive versions that has been added: its first in the name, and its last."""
+    seen, prefix = table.latest(), f"{feed_name} from "
+    runs = {int(name.removeprefix(prefix)): last for name, last in seen.marks.items() if name.startswith(prefix)}
+    offered = sorted(feed.agg(F.collect_set("commit_version")).first()[0])
+    new = [version for version in offered if not any(first <= version <= last for first, last in runs.items())]
+    if new and runs and new[0] < max(runs.values()):
+        raise VersionSkipped(f"{table.name} has version {max(runs.values())} of {feed_name} but never got {new[0]}")
+    for version in new:
+        runs[max(runs) if runs and runs[max(runs)] == version - 1 else version] = version
+    if new:
+        marks = seen.marks | {f"{prefix}{first}": last for first, last in runs.items()}
+        added = feed.where(F.col("commit_version").between(new[0], new[-1]))
+        table.write(deltas(added, "commit_version"), replace(seen, marks=marks))
 
 
 def _by_batch(deltas: Callable[..., DataFrame]) -> Callable[[DataFrame], DataFrame]:
@@ -62,8 +74,9 @@ def _by_batch(deltas: Callable[..., DataFrame]) -> Callable[[DataFrame], DataFra
 
 
 def update_invoices(home: Home) -> None:
-    """Add the changes of silver that the invoice table has not seen."""
+    """Add the changes of silver that the invoice table has not seen, and pass them on to the KPI totals."""
     home.invoices.follow(home.silver, _by_batch(gold.invoice_deltas))
+    update_kpis(home)
 
 
 def update_products(home: Home) -> None:
@@ -71,8 +84,30 @@ def update_products(home: Home) -> None:
     home.products.follow(home.silver, _by_batch(gold.product_deltas))
 
 
+@retry_on_conflict
+def update_kpis(home: Home) -> None:
+    """Take the invoices that have changed out of the KPI totals as they were, and put them in as they are now.
+
+    All invoices are summed only at the start, or if their table was overwritten or compacted with changes unseen here.
+    """
+    seen, upstream = home.kpi_totals.latest(), home.invoices.latest()
+    position, reached = seen.marks.get(home.invoices.name, 0), Mark(home.invoices.name, upstream.number)
+    unseen = []
+    for number in home.invoices.writes_after(position, upstream):
+        if position == 0 or number not in upstream.changes:
+            everything = kpi_totals.deltas(home.invoices.read(upstream).withColumn("sign", F.lit(1)))
+            home.kpi_totals.write(everything, seen, reached, whole=True)
+            return
+        unseen.append(number)
+    if unseen:
+        history = home.invoices.stored_for(home.invoices.added(position, upstream), upstream)
+        sides = history.withColumn("sign", F.expr(f"explode(IF({VERSION} < {min(unseen)}, array(-1, 1), array(1)))"))
+        images = gold.fold_invoices(sides, VERSION, "commit_version", per=["sign"])
+        home.kpi_totals.write(kpi_totals.deltas(images), seen, reached)
+
+
 def update(home: Home) -> None:
-    """Bring both tables up to silver."""
+    """Bring both tables and the KPI totals up to silver."""
     run_together(home.spark, lambda: update_invoices(home), lambda: update_products(home))
 
 

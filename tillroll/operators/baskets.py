@@ -7,7 +7,6 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators import membership
 from tillroll.runtime import materialize
 
 
@@ -23,8 +22,8 @@ def frequent_sets(fact: DataFrame, min_support: float = 0.005, min_baskets: int
     all_baskets = items.select("invoice_no").distinct().count()
     threshold = max(min_baskets, math.ceil(Fraction(str(min_support)) * all_baskets), 1)
 
-    popular = items.groupBy("stock_code").count().where(F.col("count") >= threshold)
-    kept = membership.sift(items, popular, ["stock_code"]).candidates
+    popular = materialize(items.groupBy("stock_code").count().where(F.col("count") >= threshold), "popular")
+    kept = items.join(popular, "stock_code", "left_semi")
     gathered = kept.groupBy("invoice_no").agg(F.collect_set("stock_code").alias("items"))
     baskets = materialize(gathered.where("size(items) > 1").select("items"), "baskets")
 
@@ -33,8 +32,8 @@ def frequent_sets(fact: DataFrame, min_support: float = 0.005, min_baskets: int
         sets = baskets.limit(0).withColumn("freq", F.lit(0).cast("bigint"))
     else:
         # FP-Growth takes a share and raises it to a whole count; half a basket less keeps that count exact.
-        miner = FPGrowth(minSupport=(threshold - 0.5) / remaining, numPartitions=spark.sparkContext.defaultParallelism)
-        sets = miner.fit(baskets).freqItemsets
+        share, tasks = (threshold - 0.5) / remaining, int(spark.conf.get("spark.sql.shuffle.partitions"))
+        sets = FPGrowth(minSupport=share, numPartitions=tasks).fit(baskets).freqItemsets
     return sets.where("size(items) > 1").selectExpr(
         "sort_array(items) AS stock_codes",
         "size(items) AS set_size",

@@ -32,6 +32,11 @@ def new_images(feed: DataFrame) -> DataFrame:
     return feed.where(f"change_type IN ('{INSERT}', '{AFTER}')")
 
 
+def old_images(feed: DataFrame) -> DataFrame:
+    """The rows that a feed has taken out of its table."""
+    return feed.where(f"change_type IN ('{DELETE}', '{BEFORE}')")
+
+
 def upsert_feed(
     held: DataFrame, incoming: DataFrame, key: Sequence[str], step: str, only_later: bool = False
 ) -> DataFrame:
@@ -43,7 +48,7 @@ def upsert_feed(
     image = _image(incoming, [*key, step])
     held_step = [f"{step} AS held_step"] if only_later else []
     images = incoming.selectExpr(*key, step, f"{image} AS after").join(
-        never_broadcast(held.selectExpr(*key, *held_step, f"{image} AS before")), list(key), "left"
+        held.selectExpr(*key, *held_step, f"{image} AS before"), list(key), "left"
     )
     return _as_changes(images.where(f"(held_step >= {step}) IS NOT TRUE") if only_later else images, key, step)
 
@@ -57,14 +62,14 @@ def stepwise_feed(held: DataFrame, incoming: DataFrame, key: Sequence[str], step
     images = (
         incoming.selectExpr(*key, step, f"{image} AS after")
         .withColumn("earlier", F.lag("after").over(Window.partitionBy(*key).orderBy(step)))
-        .join(never_broadcast(held.selectExpr(*key, f"{image} AS held")), list(key), "left")
+        .join(held.selectExpr(*key, f"{image} AS held"), list(key), "left")
         .selectExpr(*key, step, "coalesce(earlier, held) AS before", "after")
     )
     return _as_changes(images, key, step)
 
 
 def net_changes(feed: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """A feed of inserts and updates, cut to one change per key that has the effect of all of them.
+    """A feed, cut to at most one change per key that has the effect of all of them.
 
     Each change carries its key's last step, which is the last column of ``order``.
     """
@@ -72,26 +77,23 @@ def net_changes(feed: DataFrame, key: Sequence[str], order: Sequence[str]) -> Da
     image, moment = _image(feed, [*key, step, "change_type"]), f"struct({', '.join(order)}, sign)"
     ends = (
         F.expr(f"max_by({step}, {moment}) AS {step}"),
-        F.expr(f"IF(sum(sign) = 0, min_by({image}, {moment}), NULL) AS before"),
-        F.expr(f"max_by({image}, {moment}) AS after"),
+        F.expr(f"IF(min_by(sign, {moment}) < 0, min_by({image}, {moment}), NULL) AS before"),
+        F.expr(f"IF(max_by(sign, {moment}) > 0, max_by({image}, {moment}), NULL) AS after"),
     )
     return _as_changes(signed(feed).groupBy(*key).agg(*ends), key, step)
 
 
-def never_broadcast(rows: DataFrame) -> DataFrame:
-    """Mark a table that keeps growing. The size of its well-compressed files would let Spark take it for small."""
-    return rows.hint("merge")
-
-
 def _image(rows: DataFrame, without: Sequence[str]) -> str:
     return f"struct({', '.join(name for name in rows.columns if name not in without)})"
 
 
 def _as_changes(images: DataFrame, key: Sequence[str], step: str) -> DataFrame:
-    kinds = f"explode(IF(before IS NULL, array('{INSERT}'), array('{BEFORE}', '{AFTER}'))) AS change_type"
+    kinds = f"""CASE WHEN before IS NULL AND after IS NULL THEN array() WHEN before IS NULL THEN array('{INSERT}')
+        WHEN after IS NULL THEN array('{DELETE}') ELSE array('{BEFORE}', '{AFTER}') END"""
+    image = f"IF(change_type IN ('{INSERT}', '{AFTER}'), after, before) AS image"
     return (
-        images.selectExpr("*", kinds)
-        .selectExpr(step, "change_type", *key, f"IF(change_type = '{BEFORE}', before, after) AS image")
+        images.selectExpr("*", f"explode({kinds}) AS change_type")
+        .selectExpr(step, "change_type", *key, image)
         .selectExpr(step, "change_type", *key, "image.*")
     )
 

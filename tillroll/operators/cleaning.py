@@ -23,6 +23,10 @@ IS_CANCELLED_INVOICE = "startswith(invoice_no, 'C')"
 # A line's identity as a grouping key. Events arrive nearly in time order, so a sort that starts there is cheap.
 IDENTITY_BY_TIME = ("invoice_ts", "invoice_no", "stock_code", "quantity", "unit_price")
 
+# What merges match lines by. Bars in an invoice number or stock code can give two lines the same line_key, and the
+# number of bars in the invoice number then tells them apart.
+MERGE_KEY = ("line_key", "invoice_bars")
+
 _LINE = schemas.names(schemas.LINE)
 
 
@@ -94,6 +98,11 @@ def keyed(rows: DataFrame) -> DataFrame:
     return rows.withColumn("line_key", line_key())
 
 
+def with_merge_key(lines: DataFrame) -> DataFrame:
+    """Keyed lines with both columns of ``MERGE_KEY``."""
+    return lines.withColumn("invoice_bars", F.expr("nvl(length(invoice_no) - length(replace(invoice_no, '|')), 0)"))
+
+
 def distinct_lines(rows: DataFrame, details: Sequence[str] = (), per_batch: bool = False) -> DataFrame:
     """One row per identity among typed rows, nulls being equal, with ``details`` from its latest copy.
 
@@ -110,21 +119,11 @@ def batch_rows(events: DataFrame) -> DataFrame:
 
 
 def sales_lines(events: DataFrame, per_batch: bool = False) -> DataFrame:
-    """The valid lines among events, one per key, each as its latest copy and with that copy's ``batch_id``.
+    """The valid lines among events, one per identity, each as its latest copy and with that copy's ``batch_id``.
 
     With ``per_batch``, a line is kept once for every batch that brought it.
     """
-    # Grouping by the parts of the key's text equals grouping by the key, but shuffles half as much.
-    key = ["invoice_ts", "codes", "quantity", "unit_price", *(["batch_id"] if per_batch else [])]
-    copies = valid(typed(events)).selectExpr("*", "concat_ws('||', invoice_no, stock_code) AS codes")
-    return keyed(_latest_copies(copies, key)).selectExpr(*_LINE, "batch_id")
-
-
-def sales_lines_to_merge(events: DataFrame) -> DataFrame:
-    """The same rows as ``sales_lines``, but shuffled by their key, so that a join on it needs no other shuffle."""
-    return _latest_copies(keyed(valid(typed(events))), ["line_key"]).selectExpr(*_LINE, "batch_id")
-
-
-def _latest_copies(copies: DataFrame, key: Sequence[str]) -> DataFrame:
-    others = [name for name in (*schemas.LINE_IDENTITY, *schemas.LINE_DETAILS, "batch_id") if name not in key]
-    return _with_derived_values(fold(copies, key, latest=others, order=schemas.ARRIVAL_ORDER))
+    key = [*IDENTITY_BY_TIME, *(["batch_id"] if per_batch else [])]
+    others = [name for name in (*schemas.LINE_DETAILS, "batch_id") if name not in key]
+    latest_copies = fold(valid(typed(events)), key, latest=others, order=schemas.ARRIVAL_ORDER)
+    return keyed(_with_derived_values(latest_copies)).selectExpr(*_LINE, "batch_id")

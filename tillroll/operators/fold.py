@@ -22,13 +22,13 @@ def fold(
 ) -> DataFrame:
     """One row per key. Columns that no policy names are dropped.
 
-    ``amounts`` are summed to cents, ``counts`` are summed, ``flags`` are true if they ever were, and ``least``
-    and ``greatest`` keep their extremes. The ``latest`` columns come together, nulls too, from the row that sorts
-    last by ``order``. Every policy is associative, so folded rows can be folded again with new ones, and each
-    task reduces a hot key to one row before the shuffle.
+    ``amounts`` are summed to cents, though a single one stays as it is. ``counts`` are summed, ``flags`` are true if
+    they ever were, and ``least`` and ``greatest`` keep their extremes. The ``latest`` columns come together, nulls
+    too, from the row that sorts last by ``order``. Every policy is associative, so folded rows can be folded again
+    with new ones, and each task reduces a hot key to one row before the shuffle.
     """
     plain = {"sum": counts, "bool_or": flags, "min": least, "max": greatest}
-    aggregates = [money.total(name).alias(name) for name in amounts]
+    aggregates = [F.expr(f"IF(count({name}) = 1, sum({name}), {money.total_sql(name)}) AS {name}") for name in amounts]
     aggregates += [F.expr(f"{function}({name}) AS {name}") for function, names in plain.items() for name in names]
     if not latest:
         return rows.groupBy(*key).agg(*aggregates) if aggregates else rows.selectExpr(*key).distinct()

@@ -1,5 +1,7 @@
 """The additive per-invoice and per-product totals, kept up from signed changes of sales lines."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -53,10 +55,10 @@ def product_deltas(feed: DataFrame, *per: str) -> DataFrame:
     )
 
 
-def fold_invoices(deltas: DataFrame, *order: str) -> DataFrame:
+def fold_invoices(deltas: DataFrame, *order: str, per: Sequence[str] = ()) -> DataFrame:
     """One row per invoice: amounts add up, a cancellation sticks, and the last delta sets the rest."""
-    latest = [*INVOICE_DETAILS, "last_order_date", *order]
-    return fold(deltas, ["invoice_no"], amounts=["amount"], flags=["is_cancellation"], latest=latest, order=order)
+    key, latest = ["invoice_no", *per], [*INVOICE_DETAILS, "last_order_date", *order]
+    return fold(deltas, key, amounts=["amount"], flags=["is_cancellation"], latest=latest, order=order)
 
 
 def fold_products(deltas: DataFrame, *order: str) -> DataFrame:
@@ -70,10 +72,10 @@ def reconcile(stored: DataFrame, events: DataFrame) -> DataFrame:
 
     Both ways start from the same two shuffles by key, which Spark runs once. A key has one row per batch by then.
     """
-    key, columns = ["line_key"], ["line_key", "invoice_no", "stock_code", "line_amount"]
+    key, columns = cleaning.MERGE_KEY, ["line_key", "invoice_no", "stock_code", "line_amount"]
     lines = cleaning.keyed(cleaning.distinct_lines(cleaning.valid(cleaning.typed(events)), per_batch=True))
-    by_batch = lines.select(*columns, "batch_id").repartition(*key)
-    held = stored.select(*columns).where("line_key IS NOT NULL").repartition(*key)
+    by_batch = cleaning.with_merge_key(lines.select(*columns, "batch_id")).repartition(*key)
+    held = cleaning.with_merge_key(stored.select(*columns)).where("line_key IS NOT NULL").repartition(*key)
     feed = changes.stepwise_feed(held, by_batch, key, "batch_id")
     return compare(stored, feed, changes.upsert(held, keep_latest(by_batch, key, ["batch_id"]), key))
 

@@ -65,11 +65,11 @@ CHECKS = {
 }
 
 
-def load_rules(table: DataFrame) -> list[Rule]:
-    """The rules of a configuration table. They become expressions of one plan, so their number is limited."""
-    rows = table.take(MAX_RULES + 1)
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"more than {MAX_RULES} rules; split them into several runs")
+def load_rules(table: DataFrame, max_rules: int = MAX_RULES) -> list[Rule]:
+    """The rules of a configuration table. They become expressions of one plan, so too many are an error."""
+    rows = table.take(max_rules + 1)
+    if len(rows) > max_rules:
+        raise ValueError(f"more than {max_rules} rules; split them into several runs or raise the limit")
     return [
         Rule(
             row.check_name,

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions import money
-from tillroll.operators.changes import never_broadcast
 from tillroll.operators.gold import signed_lines
 
 
@@ -38,7 +37,7 @@ def with_order_moves(deltas: DataFrame, held: DataFrame) -> DataFrame:
     """
     before = held.selectExpr("invoice_no AS held_invoice", "country AS held_country", "lines AS held_lines")
     is_same = F.expr("invoice_no = held_invoice AND country <=> held_country")
-    return deltas.join(never_broadcast(before), is_same, "left").selectExpr(
+    return deltas.join(before, is_same, "left").selectExpr(
         *deltas.columns, "bigint(nvl(held_lines, 0) + lines > 0) - bigint(nvl(held_lines, 0) > 0) AS orders"
     )
 
@@ -49,7 +48,7 @@ def opening_customers(invoices: DataFrame) -> DataFrame:
         invoices.where("customer_id IS NOT NULL")
         .groupBy("customer_id")
         .agg(money.total_cents("amount").alias("opening_cents"))
-        .selectExpr("*", "0D AS change_cents", "bigint(NULL) AS last_version")
+        .selectExpr("*", "0D AS change_cents", "0L AS feed_rows", "bigint(NULL) AS last_version")
     )
 
 
@@ -58,7 +57,11 @@ def customer_deltas(feed: DataFrame) -> DataFrame:
     return (
         signed_lines(feed.where("customer_id IS NOT NULL"))
         .groupBy("customer_id")
-        .agg(money.total_cents("signed_amount").alias("change_cents"), F.max("commit_version").alias("last_version"))
+        .agg(
+            money.total_cents("signed_amount").alias("change_cents"),
+            F.count("*").alias("feed_rows"),
+            F.max("commit_version").alias("last_version"),
+        )
         .selectExpr("*", "0D AS opening_cents")
     )
 
@@ -89,7 +92,7 @@ def with_new_orders(deltas: DataFrame, held: DataFrame) -> DataFrame:
     first_batch = F.min("batch_id").over(Window.partitionBy("invoice_no"))
     return (
         deltas.withColumn("first_batch", first_batch)
-        .join(never_broadcast(held.selectExpr("invoice_no", "true AS is_held")), "invoice_no", "left")
+        .join(held.selectExpr("invoice_no", "true AS is_held"), "invoice_no", "left")
         .selectExpr(*deltas.columns, "bigint(is_held IS NULL AND batch_id = first_batch) AS orders")
     )
 

@@ -16,6 +16,7 @@ TOP_COUNTRIES = 12
 TOP_PRODUCTS = 10
 TOP_CUSTOMERS = 10
 
+ENTRY = ("section", "rank", "label", "amount", "tally")
 SCHEMA = "snapshot_version bigint, generated_at string, payload string"
 PAYLOAD = f"""
     version bigint,
@@ -32,29 +33,43 @@ PAYLOAD = f"""
 """
 
 
-def invoice_sections(invoices: DataFrame) -> dict[str, DataFrame]:
-    """The parts of the payload that come from the per-invoice totals."""
-    customer_label = F.expr("string(customer_id)")
+def invoice_sections(overview: DataFrame, countries: DataFrame, customers: DataFrame) -> dict[str, DataFrame]:
+    """The parts of the payload that describe invoices, from the live KPIs of those names."""
     return {
-        "overview": live.overview(invoices).fillna({"revenue_per_customer": 0.0}),
-        "country": ranking.best(live.countries(invoices), TOP_COUNTRIES, "revenue", "country"),
-        "customers": ranking.best(live.customers(invoices), TOP_CUSTOMERS, "lifetime_value", customer_label),
+        "overview": overview.fillna({"revenue_per_customer": 0.0}),
+        "country": ranking.best(countries, TOP_COUNTRIES, "revenue", "country"),
+        "customers": top_customers(customers),
     }
 
 
-def other_sections(products: DataFrame, runs: DataFrame, control: DataFrame) -> dict[str, DataFrame]:
-    """The parts that come from the per-product totals, the quality run log and the control table."""
+def top_customers(customers: DataFrame) -> DataFrame:
+    return ranking.best(customers, TOP_CUSTOMERS, "lifetime_value", F.expr("string(customer_id)"))
+
+
+def product_sections(products: DataFrame) -> dict[str, DataFrame]:
+    """The part that comes from the per-product totals."""
+    return {"top_products": ranking.best(live.products(products), TOP_PRODUCTS, "revenue", "stock_code")}
+
+
+def quality_sections(runs: DataFrame, control: DataFrame) -> dict[str, DataFrame]:
+    """The parts that come from the quality run log, of which the newest batch is enough, and the control table."""
     return {
-        "top_products": ranking.best(live.products(products), TOP_PRODUCTS, "revenue", "stock_code"),
         "current": quality.report(quality_log.newest_batch(runs), F.max("batch_id").alias("batch_id")),
         "overall": quality_log.overall(control),
     }
 
 
-def payload(parts: Mapping[str, list[dict]], now: datetime) -> dict:
-    """The rows of all sections, laid out as the dashboard expects them. The newest batch is the version."""
-    current = dict(parts["current"][0])
-    version = current.pop("batch_id")
+def payload(parts: Mapping[str, list[dict]], now: datetime, version: int | None) -> dict:
+    """The rows of all sections, laid out as the dashboard expects them. Without quality sections, that part is null."""
+    data_quality = None
+    if "current" in parts:
+        current = dict(parts["current"][0])
+        data_quality = {
+            "batch_id": current.pop("batch_id"),
+            "generated_at": f"{now:%Y-%m-%d %H:%M:%S}",
+            "current": current,
+            "overall": parts["overall"][0],
+        }
     return {
         "version": version,
         "generated_at": now.isoformat(timespec="seconds"),
@@ -62,17 +77,15 @@ def payload(parts: Mapping[str, list[dict]], now: datetime) -> dict:
         "country": parts["country"],
         "top_products": parts["top_products"],
         "customers": parts["customers"],
-        "data_quality": {
-            "batch_id": version,
-            "generated_at": f"{now:%Y-%m-%d %H:%M:%S}",
-            "current": current,
-            "overall": parts["overall"][0],
-        },
+        "data_quality": data_quality,
     }
 
 
-def entries(snapshot: DataFrame) -> DataFrame:
-    """A snapshot's payload as plain rows: ``section``, ``rank``, ``label``, ``amount`` and ``tally``."""
+def entries(snapshot: DataFrame, per_customer: bool = False) -> DataFrame:
+    """Snapshots' payloads as plain rows: ``section``, ``rank``, ``label``, ``amount`` and ``tally``.
+
+    With ``per_customer``, one more section holds the revenue per customer and the number of customers.
+    """
     sections = {
         "overview": ("array(overview)", "NULL", "e.total_revenue", "e.total_orders"),
         "country": ("country", "e.country", "e.revenue", "e.orders"),
@@ -81,6 +94,8 @@ def entries(snapshot: DataFrame) -> DataFrame:
         "current": ("data_quality.current.rules", "e.rule_id", "e.passed_percent", "e.rows_failed"),
         "overall": ("data_quality.overall.rules", "e.rule_id", "e.passed_percent", "e.rows_failed"),
     }
+    if per_customer:
+        sections["per_customer"] = ("array(overview)", "NULL", "e.revenue_per_customer", "e.unique_customers")
     ordered_lists = ", ".join(
         f"'{name}', sort_array(transform({source}, "
         f"e -> struct(-{amount} AS descending, string({label}) AS label, {amount} AS amount, {tally} AS tally)))"

@@ -113,7 +113,7 @@ def batch_medallion_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-_CSV_COLUMNS = ", ".join(f"fields[list_position(header, '{name}')] AS {name.lower()}" for name in sql.EVENT_MEMBERS)
+_CSV_COLUMNS = ", ".join(f"fields[list_position(header, '{name}')] AS {name.lower()}" for name in schemas.EVENT_FIELDS)
 CSV_EVENTS_SQL = f"""
     WITH split AS (
         SELECT *, list_transform(

@@ -22,8 +22,7 @@ INVOICE_OVERVIEW_SQL = f"""
 
 def live_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five headline KPIs without cancelled invoices, also offered as the view ``kpi_overview``."""
-    analyst.offer({"kpi_overview": live.overview(load(spark, data_dir, "invoice_state"))})
-    return analyst.ask(spark, "overview")
+    return analyst.ask(spark, "overview", {"kpi_overview": live.overview(load(spark, data_dir, "invoice_state"))})
 
 
 INVOICE_COUNTRIES_SQL = f"""
@@ -34,8 +33,7 @@ INVOICE_COUNTRIES_SQL = f"""
 
 def live_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue and invoices by country, also offered as the view ``kpi_country``."""
-    analyst.offer({"kpi_country": live.countries(load(spark, data_dir, "invoice_state"))})
-    return analyst.ask(spark, "countries")
+    return analyst.ask(spark, "countries", {"kpi_country": live.countries(load(spark, data_dir, "invoice_state"))})
 
 
 INVOICE_CUSTOMERS_SQL = f"""

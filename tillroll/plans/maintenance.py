@@ -10,7 +10,6 @@ from tillroll.jobs import maintenance
 from tillroll.operators import changes
 from tillroll.plans import shared_sql as sql
 from tillroll.runtime import run_together, scratch_folder
-from tillroll.sources import datasets, files
 from tillroll.sources.datasets import load
 from tillroll.sources.tables import Table
 
@@ -20,7 +19,7 @@ _MERGED_TABLES = {
     "invoice_state": ("invoice_no", "amount"),
     "product_state": ("stock_code", "revenue"),
 }
-_SHUFFLED_FILE_BYTES = 32 * 2**20
+_SHUFFLED_FILE_ROWS = maintenance.ROWS_PER_FILE // 8
 
 COMPACTED_TABLES_SQL = " UNION ALL ".join(
     f"""SELECT '{name}' AS table_name, count(*) AS row_count, min({key}) AS min_key, max({key}) AS max_key,
@@ -35,7 +34,7 @@ def table_compaction_job(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "compaction")
     tables = [Table(spark, f"{folder}/{name}", key=[key]) for name, (key, _) in _MERGED_TABLES.items()]
     files_before = run_together(spark, *(partial(_store_hashed, table, data_dir) for table in tables))
-    maintenance.maintain(tables, whole=tables)
+    maintenance.maintain(tables, whole=True)
     reports = (
         _compaction_report(table, load(spark, data_dir, table.name), count)
         for table, count in zip(tables, files_before, strict=True)
@@ -45,9 +44,8 @@ def table_compaction_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _store_hashed(table: Table, data_dir: str) -> int:
     """Store a dataset as a shuffle by key leaves it, in small files that each span all keys, and count them."""
-    size = files.size(table.spark, datasets.path(data_dir, table.name))
-    tasks = max(table.spark.sparkContext.defaultParallelism, 2 + size // _SHUFFLED_FILE_BYTES)
-    table.overwrite(load(table.spark, data_dir, table.name).repartition(tasks, *table.key))
+    rows = load(table.spark, data_dir, table.name)
+    table.overwrite(rows.repartition(8 + rows.count() // _SHUFFLED_FILE_ROWS, *table.key))
     return maintenance.data_files(table)
 
 

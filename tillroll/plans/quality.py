@@ -116,9 +116,8 @@ FAILED_LINES_SQL = " UNION ALL ".join(
 
 
 def quality_failed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The silver lines behind each failure in the report. Silver's key is unique, so that rule needs no look."""
-    row_rules = [rule for rule in LINE_RULES if rule.check != "unique"]
-    failures = quality.failing_rows(load(spark, data_dir, "stored_lines"), row_rules)
+    """The silver lines behind each failure in the report."""
+    failures = quality.failing_rows(load(spark, data_dir, "stored_lines"), LINE_RULES)
     return failures.select("line_key", "rule_id", "critical", "invoice_no", "line_amount")
 
 

@@ -33,7 +33,7 @@ RULE_TOTALS_SQL = f"""
 def quality_control_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the control table from the earlier batches of the log, add the newest one, and return it."""
     home, runs = Home.scratch(spark), load(spark, data_dir, "quality_runs")
-    for wave in replay.waves(runs, "batch_id"):
+    for wave in replay.waves(runs, "batch_id", fresh=1):
         quality_checks.import_results(home, runs.where(wave))
     return quality_checks.control(home)
 

@@ -3,11 +3,12 @@
 They are written apart from the Spark code and use exact decimals, so that the two can check each other.
 """
 
+from tillroll import schemas
+
 LINE_COLUMNS = """line_key, invoice_no, stock_code, description, quantity, unit_price, line_amount, invoice_ts,
     customer_id, customer_name, country, is_cancellation"""
 IDENTITY = "invoice_no, stock_code, quantity, unit_price, invoice_ts"
 LATEST_FIRST = "batch_id DESC, source_file DESC, line_no DESC"
-EVENT_MEMBERS = "InvoiceNo StockCode Description Quantity InvoiceDate UnitPrice CustomerID CustomerName Country".split()
 
 _SPACE = r"[ \t\n\v\f\r]"
 
@@ -80,7 +81,7 @@ JSON_OBJECT = "CASE WHEN json_valid(body) THEN CASE WHEN json_type(body) = 'OBJE
 BRONZE = f"""
     bronze AS (
         SELECT file_name AS source_file, line_no, 1 AS batch_id, ingested_at,
-            {", ".join(f"event ->> '{member}' AS {member.lower()}" for member in (*EVENT_MEMBERS, "Till"))}
+            {", ".join(f"event ->> '{member}' AS {member.lower()}" for member in (*schemas.EVENT_FIELDS, "Till"))}
         FROM (
             SELECT *, {JSON_OBJECT} AS event, max(landed_at) OVER (PARTITION BY file_name) AS ingested_at
             FROM landing_json

@@ -5,10 +5,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.jobs import analyst, star_schema
+from tillroll.functions import money
+from tillroll.jobs import analyst, silver, star_schema
 from tillroll.jobs.home import Home
 from tillroll.operators import estimates, sales, star
 from tillroll.plans import shared_sql as sql
+from tillroll.plans.silver import MERGED_LINES_SQL
+from tillroll.runtime import materialize
 from tillroll.sources.datasets import load
 
 DIM_CUSTOMER_SQL = """
@@ -120,18 +123,19 @@ def kpi_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.kpi_overview(fact_sales(spark, data_dir))
 
 
+_TABLES_SQL = {
+    "dim_customer": DIM_CUSTOMER_SQL,
+    "dim_product": DIM_PRODUCT_SQL,
+    "dim_date": DIM_DATE_SQL,
+    "fact_sales": FACT_SALES_SQL,
+    "kpi_cltv": LIFETIME_VALUES_SQL,
+    "kpi_country": COUNTRY_REVENUE_SQL,
+    "kpi_top_products": PRODUCT_REVENUE_SQL,
+    "kpi_overview": SALES_OVERVIEW_SQL,
+}
 STAR_ROW_COUNTS_SQL = " UNION ALL ".join(
     f"SELECT '{name}' AS table_name, count(*) AS row_count, count(*) AS csv_rows FROM ({table})"
-    for name, table in {
-        "dim_customer": DIM_CUSTOMER_SQL,
-        "dim_product": DIM_PRODUCT_SQL,
-        "dim_date": DIM_DATE_SQL,
-        "fact_sales": FACT_SALES_SQL,
-        "kpi_cltv": LIFETIME_VALUES_SQL,
-        "kpi_country": COUNTRY_REVENUE_SQL,
-        "kpi_top_products": PRODUCT_REVENUE_SQL,
-        "kpi_overview": SALES_OVERVIEW_SQL,
-    }.items()
+    for name, table in _TABLES_SQL.items()
 )
 
 
@@ -150,6 +154,46 @@ def gold_star_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.union, counts)
 
 
+# The money column of each table that has one.
+_AMOUNTS = {
+    "fact_sales": "line_amount",
+    "kpi_cltv": "lifetime_value",
+    "kpi_country": "revenue",
+    "kpi_top_products": "revenue",
+    "kpi_overview": "total_revenue",
+}
+PUBLISHED_TABLES_SQL = f"WITH merged AS MATERIALIZED ({MERGED_LINES_SQL}) " + " UNION ALL ".join(
+    f"""SELECT {run_no} AS run_no, '{name}' AS table_name, count(*) AS row_count,
+        {sql.money(_AMOUNTS[name]) if name in _AMOUNTS else "NULL"} AS total_amount
+    FROM ({table.replace("stored_lines", lines)})"""
+    for run_no, lines in enumerate(("stored_lines", "merged"), 1)
+    for name, table in _TABLES_SQL.items()
+)
+
+
+def star_publish_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the star schema, merge new sales and publish it again, and show what an outside reader saw each time."""
+    home = Home.scratch(spark)
+    silver.adopt(home, load(spark, data_dir, "stored_lines"))
+    first = _publish_and_look(Home(spark, home.path), 1)
+    silver.upsert(Home(spark, home.path), load(spark, data_dir, "landed_events"))
+    return first.union(_publish_and_look(Home(spark, home.path), 2))
+
+
+def _publish_and_look(home: Home, run_no: int) -> DataFrame:
+    star_schema.run(home, silver.lines(home))
+    figures = (
+        home.spark.read.parquet(star_schema.current_folder(home.spark, home.gold_path(name))).select(
+            F.lit(run_no).alias("run_no"),
+            F.lit(name).alias("table_name"),
+            F.count("*").alias("row_count"),
+            (money.total(_AMOUNTS[name]) if name in _AMOUNTS else F.expr("double(NULL)")).alias("total_amount"),
+        )
+        for name in star.TABLES
+    )
+    return materialize(reduce(DataFrame.union, figures), "published")
+
+
 MONTHLY_REVENUE_SQL = f"""
     SELECT strftime(invoice_ts, '%Y-%m') AS month, {sql.money("line_amount")} AS revenue
     FROM stored_lines WHERE NOT is_cancellation GROUP BY 1 ORDER BY 1

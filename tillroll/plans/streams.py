@@ -1,7 +1,7 @@
 """Queries that replay archived rows through a streaming job and return the table that it leaves.
 
-The job drains the backlog and stops. Then each of the last ``fresh`` deliveries arrives, and the job resumes from
-its checkpoint to take it.
+The deliveries arrive one by one, and for each the job resumes from its checkpoint and runs one trigger. With
+``fresh``, all but that many of the last deliveries come together, as a backlog. No result depends on it.
 """
 
 from pyspark.errors import StreamingQueryException
@@ -13,13 +13,13 @@ from tillroll.jobs import quality_checks, silver, totals
 from tillroll.jobs.home import Home
 from tillroll.operators import quality_log, snapshot
 from tillroll.plans import shared_sql as sql
+from tillroll.plans.changes import INVOICE_DELTAS_SQL, PRODUCT_DELTAS_SQL
 from tillroll.plans.quality import BATCH_SCORES_SQL
 from tillroll.sources import landing
 from tillroll.sources.datasets import load
 from tillroll.streaming import from_changes, from_events, replay
 from tillroll.streaming.job import StreamJob
 from tillroll.streaming.medallion import Medallion
-from tillroll.streaming.replay import FRESH_DELIVERIES
 
 STREAMED_INVOICES_SQL = f"""
     WITH {sql.LANDED}, {sql.feed("(SELECT * FROM lines LIMIT 0)")},
@@ -35,7 +35,7 @@ STREAMED_INVOICES_SQL = f"""
 """
 
 
-def stream_medallion_job(spark: SparkSession, data_dir: str, fresh: int = FRESH_DELIVERIES) -> DataFrame:
+def stream_medallion_job(spark: SparkSession, data_dir: str, fresh: int | None = None) -> DataFrame:
     """Run the main streaming job over the archived events and return its per-invoice totals.
 
     On the way it writes bronze, silver with its change feed, the product totals, the quality tables and the snapshot.
@@ -79,23 +79,31 @@ STREAMED_TABLE_TOTALS_SQL = f"""
 """
 
 
-def stream_medallion_restart(spark: SparkSession, data_dir: str, fresh: int = FRESH_DELIVERIES) -> DataFrame:
-    """A recovery drill: stop the main job inside each fresh delivery, restart it, and total every table it wrote.
+def stream_medallion_restart(spark: SparkSession, data_dir: str, fresh: int | None = None) -> DataFrame:
+    """A recovery drill: stop the main job inside every fourth delivery, restart it, and total every table it wrote.
 
     Each run opens the home anew, so it knows nothing but the checkpoint and the stored tables.
     """
     path = Home.scratch(spark).path
     for wave, events in enumerate(replay.streams(spark, data_dir, "landed_events", fresh)):
-        if wave > 0:
-            try:
-                _StopsBeforeGold(Home(spark, path)).drain(events)
-            except StreamingQueryException as stop:
-                if _PlannedStop.__name__ not in str(stop):
-                    raise
+        if wave % 4 == 0:
+            _stop_before_gold(Home(spark, path), events)
         Medallion(Home(spark, path)).drain(events)
     return _table_totals(Home(spark, path))
 
 
+def _stop_before_gold(home: Home, events: DataFrame) -> None:
+    """Run into the planned stop. Only a stream without any event may end without it."""
+    try:
+        _StopsBeforeGold(home).drain(events)
+    except StreamingQueryException as stop:
+        if _PlannedStop.__name__ not in str(stop):
+            raise
+    else:
+        if home.bronze.exists():
+            raise RuntimeError("the drill did not stop between silver and gold")
+
+
 def _table_totals(home: Home) -> DataFrame:
     rows = F.count("*")
     figures = [
@@ -114,13 +122,13 @@ def _table_totals(home: Home) -> DataFrame:
     return home.spark.range(1, numPartitions=1).withColumns(parts).select(*(f"{part}.*" for part in parts))
 
 
-def _replay(job: StreamJob, data_dir: str, fresh: int, dataset: str = "landed_events") -> DataFrame:
+def _replay(job: StreamJob, data_dir: str, fresh: int | None, dataset: str = "landed_events") -> DataFrame:
     for stream in replay.streams(job.home.spark, data_dir, dataset, fresh):
         job.drain(stream)
     return job.result()
 
 
-def stream_silver_upsert(spark: SparkSession, data_dir: str, fresh: int = FRESH_DELIVERIES) -> DataFrame:
+def stream_silver_upsert(spark: SparkSession, data_dir: str, fresh: int | None = None) -> DataFrame:
     """Silver, kept from a stream of events: each line once, as its latest copy, however late that arrives."""
     return _replay(from_events.SilverUpsert(Home.scratch(spark)), data_dir, fresh)
 
@@ -131,7 +139,7 @@ PRODUCT_SUMS_SQL = f"""
 """
 
 
-def stream_gold_product(spark: SparkSession, data_dir: str, fresh: int = FRESH_DELIVERIES) -> DataFrame:
+def stream_gold_product(spark: SparkSession, data_dir: str, fresh: int | None = None) -> DataFrame:
     """Each product's revenue and units, kept current from a stream of events."""
     return _replay(from_events.ProductTotals(Home.scratch(spark)), data_dir, fresh)
 
@@ -145,7 +153,7 @@ STREAMED_RULE_TOTALS_SQL = f"""
 """
 
 
-def stream_quality_control(spark: SparkSession, data_dir: str, fresh: int = FRESH_DELIVERIES) -> DataFrame:
+def stream_quality_control(spark: SparkSession, data_dir: str, fresh: int | None = None) -> DataFrame:
     """Every rule's cumulative pass rate over a stream of events. Broken rules are recorded and never stop it."""
     return _replay(from_events.QualityControl(Home.scratch(spark)), data_dir, fresh).drop("updated_ts")
 
@@ -163,7 +171,7 @@ HEADLINE_HISTORY_SQL = f"""
 """
 
 
-def stream_dashboard_history(spark: SparkSession, data_dir: str, fresh: int = FRESH_DELIVERIES) -> DataFrame:
+def stream_dashboard_history(spark: SparkSession, data_dir: str, fresh: int | None = None) -> DataFrame:
     """The headline KPIs as the dashboard showed them after each batch."""
     return _replay(from_events.DashboardHistory(Home.scratch(spark)), data_dir, fresh)
 
@@ -175,7 +183,7 @@ COUNTRY_TOTALS_SQL = f"""
 """
 
 
-def stream_country_rollup(spark: SparkSession, data_dir: str, fresh: int = FRESH_DELIVERIES) -> DataFrame:
+def stream_country_rollup(spark: SparkSession, data_dir: str, fresh: int | None = None) -> DataFrame:
     """Lines, revenue and orders by country, following corrections of a line's country."""
     return _replay(from_events.CountryRollup(Home.scratch(spark)), data_dir, fresh)
 
@@ -188,7 +196,7 @@ DAILY_SALES_SQL = f"""
 """
 
 
-def stream_daily_revenue(spark: SparkSession, data_dir: str, fresh: int = FRESH_DELIVERIES) -> DataFrame:
+def stream_daily_revenue(spark: SparkSession, data_dir: str, fresh: int | None = None) -> DataFrame:
     """Sales by invoice day, with past days revised when late lines arrive."""
     return _replay(from_events.DailyRevenue(Home.scratch(spark)), data_dir, fresh)
 
@@ -201,7 +209,7 @@ EXACT_COUNTRY_REACH_SQL = f"""
 """
 
 
-def stream_approx_customers(spark: SparkSession, data_dir: str, fresh: int = FRESH_DELIVERIES) -> DataFrame:
+def stream_approx_customers(spark: SparkSession, data_dir: str, fresh: int | None = None) -> DataFrame:
     """Estimated distinct customers and invoices by country over a stream of events."""
     return _replay(from_events.CountryReach(Home.scratch(spark)), data_dir, fresh)
 
@@ -219,7 +227,7 @@ CUSTOMER_VALUES_SQL = f"""
 """
 
 
-def stream_customer_rollup(spark: SparkSession, data_dir: str, fresh: int = FRESH_DELIVERIES) -> DataFrame:
+def stream_customer_rollup(spark: SparkSession, data_dir: str, fresh: int | None = None) -> DataFrame:
     """Each customer's lifetime value, from the per-invoice totals and a streamed change feed."""
     job = from_changes.CustomerRollup(Home.scratch(spark))
     job.open(load(spark, data_dir, "invoice_state"))
@@ -234,6 +242,43 @@ SURVIVING_LINES_SQL = f"""
 """
 
 
-def stream_change_replica(spark: SparkSession, data_dir: str, fresh: int = FRESH_DELIVERIES) -> DataFrame:
+def stream_change_replica(spark: SparkSession, data_dir: str, fresh: int | None = None) -> DataFrame:
     """A copy of the changed lines, kept current from a streamed change feed with deletes."""
     return _replay(from_changes.Replica(Home.scratch(spark)), data_dir, fresh, "line_changes")
+
+
+VERSION_SNAPSHOTS_SQL = f"""
+    WITH invoice_moves AS (SELECT * FROM invoice_state UNION ALL BY NAME ({INVOICE_DELTAS_SQL})),
+    product_moves AS (SELECT * FROM product_state UNION ALL BY NAME ({PRODUCT_DELTAS_SQL})),
+    versions AS (SELECT DISTINCT commit_version AS shown FROM invoice_moves WHERE commit_version IS NOT NULL),
+    invoices AS (
+        SELECT shown, country, customer_id, bool_or(is_cancellation) OVER invoice AS cancelled,
+            sum(amount::DECIMAL(30, 8)) OVER invoice AS net
+        FROM versions JOIN invoice_moves ON coalesce(commit_version <= shown, true)
+        WINDOW invoice AS (PARTITION BY shown, invoice_no)
+        QUALIFY row_number() OVER (PARTITION BY shown, invoice_no ORDER BY commit_version DESC NULLS LAST) = 1
+    ),
+    entries (snapshot_version, section, label, amount, tally) AS (
+        SELECT shown, 'overview', NULL, {sql.money("net", "NOT cancelled")}, count(*) FILTER (NOT cancelled)
+            FROM invoices GROUP BY shown
+        UNION ALL SELECT shown, 'per_customer', NULL,
+                {sql.quotient(sql.exact_sum("net", "NOT cancelled"), "count(DISTINCT customer_id)")},
+                count(DISTINCT customer_id)
+            FROM invoices GROUP BY shown
+        UNION ALL SELECT shown, 'country', country, {sql.money("net")}, count(*) FROM invoices GROUP BY shown, country
+        UNION ALL SELECT shown, 'customers', customer_id::VARCHAR, {sql.money("net")}, count(*)
+            FROM invoices WHERE customer_id IS NOT NULL GROUP BY shown, customer_id
+        UNION ALL SELECT shown, 'top_products', stock_code, {sql.money("revenue")}, sum(units)::BIGINT
+            FROM versions JOIN product_moves ON coalesce(commit_version <= shown, true) GROUP BY shown, stock_code
+    )
+    SELECT *, (row_number() OVER ranking)::INTEGER AS rank FROM entries
+    WINDOW ranking AS (PARTITION BY snapshot_version, section ORDER BY amount DESC, label NULLS FIRST)
+    QUALIFY rank <= CASE section WHEN 'country' THEN 12 ELSE 10 END
+"""
+
+
+def rollup_snapshot_job(spark: SparkSession, data_dir: str, fresh: int | None = None) -> DataFrame:
+    """What the dashboard showed after each version of a change feed, served from totals that follow the changes."""
+    job = from_changes.LiveDashboard(Home.scratch(spark))
+    job.open(load(spark, data_dir, "invoice_state"), load(spark, data_dir, "product_state"))
+    return _replay(job, data_dir, fresh, "line_changes").select("snapshot_version", *snapshot.ENTRY)

@@ -29,6 +29,8 @@ LINE_RULES = (
     Rule("unique", "line_key", "uniqueness"),
 )
 
+ACCURACY_RULES = tuple(rule for rule in LINE_RULES if rule.dimension == "accuracy")
+
 # Rules for the web shop's event log.
 WEB_EVENT_RULES = (
     Rule("not_null", "user_id", "completeness", critical=True),

@@ -32,7 +32,6 @@ LINE = (
     "unit_price double, line_amount double, invoice_ts timestamp_ntz, customer_id bigint, "
     "customer_name string, country string, is_cancellation boolean"
 )
-PERIODS = "sale_month date, sale_day date"
 LINE_CHANGE = f"{LINE}, change_type string, commit_version bigint, commit_ts timestamp_ntz"
 INVOICE = (
     "invoice_no string, country string, customer_id bigint, customer_name string, "

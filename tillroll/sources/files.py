@@ -28,10 +28,10 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return f",{listing[1:-1]}".split(f",{system.makeQualified(location).toString()}/")[1:]
 
 
-def size(spark: SparkSession, folder: str) -> int:
-    """The bytes stored in and below a folder."""
-    system, location = _resolve(spark, folder)
-    return system.getContentSummary(location).getLength()
+def numbered(spark: SparkSession, folder: str, prefix: str) -> list[int]:
+    """The numbers N of a folder's children that are named ``prefix=N``, highest first."""
+    names = (name.partition("=") for name in children(spark, folder))
+    return sorted((int(number) for start, _, number in names if start == prefix), reverse=True)
 
 
 def make(spark: SparkSession, folder: str) -> None:

@@ -2,37 +2,34 @@
 
 Late corrections reach back over years. Rewriting every partition they touch would rewrite most of a table at
 each batch. Instead the new rows are appended and combined with the old ones when the table is read, until a
-compaction writes the combined rows out.
+compaction writes the combined rows out. The plans are the same at every size, and Spark chooses the joins.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import replace
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import changes, membership
+from tillroll.operators import changes
 from tillroll.operators.fold import keep_latest
+from tillroll.runtime import cached
 from tillroll.sources.tables import VERSION, Mark, Table, Version, retry_on_conflict
 
-# Sifting out the rows of some keys pays only if the table is not small, and is larger than they are by far.
-SMALL_TABLE_BYTES = 2**20
-STORED_BYTES_PER_WANTED_KEY = 32
-# Likewise, a read sifts only if at least this share of the table is in its oldest folder.
-SETTLED_SHARE = 0.75
-# The sizes from which a first and a second level of partitions no longer give tiny files.
-PARTITION_FROM_BYTES = (128 * 2**20, 16 * 2**30)
-# Updated keys are counted before they are broadcast. More than this are shuffled.
-MAX_BROADCAST_KEYS = 500_000
+_EXPIRED_FOLDER = "expired folder"
+_EXPIRED_BATCH = "expired batch"
+
+
+class FeedExpired(LookupError):
+    """A reader asked for changes that are older than the retention period."""
 
 
 class KeyedTable(Table):
     """A table to which deltas are appended. ``combine`` reduces the rows of each key to one.
 
     ``combine`` must be associative and keep the table's columns; it may order rows by ``table_version``.
-    Rows given to ``overwrite`` must be combined already.
-
-    ``periods`` are columns with few values, from coarse to fine, such as month and day, in which all rows of a key
-    agree or are null. Lookups filter on them, and a compaction partitions by as many as its size warrants.
+    Rows given to ``overwrite`` must be combined already. In a partition column, all rows of a key agree or are null.
     """
 
     def __init__(
@@ -42,56 +39,48 @@ class KeyedTable(Table):
         schema: str,
         key: Sequence[str],
         combine: Callable[[DataFrame], DataFrame],
-        periods: Sequence[str] = (),
+        partition_by: Sequence[str] = (),
+        counts_batches: bool = False,
     ):
-        super().__init__(spark, path, schema, key)
+        super().__init__(spark, path, schema, key, partition_by, counts_batches)
         self.combine = combine
-        self.periods = list(periods)
-
-    def read(self, version: Version | None = None) -> DataFrame:
-        """One row per key. Of a large compacted table, only the rows of recently changed keys are shuffled."""
-        version = version or self.latest()
-        is_mostly_settled = sum(version.base_bytes[:1]) > max(SMALL_TABLE_BYTES, SETTLED_SHARE * version.size)
-        if version.is_in_one_piece or not is_mostly_settled:
-            return self._combined(self.stored(version), version)
-        newer = self.stored(version, skip_bases=1)
-        changed, settled = membership.sift(self._scan(version.bases[:1], version), newer, self.key)
-        return settled.drop(VERSION).union(self._combined(changed.union(newer), version))
-
-    def lookup(self, wanted: DataFrame, version: Version | None = None) -> DataFrame:
-        """The current rows for the keys in ``wanted``, and perhaps others.
-
-        Of a large table, only the periods of the wanted rows are read, and only likely matches leave the scan.
-        """
-        version = version or self.latest()
-        rows = self.stored(version)
-        if version.size > SMALL_TABLE_BYTES and version.size > STORED_BYTES_PER_WANTED_KEY * wanted.count():
-            if periods := self._partitions_for(version.size):
-                for column, values in zip(periods, wanted.agg(*map(F.collect_set, periods)).first(), strict=True):
-                    rows = rows.where(F.col(column).isin(values) | F.isnull(column))
-            rows = membership.sift(rows, wanted, self.key).candidates
-        return self._combined(rows, version)
-
-    def _partitions_for(self, size: int) -> list[str]:
-        return [column for column, least in zip(self.periods, PARTITION_FROM_BYTES, strict=False) if size >= least]
-
-    def _condense(self, newer_rows: DataFrame) -> DataFrame:
-        return self.combine(newer_rows)
-
-    def _combined(self, rows: DataFrame, version: Version) -> DataFrame:
-        combined = rows if version.is_in_one_piece else self.combine(rows)
+
+    def read(self, seen: Version | None = None) -> DataFrame:
+        """One row per key."""
+        seen = seen or self.latest()
+        return self._combined(self.stored(seen), seen)
+
+    def lookup(self, wanted: DataFrame, seen: Version | None = None) -> DataFrame:
+        """The current rows for the keys in ``wanted``."""
+        seen = seen or self.latest()
+        return self._combined(self.stored_for(wanted, seen), seen)
+
+    def stored_for(self, wanted: DataFrame, seen: Version) -> DataFrame:
+        """The stored rows with the keys in ``wanted``. Only the partitions of the wanted rows are read."""
+        rows = self.stored(seen)
+        for column in self.partition_by:
+            rows = rows.where(F.col(column).isin(wanted.agg(F.collect_set(column)).first()[0]) | F.isnull(column))
+        keys = wanted.selectExpr(*(f"{name} AS wanted_{name}" for name in self.key))
+        return rows.join(keys, F.expr(" AND ".join(f"{name} <=> wanted_{name}" for name in self.key)), "left_semi")
+
+    def write(self, rows: DataFrame, seen: Version, mark: Mark | None = None, whole: bool = False) -> None:
+        """As ``Table.write``, but without a small file from every task in every partition."""
+        super().write(rows.hint("rebalance", *self.partition_by) if self.partition_by else rows, seen, mark, whole)
+
+    def _condense(self, deltas: DataFrame) -> DataFrame:
+        return self.combine(deltas)
+
+    def _combined(self, rows: DataFrame, seen: Version) -> DataFrame:
+        combined = self.combine(rows) if seen.changes else rows
         return combined.selectExpr(*(name for name in rows.columns if name != VERSION))
 
 
 class UpsertTable(KeyedTable):
     """A keyed table in which new rows replace old ones and which keeps its change feed. Keys are never null.
 
-    What an upsert appends is its change feed, and the current rows are the images that no later update has taken
-    back. So the table and its feed are one write and cannot disagree. ``step`` is the column that orders the
-    changes within a write.
-
-    Before it merges into a large table, an upsert looks again at the keys that it brings. If those are dear to
-    compute, pass as ``wanted`` any cheaper rows that have the same keys and periods, and perhaps more.
+    What an upsert or a delete appends is its change feed, and the current rows are the images that no later change
+    has taken back. So the table and its feed are one write and cannot disagree. ``step`` is the column that orders
+    the changes within a write.
     """
 
     def __init__(
@@ -101,31 +90,57 @@ class UpsertTable(KeyedTable):
         schema: str,
         key: Sequence[str],
         step: str,
-        periods: Sequence[str] = (),
+        partition_by: Sequence[str] = (),
+        counts_batches: bool = False,
     ):
-        super().__init__(spark, path, f"{schema}, change_type string", key, self._newest_images, periods)
+        with_kind = f"{schema}, change_type string"
+        super().__init__(spark, path, with_kind, key, self._newest_images, partition_by, counts_batches)
         self.step = step
 
-    def read(self, version: Version | None = None) -> DataFrame:
-        """One row per key. At most the rows that were updated since the last compaction are shuffled."""
-        version = version or self.latest()
-        if version.is_in_one_piece:
-            return self.stored(version).drop(VERSION)
-        updates = self.stored(version, skip_bases=1).where(F.col("change_type") == changes.BEFORE)
-        return self._not_taken_back(changes.new_images(self.stored(version)), updates).drop(VERSION)
+    def read(self, seen: Version | None = None) -> DataFrame:
+        """One row per key."""
+        seen = seen or self.latest()
+        moment = f"struct({VERSION}, {self.step})"
+        taken_back = changes.old_images(self._scan(seen.changes, seen)).selectExpr(
+            *(f"{name} AS gone_{name}" for name in self.key), f"{moment} AS gone_at"
+        )
+        is_older = F.expr(" AND ".join([*(f"{name} = gone_{name}" for name in self.key), f"{moment} < gone_at"]))
+        return changes.new_images(self.stored(seen)).join(taken_back, is_older, "left_anti").drop(VERSION)
 
     def count(self) -> int:
-        """The number of current rows. Each before image hides exactly one row, so no key has to be read."""
+        """The number of current rows. Each old image hides exactly one row, so no key has to be read."""
         return changes.signed(self.stored()).agg(F.sum("sign")).first()[0] or 0
 
+    def feed(self, from_batch: int | None = None) -> DataFrame:
+        """The changes of a batch and all later ones, by default all that have not expired. No earlier folder is opened.
+
+        The table must count batches. Raises ``FeedExpired`` rather than leave out changes.
+        """
+        seen = self.latest()
+        expired = seen.marks.get(_EXPIRED_BATCH, -(2**63))
+        first = expired + 1 if from_batch is None else from_batch
+        if first <= expired:
+            raise FeedExpired(f"the changes of {self.name} up to batch {expired} have expired")
+
+        def reaches_first(number: int) -> bool:
+            last_batch = self._version(number).last_batch
+            return last_batch is not None and last_batch >= first
+
+        folders = takewhile(reaches_first, self.writes_after(seen.marks.get(_EXPIRED_FOLDER, 0), seen))
+        return self._scan(list(folders), seen).where(F.col("batch_id") >= first).drop(VERSION)
+
+    def writes_after(self, after: int, seen: Version) -> Iterator[int]:
+        for number in super().writes_after(after, seen):
+            if seen.includes(Mark(_EXPIRED_FOLDER, number)):
+                raise FeedExpired(f"changes of {self.name} have expired unread; rebuild the tables that follow it")
+            yield number
+
     def overwrite(self, rows: DataFrame, mark: Mark | None = None) -> None:
         """Make rows with distinct keys the table's contents."""
         super().overwrite(changes.as_inserts(rows), mark)
 
     @retry_on_conflict
-    def upsert(
-        self, rows: DataFrame, mark: Mark | None = None, wanted: DataFrame | None = None, only_later: bool = False
-    ) -> None:
+    def upsert(self, rows: DataFrame, mark: Mark | None = None, only_later: bool = False) -> None:
         """Replace the rows with known keys and insert the others, or create the table. Keys must be distinct.
 
         With ``only_later``, a row is ignored unless its step comes after that of the row it would replace.
@@ -134,30 +149,31 @@ class UpsertTable(KeyedTable):
         if seen.number == 0:
             self.write(changes.as_inserts(rows), seen, mark, whole=True)
         elif not seen.includes(mark):
-            held = self.lookup(rows if wanted is None else wanted, seen)
-            self.write(changes.upsert_feed(held, rows, self.key, self.step, only_later), seen, mark)
+            with cached(rows):
+                held = self.lookup(rows, seen)
+                self.write(changes.upsert_feed(held, rows, self.key, self.step, only_later), seen, mark)
 
     @retry_on_conflict
-    def upsert_in_steps(self, rows: DataFrame, mark: Mark | None = None, wanted: DataFrame | None = None) -> None:
-        """Upsert step after step in one write, keeping the changes of each. Keys must be distinct within a step."""
+    def upsert_in_steps(self, rows: DataFrame, mark: Mark | None = None) -> None:
+        """Upsert cached rows step after step in one write. Keys must be distinct within a step."""
         seen = self.latest()
         if not seen.includes(mark):
-            held = self.lookup(rows if wanted is None else wanted, seen)
-            self.write(changes.stepwise_feed(held, rows, self.key, self.step), seen, mark)
+            self.write(changes.stepwise_feed(self.lookup(rows, seen), rows, self.key, self.step), seen, mark)
 
-    def _newest_images(self, rows: DataFrame) -> DataFrame:
-        return keep_latest(changes.new_images(rows), self.key, [VERSION, self.step])
+    @retry_on_conflict
+    def expire(self, retain_hours: float) -> list[str]:
+        """Close the changes that are older than the retention period to readers, then free superseded folders."""
+        seen, then = self.latest(), self._aged(retain_hours)
+        if then.last_write > seen.marks.get(_EXPIRED_FOLDER, 0) and then.origin == seen.origin:
+            limits = {_EXPIRED_FOLDER: then.last_write, _EXPIRED_BATCH: then.last_batch}
+            marks = seen.marks | {name: limit for name, limit in limits.items() if limit is not None}
+            self._publish(None, replace(seen, number=seen.number + 1, marks=marks))
+        return super().expire(retain_hours)
 
-    def _condense(self, newer_rows: DataFrame) -> DataFrame:
-        """An update keeps its before image, which goes on hiding the row in the older folders."""
-        return changes.net_changes(newer_rows, self.key, [VERSION, self.step])
+    def _newest_images(self, rows: DataFrame) -> DataFrame:
+        deciding = keep_latest(rows.where(F.col("change_type") != changes.BEFORE), self.key, [VERSION, self.step])
+        return changes.new_images(deciding)
 
-    def _not_taken_back(self, rows: DataFrame, updates: DataFrame) -> DataFrame:
-        """The rows that have no later before image among the updates."""
-        moment = f"struct({VERSION}, {self.step})"
-        taken_back = updates.selectExpr(*(f"{name} AS updated_{name}" for name in self.key), f"{moment} AS updated_at")
-        is_older = F.expr(" AND ".join([*(f"{name} = updated_{name}" for name in self.key), f"{moment} < updated_at"]))
-        if updates.count() <= MAX_BROADCAST_KEYS:
-            return rows.join(F.broadcast(taken_back), is_older, "left_anti")
-        updated, untouched = membership.sift(rows, updates, self.key)
-        return untouched.union(updated.join(changes.never_broadcast(taken_back), is_older, "left_anti"))
+    def _condense(self, feed: DataFrame) -> DataFrame:
+        """An old image stays, as it goes on hiding the row in the base."""
+        return changes.net_changes(feed, self.key, [VERSION, self.step])

@@ -1,17 +1,24 @@
-"""The landing folder, where sales events arrive as JSON-Lines files."""
+"""The landing folder, where sales events arrive as JSON-Lines files.
 
+A file that many tasks wrote may also lie there in parts, in a folder ``file_name=NAME`` as Spark lays it out. One
+reader takes both kinds, side by side.
+"""
+
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from tillroll import schemas
 from tillroll.functions import clock, records
 from tillroll.runtime import listing_by_core
 from tillroll.sources import files
 
+log = logging.getLogger(__name__)
+
 FINISHED_SUFFIX = ".json"
+FILES_PER_TRIGGER = 10_000
 EVENTS_PER_FILE = 1000
 _LINES_PER_PART = 20_000
 # By default, Spark passes over a new file whose modification time is a week behind that of the newest.
@@ -41,33 +48,33 @@ def read_stream(
     spark: SparkSession,
     folder: str,
     members: Sequence[str] = schemas.EVENT_FIELDS,
-    files_per_trigger: int | None = None,
+    files_per_trigger: int = FILES_PER_TRIGGER,
 ) -> DataFrame:
     """The events of the finished files in a landing folder, as a stream in which every member is text.
 
-    With ``files_per_trigger``, a backlog is taken in portions, oldest first, and a stop repeats only one of them.
+    A backlog is taken in portions of ``files_per_trigger``, oldest first, and a stop repeats only one of them.
     """
     files.make(spark, folder)
-    reader = spark.readStream.options(lineSep="\n", maxFileAge=_ANY_AGE)
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    if hidden := hidden_files(spark, folder):
+        log.warning("Spark cannot read these landed files until they are renamed: %s", ", ".join(hidden))
+    reader = spark.readStream.options(lineSep="\n", maxFileAge=_ANY_AGE, maxFilesPerTrigger=files_per_trigger)
     with listing_by_core(spark):
-        lines = _restored_lines(reader, folder) if _is_restored(spark, folder) else _landed_lines(reader, folder)
-    return parse_events(lines, members)
-
-
-def _landed_lines(reader: DataStreamReader, folder: str) -> DataFrame:
-    lines = reader.text(folder, pathGlobFilter=f"*{FINISHED_SUFFIX}")
-    return lines.selectExpr("value AS body", "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name")
+        lines = reader.text(folder, pathGlobFilter=f"{{*{FINISHED_SUFFIX},part-*.txt}}", recursiveFileLookup=True)
+    path = _unescaped(F.col("_metadata.file_path"))
+    whole_name = _unescaped(F.regexp_extract(path, r"/file_name=([^/]*)/[^/]*\z", 1))
+    name = F.when(path.endswith(FINISHED_SUFFIX), F.substring_index(path, "/", -1)).otherwise(whole_name)
+    named = lines.select(F.col("value").alias("body"), name.alias("file_name"))
+    return parse_events(named.where(is_finished("file_name")), members)
 
 
-def _is_restored(spark: SparkSession, folder: str) -> bool:
-    """Whether a landing folder has the layout that ``restore`` writes."""
-    return any(name.startswith("file_name=") for name in files.children(spark, folder))
+def hidden_files(spark: SparkSession, folder: str) -> list[str]:
+    """The finished files that no Spark reader sees, because their names begin with an underscore or a dot."""
+    finished = (name for name in files.children(spark, folder) if name.endswith(FINISHED_SUFFIX))
+    return sorted(name for name in finished if name.startswith(".") or name.startswith("_") and "=" not in name)
 
 
-def _restored_lines(reader: DataStreamReader, folder: str) -> DataFrame:
-    return reader.schema("body string, file_name string").text(folder).where(is_finished("file_name"))
+def _unescaped(path: Column) -> Column:
+    return F.try_url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
 
 
 def with_arrival(events: DataFrame, batch_id: int) -> DataFrame:
@@ -99,7 +106,7 @@ def read_landed(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def restore(lines: DataFrame, folder: str) -> None:
-    """Put archived lines (``file_name``, ``line_no``, ``body``) back into an otherwise unused landing folder.
+    """Put archived lines (``file_name``, ``line_no``, ``body``) back into a landing folder.
 
     Each file becomes a folder of parts, so that many tasks can write a large one and any name is safe.
     """

@@ -13,9 +13,9 @@ import random
 import time
 import uuid
 from bisect import bisect_right
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from dataclasses import asdict, dataclass, field, replace
-from functools import lru_cache, reduce, wraps
+from functools import lru_cache, wraps
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +31,8 @@ MAX_RETRIES = 5
 FIRST_RETRY_SECONDS = 0.25
 # A table that was looked at this recently is only probed for its next folder, not listed again.
 RELIST_AFTER_SECONDS = 300
+FOLDERS_PER_SHELF = 1000
+_SHELF = "shelf"
 _NOTE = "_version.json"
 _DRAFT = "_draft"
 # Hex keys take up most of silver. Snappy cannot shrink them, and zstd halves them even at its fastest level.
@@ -50,36 +52,23 @@ class Mark(NamedTuple):
 
 @dataclass(frozen=True)
 class Version:
-    """The note that each folder carries about the table as that write left it.
-
-    The table is then its ``bases``, which overwrites and compactions wrote, and all folders appended after them.
-    """
+    """The note that each folder carries. The table is then its ``base`` folder and the ``changes`` appended to it."""
 
     schema: dict
     number: int = 0
     origin: int = 0  # The last overwrite.
-    bases: Sequence[int] = ()
-    base_bytes: Sequence[int] = ()
-    appended_bytes: int = 0
+    base: int = 0  # The last overwrite or whole compaction.
+    first_change: int = 1
+    last_write: int = 0  # The last folder that brought new rows, as a compaction does not, and the one before it.
+    write_before: int = 0
     marks: dict[str, int] = field(default_factory=dict)
+    last_batch: int | None = None
+    dropped_partitions: Sequence[int] = ()
     written_at: float = 0.0
 
     @property
-    def appends(self) -> range:
-        return range(max(self.bases, default=0) + 1, self.number + 1)
-
-    @property
-    def size(self) -> int:
-        return sum(self.base_bytes) + self.appended_bytes
-
-    @property
-    def is_in_one_piece(self) -> bool:
-        return len(self.bases) <= 1 and not self.appends
-
-    @property
-    def is_compacted(self) -> bool:
-        """Whether the oldest folder that counts was written by a compaction, and so is sorted."""
-        return bool(self.bases) and self.origin not in self.bases
+    def changes(self) -> range:
+        return range(self.first_change, self.number + 1)
 
     def includes(self, mark: Mark | None) -> bool:
         """Whether the rows that come with a mark are in the table already."""
@@ -106,6 +95,8 @@ class Table:
     """A table that is appended to or overwritten.
 
     ``schema`` is what the table reads as before its first write, and ``key`` is what a compaction sorts it by.
+    With ``counts_batches``, each note holds the highest ``batch_id`` so far. A ``shelved`` table, meant to keep all its
+    folders for ever, files them by the thousand so that no directory grows without end.
     """
 
     def __init__(
@@ -115,12 +106,16 @@ class Table:
         schema: str = "",
         key: Sequence[str] = (),
         partition_by: Sequence[str] = (),
+        counts_batches: bool = False,
+        shelved: bool = False,
     ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.name = self.path.rpartition("/")[2]
         self.key = list(key)
         self.partition_by = list(partition_by)
+        self.counts_batches = counts_batches
+        self.shelved = shelved
         self._unwritten = Version((StructType.fromDDL(schema) if schema else StructType()).jsonValue())
         self._version = lru_cache(maxsize=128)(self._read_note)
         self._last_look = (-math.inf, 0)
@@ -130,7 +125,7 @@ class Table:
         """The newest committed version; number 0 if nothing has been written."""
         looked_at, number = self._last_look
         if time.monotonic() - looked_at > RELIST_AFTER_SECONDS:
-            number = max(self._numbers(), default=0)
+            number = next(self._numbers(), 0)
         while files.exists(self.spark, self._folder(number + 1)):
             number += 1
         self._last_look = (time.monotonic(), number)
@@ -143,31 +138,29 @@ class Table:
         """The last version of ``source`` that this table has taken; 0 if none."""
         return self.latest().marks.get(source.name, 0)
 
-    def read(self, version: Version | None = None) -> DataFrame:
-        """The table's contents, now or as of a version."""
-        return self.stored(version).drop(VERSION)
+    def read(self, seen: Version | None = None) -> DataFrame:
+        """The table's contents. A job that goes on to write passes the version that it will build on."""
+        return self.stored(seen).drop(VERSION)
 
-    def stored(self, version: Version | None = None, skip_bases: int = 0) -> DataFrame:
-        """The rows of all folders that count, each with the ``table_version`` that wrote it."""
-        version = version or self.latest()
-        scans = [self._scan([base], version) for base in version.bases[skip_bases:]]
-        if version.appends or not scans:
-            scans.append(self._scan(version.appends, version))
-        return reduce(DataFrame.union, scans)
+    def stored(self, seen: Version | None = None) -> DataFrame:
+        """The rows of the base and the changes, each with the ``table_version`` that wrote it."""
+        seen = seen or self.latest()
+        return self._scan([seen.base, *seen.changes] if seen.base else seen.changes, seen)
 
-    def added(self, after: int, version: Version | None = None) -> DataFrame:
+    def added(self, after: int, seen: Version) -> DataFrame:
         """The rows that a reader who has seen version ``after`` has not seen yet."""
-        version = version or self.latest()
-        if after == 0 and version.bases:
-            return self.read(version)
-        if after < version.origin:
+        if after == 0 and seen.base:
+            return self.read(seen)
+        if after < seen.origin:
             raise ValueError(f"{self.name} was overwritten after version {after}; rebuild the tables that follow it")
-        return self._new_rows(range(after + 1, version.number + 1), version)
+        return self._scan(list(self.writes_after(after, seen)), seen).drop(VERSION)
 
-    def history(self) -> DataFrame:
-        """The rows as they were written, from the last overwrite on and as far as they have not expired."""
-        version = self.latest()
-        return self._new_rows((n for n in self._numbers() if version.origin <= n <= version.number), version)
+    def writes_after(self, after: int, seen: Version) -> Iterator[int]:
+        """The numbers of the later folders that brought new rows, newest first."""
+        number = seen.last_write
+        while number > after:
+            yield number
+            number = self._version(number).write_before
 
     @retry_on_conflict
     def append(self, rows: DataFrame, mark: Mark | None = None) -> None:
@@ -184,7 +177,7 @@ class Table:
         """Append what ``derive`` makes of the rows added to ``source`` since the last call, exactly once."""
         seen, upstream = self.latest(), source.latest()
         position = seen.marks.get(source.name, 0)
-        if upstream.number > position:
+        if upstream.last_write > position:
             self.write(derive(source.added(position, upstream)), seen, Mark(source.name, upstream.number))
 
     def write(self, rows: DataFrame, seen: Version, mark: Mark | None = None, whole: bool = False) -> None:
@@ -192,22 +185,21 @@ class Table:
         if seen.includes(mark):
             return
         number = seen.number + 1
-        marks = {**seen.marks, mark.source: mark.position} if mark else seen.marks
         if whole:
-            version = Version(rows.schema.jsonValue(), number, origin=number, bases=[number], marks=marks)
+            version = Version(rows.schema.jsonValue(), origin=number, base=number, first_change=number + 1)
         else:
-            version = replace(seen, schema=_widen(seen.schema, rows.schema), number=number, marks=marks)
-        self._publish(rows, version, self.partition_by)
+            version = replace(seen, schema=_widen(seen.schema, rows.schema), write_before=seen.last_write)
+        marks = {**seen.marks, mark.source: mark.position} if mark else seen.marks
+        self._publish(rows, replace(version, number=number, last_write=number, marks=marks))
 
-    def rewrite(self, seen: Version, ranges: int, keep_bases: int = 0) -> None:
-        """Merge all folders but the oldest ``keep_bases`` into one, as sorted ranges of keys. Followers see nothing."""
-        rows = self._condense(self.stored(seen, keep_bases)).drop(VERSION) if keep_bases else self.read(seen)
-        number = seen.number + 1
-        bases, base_bytes = [*seen.bases[:keep_bases], number], seen.base_bytes[:keep_bases]
-        version = replace(seen, number=number, bases=bases, base_bytes=base_bytes, appended_bytes=0)
-        partition_by = self._partitions_for(seen.size - sum(base_bytes))
-        order = [*partition_by, *self.key]
-        self._publish(rows.repartitionByRange(ranges, *order).sortWithinPartitions(*order), version, partition_by)
+    def rewrite(self, seen: Version, rows_per_file: int, whole: bool) -> None:
+        """Merge the changes into one folder of sorted key ranges, or if ``whole`` into a new base with the old one."""
+        number, order = seen.number + 1, list(dict.fromkeys([*self.partition_by, *self.key]))
+        source = self.stored(seen) if whole else self._scan(seen.changes, seen)
+        rows = self.read(seen) if whole else self._condense(source).drop(VERSION)
+        layout = {"base": number, "first_change": number + 1} if whole else {"first_change": number}
+        clustered = rows.repartitionByRange(source.count() // rows_per_file + 1, *order).sortWithinPartitions(*order)
+        self._publish(clustered, replace(seen, number=number, **layout))
 
     def expire(self, retain_hours: float) -> list[str]:
         """Free the folders that have been superseded for longer than the retention period.
@@ -215,30 +207,34 @@ class Table:
         The period must outlast every other reader, follower and writer of the table. Only folders that this object
         wrote are removed. The paths of the other expired ones are returned, for whoever looks after the storage.
         """
-        numbers = sorted(self._numbers())
-        horizon = time.time() - retain_hours * 3600
-        old = numbers[: bisect_right(numbers, horizon, key=lambda number: self._version(number).written_at)]
-        then = self._version(max(old, default=0))
-        superseded = ((n, self._folder(n)) for n in old if n not in then.bases and n not in then.appends)
+        then = self._aged(retain_hours)
+        superseded = ((n, self._folder(n)) for n in self._numbers() if n < then.first_change and n != then.base)
         return self._release(superseded) + self._abandoned_drafts(then.number)
 
-    def drop_partitions(self, column: str, values: Iterable[int]) -> list[str]:
-        """Free the partitions with the given values, under the same rule and with the same result as ``expire``."""
-        dropped = {f"{column}={value}" for value in values}
+    @retry_on_conflict
+    def drop_partitions(self, values: Collection[int]) -> list[str]:
+        """Commit that some values of the partition column are gone, and free their folders as ``expire`` does."""
+        seen, names = self.latest(), {f"{self.partition_by[0]}={value}" for value in values}
+        if not names:
+            return []
+        dropped = sorted({*seen.dropped_partitions, *values})
+        self._publish(None, replace(seen, number=seen.number + 1, dropped_partitions=dropped))
         return self._release(
             (number, f"{self._folder(number)}/{name}")
             for number in self._numbers()
             for name in files.children(self.spark, self._folder(number))
-            if name in dropped
+            if name in names
         )
 
-    def _partitions_for(self, size: int) -> list[str]:
-        """The columns by which a compaction of this many bytes is partitioned."""
-        return self.partition_by
+    def _condense(self, changes: DataFrame) -> DataFrame:
+        """Rows that have the same effect on top of the base, and are perhaps fewer."""
+        return changes
 
-    def _condense(self, newer_rows: DataFrame) -> DataFrame:
-        """Rows that have the same effect on top of the older folders, and are perhaps fewer."""
-        return newer_rows
+    def _aged(self, hours: float) -> Version:
+        """The newest version that is at least that old."""
+        numbers, horizon = [0, *sorted(self._numbers())], time.time() - hours * 3600
+        old_enough = bisect_right(numbers, horizon, lo=1, key=lambda number: self._version(number).written_at)
+        return self._version(numbers[old_enough - 1])
 
     def _release(self, folders: Iterable[tuple[int, str]]) -> list[str]:
         left = []
@@ -255,35 +251,39 @@ class Table:
         return [f"{self.path}/{name}" for name in drafts if int(name.split("-")[1]) <= up_to]
 
     def _folder(self, number: int) -> str:
-        return f"{self.path}/{VERSION}={number}"
+        shelf = f"/{_SHELF}={number // FOLDERS_PER_SHELF}" if self.shelved else ""
+        return f"{self.path}{shelf}/{VERSION}={number}"
 
-    def _numbers(self) -> list[int]:
-        names = (name.partition("=") for name in files.children(self.spark, self.path))
-        return [int(number) for prefix, _, number in names if prefix == VERSION]
+    def _numbers(self) -> Iterator[int]:
+        """The numbers of all folders, newest first."""
+        if not self.shelved:
+            return iter(files.numbered(self.spark, self.path, VERSION))
+        shelves = (f"{self.path}/{_SHELF}={shelf}" for shelf in files.numbered(self.spark, self.path, _SHELF))
+        return (number for shelf in shelves for number in files.numbered(self.spark, shelf, VERSION))
 
     def _read_note(self, number: int) -> Version:
         if number == 0:
             return self._unwritten
         return Version(**json.loads(files.read_text(self.spark, f"{self._folder(number)}/{_NOTE}")))
 
-    def _new_rows(self, numbers: Iterable[int], version: Version) -> DataFrame:
-        writes = [number for number in numbers if number == version.origin or self._version(number).appends]
-        return self._scan(writes, version).drop(VERSION)
-
     def _scan(self, numbers: Sequence[int], version: Version) -> DataFrame:
         schema = StructType.fromJson(version.schema).add(VERSION, LongType()).toNullable()
         if not numbers:
             return self.spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
         reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*map(self._folder, numbers)).to(schema)
+        rows = reader.parquet(*map(self._folder, numbers)).to(schema)
+        dropped = list(version.dropped_partitions)
+        return rows.where(~F.col(self.partition_by[0]).isin(dropped)) if dropped else rows
 
-    def _publish(self, rows: DataFrame, version: Version, partition_by: list[str]) -> None:
+    def _publish(self, rows: DataFrame | None, version: Version) -> None:
+        """Commit a folder with its note. Without rows, only the note changes."""
         name = f"{_DRAFT}-{version.number}-{uuid.uuid4().hex}"
         draft, target = f"{self.path}/{name}", self._folder(version.number)
         try:
-            rows.write.options(**_PARQUET).partitionBy(*partition_by).parquet(draft)
-            note = asdict(_stamped(version, files.size(self.spark, draft)))
-            files.write_text(self.spark, f"{draft}/{_NOTE}", json.dumps(note))
+            if rows is not None:
+                version = self._fill(draft, rows, version)
+            files.write_text(self.spark, f"{draft}/{_NOTE}", json.dumps(asdict(version) | {"written_at": time.time()}))
+            files.make(self.spark, target.rpartition("/")[0])
             renamed = self.latest().number < version.number and files.rename(self.spark, draft, target)
             # A rename onto a folder that has appeared meanwhile does not fail: it moves the draft inside.
             if renamed and files.exists(self.spark, f"{target}/{name}"):
@@ -295,11 +295,15 @@ class Table:
         self._written.add(version.number)
         self._last_look = (time.monotonic(), version.number)
 
-
-def _stamped(version: Version, new_bytes: int) -> Version:
-    if version.appends:
-        return replace(version, appended_bytes=version.appended_bytes + new_bytes, written_at=time.time())
-    return replace(version, base_bytes=[*version.base_bytes, new_bytes], written_at=time.time())
+    def _fill(self, draft: str, rows: DataFrame, version: Version) -> Version:
+        rows.write.options(**_PARQUET).partitionBy(*self.partition_by).parquet(draft)
+        names = files.children(self.spark, draft) if self.counts_batches else []
+        parts = [f"{draft}/{name}" for name in names if not name.startswith(("_", "."))]
+        if not parts:
+            return version
+        batches = self.spark.read.schema("batch_id bigint").parquet(*parts)
+        highest = F.greatest(F.max("batch_id"), F.lit(version.last_batch))
+        return replace(version, last_batch=batches.agg(highest).first()[0])
 
 
 def _widen(stored: dict, incoming: StructType) -> dict:

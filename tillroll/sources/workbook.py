@@ -11,7 +11,6 @@ CONFORMED = (
     "invoiceno string, stockcode string, description string, quantity string, "
     "invoicedate string, unitprice string, customerid string, country string"
 )
-MAX_SHEETS = 64
 
 
 def read_sheet(spark: SparkSession, path: str) -> DataFrame:
@@ -22,10 +21,8 @@ def read_sheet(spark: SparkSession, path: str) -> DataFrame:
 
 
 def split_sheets(rows: DataFrame) -> list[DataFrame]:
-    """The sheets of a workbook that is held as one table. With very many sheets, it stays in one piece."""
-    names = sorted(row.sheet for row in rows.select("sheet").distinct().take(MAX_SHEETS + 1))
-    if not 0 < len(names) <= MAX_SHEETS:
-        return [rows.drop("sheet")]
+    """The sheets of a workbook that is held as one table."""
+    names = sorted(rows.agg(F.collect_set("sheet")).first()[0]) or [""]
     return [rows.where(F.col("sheet") == name).drop("sheet") for name in names]
 
 

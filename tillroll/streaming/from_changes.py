@@ -1,4 +1,4 @@
-"""Streaming jobs on the change feed of a silver table that is kept elsewhere."""
+"""Jobs that follow the change feed of a silver table: a stream from elsewhere, or that of another home."""
 
 from collections.abc import Sequence
 from functools import cached_property, partial
@@ -7,7 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll import schemas
-from tillroll.operators import changes, rollups
+from tillroll.jobs import serving, totals
+from tillroll.jobs.home import Home
+from tillroll.operators import changes, cleaning, rollups, snapshot
+from tillroll.runtime import cached, run_together
 from tillroll.sources.keyed_tables import KeyedTable
 from tillroll.sources.tables import Mark, Table
 from tillroll.streaming.job import StreamJob
@@ -20,8 +23,8 @@ class CustomerRollup(StreamJob):
 
     @cached_property
     def customers(self) -> KeyedTable:
-        schema = "customer_id bigint, opening_cents double, change_cents double, last_version bigint"
-        policies = {"counts": ["opening_cents", "change_cents"], "greatest": ["last_version"]}
+        schema = "customer_id bigint, opening_cents double, change_cents double, feed_rows bigint, last_version bigint"
+        policies = {"counts": ["opening_cents", "change_cents", "feed_rows"], "greatest": ["last_version"]}
         return self.home.rollup("customers", schema, ["customer_id"], **policies)
 
     def open(self, invoices: DataFrame) -> None:
@@ -45,16 +48,92 @@ class Replica(StreamJob):
 
     @cached_property
     def lines(self) -> KeyedTable:
-        schema = f"{schemas.LINE}, commit_version bigint, change_type string"
-        decide = partial(changes.deciding_changes, key=["line_key"])
-        return KeyedTable(self.home.spark, f"{self.home.path}/silver/replica", schema, ["line_key"], decide)
+        path, key = f"{self.home.path}/silver/replica", cleaning.MERGE_KEY
+        schema = f"{schemas.LINE}, commit_version bigint, change_type string, invoice_bars int"
+        return KeyedTable(self.home.spark, path, schema, key, partial(changes.deciding_changes, key=key))
 
     def process(self, batch: DataFrame, mark: Mark) -> None:
-        feed = batch.selectExpr(*schemas.names(schemas.LINE), "commit_version", "change_type")
-        self.lines.append(self.lines.combine(feed), mark)
+        self.lines.append(self.lines.combine(_replica_rows(batch)), mark)
 
     def tables(self) -> Sequence[Table]:
         return [self.lines]
 
     def result(self) -> DataFrame:
-        return self.lines.read().where(F.col("change_type") != changes.DELETE).drop("change_type")
+        return changes.new_images(self.lines.read()).drop("change_type", "invoice_bars")
+
+
+class LiveDashboard(StreamJob):
+    """Keeps both gold tables and the KPI totals, and publishes a snapshot after every version that changes something.
+
+    A version must come in one trigger. Each snapshot is also added to a log, which tells a restart where to go on.
+    """
+
+    name = "live_dashboard"
+
+    @cached_property
+    def log(self) -> Table:
+        return Table(self.home.spark, self.home.gold_path("snapshot_log"), snapshot.SCHEMA, ["snapshot_version"])
+
+    def open(self, invoices: DataFrame, products: DataFrame) -> None:
+        """Start from the given totals, unless the job has been opened before."""
+        if not self.home.invoices.exists():
+            totals.adopt_invoices(self.home, invoices)
+        if not self.home.products.exists():
+            totals.adopt_products(self.home, products)
+        totals.update_kpis(self.home)
+
+    def process(self, batch: DataFrame, mark: Mark) -> None:
+        with cached(changes.signed(batch).drop("sign")) as feed:
+            for version in sorted(feed.agg(F.collect_set("commit_version")).first()[0]):
+                logged = Mark(self.name, version)
+                if not self.log.latest().includes(logged):
+                    self._apply(feed.where(F.col("commit_version") == version))
+                    serving.refresh(self.home, version=version)
+                    self.log.append(self.home.snapshot.read(), logged)
+
+    def tables(self) -> Sequence[Table]:
+        return [self.home.invoices, self.home.products, self.home.kpi_totals, self.home.snapshot, self.log]
+
+    def result(self) -> DataFrame:
+        return snapshot.entries(self.log.read(), per_customer=True)
+
+    def _apply(self, feed: DataFrame) -> None:
+        home = self.home
+        run_together(home.spark, lambda: totals.merge_invoices(home, feed), lambda: totals.merge_products(home, feed))
+        totals.update_kpis(home)
+
+
+class Subscriber:
+    """Keeps a ``Replica`` and a ``CustomerRollup`` in one home from the silver table of another.
+
+    Silver's lines are read once. From then on only its feed is, and each table commits its place in the feed together
+    with its rows, so the subscriber can pause or stop anywhere. A pause beyond the retention raises ``FeedExpired``.
+    """
+
+    def __init__(self, home: Home, publisher: Home):
+        self.silver = publisher.silver
+        self.replica, self.rollup = Replica(home), CustomerRollup(home)
+
+    def catch_up(self) -> None:
+        """Copy silver at the first call, and apply what has changed since at every later one."""
+        copy, customers = self.replica.lines, self.rollup.customers
+        if not copy.exists():
+            seen = self.silver.latest()
+            lines = changes.as_inserts(self.silver.read(seen)).withColumn("commit_version", F.expr("bigint(NULL)"))
+            copy.overwrite(_replica_rows(lines), Mark(self.silver.name, seen.number))
+        if not customers.exists():
+            opening = rollups.opening_customers(copy.read().withColumnRenamed("line_amount", "amount"))
+            customers.overwrite(opening, Mark(self.silver.name, copy.position_in(self.silver)))
+        run_together(
+            copy.spark,
+            lambda: copy.follow(self.silver, lambda feed: copy.combine(_replica_rows(_as_versions(feed)))),
+            lambda: customers.follow(self.silver, lambda feed: rollups.customer_deltas(_as_versions(feed))),
+        )
+
+
+def _as_versions(feed: DataFrame) -> DataFrame:
+    return feed.withColumnRenamed("batch_id", "commit_version")
+
+
+def _replica_rows(feed: DataFrame) -> DataFrame:
+    return cleaning.with_merge_key(feed.selectExpr(*schemas.names(schemas.LINE), "commit_version", "change_type"))

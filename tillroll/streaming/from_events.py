@@ -8,6 +8,7 @@ as it does, so they need a home in which it does not run. The others have tables
 """
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from functools import cached_property
 from typing import ClassVar
@@ -19,6 +20,7 @@ from tillroll.jobs import quality_checks, silver, totals
 from tillroll.operators import cleaning, estimates, gold, rollups
 from tillroll.operators.quality import Rule
 from tillroll.rules import LINE_RULES
+from tillroll.runtime import default_setting
 from tillroll.sources import landing
 from tillroll.sources.keyed_tables import KeyedTable, UpsertTable
 from tillroll.sources.tables import VERSION, Mark, Table
@@ -59,7 +61,7 @@ class LineRollup(StreamJob):
     def process(self, batch: DataFrame, mark: Mark) -> None:
         rows = cleaning.typed(landing.with_arrival(batch, mark.position))
         lines = cleaning.distinct_lines(cleaning.valid(rows), self.details)
-        self.ledger.upsert(silver.with_periods(lines), mark, wanted=silver.with_periods(rows))
+        self.ledger.upsert(silver.with_month(lines), mark)
 
 
 class ProductTotals(LineRollup):
@@ -191,8 +193,15 @@ class QualityControl(StreamJob):
         return quality_checks.control(self.home)
 
 
+@dataclass
 class CountryReach(StreamJob):
-    """Estimates each country's customers and invoices with a streaming aggregate of fixed-size sketches."""
+    """Estimates each country's customers and invoices with a streaming aggregate of fixed-size sketches.
+
+    The state has one row per country, and each of its ``state_partitions`` commits a store at every trigger. A session
+    that sets the number of shuffle partitions itself overrides them.
+    """
+
+    state_partitions: int = 8
 
     name = "country_reach"
     output_mode = "update"
@@ -203,6 +212,9 @@ class CountryReach(StreamJob):
         key, *counts = schemas.names(schema)
         return self.home.rollup("country_reach", schema, [key], latest=counts, order=[VERSION])
 
+    def settings(self) -> AbstractContextManager:
+        return default_setting(self.home.spark, "spark.sql.shuffle.partitions", self.state_partitions)
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         return estimates.country_reach(cleaning.valid(cleaning.typed(stream)))
 

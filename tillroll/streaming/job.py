@@ -2,6 +2,7 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
 from typing import ClassVar
 
@@ -28,11 +29,17 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, every_seconds: float = triggers.EVERY_SECONDS) -> StreamingQuery:
         """Start or resume, and go on until the query is stopped."""
         checkpoint = self.home.checkpoint(self.name)
-        return triggers.start(self.prepare(stream), self._step, checkpoint, every_seconds, self.output_mode)
+        with self.settings():
+            return triggers.start(self.prepare(stream), self._step, checkpoint, every_seconds, self.output_mode)
 
     def drain(self, stream: DataFrame) -> None:
         """Take what has arrived since the last run and stop."""
-        triggers.drain(self.prepare(stream), self._step, self.home.checkpoint(self.name), self.output_mode)
+        with self.settings():
+            triggers.drain(self.prepare(stream), self._step, self.home.checkpoint(self.name), self.output_mode)
+
+    def settings(self) -> AbstractContextManager:
+        """Session settings that hold while the query is started."""
+        return nullcontext()
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The part of the job that Spark runs as a streaming query."""
@@ -52,5 +59,6 @@ class StreamJob(ABC):
 
     def _step(self, batch: DataFrame, mark: Mark) -> None:
         self.process(batch, mark)
-        if maintenance.is_due(mark.position - 1, mark.position, self.maintain_every, self.tables()):
-            maintenance.maintain(self.tables(), self.retain_hours)
+        if maintenance.is_due(mark.position - 1, mark.position, self.maintain_every):
+            with maintenance.never_fatal():
+                maintenance.maintain(self.tables(), self.retain_hours)

@@ -51,8 +51,9 @@ class Medallion:
         ingest.append_bronze(home, events, mark)
         self._follow_bronze()
         shown_before, shown = serving.version(home), serving.refresh(home, self.offset_minutes)
-        if maintenance.is_due(shown_before or 0, shown or 0, self.maintain_every, [home.silver, home.invoices]):
-            maintenance.run(home, self.retain_hours)
+        if maintenance.is_due(shown_before or 0, shown or 0, self.maintain_every):
+            with maintenance.never_fatal():
+                maintenance.run(home, self.retain_hours)
 
     def update_gold(self) -> None:
         totals.update(self.home)
@@ -80,7 +81,7 @@ class Medallion:
             )
 
     def _sales(self, rows: DataFrame, reached: Mark) -> None:
-        self.home.silver.upsert_in_steps(silver.with_periods(cleaning.valid(rows)), reached)
+        self.home.silver.upsert_in_steps(silver.filed(cleaning.valid(rows)), reached)
         self.update_gold()
 
     def _quality(self, rows: DataFrame, reached: Mark) -> None:

@@ -1,4 +1,4 @@
-"""Feeding an archive to a streaming job as a new deployment meets it: first the backlog, then fresh deliveries."""
+"""Feeding an archive to a streaming job, one delivery after another."""
 
 from collections.abc import Iterator
 
@@ -8,24 +8,25 @@ from pyspark.sql import functions as F
 from tillroll.runtime import temporary_folder
 from tillroll.sources import datasets
 
-# How many of an archive's last deliveries get a trigger of their own. No result depends on it.
-FRESH_DELIVERIES = 1
-
 # The column that numbers the deliveries of each dataset that can be replayed.
 DELIVERY = {"landed_events": "batch_id", "line_changes": "commit_version"}
 
 
-def waves(rows: DataFrame, delivery: str, fresh: int = FRESH_DELIVERIES) -> list[Column]:
-    """Filters that cut rows into a backlog and, one by one in ascending order, the last ``fresh`` deliveries."""
-    numbers = sorted(number for (number,) in rows.select(delivery).distinct().orderBy(F.desc(delivery)).take(fresh))
-    backlog = F.col(delivery) < numbers[0] if numbers else F.lit(True)
-    return [backlog, *(F.col(delivery) == number for number in numbers)]
+def waves(rows: DataFrame, delivery: str, fresh: int | None = None) -> list[Column]:
+    """Filters that cut rows into their deliveries, in ascending order.
+
+    With ``fresh``, only that many of the last ones stand alone, and the first wave is the backlog of all others.
+    """
+    numbers = sorted(rows.agg(F.collect_set(delivery)).first()[0])
+    later = numbers[1 if fresh is None else max(len(numbers) - fresh, 1) :]
+    first = F.col(delivery) < later[0] if later else F.lit(True)
+    return [first, *(F.col(delivery) == number for number in later)]
 
 
-def streams(spark: SparkSession, data_dir: str, name: str, fresh: int = FRESH_DELIVERIES) -> Iterator[DataFrame]:
+def streams(spark: SparkSession, data_dir: str, name: str, fresh: int | None = None) -> Iterator[DataFrame]:
     """The same stream again and again, each time with one more wave of a dataset available.
 
-    The backlog is read where it lies. Only the fresh deliveries are copied, into an inbox that the stream watches.
+    The first wave is read where it lies. The later ones are copied into an inbox that the stream watches.
     """
     archive = datasets.load(spark, data_dir, name)
     backlog, *later = waves(archive, DELIVERY[name], fresh)
