@@ -46,7 +46,7 @@ _DENIALS = r"""
 -  incompatible  incompatible with {KNOWN}
 -  compatible  compatible with {KNOWN}
 -  domain  not (?:yet )?(?:in the )?public domain
--  driver  mit driver s {L}
+-  unlike  unlike {KNOWN}
 -  plate  (?:mit|apache) {L} plate
 """
 
