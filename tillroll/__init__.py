@@ -1,3 +1,3 @@
 """Sales analytics on Spark: from raw till events to a keyed sales table, KPIs and quality scores."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -210,8 +210,7 @@ def _snapshot(home: Home, args: Namespace) -> None:
 
 def _ask(home: Home, args: Namespace) -> None:
     """Answer a standard question from the running totals."""
-    analyst.offer(analyst.live_views(home))
-    _deliver(analyst.ask(home.spark, args.question), args)
+    _deliver(analyst.ask(home.spark, args.question, analyst.live_views(home)), args)
 
 
 def _sql(home: Home, args: Namespace) -> None:
