@@ -64,7 +64,8 @@ def test_a_line_in_every_article_of_a_host_goes(spark):
 def test_markup_decides_on_a_hosts_only_page(spark):
     cases = {
         """<head><title>T</title><style>p{}</style><script>a="</p>"</script></head><body class=has-sidebar>
-        <header>Site</header><nav>Menu</nav><div id=cookieNotice>Cookies</div><article><header><h1>A &amp; B</h1></header>
+        <header>Site</header><nav>Menu</nav><div id=cookieNotice>Cookies</div>
+        <article><header><h1>A &amp; B</h1></header>
         <p><b>One\n  t<i>w</i>o<span class=ad>Buy</span>&#33;<br><p>&lt;p&gt; caf&eacute;<!-- no --><aside>More</aside>
         <form>Name</form><ul><li>x<li>y</ul><section class=comments><article>Nice</article></section></article>
         <div>Stray</div><footer>End""": "A & B\nOne two!\n<p> café\nx\ny",

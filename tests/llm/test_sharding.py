@@ -33,7 +33,8 @@ def test_the_curve_visits_every_cell_once_by_single_steps(spark, dimensions, bit
 
 def test_running_totals_equal_a_plain_sum(spark):
     draw = random.Random(1)
-    rows = [(draw.choice((None, "hot", "hot", str(draw.random()))), number, draw.randint(1, 9)) for number in range(400)]
+    keys = [draw.choice((None, "hot", "hot", str(draw.random()))) for _ in range(400)]
+    rows = [(key, number, draw.randint(1, 9)) for number, key in enumerate(keys)]
     table, key, weight = frame(spark, "key string, number int, weight int", rows), F.col("key"), F.col("weight")
     ranges = ordering.equal_ranges(table, key, weight, 16)
     summed = ordering.with_weight_before(table, "before", ranges, [key, F.col("number")], weight)

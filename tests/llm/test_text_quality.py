@@ -46,8 +46,8 @@ def test_the_score_is_the_mean_log_ratio_over_all_rows(spark):
     grams = [quality.ngram_buckets(text.encode(), buckets).tolist() for text in good + noisy]
     everywhere, trusted = Counter(sum(grams, [])), Counter(sum(grams[:30], []))
     confidence = trusted.total() / (trusted.total() + buckets / 4)
-    scale = (everywhere.total() + buckets) / (trusted.total() + buckets)
-    ratios = {gram: confidence * scale * (trusted[gram] + 1) / (n + 1) + 1 - confidence for gram, n in everywhere.items()}
+    scale = confidence * (everywhere.total() + buckets) / (trusted.total() + buckets)
+    ratios = {gram: scale * (trusted[gram] + 1) / (n + 1) + 1 - confidence for gram, n in everywhere.items()}
     assessed = quality.assess(raw, model).orderBy("doc_id")
     expected = [sum(math.log(ratios[gram]) for gram in own) / len(own) for own in grams]
     assert listed(assessed, "log_ratio") == pytest.approx(expected)
