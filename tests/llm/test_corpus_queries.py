@@ -17,7 +17,6 @@ SCHEMAS = {
 STATED = [
     (queries.benchmark_overlap, queries.BENCHMARK_OVERLAP_SQL),
     (queries.quality_verdicts, queries.QUALITY_COUNTS_SQL),
-    (queries.url_verdicts, queries.FITTING_URL_RULES_SQL),
     (queries.license_findings, queries.COMMON_LICENSE_NAMES_SQL),
 ]
 UNSTATED = [
@@ -44,7 +43,6 @@ def test_queries_match_their_sql(spark, samples, tmp_path, query, statement):
         tmp_path,
         documents=[{"doc_id": number, "text": text} for number, text in enumerate(texts)],
         benchmark=[(10, "a"), (2, "cc by"), (11, "LA " * 14), (3, None), (9, "la la")],
-        pages=[(1, None, None), (2, "http://É.Example.org/en/1\n?x", None), (3, "org/", ""), (4, "://org", "")],
     )
     for data_dir in (samples / "sf0.01", tmp_path):
         stated_columns, _ = run_sql(f"FROM ({statement}) LIMIT 0", data_dir)

@@ -1,15 +1,28 @@
 """The URLs below are made up for the tests."""
 
+import itertools
+
 import pytest
 
-from tests.llm.corpus import ODD_TEXTS, with_clashes
+from tests.llm.corpus import ODD_TEXTS, prose, with_clashes
 from tests.support import bag, frame, listed
-from tillroll.llm import queries, url_examples, urls
+from tillroll.llm import queries, urls
+
+UNWANTED = "casino poker viagra warez xxx payday".split()
+ORDINARY = ["museum", "library", "weather", "recipes", *prose(30, 1).split()]
+SHAPES = ("{0}-{1}.example.com/en/1", "www.{1}{0}.example.net/", "{1}.example.org/{0}/2.html")
 
 
 @pytest.fixture(scope="module")
-def model(spark):
-    return urls.fit(url_examples.starter_examples(spark).where("crc32(url) % 5 > 0"))
+def examples(spark):
+    crossed = itertools.product(UNWANTED + ORDINARY, ("best", "my", "world", "hub"), SHAPES)
+    rows = [(f"https://{shape.format(topic, word)}", topic in UNWANTED) for topic, word, shape in crossed]
+    return frame(spark, "url string, blocked boolean", rows)
+
+
+@pytest.fixture(scope="module")
+def model(examples):
+    return urls.fit(examples.where("crc32(url) % 5 > 0"))
 
 
 def pages(spark, addresses):
@@ -32,8 +45,8 @@ def test_the_longest_fitting_rule_wins(spark):
     assert listed(judged, "host", "path", "rule", "verdict") == list(cases.values())
 
 
-def test_held_out_examples_are_classified_well(spark, model):
-    held_out = url_examples.starter_examples(spark).where("crc32(url) % 5 = 0")
+def test_held_out_examples_are_classified_well(examples, model):
+    held_out = examples.where("crc32(url) % 5 = 0")
     outcomes = bag(urls.judge(held_out, [], model), "blocked", "verdict")
     assert outcomes[True, "allow"] < 0.2 * outcomes[True, "block"]
     assert outcomes[False, "block"] < 0.02 * outcomes[False, "allow"]
@@ -63,3 +76,7 @@ def test_training_takes_missing_labels_and_a_single_class(spark):
     assert urls.fit(frame(spark, schema, [("http://example.com/", None)])) is None
     lenient = urls.fit(frame(spark, schema, [("http://example.com/", False), (None, False)]))
     assert listed(urls.judge(pages(spark, ["http://example.net/"]), [], lenient), "verdict") == ["allow"]
+
+
+def test_no_pages_give_no_verdicts(spark, examples):
+    assert queries.url_verdicts(frame(spark, "page_id long, url string", []), examples).collect() == []

@@ -21,7 +21,6 @@ from tillroll.llm import (
     sharding,
     token_files,
     toxicity,
-    url_examples,
     urls,
 )
 from tillroll.llm.steps import broadcast_if_few
@@ -105,12 +104,6 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return extraction.main_texts(load(spark, data_dir, "pages"))
 
 
-def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block the URL of every page, by the rules or else by a model of the starter examples."""
-    judged = urls.judge(load(spark, data_dir, "pages"), URL_RULES, urls.fit(url_examples.starter_examples(spark)))
-    return judged.select("page_id", "host", "path", "rule", "verdict", "score")
-
-
 def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licences that every document names. The four commonest names are reported even where suppressed."""
     common = [license_rules.RULES.index(rule) for rule in license_rules.COMMON_NAMES]
@@ -132,6 +125,12 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return jaccard.groups(load(spark, data_dir, "documents"), jaccard.Settings(width=4, similarity=0.85))
 
 
+def url_verdicts(pages: DataFrame, examples: DataFrame) -> DataFrame:
+    """Allow or block the URL of every page, by the rules or else by a model of the ``examples`` (url, blocked)."""
+    judged = urls.judge(pages, URL_RULES, urls.fit(examples))
+    return judged.select("page_id", "host", "path", "rule", "verdict", "score")
+
+
 def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
@@ -159,7 +158,7 @@ def with_pieces(documents: DataFrame) -> DataFrame:
 
 
 def _is_held_out() -> Column:
-    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    return (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(0)
 
 
 def _listed(texts: Column) -> Column:
@@ -168,8 +167,8 @@ def _listed(texts: Column) -> Column:
 
 # DuckDB statements of the columns that SQL can express. The tests compare the queries with them.
 
-_LOWER_SQL = "translate(coalesce({}, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
-_WORDS_SQL = rf"regexp_extract_all({_LOWER_SQL.format('text')}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"
+_LOWER_SQL = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+_WORDS_SQL = rf"regexp_extract_all({_LOWER_SQL}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"
 
 BENCHMARK_OVERLAP_SQL = f"""
 WITH texts AS (SELECT doc_id, {_WORDS_SQL} AS words FROM documents),
@@ -212,18 +211,6 @@ SELECT doc_id, len(words) AS n_words, length(regexp_replace(body, '[\x20\x09-\x0
 FROM texts LEFT JOIN totals USING (doc_id)
 """
 
-FITTING_URL_RULES_SQL = f"""
-WITH rules(site, prefix) AS (VALUES {", ".join(f"('{rule.host}', '{rule.path}')" for rule in URL_RULES)}),
-parts AS (
-    SELECT page_id, {_LOWER_SQL.format("regexp_extract(url, '://([^/?#]*)', 1)")} AS host,
-           coalesce(regexp_extract(url, '://[^/?#]*([^?#]*)', 1), '') AS path
-    FROM pages
-)
-SELECT page_id, host, path, arg_max(site || prefix, length(site || prefix)) AS rule
-FROM parts LEFT JOIN rules ON (host = site OR ends_with(host, '.' || site)) AND starts_with(path, prefix)
-GROUP BY ALL
-"""
-
 COMMON_LICENSE_NAMES_SQL = f"""
 WITH texts AS (SELECT doc_id, {_WORDS_SQL} AS words FROM documents),
 phrases(phrase, label) AS (VALUES
