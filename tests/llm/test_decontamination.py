@@ -27,7 +27,7 @@ def brute_force(text: str | None, items: list[str | None], window: int) -> tuple
 
 @pytest.mark.parametrize(("window", "max_broadcast"), [(13, 1_000_000), (8, 0)])
 def test_every_shared_window_is_found(spark, monkeypatch, window, max_broadcast):
-    monkeypatch.setattr(steps, "MAX_BROADCAST_KEYS", max_broadcast)
+    monkeypatch.setattr(steps, "MAX_BROADCAST_NUMBERS", max_broadcast)
     draw = random.Random(window)
     items = [prose(size, 1000 + size) for size in (1, 2, 3, 5, 7, 8, 11, 12, 13, 14, 20, 40, 60)]
     items += [None, "", "--", "la " * 15, items[-1], " ".join(draw.choices("xy", k=30))]

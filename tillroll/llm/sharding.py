@@ -16,6 +16,7 @@ from tillroll.runtime import run_together
 
 MAX_DIMENSIONS = 5
 KEY_BITS = 62
+ROWS_PER_TASK = 200_000
 
 
 def assign(documents: DataFrame, dimensions: Sequence[str], shards: int, bits: int = 8) -> DataFrame:
@@ -37,7 +38,8 @@ def assign(documents: DataFrame, dimensions: Sequence[str], shards: int, bits: i
     key, position = spare_name(), spare_name()
     keyed = documents.withColumn(key, F.shiftleft(hilbert_index(levels, bits), tie_bits) + tie)
 
-    ranges = equal_ranges(keyed, F.col(key), F.lit(1), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), documents.count() // ROWS_PER_TASK)
+    ranges = equal_ranges(keyed, F.col(key), F.lit(1), tasks)
     ordered = with_weight_before(keyed, position, ranges, [F.col(key), F.col("doc_id")], F.lit(1))
     shard = f"({position} * {shards}) div {max(ranges.total, 1)}"
     added = {

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillroll.runtime import default_setting, temporary_folder
 
 Save = Callable[[DataFrame], DataFrame]
-MAX_BROADCAST_KEYS = 2_000_000
+MAX_BROADCAST_NUMBERS = 2_000_000
 
 
 @contextmanager
@@ -32,5 +32,5 @@ def saved_steps(spark: SparkSession, purpose: str) -> Iterator[Save]:
 
 
 def broadcast_if_few(keys: DataFrame) -> DataFrame:
-    """Count rows of a few numbers each, and have them broadcast if they are few. Otherwise Spark shuffles them."""
-    return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys
+    """Count a table of numbers, and have it broadcast if they are few. Otherwise the join is left to Spark."""
+    return F.broadcast(keys) if keys.count() * len(keys.columns) <= MAX_BROADCAST_NUMBERS else keys
