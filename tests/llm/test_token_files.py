@@ -1,4 +1,6 @@
 import itertools
+import random
+import string
 import zlib
 from collections import Counter
 
@@ -12,6 +14,7 @@ from tokenizers import Tokenizer
 from tests.llm.corpus import ODD_TEXTS, prose, with_clashes
 from tests.support import frame, listed
 from tillroll.llm import queries, token_files, varints
+from tillroll.llm.text_encoder import LATIN_LETTERS, TextEncoder
 from tillroll.sources.datasets import load
 
 
@@ -28,7 +31,7 @@ def test_numbers_survive_packing(numbers):
 @pytest.mark.parametrize(("name", "by_word"), [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)])
 def test_files_hold_the_librarys_ids_in_order(spark, tmp_path, name, by_word):
     path, tokenizer_path = tmp_path / "tokens", queries.tokenizer_file(name)
-    assert token_files.TextEncoder(tokenizer_path, 2).by_word == by_word
+    assert TextEncoder(tokenizer_path, 2).by_word == by_word
     texts = ODD_TEXTS + [prose(200, seed) for seed in range(60)]
     rows = [(None, "no id"), (-(2**62), "first"), *enumerate(texts), (500, "twice"), (500, "twice")]
     scrambled = with_clashes(frame(spark, "doc_id long, text string", rows[::-1]), "ids start data n_tokens")
@@ -50,10 +53,20 @@ def test_files_hold_the_librarys_ids_in_order(spark, tmp_path, name, by_word):
         list(token_files.records_in(contents[0][:-2], ranks["token_id"].to_numpy()))
 
 
+def test_word_by_word_gives_the_ids_of_the_whole_text():
+    path, draw, known = queries.tokenizer_file(queries.WORD_TOKENIZER), random.Random(1), {}
+    encoder, library = TextEncoder(path, 2), Tokenizer.from_file(path)
+    others = [*string.punctuation, *" \t\n\xa0\u0301Σ7", "'s", "'ll", "<|endoftext|>"]
+    for _ in range(5000):
+        text = "".join(draw.choice(draw.choice((LATIN_LETTERS, "abc ", others))) for _ in range(draw.randint(0, 9)))
+        expected = library.encode(text, add_special_tokens=False).ids + [2]
+        assert np.frombuffer(encoder.encode(text.encode(), known)[1], encoder.typecode).tolist() == expected, text
+
+
 def test_forgetting_words_changes_no_id(monkeypatch):
-    encoder, text = token_files.TextEncoder(queries.tokenizer_file(queries.WORD_TOKENIZER), 2), prose(300, 1).encode()
+    encoder, text = TextEncoder(queries.tokenizer_file(queries.WORD_TOKENIZER), 2), prose(300, 1).encode()
     expected, known = encoder.encode(text, {}), {}
-    monkeypatch.setattr(token_files, "MAX_REMEMBERED_WORDS", 7)
+    monkeypatch.setattr("tillroll.llm.text_encoder.MAX_REMEMBERED_WORDS", 7)
     assert encoder.encode(text, known) == expected and len(known) <= 7
 
 

@@ -11,7 +11,6 @@ A token folder holds:
 
 import struct
 import zlib
-from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,11 +19,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
-from tokenizers import Tokenizer
 
 from tillroll.llm.columns import utf8, with_fields
 from tillroll.llm.ordering import equal_ranges, with_weight_before
 from tillroll.llm.steps import saved_steps
+from tillroll.llm.text_encoder import TextEncoder
 from tillroll.llm.varints import control_size, pack, unpack
 from tillroll.llm.workers import PORTION_BYTES, record_of, tally
 
@@ -32,8 +31,6 @@ from tillroll.llm.workers import PORTION_BYTES, record_of, tally
 HEADER = ">?qqII"
 RECORD_END = b"\n"
 RANKS = "rank long, token_id long, occurrences long"
-MAX_REMEMBERED_WORDS = 1_500_000
-MAX_REMEMBERED_BYTES = 64
 
 
 def write(documents: DataFrame, path: str, tokenizer_path: str, end_id: int, tokens_per_file: int = 1 << 23) -> None:
@@ -112,46 +109,6 @@ def records_in(content: bytes | memoryview, id_of_rank: np.ndarray) -> Iterator[
         position = end + 1
 
 
-class TextEncoder:
-    """A tokenizer of the tokenizers library.
-
-    If it splits at white space and drops it, a text's ids are those of its words in turn, so the library need not be
-    asked for a word twice. Any other tokenizer is given whole texts.
-    """
-
-    def __init__(self, tokenizer_path: str, end_id: int):
-        self.tokenizer = Tokenizer.from_file(tokenizer_path)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        self.n_ids = max(end_id, *self.tokenizer.get_vocab().values()) + 1
-        self.typecode = "H" if self.n_ids <= 1 << 16 else "I"
-        self.end = array(self.typecode, [end_id]).tobytes()
-        self.by_word = _drops_white_space(self.tokenizer)
-
-    def encode(self, text: bytes, known: dict[bytes, bytes]) -> tuple[int, bytes]:
-        """The number of ids, with the end id, and the ids packed. ``known`` remembers the packed ids of words."""
-        parts = text.split() if self.by_word else [text]
-        ids = b"".join([known.get(part) or self._ask(part, known) for part in parts]) + self.end
-        return len(ids) // len(self.end), ids
-
-    def _ask(self, part: bytes, known: dict[bytes, bytes]) -> bytes:
-        ids = array(self.typecode, self.tokenizer.encode(part.decode(), add_special_tokens=False).ids).tobytes()
-        if len(known) >= MAX_REMEMBERED_WORDS:
-            known.clear()
-        if len(part) <= MAX_REMEMBERED_BYTES:
-            known[part] = ids
-        return ids
-
-
-def _drops_white_space(tokenizer: Tokenizer) -> bool:
-    added = [token.content.encode() for token in tokenizer.get_added_tokens_decoder().values()]
-    if tokenizer.pre_tokenizer is None or any(token.split() != [token] for token in added):
-        return False
-    probe = " a b\tc\nd\x0be\x0cf\r\n1 2  . ! g "
-    normalised = tokenizer.normalizer.normalize_str(probe) if tokenizer.normalizer else probe
-    return [part for part, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normalised)] == probe.split()
-
-
 def _record() -> Column:
     def big_endian(number: Column, size: int) -> Column:
         return F.unhex(F.lpad(F.hex(number.cast("long")), 2 * size, "0"))
