@@ -9,8 +9,7 @@ from hypothesis import strategies as st
 
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes
 from tests.support import bag, frame, listed
-from tillroll.llm import components, jaccard, queries, signature_tree
-from tillroll.llm.steps import saved_steps
+from tillroll.llm import jaccard, queries, signature_tree
 from tillroll.sources.datasets import load
 
 
@@ -67,15 +66,7 @@ def test_the_tree_finds_exactly_the_similar_pairs(seeds, similarity):
 @given(st.lists(st.tuples(st.integers(0, 29), st.integers(0, 29)), max_size=40))
 def test_local_components(links):
     left, right = np.array(links, int).reshape(-1, 2).T
-    assert components.local_roots(30, left, right).tolist() == smallest_reachable(30, links)
-
-
-def test_components_of_a_long_path_and_a_random_graph(spark):
-    draw = random.Random(1)
-    links = [*itertools.pairwise(range(40)), *(tuple(sorted(draw.sample(range(40, 200), 2))) for _ in range(120))]
-    with saved_steps(spark, "test") as save:
-        stars = bag(components.smallest_reachable(frame(spark, "low long, high long", links), save))
-    assert stars == bag((root, node) for node, root in enumerate(smallest_reachable(200, links)) if root != node)
+    assert signature_tree.local_roots(30, left, right).tolist() == smallest_reachable(30, links)
 
 
 @pytest.mark.parametrize("settings", [jaccard.Settings(), jaccard.Settings(4, 0.85, block_sets=6, block_shingles=900)])

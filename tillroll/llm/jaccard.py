@@ -26,11 +26,11 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from tillroll.llm.columns import utf8, with_fields
-from tillroll.llm.components import local_roots, smallest_reachable
 from tillroll.llm.hashing import ngram_hashes, token_hashes
-from tillroll.llm.signature_tree import similar_sets
+from tillroll.llm.signature_tree import local_roots, similar_sets
 from tillroll.llm.steps import Save, broadcast_if_few, saved_steps
 from tillroll.llm.workers import record_of
+from tillroll.operators.graphs import connected_groups, with_summary
 from tillroll.runtime import materialize
 
 # The part of the hash range that is counted in step 2, as a multiple of the share by which similar sets may differ.
@@ -141,18 +141,18 @@ class _Join:
         layouts = self.members.groupBy("neighbourhood").agg(
             F.count("*").alias("sets"), self._blocks(F.lit(True)).alias("blocks"), hub.alias("hub")
         )
-        members = self.save(self.members.join(layouts.where(F.col("sets") > 1), "neighbourhood"))
+        members = self.save(with_summary(self.members, "neighbourhood", layouts).where(F.col("sets") > 1))
         blocks = F.when(F.col("doc_id") == F.col("hub"), F.sequence(F.lit(0), F.col("blocks") - 1))
         cells = members.withColumn("cell", F.explode(blocks.otherwise(F.array(_block_among(F.col("blocks"))))))
-        stars = smallest_reachable(self.links_in(cells, spanning=True), self.save)
+        stars = _stars(self.links_in(cells, spanning=True))
 
         divided = self.save(_labelled(members.where(F.col("blocks") > 1), "doc_id", stars))
         shares = divided.groupBy("neighbourhood", "component_id").count()
         largest = shares.groupBy("neighbourhood").agg(F.max(F.struct("count", "component_id")).alias("largest"))
         is_open = F.col("component_id") != F.col("largest.component_id")
         if divided.count():
-            marked = self.save(divided.join(largest, "neighbourhood").withColumn("is_open", is_open))
-            stars = smallest_reachable(stars.union(self.links_in(self.block_pairs(marked), spanning=True)), self.save)
+            marked = self.save(with_summary(divided, "neighbourhood", largest).withColumn("is_open", is_open))
+            stars = _stars(stars.union(self.links_in(self.block_pairs(marked), spanning=True)))
         return _labelled(self.documents, "original", stars).select("doc_id", "component_id")
 
     def block_pairs(self, members: DataFrame) -> DataFrame:
@@ -162,14 +162,14 @@ class _Join:
             self._blocks(is_open).alias("open_blocks"), self._blocks(~is_open).alias("closed_blocks")
         )
         block = F.when(is_open, _block_among(opened)).otherwise(opened + _block_among(closed))
-        placed = members.join(layouts.where(opened > 0), "neighbourhood").withColumn("block", block)
+        placed = with_summary(members, "neighbourhood", layouts).where(opened > 0).withColumn("block", block)
         partners = F.sequence(F.lit(0), F.when(is_open, opened + closed).otherwise(opened) - 1)
         paired = placed.withColumn("partner", F.explode(partners))
         cell = F.least("block", "partner") * (opened + closed) + F.greatest("block", "partner")
         return paired.where((F.col("block") != F.col("partner")) | (opened + closed == 1)).withColumn("cell", cell)
 
     def links_in(self, cells: DataFrame, spanning: bool) -> DataFrame:
-        """Run a signature tree on each cell. If ``spanning``, keep just one link per set, to the smallest it reaches."""
+        """Run a signature tree on each cell. If ``spanning``, keep one link per set, to the smallest it reaches."""
         ratio = self.settings.ratio
 
         def join_cell(cell: pa.Table) -> pa.Table:
@@ -203,12 +203,12 @@ class _Join:
         chosen = F.min(F.struct("version", "size", "digest")).alias("row")
         documents = self.rows.dropna(subset="doc_id").groupBy("doc_id").agg(chosen).select("doc_id", "row.*")
         originals = documents.where(F.col("size") > 0).groupBy("digest").agg(F.min("doc_id").alias("original"))
-        return documents.join(originals, "digest", "left").drop("digest")
+        return with_summary(documents, "digest", originals).drop("digest")
 
     def _not_alone(self) -> DataFrame:
         """The originals that could still reach the similarity without the shingles known to be theirs alone."""
         originals = self.documents.where(F.col("doc_id") == F.col("original"))
-        rows = self.rows.join(broadcast_if_few(originals), ["doc_id", "version"], "left_semi")
+        rows = self.rows.join(originals, ["doc_id", "version"], "left_semi")
         held = rows.select("doc_id", F.explode("screened").alias("shingle"))
         holders = held.groupBy("shingle").agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last"))
         lone = holders.where(F.col("doc_id") == F.col("last")).groupBy("doc_id").count()
@@ -218,14 +218,15 @@ class _Join:
     def _whole_sets(self, texts: DataFrame, wanted: DataFrame) -> DataFrame:
         width = self.settings.width
         sets = record_of(utf8(F.col("text")), lambda text: [shingle_set(text, width)], "shingles array<long>")
-        chosen = texts.join(broadcast_if_few(wanted), ["doc_id", "version"], "left_semi").distinct()
+        keys = broadcast_if_few(wanted.select("doc_id", "version"))
+        chosen = texts.join(keys, keys.columns, "left_semi").distinct()
         return with_fields(chosen, sets).select("doc_id", "shingles")
 
     def _prefixes(self) -> DataFrame:
-        """Each set's rarest shared shingles: those from which on, by ``rest``, enough remain to reach the similarity."""
+        """Each set's rarest shared shingles: those from which on a large enough ``rest`` of the set remains."""
         sized = self.sets.withColumn("size", F.size("shingles").cast("long"))
         held = sized.select("doc_id", "size", F.explode("shingles").alias("shingle"))
-        shared = held.join(held.groupBy("shingle").count().where(F.col("count") > 1), "shingle")
+        shared = with_summary(held, "shingle", held.groupBy("shingle").count()).where(F.col("count") > 1)
         commonest_first = Window.partitionBy("doc_id").orderBy(F.desc("count"), "shingle")
         whole_set = commonest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         ranked = shared.withColumns(
@@ -249,7 +250,7 @@ class _Join:
         smaller_sides = prefixes.where(can_match(F.col("size"))).groupBy("shingle")
         heads = smaller_sides.agg(F.min("doc_id").alias("neighbourhood"), F.min("size").alias("smallest"))
         fits = (F.col("size") >= F.col("smallest")) & can_match(F.col("smallest"))
-        members = prefixes.join(heads, "shingle").where(fits)
+        members = with_summary(prefixes, "shingle", heads).where(fits)
         return members.select("neighbourhood", "doc_id", "size", "typical").distinct()
 
     def _blocks(self, counted: Column) -> Column:
@@ -263,6 +264,12 @@ def _block_among(blocks: Column) -> Column:
     return F.pmod(F.xxhash64("doc_id", "neighbourhood"), blocks)
 
 
+def _stars(links: DataFrame) -> DataFrame:
+    """One link (low, high) for each linked document that reaches a smaller one, to the smallest."""
+    reached = connected_groups(links.distinct()).where(F.col("group_id") < F.col("member"))
+    return reached.select(F.col("group_id").alias("low"), F.col("member").alias("high"))
+
+
 def _labelled(rows: DataFrame, node: str, stars: DataFrame) -> DataFrame:
     joined = rows.join(stars.withColumnRenamed("high", node), node, "left")
     return joined.withColumn("component_id", F.coalesce("low", node, "doc_id")).drop("low")
