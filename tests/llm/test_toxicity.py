@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, SYLLABLES, documents, prose, with_clashes
-from tests.support import bag, frame, listed
+from tests.support import bag, frame
 from tillroll.llm import queries, toxicity
 from tillroll.llm.abuse_grammar import Grammar
 from tillroll.llm.transducers import Transducer
