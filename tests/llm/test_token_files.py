@@ -5,6 +5,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given
@@ -54,20 +55,13 @@ def test_files_hold_the_librarys_ids_in_order(spark, tmp_path, name, by_word):
 
 
 def test_word_by_word_gives_the_ids_of_the_whole_text():
-    path, draw, known = queries.tokenizer_file(queries.WORD_TOKENIZER), random.Random(1), {}
+    path, draw = queries.tokenizer_file(queries.WORD_TOKENIZER), random.Random(1)
     encoder, library = TextEncoder(path, 2), Tokenizer.from_file(path)
-    others = [*string.punctuation, *" \t\n\xa0\u0301Σ7", "'s", "'ll", "<|endoftext|>"]
-    for _ in range(5000):
-        text = "".join(draw.choice(draw.choice((LATIN_LETTERS, "abc ", others))) for _ in range(draw.randint(0, 9)))
+    kinds = (LATIN_LETTERS, "abc ", [*string.punctuation, *" \t\n\xa0\u0301Σ7", "'s", "'ll", "<|endoftext|>"])
+    texts = ["".join(draw.choice(draw.choice(kinds)) for _ in range(draw.randint(0, 9))) for _ in range(5000)]
+    for text, ids in zip(texts, encoder.encode(pa.array(texts)).to_pylist(), strict=True):
         expected = library.encode(text, add_special_tokens=False).ids + [2]
-        assert np.frombuffer(encoder.encode(text.encode(), known)[1], encoder.typecode).tolist() == expected, text
-
-
-def test_forgetting_words_changes_no_id(monkeypatch):
-    encoder, text = TextEncoder(queries.tokenizer_file(queries.WORD_TOKENIZER), 2), prose(300, 1).encode()
-    expected, known = encoder.encode(text, {}), {}
-    monkeypatch.setattr("tillroll.llm.text_encoder.MAX_REMEMBERED_WORDS", 7)
-    assert encoder.encode(text, known) == expected and len(known) <= 7
+        assert np.frombuffer(ids, encoder.typecode).tolist() == expected, text
 
 
 def test_the_index_describes_the_sample_documents(spark, samples):

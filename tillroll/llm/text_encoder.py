@@ -1,22 +1,23 @@
 """Token ids from the tokenizers library, without asking it for the same word again and again."""
 
-import re
 import string
 from array import array
+from collections.abc import Callable, Iterable
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-MAX_REMEMBERED_WORDS = 1_500_000
-MAX_REMEMBERED_BYTES = 64
 LATIN_LETTERS = [letter for letter in map(chr, range(0x250)) if letter.isalpha()]
 
 
 class TextEncoder:
-    """Gives the library's ids for a text, packed, with an end id.
+    """Gives the library's ids for a batch of texts, packed and each with an end id.
 
-    If a tokenizer splits at white space and drops it, a text's ids are those of its words in turn, and are remembered
-    by word. A new word of Latin letters that the tokenizer leaves in one piece goes straight to its model, which takes
-    a quarter of the time. The tokenizer is probed for these traits, and without the first it is given whole texts.
+    If a tokenizer splits at white space and drops it, a text's ids are those of its words in turn, so each distinct
+    word of a batch is encoded once. A run of Latin letters that the tokenizer leaves in one piece goes straight to its
+    model, which takes a quarter of the time. The tokenizer is probed for these traits, and without the first it is
+    given whole texts.
     """
 
     def __init__(self, tokenizer_path: str, end_id: int):
@@ -25,46 +26,61 @@ class TextEncoder:
         self.tokenizer.no_padding()
         self.n_ids = max(end_id, *self.tokenizer.get_vocab().values()) + 1
         self.typecode = "H" if self.n_ids <= 1 << 16 else "I"
-        self.end = self._packed([end_id])
+        self.end = array(self.typecode, [end_id]).tobytes()
 
         added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         spaced = " a b\tc\nd\x0be\x0cf\r\n1 2  . ! g "
         self.by_word = self._pieces(spaced) == spaced.split() and all(token.split() == [token] for token in added)
         # Closing marks are encoded apart from the letters before them. An apostrophe may bind to letters.
         marks = (mark for mark in string.punctuation if mark != "'" and self._pieces(f"x{mark}") == ["x", mark])
-        self.closing_marks = "".join(marks).encode()
-        framed = {letter: self._pieces(f"x{letter}x") for letter in LATIN_LETTERS}
-        self.spellings = {ord(letter): pieces[0][1:-1] for letter, pieces in framed.items() if len(pieces) == 1}
+        self.closing_marks = "".join(marks)
         could_hide_token = any(token.rstrip(string.punctuation).isalpha() for token in added)
-        has_plain_words = self.by_word and self.spellings and not could_hide_token
-        self.plain_word = re.compile(f"[{''.join(map(chr, self.spellings))}]+" if has_plain_words else "(?!)")
-
-    def encode(self, text: bytes, known: dict[bytes, bytes]) -> tuple[int, bytes]:
-        """The number of ids and the ids packed. ``known`` remembers the packed ids of a bounded number of words."""
-        parts = text.split() if self.by_word else [text]
-        ids = b"".join([known.get(part) or self._learn(part, known) for part in parts]) + self.end
-        return len(ids) // len(self.end), ids
-
-    def _learn(self, part: bytes, known: dict[bytes, bytes]) -> bytes:
-        stem = part.rstrip(self.closing_marks)
-        letters, marks = stem.decode(), part[len(stem) :]
-        if not self.plain_word.fullmatch(letters):
-            ids = self._packed(self.tokenizer.encode(part.decode(), add_special_tokens=False).ids)
-        elif marks:
-            ids = (known.get(stem) or self._learn(stem, known)) + (known.get(marks) or self._learn(marks, known))
-        else:
-            ids = self._packed([token.id for token in self.tokenizer.model.tokenize(letters.translate(self.spellings))])
-        if len(known) >= MAX_REMEMBERED_WORDS:
-            known.clear()
-        if len(part) <= MAX_REMEMBERED_BYTES:
-            known[part] = ids
-        return ids
-
-    def _packed(self, ids: list[int]) -> bytes:
-        return array(self.typecode, ids).tobytes()
+        framed = {letter: self._pieces(f"x{letter}x") for letter in LATIN_LETTERS if not could_hide_token}
+        self.spellings = {ord(letter): pieces[0][1:-1] for letter, pieces in framed.items() if len(pieces) == 1}
+        self.folds_case = string.ascii_letters.translate(self.spellings) == 2 * string.ascii_lowercase
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """From strings without nulls to their ids, as binary values."""
+        if not self.by_word:
+            return _joined(self._ask_tokenizer(texts), self.end)
+        words = pc.ascii_split_whitespace(texts)
+        ids = pa.ListArray.from_arrays(words.offsets, _once_each(words.flatten(), self._encode_words))
+        return _joined(pc.binary_join(ids, b""), self.end)
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        stems = pc.ascii_rtrim(words, self.closing_marks)
+        endings = pc.utf8_ltrim(words, "".join(map(chr, self.spellings)))
+        is_plain = pc.equal(pc.add(pc.binary_length(stems), pc.binary_length(endings)), pc.binary_length(words))
+        letters = pc.if_else(is_plain, pc.ascii_lower(stems) if self.folds_case else stems, "")
+        others = pc.if_else(is_plain, endings, words)
+        return _joined(_once_each(letters, self._ask_model), _once_each(others, self._ask_tokenizer))
+
+    def _ask_model(self, runs: pa.Array) -> pa.Array:
+        tokenize = self.tokenizer.model.tokenize
+        return self._packed([token.id for token in tokenize(run.translate(self.spellings))] for run in _listed(runs))
+
+    def _ask_tokenizer(self, texts: pa.Array) -> pa.Array:
+        return self._packed(self.tokenizer.encode(text, add_special_tokens=False).ids for text in _listed(texts))
+
+    def _packed(self, id_lists: Iterable[list[int]]) -> pa.Array:
+        return pa.array([array(self.typecode, ids).tobytes() for ids in id_lists], pa.binary())
 
     def _pieces(self, text: str) -> list[str]:
         """What the tokenizer's model would be given for a text."""
         normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
         normalised = normalizer.normalize_str(text) if normalizer else text
         return [piece for piece, _ in splitter.pre_tokenize_str(normalised)] if splitter else [normalised]
+
+
+def _once_each(values: pa.Array, function: Callable[[pa.Array], pa.Array]) -> pa.Array:
+    """``function(values)``, computed for the distinct values only."""
+    encoded = values.dictionary_encode()
+    return function(encoded.dictionary).take(encoded.indices)
+
+
+def _joined(first: pa.Array, second: pa.Array | bytes) -> pa.Array:
+    return pc.binary_join_element_wise(first, second, b"")
+
+
+def _listed(texts: pa.Array) -> list[str]:
+    return texts.to_numpy(zero_copy_only=False).tolist()

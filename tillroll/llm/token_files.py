@@ -42,14 +42,14 @@ def write(documents: DataFrame, path: str, tokenizer_path: str, end_id: int, tok
     spark = documents.sparkSession
     encoder = TextEncoder(tokenizer_path, end_id)
     dtype, n_ids = encoder.typecode, encoder.n_ids
-    # Each Python worker fills its own copy of this empty dictionary, and keeps it from one task to the next.
-    known_words = spark.sparkContext.broadcast({})
-    tokenized = record_of(
-        utf8(F.col("text")), lambda text: encoder.encode(text, known_words.value), "n_tokens long, ids binary"
-    )
+
+    @F.arrow_udf("binary")
+    def tokenize(texts: pa.Array) -> pa.Array:
+        return encoder.encode(texts.cast(pa.string()))
 
     with saved_steps(spark, "tokens") as save:
-        tokens = save(with_fields(documents.select("doc_id", "text"), tokenized).drop("text"))
+        tokenized = documents.select("doc_id", tokenize(utf8(F.col("text"))).alias("ids"))
+        tokens = save(tokenized.withColumn("n_tokens", F.expr(f"length(ids) div {len(encoder.end)}")))
         occurrences = tally(tokens, F.col("ids"), lambda ids: np.frombuffer(ids, dtype), n_ids)
         id_of_rank = np.argsort(-occurrences, kind="stable")
         rank_of_id = np.argsort(id_of_rank).astype(np.uint32)
@@ -65,7 +65,6 @@ def write(documents: DataFrame, path: str, tokenizer_path: str, end_id: int, tok
 
     ranks = pa.table({"rank": np.arange(n_ids), "token_id": id_of_rank, "occurrences": occurrences[id_of_rank]})
     spark.createDataFrame(ranks).write.parquet(f"{path}/ranks")
-    known_words.destroy()
 
 
 def read(spark: SparkSession, path: str, with_ids: bool = True) -> DataFrame:
