@@ -31,15 +31,14 @@ def contamination(
     ``n_hit``, ``item_ids`` (sorted), ``spans`` (the runs of hit words, counted from 0) and ``contaminated``: some
     words are hit, and they make up ``min_percent`` of all.
 
-    Null texts have no words. Rows with the same doc_id count as copies of one document and each gets its result; a
-    null doc_id gets no hits. Repeated items count once, and a null item_id hits but is not listed. Other columns
-    are ignored.
+    Null texts have no words. Every row is judged by its own text, also if its doc_id is null or repeated. Repeated
+    items count once, and a null item_id hits but is not listed. Other columns are ignored.
     """
-    sizes = documents.select("doc_id", F.size(words(F.col("text"))).cast("long").alias("n_words"))
+    sizes = documents.select(_document(), F.size(words(F.col("text"))).cast("long").alias("n_words"))
     hits = _hits(documents, benchmark, window).drop("n_words")
     hit_words = F.coalesce("hit_words", F.array())
-    return sizes.join(hits, "doc_id", "left").select(
-        "doc_id",
+    return sizes.join(hits, "document", "left").select(
+        "document.doc_id",
         "n_words",
         F.size(hit_words).cast("long").alias("n_hit"),
         F.coalesce("item_ids", F.array()).alias("item_ids"),
@@ -53,8 +52,9 @@ def without_contaminated(
 ) -> DataFrame:
     """The rows, unchanged, that ``contamination`` does not find contaminated."""
     found = _hits(documents, benchmark, window).where(_is_contaminated(F.col("hit_words"), min_percent))
-    ids = broadcast_if_few(materialize(found.select("doc_id"), "contaminated"))
-    return documents.join(ids, documents.doc_id == ids.doc_id, "left_anti")
+    ids = broadcast_if_few(materialize(found.select("document.*"), "contaminated"))
+    is_listed = documents.doc_id.eqNullSafe(ids.doc_id) & (F.xxhash64(documents.text) == ids.version)
+    return documents.join(ids, is_listed, "left_anti")
 
 
 def winnow(tokens: Column, span: int) -> Column:
@@ -75,15 +75,20 @@ def winnow(tokens: Column, span: int) -> Column:
     return F.array_distinct(let(hashed, minima)) if w > 1 else hashed
 
 
+def _document() -> Column:
+    """A join key that only rows with the same doc_id and text share. Inside a struct, null ids are equal."""
+    return F.struct("doc_id", F.xxhash64("text").alias("version")).alias("document")
+
+
 def _gram_words(span: int) -> int:
     return span // 2 + 1
 
 
 def _hits(documents: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
-    """For the documents with any hit: ``n_words``, the sorted positions ``hit_words`` and ``item_ids``."""
+    """For each ``document`` with any hit: ``n_words``, the sorted positions ``hit_words`` and ``item_ids``."""
     items = benchmark.select("item_id", words(F.col("text")).alias("words")).where(F.size("words") > 0)
     items = materialize(items.withColumn("length", F.least(F.size("words"), F.lit(window))), "benchmark")
-    texts = documents.select("doc_id", words(F.col("text")).alias("words"))
+    texts = documents.select(_document(), words(F.col("text")).alias("words"))
 
     # Items shorter than a window need denser fingerprints. Lengths within a factor of two share one pass.
     lengths_by_span: dict[int, list[int]] = {}
@@ -98,7 +103,7 @@ def _hits(documents: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
     occurrences = reduce(DataFrame.unionByName, passes).join(windows, "passage")
     places = F.collect_set(F.struct("first", "last"))
     covered = F.flatten(F.transform(places, lambda place: F.sequence(place["first"], place["last"])))
-    return occurrences.groupBy("doc_id").agg(
+    return occurrences.groupBy("document").agg(
         F.max("n_words").alias("n_words"),
         F.sort_array(F.array_distinct(covered)).alias("hit_words"),
         F.sort_array(F.collect_set("item_id")).alias("item_ids"),
@@ -117,7 +122,7 @@ def _extended_hits(texts: DataFrame, items: DataFrame, span: int, lengths: list[
     wanted = materialize(marks(items.where(F.col("length").isin(lengths))).select(fingerprint).distinct(), "prints")
     context_start = F.greatest(position + k - longest, F.lit(0))
     found = marks(texts).select(
-        "doc_id",
+        "document",
         fingerprint,
         position.alias("position"),
         F.size("words").cast("long").alias("n_words"),

@@ -10,6 +10,7 @@ import json
 import zlib
 from collections import Counter
 from collections.abc import Sequence
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -18,12 +19,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillroll.llm.columns import utf8, with_fields
-from tillroll.llm.hashing import token_hashes
+from tillroll.llm.hashing import ngram_hashes, token_hashes
 from tillroll.llm.html_blocks import ARTICLE, UNMARKED, Block, blocks_of
 from tillroll.llm.steps import broadcast_if_few
 from tillroll.llm.suffix_array import spread
 from tillroll.llm.urls import host_of
 from tillroll.llm.workers import record_of
+from tillroll.operators.graphs import with_summary
 from tillroll.runtime import materialize
 
 # A repeated block is boilerplate if this share of its slot's words is repeated, or if it is on this share of the pages.
@@ -43,7 +45,8 @@ def main_texts(
     ``min_tokens`` tokens, and ``marked_blocks`` those removed for their markup alone.
 
     A host with more than ``section_pages`` pages or ``section_bytes`` of HTML is dealt by page_id into sections of
-    that size, each with its own suffix array. A template shows in every section, and no task grows with a host.
+    that size, each with its own suffix array, so that no task grows with a host. What is on many pages shows in every
+    section. Rarer repeats matter only outside a marked article, and there the sections compare all their substrings.
 
     Null HTML gives the empty text, and pages without a host count as one host. Pages with equal blocks count as one
     page; repeated rows each get their result. Other columns are ignored.
@@ -55,21 +58,26 @@ def main_texts(
     section = F.pmod(F.xxhash64("page_id", "url"), F.coalesce("sections", F.lit(1)))
     dealt = parsed.join(broadcast_if_few(materialize(large, "hosts")), "host", "left").withColumn("section", section)
 
-    def extract(rows: pa.Table) -> pa.Table:
-        blocks = [json.loads(zlib.decompress(packed)) for packed in rows["blocks"].to_pylist()]
-        texts, repeated, marked = zip(*map(_main_text, blocks, boilerplate(blocks, min_tokens)), strict=True)
+    def extract(rows: pa.Table, shared: pa.Table) -> pa.Table:
+        blocks = [_unpacked_blocks(packed) for packed in rows["blocks"].to_pylist()]
+        verdicts = boilerplate(blocks, min_tokens, shared["substring"].to_numpy().view(np.uint64))
+        texts, repeated, marked = zip(*map(_main_text, blocks, verdicts), strict=True)
         counts = {"n_chars": [len(text) for text in texts], "repeated_blocks": repeated, "marked_blocks": marked}
         return pa.table({"page_id": rows["page_id"], "url": rows["url"], "text": texts} | counts)
 
     results = StructType.fromDDL("text string, n_chars long, repeated_blocks long, marked_blocks long")
-    return dealt.groupBy("host", "section").applyInArrow(extract, StructType([*hosted.schema[:2], *results]))
+    shared = _repeats_across_sections(dealt, min_tokens)
+    sections = dealt.groupBy("host", "section").cogroup(shared.groupBy("host", "section"))
+    return sections.applyInArrow(extract, StructType([*hosted.schema[:2], *results]))
 
 
-def boilerplate(pages: Sequence[Sequence[Block]], min_tokens: int) -> list[list[bool]]:
+def boilerplate(
+    pages: Sequence[Sequence[Block]], min_tokens: int, known_repeats: Sequence[int] = ()
+) -> list[list[bool]]:
     """For each block of some pages of one host, whether repeats show it to belong to the host's template."""
     streams = [_stream(blocks).tobytes() for blocks in pages]
     distinct = dict(zip(streams, pages, strict=True))
-    spreads = spread([np.frombuffer(stream, np.uint64) for stream in distinct], min_tokens)
+    spreads = spread([np.frombuffer(stream, np.uint64) for stream in distinct], min_tokens, known_repeats)
     seen_on = dict(zip(distinct, map(_pages_per_block, distinct.values(), spreads), strict=True))
 
     words, repeated_words = Counter(), Counter()
@@ -92,10 +100,44 @@ def boilerplate(pages: Sequence[Sequence[Block]], min_tokens: int) -> list[list[
     return [verdicts(blocks, seen_on[stream]) for stream, blocks in zip(streams, pages, strict=True)]
 
 
+def _repeats_across_sections(pages: DataFrame, min_tokens: int) -> DataFrame:
+    """Per host and section, each ``substring`` outside articles that is on one page there and on another elsewhere.
+
+    A section lists a substring once, with the least and greatest hash of the pages that hold it, so copies of a page
+    make no repeat. This reads the shuffle that brings the pages to their sections; no page is parsed again.
+    """
+
+    def list_substrings(key: tuple, rows: pa.Table) -> pa.Table:
+        distinct = rows["blocks"].unique().to_pylist() if rows["sections"][0].is_valid else []
+        found = [_substrings_outside_articles(_unpacked_blocks(packed), min_tokens) for packed in distinct]
+        holders = np.repeat(token_hashes(distinct).view(np.int64), [len(hashes) for hashes in found])
+        held = pa.table({"substring": pa.chunked_array(found, pa.int64()), "page": holders})
+        listed = held.group_by("substring", use_threads=False).aggregate([("page", "min"), ("page", "max")])
+        host, section = (pa.repeat(value, len(listed)) for value in key)
+        return listed.append_column("host", host).append_column("section", section)
+
+    schema = "substring long, page_min long, page_max long, host long, section long"
+    listed = pages.groupBy("host", "section").applyInArrow(list_substrings, schema)
+    keyed = listed.withColumn("in_host", F.xxhash64("host", "substring"))
+    totals = keyed.groupBy("in_host").agg((F.min("page_min") < F.max("page_max")).alias("is_repeated"))
+    on_one_page = keyed.where(F.col("page_min") == F.col("page_max"))
+    return with_summary(on_one_page, "in_host", totals).where("is_repeated").select("host", "section", "substring")
+
+
+def _substrings_outside_articles(blocks: Sequence[Block], length: int) -> np.ndarray:
+    stretches = groupby(blocks, lambda block: block[1] == ARTICLE)
+    hashes = [ngram_hashes(_stream(list(stretch)), length) for is_article, stretch in stretches if not is_article]
+    return np.concatenate([np.empty(0, np.uint64), *hashes]).view(np.int64)
+
+
 def _packed_blocks(html: bytes) -> tuple[bytes]:
     return (zlib.compress(json.dumps(blocks_of(html.decode()), ensure_ascii=False).encode(), 1),)
 
 
+def _unpacked_blocks(packed: bytes) -> list[Block]:
+    return json.loads(zlib.decompress(packed))
+
+
 def _n_words(text: str) -> int:
     return text.count(" ") + 1
 
