@@ -58,8 +58,15 @@ def test_a_twentieth_contaminates_and_spans_show_where(spark):
     assert bag(decontamination.without_contaminated(rows, benchmark)) == bag(rows.where("doc_id IN (1, 3)"))
 
 
-def test_nothing_is_hit_without_items_or_without_an_id(spark):
-    rows = frame(spark, "doc_id long, text string", [(None, "one two")])
-    for items in ([], [(1, "one two")]):
-        found = decontamination.contamination(rows, frame(spark, ITEMS, items))
-        assert listed(found, "n_words", "n_hit", "contaminated") == [(2, 0, False)]
+def test_nothing_is_hit_without_items(spark):
+    found = decontamination.contamination(documents(spark, ["one two"]), frame(spark, ITEMS, []))
+    assert listed(found, "n_words", "n_hit", "contaminated") == [(2, 0, False)]
+
+
+def test_rows_with_a_null_or_shared_id_are_judged_by_their_own_text(spark):
+    clean = [(None, "three"), (None, None), (1, "three")]
+    rows = frame(spark, "doc_id long, text string", [*clean, (None, "one two"), (1, "One, two, three")])
+    rows, benchmark = with_clashes(rows, "document version"), frame(spark, ITEMS, [(1, "one two")])
+    found = bag(decontamination.contamination(rows, benchmark), "doc_id", "n_words", "n_hit")
+    assert found == bag([(None, 1, 0), (None, 0, 0), (1, 1, 0), (None, 2, 2), (1, 3, 2)])
+    assert bag(decontamination.without_contaminated(rows, benchmark), "doc_id", "text") == bag(clean)

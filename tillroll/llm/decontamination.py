@@ -141,7 +141,7 @@ def _extended_hits(texts: DataFrame, items: DataFrame, span: int, lengths: list[
     passage = F.array_join(F.slice("context", first - F.col("context_start") + 1, F.col("length")), " ")
     inside = (first >= 0) & (last < F.col("n_words"))
     return shared.select("*", F.inline(F.array(*reaches))).select(
-        "doc_id", "n_words", first.alias("first"), last.alias("last"), F.when(inside, passage).alias("passage")
+        "document", "n_words", first.alias("first"), last.alias("last"), F.when(inside, passage).alias("passage")
     )
 
 
