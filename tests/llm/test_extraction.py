@@ -7,7 +7,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.llm.corpus import ODD_TEXTS, prose, with_clashes
-from tests.support import bag, frame, listed
+from tests.support import bag, frame, listed, physical_plan
 from tillroll.llm import extraction, queries
 from tillroll.llm.suffix_array import spread, suffix_array
 from tillroll.sources.datasets import load
@@ -55,6 +55,22 @@ def test_repeats_alone_remove_a_template_and_spare_copies_and_quotes(spark, sect
     assert texts_of(spark, pages, section_pages=section_pages) == [*map("\n".join, articles), prose(20, -9)]
 
 
+@pytest.mark.parametrize("section_pages", [1000, 20, 1])
+def test_an_advert_on_two_pages_goes_whichever_sections_they_are_in(spark, section_pages):
+    articles = [prose(40, seed) for seed in range(60)]
+    page = "<div class=a>{}</div><div class=b>{}</div>"
+    pages = [("one", page.format(prose(12, 1000 + number // 2), article)) for number, article in enumerate(articles)]
+    elsewhere = [("other", pages[0][1]), ("other", "")]
+    expected = [*articles, *articles, f"{prose(12, 1000)}\n{articles[0]}", ""]
+    assert texts_of(spark, [*pages, *pages, *elsewhere], section_pages=section_pages) == expected
+
+
+def test_pages_are_parsed_once(spark, samples, capsys):
+    texts = queries.page_texts(spark, str(samples / "sf0.01"))
+    texts.collect()
+    assert physical_plan(texts, capsys).partition("== Initial Plan ==")[0].count("ArrowEvalPython") == 1
+
+
 def test_a_line_in_every_article_of_a_host_goes(spark):
     page = "<article><p>{}</p><p>Sign up for our weekly letter today.</p></article>"
     articles = [prose(30, seed) for seed in range(10)]
