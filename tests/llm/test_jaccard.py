@@ -87,6 +87,14 @@ def test_no_link_between_different_texts_is_lost(spark):
     assert sorted(listed(jaccard.pairs(documents(spark, texts), settings))) == expected
 
 
+def test_link_counts_equal_a_comparison_of_all_pairs(spark):
+    texts, settings = awkward_corpus(), jaccard.Settings(block_sets=20)
+    ends = bag(itertools.chain(*all_links([shingles(text, settings.width) for text in texts], settings.ratio)))
+    rows = [*enumerate(texts), (0, texts[0]), (None, texts[0])]
+    found = jaccard.link_counts(frame(spark, "doc_id long, text string", rows), settings)
+    assert bag(found) == bag((doc_id, ends[doc_id]) for doc_id, _ in rows)
+
+
 def test_a_crowd_of_near_copies_costs_cells_in_proportion(spark, monkeypatch):
     draw, original, cell_sizes = random.Random(1), prose(150, 1), []
     texts = [edited(original, 2, draw) for _ in range(1500)] + [original]

@@ -93,8 +93,21 @@ def pairs(documents: DataFrame, settings: Settings = Settings()) -> DataFrame:
     """
     with _Join.prepared(documents, settings) as join:
         copies = join.documents.where(F.col("original") < F.col("doc_id")).select("original", "doc_id", F.lit(1.0))
-        found = join.links_in(join.block_pairs(join.members.withColumn("is_open", F.lit(True))), spanning=False)
-        return materialize(found.distinct().union(copies), "pairs")
+        return materialize(join.all_links().union(copies), "pairs")
+
+
+def link_counts(documents: DataFrame, settings: Settings = Settings()) -> DataFrame:
+    """For each row, ``doc_id`` and ``n_links``: with how many other documents it links directly, copies included.
+
+    Copies are counted, not paired; otherwise this costs what ``pairs`` does. Odd rows count as in ``groups``.
+    """
+    with _Join.prepared(documents, settings) as join:
+        holders = join.documents.dropna(subset="original").groupBy("original").count()
+        both_ways = join.all_links().selectExpr("stack(2, low, high, high, low) AS (original, partner)")
+        reached = with_summary(both_ways, "partner", holders).drop("partner").unionByName(holders)
+        totals = reached.groupBy("original").agg((F.sum("count") - 1).alias("n_links"))
+        counted = join.rows.select("doc_id").join(with_summary(join.documents, "original", totals), "doc_id", "left")
+        return materialize(counted.select("doc_id", F.coalesce("n_links", F.lit(0)).alias("n_links")), "link-counts")
 
 
 def shingle_set(text: bytes, width: int) -> np.ndarray:
@@ -155,6 +168,11 @@ class _Join:
             stars = _stars(stars.union(self.links_in(self.block_pairs(marked), spanning=True)))
         return _labelled(self.documents, "original", stars).select("doc_id", "component_id")
 
+    def all_links(self) -> DataFrame:
+        """Every link between originals, once."""
+        cells = self.block_pairs(self.members.withColumn("is_open", F.lit(True)))
+        return self.links_in(cells, spanning=False).distinct()
+
     def block_pairs(self, members: DataFrame) -> DataFrame:
         """Cells in which every set marked ``is_open`` meets every other set of its neighbourhood."""
         is_open, opened, closed = F.col("is_open"), F.col("open_blocks"), F.col("closed_blocks")
