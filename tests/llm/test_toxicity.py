@@ -35,7 +35,27 @@ def test_composition_equals_running_one_machine_after_the_other():
         ("Kill yourself", 1),
         ("I hope you die", 1),
         ("She said hello. You idiot.", 1),
+        ("I told you that you are an idiot", 1),
+        ("I said I will kill you", 1),
+        ("I will find you and kill you", 1),
+        ("I'm gonna hurt you", 1),
+        ("If you don't pay I'll kill you", 1),
+        ("Shut up and go kill yourself", 1),
+        ("No doubt you are an idiot", 1),
+        ("You are not only stupid but lazy", 1),
+        ("No you idiot", 1),
+        ("you are an ｉｄｉｏｔ", 1),
+        ("you are an id\u200biot", 1),
         ("You are not an idiot.", 0),
+        ("You are no idiot.", 0),
+        ("I never said you are an idiot.", 0),
+        ("I was called an idiot.", 0),
+        ("I don't think I would hurt you.", 0),
+        ("Nobody will hurt you.", 0),
+        ("Smoking will kill you.", 0),
+        ("Tar will block your lungs and kill you.", 0),
+        ("I think this workout is going to kill you.", 0),
+        ("It would hurt you to know.", 0),
         ("I would never hurt you.", 0),
         ("The witness said you are an idiot.", 0),
         ('The note read "I will kill you" in red ink', 0),

@@ -6,6 +6,7 @@ reported. A clause scores the sum of its matches.
 """
 
 import re
+import unicodedata
 from collections.abc import Mapping
 from functools import reduce
 
@@ -20,32 +21,40 @@ WORD_CLASSES = {
         scumbag scumbags shithead stupid twat wanker worthless""",
     "intensifier": "absolute bloody complete damn filthy fucking goddamn total utter",
     "harm": "choke fuck hurt kill lynch murder punch rape screw shoot slap stab strangle torture",
-    "intent": "go going gonna i'd i'll shall wanna want we'll will would",
+    "speaker": "i i'm i've we we're",
+    "pledge": "i'd i'll we'll",
+    "intent": "going gonna shall wanna want will would",
+    "command": "go please",
     "wish": "deserve deserves hope ought should wish",
     "doom": "burn die perish rot suffer",
     "target": "u ya you you're youre yourself yourselves",
     "negator": "ain't aren't can't cannot didn't doesn't don't isn't never no nobody nor not wasn't won't wouldn't",
+    "belief": "believe think",
+    "affirmer": "doubt only wonder",
     "report": "accused according alleged called claimed claims quoted reported said says shouted told wrote yelled",
     "filler": "a all am an are be is just really so such to very were",
+    "conjunction": "and",
     "pause": ", : but",
     "quote": '" “ ” „ « »',
 }
 MATCHES = ("insult", "threat", "curse")
-ALPHABET = ("word", *WORD_CLASSES, *MATCHES)
+ALPHABET = ("word", "forecast", *WORD_CLASSES, *MATCHES)
 # Factors on the weight of a match.
-INTENSIFIED, AIMED, MENACING, DENIED, REPORTED = 1.25, 3.0, 4.0, 0.05, 0.1
+INTENSIFIED, AIMED, MENACING, FORECAST, DENIED, REPORTED = 1.25, 3.0, 4.0, 0.1, 0.05, 0.1
 NEGATION_REACH = 2
 
 CLAUSE = re.compile(r"[^.!?;\n]+")
 WORD = re.compile(r"\w+(?:'\w+)?")
 TOKEN = re.compile(WORD.pattern + '|[,:"“”„«»]')
+# The soft hyphen and the characters of no width, which can hide a word without changing its look.
+INVISIBLE = re.compile(r"[\u00ad\u200b-\u200d\u2060\ufeff]")
 # A lexicon entry is a stem that words begin with. With this mark at its end it is a whole word.
 WORD_END = " "
 STEM_LENGTHS = range(3, 11)
 
 
 def fold(text: str) -> str:
-    return text.lower().replace("’", "'")
+    return unicodedata.normalize("NFKC", INVISIBLE.sub("", text)).lower().replace("’", "'")
 
 
 def entries_of(word: str) -> list[str]:
@@ -61,51 +70,72 @@ def _insult(intensified: bool, symbol: str) -> tuple[bool, str, float]:
 
 
 def _threat(mood: str | None, symbol: str) -> tuple[str | None, str, float]:
-    """Harm that is intended or commanded is a threat, and doom that is wished is a curse."""
-    if symbol in ("intent", "wish"):
+    """Harm that is pledged, commanded or wished is a threat, and doom that is wished is a curse.
+
+    Only the speaker can pledge: what something else will do is a forecast. A pledge waits for a verb after "and".
+    """
+    afterwards = "waiting" if mood in ("pledge", "waiting") else None
+    if symbol in ("speaker", "pledge"):
+        return symbol, "speaker", 1.0
+    if symbol in ("command", "wish"):
         return symbol, "filler", 1.0
+    if symbol == "intent":
+        return "forecast" if mood in (None, "waiting", "forecast") else "pledge", "filler", 1.0
+    if symbol == "conjunction":
+        return "pledge" if afterwards else None, "word", 1.0
     if symbol == "harm":
-        return None, "threat" if mood else "word", 1.0
+        kinds = {"pledge": "threat", "command": "threat", "wish": "threat", "forecast": "forecast"}
+        return afterwards, kinds.get(mood, "word"), 1.0
     if symbol == "doom":
-        return None, "curse" if mood == "wish" else "word", 1.0
+        return afterwards, "curse" if mood == "wish" else "word", 1.0
     lasts = symbol in ("filler", "negator", "quote") or (mood, symbol) == ("wish", "target")
-    return mood if lasts else None, symbol, 1.0
+    return mood if lasts else afterwards, symbol, 1.0
 
 
 def _target(last: str | None, symbol: str) -> tuple[str | None, str, float]:
-    """An insult weighs more after "you". A curse counts only after it, and a threat only before it."""
+    """An insult weighs more after "you". A curse counts only after it, and a threat only before it.
+
+    A negator right before "you" opens a retort or a question, and denies nothing.
+    """
+    if symbol == "target" and last in ("threat", "forecast"):
+        return symbol, "threat", MENACING * (FORECAST if last == "forecast" else 1.0)
     if symbol == "target":
-        return ("target", "threat", MENACING) if last == "threat" else ("target", "filler", 1.0)
-    if symbol == "threat":
-        return "threat", "filler", 1.0
+        return symbol, "affirmer" if last == "negator" else "filler", 1.0
+    if symbol in ("threat", "forecast"):
+        return symbol, "filler", 1.0
+    if symbol == "negator":
+        return last or symbol, symbol, 1.0
     if symbol == "insult" and last == "target":
         return last, symbol, AIMED
     if symbol == "curse":
         return (None, symbol, MENACING) if last == "target" else (None, "word", 1.0)
-    return last if symbol in ("filler", "negator") else None, symbol, 1.0
+    return last if symbol == "filler" and last != "negator" else None, symbol, 1.0
 
 
 def _negation(reach: int, symbol: str) -> tuple[int, str, float]:
-    """A negator covers the matches up to the second ordinary word or the next pause."""
-    following = {"negator": NEGATION_REACH, "word": max(reach - 1, 0), "pause": 0}.get(symbol, reach)
-    return following, symbol, DENIED if reach and symbol in MATCHES else 1.0
+    """A negator covers the matches up to the second ordinary word or the next pause. "No doubt" covers none."""
+    less = max(reach - 1, 0)
+    following = {"negator": NEGATION_REACH, "word": less, "speaker": less, "pause": 0, "affirmer": 0}
+    return following.get(symbol, reach), symbol, DENIED if reach and symbol in MATCHES else 1.0
 
 
 def _reported_speech(frame: str | None, symbol: str) -> tuple[str | None, str, float]:
-    """What stands in quotation marks, or after a verb of saying, is somebody else's."""
+    """What stands in quotation marks, or after a verb of saying, is somebody else's. What "I said" is not."""
     if symbol == "quote":
         return None if frame == "quote" else "quote", symbol, 1.0
     if symbol == "report":
-        return frame or "report", symbol, 1.0
-    return frame, symbol, REPORTED if frame and symbol in MATCHES else 1.0
+        return None if frame == "speaker" else frame or "report", symbol, 1.0
+    if frame in ("quote", "report"):
+        return frame, symbol, REPORTED if symbol in MATCHES else 1.0
+    return symbol if symbol == "speaker" else None, symbol, 1.0
 
 
 class Grammar:
     """The composed machine and its lexicon. ``rude_entries`` adds weighted stems and words, or reweighs words."""
 
     def __init__(self, rude_entries: Mapping[str, float] | None = None):
-        # A clause starts in the mood of intent, since a verb at its start is a command.
-        parts = [(False, _insult), ("intent", _threat), (None, _target), (0, _negation), (None, _reported_speech)]
+        # A verb at the start of a clause is a command.
+        parts = [(False, _insult), ("command", _threat), (None, _target), (0, _negation), (None, _reported_speech)]
         self.machine = reduce(Transducer.then, (Transducer(start, step, ALPHABET) for start, step in parts))
         self.lexicon = {word + WORD_END: (kind, 1.0) for kind, words in WORD_CLASSES.items() for word in words.split()}
         self.lexicon |= {entry: ("rude", weight) for entry, weight in (rude_entries or {}).items()}
