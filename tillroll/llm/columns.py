@@ -2,7 +2,7 @@
 
 import string
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +31,11 @@ def indexes(count: Column) -> Column:
     return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array())
 
 
+def long_array(numbers: Iterable[int]) -> Column:
+    """A constant array of one or more longs. It is one node of the plan, where ``lit`` makes one per number."""
+    return F.split(F.lit(",".join(map(str, numbers))), ",").cast("array<long>")
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with the value computed once per row however often the body and its lambdas use it."""
     return F.transform(F.array(value), body)[0]

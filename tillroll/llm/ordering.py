@@ -2,13 +2,13 @@
 
 import itertools
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType
+from pyspark.sql.types import ArrayType, DataType, IntegralType
 
-from tillroll.llm.columns import let, spare_name
+from tillroll.llm.columns import let, long_array, spare_name
 from tillroll.llm.steps import saved_steps
 
 
@@ -23,7 +23,8 @@ class Ranges:
 
     def number_of(self, key: Column) -> Column:
         """The range that a key lies in, by binary search. Null lies in the first."""
-        limits = F.lit(self.limits).cast(ArrayType(self.key_type))
+        as_array = long_array if self.limits and isinstance(self.key_type, IntegralType) else F.lit
+        limits = as_array(self.limits).cast(ArrayType(self.key_type))
         strides = F.lit([1 << bit for bit in range(len(self.limits).bit_length(), -1, -1)])
 
         def search(value: Column) -> Column:
@@ -48,7 +49,7 @@ def equal_ranges(rows: DataFrame, key: Column, weight: Column, parts: int) -> Ra
         sizes = (totals.get(part, 0) for part in range(max(totals, default=0) + 1))
         *offsets, total = itertools.accumulate(sizes, initial=0)
         within = F.sum("weight").over(Window.partitionBy("part").orderBy("key")) - F.col("weight")
-        placed = parted.select("key", (F.lit(offsets)[F.col("part")] + within).alias("before"))
+        placed = parted.select("key", (long_array(offsets)[F.col("part")] + within).alias("before"))
         stride = max(1, -(-total // parts))
         starts = placed.groupBy(F.expr(f"before div {stride}")).agg(F.min("key"), F.min("before"))
         starts = sorted(starts.collect())
@@ -56,6 +57,13 @@ def equal_ranges(rows: DataFrame, key: Column, weight: Column, parts: int) -> Ra
     return Ranges(weights.schema["key"].dataType, limits, [before for _, _, before in starts] or [0], total)
 
 
+def by_row_count(ranges: Ranges, rows: DataFrame, key: Column) -> Ranges:
+    """The same ranges, but with every row weighing 1."""
+    counts = dict(rows.groupBy(ranges.number_of(key).alias("range")).count().collect())
+    *before, total = itertools.accumulate((counts.get(number, 0) for number in range(len(ranges.before))), initial=0)
+    return replace(ranges, before=before, total=total)
+
+
 def with_weight_before(
     rows: DataFrame, name: str, ranges: Ranges, order: Sequence[Column], weight: Column
 ) -> DataFrame:
@@ -66,5 +74,5 @@ def with_weight_before(
     number = spare_name()
     dealt = rows.withColumn(number, ranges.number_of(order[0])).repartitionById(len(ranges.before), number)
     so_far = Window.partitionBy(number).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    before = F.lit(ranges.before)[F.col(number)] + F.sum(weight).over(so_far) - weight
+    before = long_array(ranges.before)[F.col(number)] + F.sum(weight).over(so_far) - weight
     return dealt.withColumn(name, before).drop(number)
