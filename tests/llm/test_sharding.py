@@ -5,6 +5,7 @@ from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from tests.llm.corpus import ODD_TEXTS, documents, with_clashes
 from tests.support import bag, frame, listed, physical_plan
@@ -43,6 +44,13 @@ def test_running_totals_equal_a_plain_sum(spark):
     assert 3 < len(ranges.before) <= 16 and bag(summed, "number", "before") == bag(expected)
 
 
+def test_keys_are_placed_among_as_many_ranges_as_a_large_corpus_has(spark):
+    count = 500_000
+    ranges = ordering.Ranges(LongType(), list(range(10, 10 * count, 10)), list(range(count)), count)
+    keys = frame(spark, "key long", [(None,), (-5,), (10,), (1_234_567,), (2**62,)])
+    assert listed(keys.select(ranges.number_of(F.col("key")).alias("range")), "range") == [0, 0, 1, 123_456, count - 1]
+
+
 def test_a_filter_on_either_dimension_skips_most_shards(spark, tmp_path):
     grid = spark.range(4096).selectExpr("id AS doc_id", "exp(id % 64) AS x", "format_string('%02d', id div 64) AS y")
     written = sharding.write(grid, str(tmp_path / "shards"), ["x", "y"], 16)
@@ -64,6 +72,14 @@ def test_a_crowded_cell_is_spread_over_tasks_and_the_layout_ignores_partitioning
     assert bag(sharding.assign(rows.repartition(5), ["source"], 7)) == expected
 
 
+def test_long_rows_are_spread_over_tasks_without_changing_the_layout(spark):
+    size = "CASE id % 20 WHEN 0 THEN 100000 WHEN 1 THEN NULL WHEN 2 THEN -9999 ELSE 100 END AS n_chars"
+    rows = spark.range(2000).selectExpr("id AS doc_id", size)
+    sharded = sharding.assign(rows, ["n_chars"], 7, size="n_chars")
+    assert max(bag(sharded.where("n_chars > 100").select(F.spark_partition_id())).values()) < 20
+    assert bag(sharded) == bag(sharding.assign(rows, ["n_chars"], 7))
+
+
 @pytest.mark.parametrize("shards", [4, 24])
 def test_odd_rows_each_get_a_slot(spark, shards):
     rows = with_clashes(documents(spark, ODD_TEXTS), "shard slot curve key weight")

@@ -85,7 +85,7 @@ def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
 def shard_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as 24 shards of equal row counts, clustered by language, source and length."""
     path = f"{scratch_folder(spark, 'shards')}/documents"
-    written = sharding.write(load(spark, data_dir, "documents"), path, SHARD_DIMENSIONS, SHARDS)
+    written = sharding.write(load(spark, data_dir, "documents"), path, SHARD_DIMENSIONS, SHARDS, size="n_chars")
     content = F.coalesce("text", F.lit("")).cast("binary")
     return written.select(
         "doc_id",

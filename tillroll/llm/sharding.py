@@ -11,21 +11,28 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.columns import let, spare_name
-from tillroll.llm.ordering import equal_ranges, with_weight_before
+from tillroll.llm.ordering import by_row_count, equal_ranges, with_weight_before
 from tillroll.runtime import run_together
 
 MAX_DIMENSIONS = 5
 KEY_BITS = 62
-ROWS_PER_TASK = 200_000
+BYTES_PER_TASK = 1 << 27
+# What a row weighs in a task beside its stated size.
+ROW_BYTES = 512
 
 
-def assign(documents: DataFrame, dimensions: Sequence[str], shards: int, bits: int = 8) -> DataFrame:
+def assign(
+    documents: DataFrame, dimensions: Sequence[str], shards: int, bits: int = 8, size: str | None = None
+) -> DataFrame:
     """Add each row's ``curve`` index, its ``shard`` and its ``slot`` in the shard, counted from 0 along the curve.
 
     Each dimension is cut at its exact quantiles into 2 ** bits levels; nulls come first. The curve is cut into runs
     whose row counts differ by one at most. Rows in one cell, such as copies of a text, stay side by side and are
     ordered by a hash of ``doc_id``, so a crowded cell is divided among tasks and shards like any other stretch.
 
+    The curve may bring long rows together. If the column ``size`` tells roughly how many bytes a row has, tasks get
+    equal bytes rather than equal rows. No result depends on it, and null or negative sizes count as 0.
+
     Whole rows are shuffled once. Repeated rows get a slot each, and with fewer rows than shards some shards stay
     empty. Other columns pass through, unless they have one of the three names.
     """
@@ -38,8 +45,11 @@ def assign(documents: DataFrame, dimensions: Sequence[str], shards: int, bits: i
     key, position = spare_name(), spare_name()
     keyed = documents.withColumn(key, F.shiftleft(hilbert_index(levels, bits), tie_bits) + tie)
 
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), documents.count() // ROWS_PER_TASK)
-    ranges = equal_ranges(keyed, F.col(key), F.lit(1), tasks)
+    stated = F.greatest(F.col(size), F.lit(0)) if size else F.lit(0)
+    load = F.least(stated, F.lit(BYTES_PER_TASK)).cast("long") + ROW_BYTES
+    whole_load = documents.agg(F.sum(load)).first()[0] or 0
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), whole_load // BYTES_PER_TASK + 1)
+    ranges = by_row_count(equal_ranges(keyed, F.col(key), load, tasks), keyed, F.col(key))
     ordered = with_weight_before(keyed, position, ranges, [F.col(key), F.col("doc_id")], F.lit(1))
     shard = f"({position} * {shards}) div {max(ranges.total, 1)}"
     added = {
@@ -50,9 +60,11 @@ def assign(documents: DataFrame, dimensions: Sequence[str], shards: int, bits: i
     return ordered.withColumns(added).drop(key, position)
 
 
-def write(documents: DataFrame, path: str, dimensions: Sequence[str], shards: int, bits: int = 8) -> DataFrame:
+def write(
+    documents: DataFrame, path: str, dimensions: Sequence[str], shards: int, bits: int = 8, size: str | None = None
+) -> DataFrame:
     """Write the rows of ``assign`` to a new folder, one subfolder per shard, and return them as read from there."""
-    assigned = assign(documents, dimensions, shards, bits)
+    assigned = assign(documents, dimensions, shards, bits, size)
     assigned.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
     return documents.sparkSession.read.schema(assigned.schema).parquet(path)
 
