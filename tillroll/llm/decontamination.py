@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.columns import indexes, let, words
-from tillroll.llm.steps import broadcast_if_few
+from tillroll.llm.steps import are_few, broadcast_if_few
 from tillroll.runtime import materialize
 
 WINDOW_WORDS = 13
@@ -120,6 +120,14 @@ def _extended_hits(texts: DataFrame, items: DataFrame, span: int, lengths: list[
         return rows.withColumn("marks", winnow(F.col("words"), span)).withColumn("mark", F.explode_outer("marks"))
 
     wanted = materialize(marks(items.where(F.col("length").isin(lengths))).select(fingerprint).distinct(), "prints")
+    if are_few(wanted):
+        wanted = F.broadcast(wanted)
+    else:
+        # With its context, a fingerprint weighs many times more. So bare ones first pick the documents worth extending.
+        suspect = F.xxhash64("document")
+        bare = marks(texts).select(suspect.alias("suspect"), fingerprint).join(wanted, "fingerprint", "left_semi")
+        suspects = broadcast_if_few(materialize(bare.select("suspect").distinct(), "suspects"))
+        texts = texts.join(suspects, suspect == F.col("suspect"), "left_semi")
     context_start = F.greatest(position + k - longest, F.lit(0))
     found = marks(texts).select(
         "document",
@@ -129,7 +137,7 @@ def _extended_hits(texts: DataFrame, items: DataFrame, span: int, lengths: list[
         context_start.alias("context_start"),
         F.slice("words", context_start + 1, position + longest - context_start).alias("context"),
     )
-    shared = found.join(broadcast_if_few(wanted), "fingerprint", "left_semi")
+    shared = found.join(wanted, "fingerprint", "left_semi")
 
     reaches = [
         F.struct(F.lit(back).alias("back"), F.lit(length).alias("length"))

@@ -31,6 +31,11 @@ def saved_steps(spark: SparkSession, purpose: str) -> Iterator[Save]:
         yield save
 
 
+def are_few(keys: DataFrame) -> bool:
+    """Count a table of numbers, and tell whether it is small enough to broadcast."""
+    return keys.count() * len(keys.columns) <= MAX_BROADCAST_NUMBERS
+
+
 def broadcast_if_few(keys: DataFrame) -> DataFrame:
-    """Count a table of numbers, and have it broadcast if they are few. Otherwise the join is left to Spark."""
-    return F.broadcast(keys) if keys.count() * len(keys.columns) <= MAX_BROADCAST_NUMBERS else keys
+    """Have a table of numbers broadcast if they ``are_few``. Otherwise the join is left to Spark."""
+    return F.broadcast(keys) if are_few(keys) else keys
