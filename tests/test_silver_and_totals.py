@@ -82,6 +82,19 @@ def test_a_subscriber_follows_corrections_and_deletes_until_it_falls_too_far_beh
         subscriber().catch_up()
 
 
+def test_a_subscriber_follows_the_order_of_writes_whatever_their_batch(spark, home, tmp_path):
+    subscriber = Subscriber(Home(spark, str(tmp_path / "subscriber")), home)
+    subscriber.catch_up()
+    too_many = event("2", batch_id=5, quantity="20000")
+    silver.upsert(home, bronze(spark, event("1", batch_id=5), too_many))
+    subscriber.catch_up()
+    silver.purge(home)
+    silver.upsert(home, bronze(spark, event("1", batch_id=4, customerid="8"), too_many))
+    subscriber.catch_up()
+    expected = bag(lines(spark, line(customer_id=8), line("2", quantity=20_000)))
+    assert bag(subscriber.replica.result().drop("commit_version")) == bag(silver.lines(home)) == expected
+
+
 def test_a_stopped_purge_can_run_again(spark, home, monkeypatch):
     def stop(*arguments):
         raise OSError("stopped")

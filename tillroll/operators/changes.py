@@ -114,11 +114,11 @@ def latest_version(changes: DataFrame) -> Column:
     return changes.agg(F.max("commit_version")).scalar()
 
 
-def deciding_changes(changes: DataFrame, key: Sequence[str]) -> DataFrame:
+def deciding_changes(changes: DataFrame, key: Sequence[str], order: Sequence[str] = ("commit_version",)) -> DataFrame:
     """For each key, the change that settles its state. Within a version, a delete beats an update beats an insert."""
     precedence = f"array_position(array('{INSERT}', '{AFTER}', '{DELETE}'), change_type) AS precedence"
     candidates = changes.selectExpr("*", precedence).where("precedence > 0")
-    return keep_latest(candidates, key, ["commit_version", "precedence"]).drop("precedence")
+    return keep_latest(candidates, key, [*order, "precedence"]).drop("precedence")
 
 
 def version_history(changes: DataFrame, offset_minutes: int = clock.SHOP_OFFSET_MINUTES) -> DataFrame:

@@ -147,13 +147,15 @@ class Table:
         seen = seen or self.latest()
         return self._scan([seen.base, *seen.changes] if seen.base else seen.changes, seen)
 
-    def added(self, after: int, seen: Version) -> DataFrame:
-        """The rows that a reader who has seen version ``after`` has not seen yet."""
+    def added(self, after: int, seen: Version, numbered: bool = False) -> DataFrame:
+        """The rows that a reader of version ``after`` has not seen yet; if ``numbered``, with ``table_version``."""
         if after == 0 and seen.base:
-            return self.read(seen)
-        if after < seen.origin:
+            rows = self.read(seen).withColumn(VERSION, F.lit(seen.number))
+        elif after < seen.origin:
             raise ValueError(f"{self.name} was overwritten after version {after}; rebuild the tables that follow it")
-        return self._scan(list(self.writes_after(after, seen)), seen).drop(VERSION)
+        else:
+            rows = self._scan(list(self.writes_after(after, seen)), seen)
+        return rows if numbered else rows.drop(VERSION)
 
     def writes_after(self, after: int, seen: Version) -> Iterator[int]:
         """The numbers of the later folders that brought new rows, newest first."""
@@ -173,12 +175,12 @@ class Table:
         self.write(rows, replace(self.latest(), marks={}), mark, whole=True)
 
     @retry_on_conflict
-    def follow(self, source: "Table", derive: Callable[[DataFrame], DataFrame]) -> None:
+    def follow(self, source: "Table", derive: Callable[[DataFrame], DataFrame], numbered: bool = False) -> None:
         """Append what ``derive`` makes of the rows added to ``source`` since the last call, exactly once."""
         seen, upstream = self.latest(), source.latest()
         position = seen.marks.get(source.name, 0)
         if upstream.last_write > position:
-            self.write(derive(source.added(position, upstream)), seen, Mark(source.name, upstream.number))
+            self.write(derive(source.added(position, upstream, numbered)), seen, Mark(source.name, upstream.number))
 
     def write(self, rows: DataFrame, seen: Version, mark: Mark | None = None, whole: bool = False) -> None:
         """Commit rows on top of the version ``seen``, or raise ``WriteConflict`` if it is no longer the latest."""

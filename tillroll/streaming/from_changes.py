@@ -12,7 +12,7 @@ from tillroll.jobs.home import Home
 from tillroll.operators import changes, cleaning, rollups, snapshot
 from tillroll.runtime import cached, run_together
 from tillroll.sources.keyed_tables import KeyedTable
-from tillroll.sources.tables import Mark, Table
+from tillroll.sources.tables import VERSION, Mark, Table
 from tillroll.streaming.job import StreamJob
 
 
@@ -42,15 +42,20 @@ class CustomerRollup(StreamJob):
 
 
 class Replica(StreamJob):
-    """Keeps a copy of the changed lines. A delete stays as a hidden row, so an older change cannot undo it."""
+    """Keeps a copy of the changed lines. A delete stays as a hidden row, so an older change cannot undo it.
+
+    Changes are ordered by their version. Those of a ``Subscriber`` are first ordered by the write that made them, since
+    silver also takes a batch that comes late or in parts.
+    """
 
     name = "replica"
 
     @cached_property
     def lines(self) -> KeyedTable:
         path, key = f"{self.home.path}/silver/replica", cleaning.MERGE_KEY
-        schema = f"{schemas.LINE}, commit_version bigint, change_type string, invoice_bars int"
-        return KeyedTable(self.home.spark, path, schema, key, partial(changes.deciding_changes, key=key))
+        schema = f"{schemas.LINE}, commit_version bigint, change_type string, source_write bigint, invoice_bars int"
+        combine = partial(changes.deciding_changes, key=key, order=["source_write", "commit_version"])
+        return KeyedTable(self.home.spark, path, schema, key, combine)
 
     def process(self, batch: DataFrame, mark: Mark) -> None:
         self.lines.append(self.lines.combine(_replica_rows(batch)), mark)
@@ -59,7 +64,7 @@ class Replica(StreamJob):
         return [self.lines]
 
     def result(self) -> DataFrame:
-        return changes.new_images(self.lines.read()).drop("change_type", "invoice_bars")
+        return changes.new_images(self.lines.read()).drop("change_type", "source_write", "invoice_bars")
 
 
 class LiveDashboard(StreamJob):
@@ -126,14 +131,18 @@ class Subscriber:
             customers.overwrite(opening, Mark(self.silver.name, copy.position_in(self.silver)))
         run_together(
             copy.spark,
-            lambda: copy.follow(self.silver, lambda feed: copy.combine(_replica_rows(_as_versions(feed)))),
+            lambda: copy.follow(self.silver, self._deciding_changes, numbered=True),
             lambda: customers.follow(self.silver, lambda feed: rollups.customer_deltas(_as_versions(feed))),
         )
 
+    def _deciding_changes(self, feed: DataFrame) -> DataFrame:
+        return self.replica.lines.combine(_replica_rows(_as_versions(feed), source_write=VERSION))
+
 
 def _as_versions(feed: DataFrame) -> DataFrame:
     return feed.withColumnRenamed("batch_id", "commit_version")
 
 
-def _replica_rows(feed: DataFrame) -> DataFrame:
-    return cleaning.with_merge_key(feed.selectExpr(*schemas.names(schemas.LINE), "commit_version", "change_type"))
+def _replica_rows(feed: DataFrame, source_write: str = "NULL") -> DataFrame:
+    change = "commit_version", "change_type", f"bigint({source_write}) AS source_write"
+    return cleaning.with_merge_key(feed.selectExpr(*schemas.names(schemas.LINE), *change))
