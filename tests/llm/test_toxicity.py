@@ -98,6 +98,26 @@ def test_an_unknown_stem_is_learnt_but_not_the_words_of_a_much_copied_text(spark
     assert not any(model.judge(text.encode())[1] for text in [copied, *(prose(60, seed) for seed in range(500, 600))])
 
 
+def test_near_copies_of_a_long_text_neither_crowd_out_a_stem_nor_teach_their_words(spark):
+    draw = random.Random(2)
+    copied = " ".join("".join(draw.choices("bcdfhjklmnpqstvwz", k=10)) for _ in range(1500))
+    toxic = [f"{copied} {prose(3, seed)} moron" for seed in range(300)]
+    toxic += [" ".join([prose(60, seed), *("grx" + end for end in draw.sample(SYLLABLES, 3))]) for seed in range(40)]
+    texts = toxic + [prose(60, seed) for seed in range(1000, 1200)]
+    labels = [(doc_id, int(doc_id < len(toxic))) for doc_id in range(len(texts))]
+    model = toxicity.fit(documents(spark, texts), frame(spark, LABELS, labels))
+    assert model.grammar.lexicon.keys() - Grammar().lexicon.keys() == {"grx"}
+    assert [model.judge(text.encode())[1] for text in (f"{prose(60, 777)} grxunseen grxother", copied)] == [1, 0]
+
+
+def test_more_stems_are_learnt_than_a_block_holds(spark):
+    draw, stems = random.Random(3), ["grx", "hjq", "ykk"]
+    endings = [" ".join(stem + end for end in draw.sample(SYLLABLES, 3)) for stem in stems * 15] + [""] * 200
+    rows = documents(spark, [f"{prose(60, seed)} {ending}" for seed, ending in enumerate(endings)])
+    labels = frame(spark, LABELS, [(doc_id, int(bool(ending))) for doc_id, ending in enumerate(endings)])
+    assert toxicity.fit(rows, labels, 4000, 1).grammar.lexicon.keys() - Grammar().lexicon.keys() == set(stems)
+
+
 @pytest.mark.parametrize("labels", [[], [(0, 1)], [(0, 1), (4, 0)]])
 def test_too_few_labels_leave_the_built_in_grammar(spark, labels):
     model = toxicity.fit(documents(spark, ODD_TEXTS[:5]), frame(spark, LABELS, labels))

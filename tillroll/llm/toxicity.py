@@ -11,10 +11,11 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from tillroll.llm.abuse_grammar import WORD, WORD_CLASSES, WORD_END, Grammar, entries_of, fold
+from tillroll.llm import jaccard
+from tillroll.llm.abuse_grammar import STEM_LENGTHS, WORD, WORD_CLASSES, WORD_END, Grammar, entries_of, fold
 from tillroll.llm.columns import spare_name, utf8, with_fields
 from tillroll.llm.steps import Save, saved_steps
 from tillroll.llm.workers import portions, record_of
@@ -28,6 +29,7 @@ PRIOR_CURVE = (-4.0, 8.0, -1.5)
 PRIOR_STRENGTH = 0.2
 
 # Learning the lexicon. A document has one vote for each of its distinct words that an entry fits, up to MAX_VOTES.
+# Near copies with the same label vote as one document that has the words of them all.
 # An entry's lift is how many times commoner its votes are among toxic than among clean documents.
 MAX_VOTES = 3
 MIN_LIFT = 4.0
@@ -69,12 +71,12 @@ def without_toxic(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     return judged.where(judged[name]["predicted"] == 0).drop(name)
 
 
-def fit(documents: DataFrame, labels: DataFrame, max_examples: int = 4000, max_entries: int = 2000) -> ToxicityModel:
+def fit(documents: DataFrame, labels: DataFrame, max_examples: int = 4000, block_entries: int = 2000) -> ToxicityModel:
     """Learn from the documents that ``labels`` (doc_id, toxic) marks with 1 or 0.
 
-    At most ``max_examples`` of each class are used, chosen by a hash of the id, and the ``max_entries`` most telling
-    words and stems are considered for the lexicon. Null labels and ids are ignored; of conflicting labels 1 wins, and
-    equal texts count once. Unless both classes occur, the result is the default model.
+    At most ``max_examples`` of each class are used, chosen by a hash of the id. All their telling words and stems are
+    considered for the lexicon, ``block_entries`` at a time. Null labels and ids are ignored; of conflicting labels 1
+    wins, and equal texts count once. Unless both classes occur, the result is the default model.
     """
     verdicts = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     clean, toxic = (
@@ -84,10 +86,11 @@ def fit(documents: DataFrame, labels: DataFrame, max_examples: int = 4000, max_e
     texts = documents.select("doc_id", utf8(F.col("text")).alias("text"))
     labelled = texts.join(F.broadcast(clean.unionByName(toxic)), "doc_id")
     with saved_steps(documents.sparkSession, "toxicity") as save:
-        examples = save(labelled.groupBy("text").agg(F.max("toxic").alias("toxic")))
+        distinct = labelled.groupBy("text").agg(F.max("toxic").alias("toxic"))
+        examples = save(distinct.withColumn("doc_id", F.monotonically_increasing_id()))
         if tuple(examples.agg(F.min("toxic"), F.max("toxic")).first()) != (0, 1):
             return ToxicityModel()
-        grammar = Grammar(_rude_entries(examples, max_entries, save))
+        grammar = Grammar(_rude_entries(save(_voters(examples)), block_entries, save))
         return ToxicityModel(grammar, _fit_curve(examples, grammar))
 
 
@@ -98,66 +101,142 @@ def _evidence(content: bytes, grammar: Grammar) -> tuple[list, tuple[float, floa
     return clauses, (1.0, math.log1p(sum(score for *_, score in clauses)), math.log1p(len(text) / 1000))
 
 
-def _votes(text: bytes) -> dict[str, int]:
+def _voters(examples: DataFrame) -> DataFrame:
+    """The distinct ``words`` of each group of near copies, apart for each value of ``toxic``."""
+
+    def distinct_words(text: bytes) -> tuple[list[str]]:
+        return (list(set(WORD.findall(fold(text.decode())))),)
+
+    groups = jaccard.groups(examples.select("doc_id", F.col("text").cast("string")))
+    worded = with_fields(examples, record_of(F.col("text"), distinct_words, "words array<string>"))
+    held = worded.join(F.broadcast(groups), "doc_id").select("component_id", "toxic", F.explode("words").alias("word"))
+    return held.groupBy("component_id", "toxic").agg(F.collect_set("word").alias("words")).drop("component_id")
+
+
+def _votes(words: list[str]) -> dict[str, int]:
     """A text's votes for lexicon entries. Under the empty entry stands its number of distinct words."""
-    words = set(WORD.findall(fold(text.decode())))
     fitting = Counter(entry for word in words for entry in entries_of(word))
     return {entry: min(count, MAX_VOTES) for entry, count in fitting.items()} | {"": len(words)}
 
 
-def _count_votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for label in (0, 1):
-            for texts in portions(batch["text"].filter(batch["toxic"].to_numpy() == label)):
-                votes = Counter()
-                for text in texts:
-                    votes.update(_votes(text))
-                counts = np.fromiter(votes.values(), np.int64)
-                yield pa.record_batch({"entry": list(votes), "clean": counts * (1 - label), "toxic": counts * label})
+def _withdraw(votes: dict[str, int], chosen: str) -> int:
+    """Take a chosen entry's votes away from itself and its shorter and longer forms, and return their number."""
+    taken = votes.get(chosen, 0)
+    for entry in votes if taken else ():
+        if entry and (entry.startswith(chosen) or chosen.startswith(entry)):
+            votes[entry] = max(votes[entry] - taken, 0)
+    return taken
+
+
+def _count_votes(voters: DataFrame, chosen: list[str]) -> DataFrame:
+    """Per ``entry``, the ``clean`` and ``toxic`` votes that the chosen entries leave, weighted as in ``_cover``."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for label in (0, 1):
+                for texts in portions(batch["words"].filter(batch["toxic"].to_numpy() == label)):
+                    totals = Counter()
+                    for votes in map(_votes, texts):
+                        weight = EXPLAINED_DISCOUNT ** sum(_withdraw(votes, entry) > 0 for entry in chosen)
+                        totals.update({entry: weight * left for entry, left in votes.items() if left})
+                    counts = np.fromiter(totals.values(), float)
+                    sides = {"clean": counts * (1 - label), "toxic": counts * label}
+                    yield pa.record_batch({"entry": list(totals)} | sides)
 
+    partial = voters.mapInArrow(count, "entry string, clean double, toxic double")
+    return partial.groupBy("entry").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
 
-def _rude_entries(examples: DataFrame, max_entries: int, save: Save) -> dict[str, float]:
-    """Weights for the entries that explain the toxic examples, and lower ones for built-in words that do not."""
-    votes = examples.mapInArrow(_count_votes, "entry string, clean long, toxic long")
-    votes = votes.groupBy("entry").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
+
+def _rude_entries(voters: DataFrame, block_entries: int, save: Save) -> dict[str, float]:
+    """Weights for the entries that explain the toxic examples, and lower ones for built-in words that do not.
+
+    Entries are chosen from a block of the best candidates. Then all candidates are counted anew for the next block,
+    until none is telling enough.
+    """
+    votes = _count_votes(voters, [])
     votes = save(votes.where((F.col("clean") + F.col("toxic") > MAX_VOTES) | (F.col("entry") == "")))
     built_in = [word + WORD_END for word in WORD_CLASSES["rude"].split()]
-    everything, *known = sorted(votes.where(F.col("entry").isin("", *built_in)).collect())
-    if not everything.clean or not everything.toxic:
+    totals = sorted(votes.where(F.col("entry").isin("", *built_in)).collect())
+    if not totals or not totals[0].clean or not totals[0].toxic:
         return {}
 
+    everything, *known = totals
     by_chance = (F.col("clean") + 0.5) * (everything.toxic / everything.clean)
     telling = votes.where((F.col("toxic") >= MIN_LIFT * by_chance) & ~F.col("entry").isin(list(Grammar().lexicon)))
-    surprise = F.col("toxic") * F.log(F.col("toxic") / by_chance)
-    candidates = known + telling.orderBy(surprise.desc(), F.length("entry").desc(), "entry").take(max_entries)
-    entries = [row.entry for row in candidates]
-
-    def ballot(text: bytes) -> tuple[int, bytes]:
-        cast = _votes(text)
-        return cast[""], bytes(cast.get(entry, 0) for entry in entries)
-
-    ballots = examples.where(F.col("toxic") == 1).select(record_of(F.col("text"), ballot, "size long, votes binary"))
-    sizes, rows = zip(*sorted(row[0] for row in ballots.collect()), strict=True)
-    matrix = np.frombuffer(b"".join(rows), np.uint8).reshape(len(rows), len(entries))
-    clean_votes = np.array([row.clean for row in candidates])
-    chosen = _cover(entries, len(known), matrix, np.array(sizes), clean_votes, everything.clean)
+    telling = telling.withColumn("surprise", F.col("toxic") * F.log(F.col("toxic") / by_chance))
+    toxic, chosen = voters.where(F.col("toxic") == 1), list(known)
+    while True:
+        block, rival = _best_block(save(_with_gains(telling, toxic, chosen, everything.clean, save)), block_entries)
+        candidates = chosen + block
+        entries, clean_votes = [row.entry for row in candidates], np.array([row.clean for row in candidates])
+        found = list(_cover(entries, len(chosen), *_ballots(toxic, entries), clean_votes, everything.clean, rival))
+        if not found:
+            break
+        chosen += [candidates[number] for number in found]
 
     def trust(row) -> float:
         """Near 1 for an entry that clean texts lack, and less the commoner it is in them."""
         return (row.toxic + 1) / (row.toxic + 1 + HALF_TRUSTED_LIFT * row.clean * everything.toxic / everything.clean)
 
-    learnt = {entries[number]: LEARNT_WEIGHT * trust(candidates[number]) for number in chosen}
-    return learnt | {row.entry: trust(row) for row in known}
+    return {row.entry: LEARNT_WEIGHT * trust(row) for row in chosen} | {row.entry: trust(row) for row in known}
+
+
+def _with_gains(candidates: DataFrame, toxic: DataFrame, chosen: list[Row], clean_size: float, save: Save) -> DataFrame:
+    """The candidates that still have toxic votes, each with the ``gain`` that ``_cover`` would now see in it."""
+    left = save(_count_votes(toxic, [row.entry for row in chosen]).select("entry", F.col("toxic").alias("left")))
+    size = left.where(F.col("entry") == "").first()["left"]
+    share = max(size, 1.0) / (size + clean_size + 1.0)
+    clean_votes = {row.entry: row.clean for row in chosen}
+    taken = {row.entry: count for row in chosen if (count := _withdraw(clean_votes, row.entry))}
+
+    def lost_to(other: Column, count: Column) -> Column:
+        return F.when(F.col("entry").startswith(other) | other.startswith(F.col("entry")), count).otherwise(0.0)
+
+    losses = F.zip_with(F.lit([*taken]).cast("array<string>"), F.lit([*taken.values()]).cast("array<double>"), lost_to)
+    clean = F.aggregate(losses, F.col("clean"), lambda rest, loss: F.greatest(rest - loss, F.lit(0.0))) + 0.5
+    observed = F.col("left") / (F.col("left") + clean)
+    gain = F.col("left") * F.log(observed / share) + clean * F.log((1 - observed) / (1 - share))
+    return candidates.join(left, "entry").withColumn("gain", F.when(observed > share, gain).otherwise(0.0))
+
+
+def _best_block(candidates: DataFrame, size: int) -> tuple[list[Row], float]:
+    """The ``size`` candidates of most gain together with their stems, and the most gain among the others."""
+    best = candidates.orderBy(F.desc("gain"), F.desc("surprise"), F.length("entry").desc(), "entry").limit(size)
+    forms = F.array("entry", *(F.substring("entry", 1, length) for length in STEM_LENGTHS))
+    wanted = F.broadcast(best.select(F.explode(forms).alias("entry")))
+    block = candidates.join(wanted, "entry", "left_semi").collect()
+    rival = candidates.join(wanted, "entry", "left_anti").agg(F.max("gain")).first()[0]
+    return sorted(block, key=lambda row: (-row.surprise, -len(row.entry), row.entry)), rival or 0.0
+
+
+def _ballots(voters: DataFrame, entries: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Each voter's votes for the entries, and its number of distinct words."""
+
+    def ballot(words: list[str]) -> tuple[int, bytes]:
+        cast = _votes(words)
+        return cast[""], bytes(cast.get(entry, 0) for entry in entries)
+
+    ballots = voters.select(record_of(F.col("words"), ballot, "size long, votes binary"))
+    sizes, rows = zip(*sorted(row[0] for row in ballots.collect()), strict=True)
+    return np.frombuffer(b"".join(rows), np.uint8).reshape(len(rows), len(entries)), np.array(sizes)
 
 
 def _cover(
-    entries: list[str], given: int, votes: np.ndarray, sizes: np.ndarray, clean_votes: np.ndarray, clean_size: int
+    entries: list[str],
+    given: int,
+    votes: np.ndarray,
+    sizes: np.ndarray,
+    clean_votes: np.ndarray,
+    clean_size: float,
+    rival: float,
 ) -> Iterator[int]:
     """Choose entries greedily, after the first ``given``. ``votes`` has a row per toxic text and a column per entry.
 
     A text counts less with each chosen entry that it holds. This keeps out harmless words that only keep company
     with rude ones, as all words of a much-copied toxic text do. A chosen entry also takes its votes away from the
     shorter and longer forms of itself, which must then earn their place with what is left.
+
+    ``rival`` is the best gain outside ``entries``. After the first choice, choosing stops where that might do better.
     """
     votes, clean_votes, unexplained = votes.astype(np.float32), clean_votes.copy(), np.ones(len(votes), np.float32)
 
@@ -169,13 +248,13 @@ def _cover(
 
     for number in range(given):
         choose(number)
-    for _ in entries:
+    for turn in range(len(entries) - given):
         share = max(unexplained @ sizes, 1.0) / (unexplained @ sizes + clean_size + 1.0)
         toxic, clean = np.maximum(unexplained @ votes, 1e-9), clean_votes + 0.5
         observed = toxic / (toxic + clean)
         gains = toxic * np.log(observed / share) + clean * np.log((1 - observed) / (1 - share))
         gains[observed <= share] = 0
-        if gains.max() < MIN_LOG_LIKELIHOOD:
+        if gains.max() < MIN_LOG_LIKELIHOOD or (turn and gains.max() < rival):
             return
         # One of a stem's many extensions will look best by luck, so a stem that is nearly as telling goes first.
         winner, good_enough = entries[gains.argmax()], np.flatnonzero(gains >= NEARLY_AS_TELLING * gains.max())
