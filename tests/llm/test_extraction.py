@@ -1,4 +1,5 @@
 import html
+import random
 import re
 
 import numpy as np
@@ -65,6 +66,36 @@ def test_an_advert_on_two_pages_goes_whichever_sections_they_are_in(spark, secti
     assert texts_of(spark, [*pages, *pages, *elsewhere], section_pages=section_pages) == expected
 
 
+def test_a_common_advert_goes_from_a_copied_article_that_is_alone_in_its_section(spark):
+    articles = [prose(40, seed) for seed in range(50)]
+    page = "<div class=a>{}</div><div class=b>{}</div>"
+    pages = [("one", page.format(prose(12, 1000 + number % 2), article)) for number, article in enumerate(articles)]
+    pages += [("one", page.format(prose(12, 1001), article)) for article in articles[:10:2]]
+    assert texts_of(spark, pages, section_pages=1) == articles + articles[:10:2]
+
+
+def test_a_line_in_every_article_goes_from_sections_of_few_pages(spark):
+    page = "<article><p>{}</p><p>Sign up for our weekly letter today.</p></article>"
+    articles = [prose(30, seed) for seed in range(10)]
+    assert texts_of(spark, [("one", page.format(article)) for article in articles], section_bytes=500) == articles
+
+
+def test_no_result_depends_on_the_size_of_sections(spark):
+    draw = random.Random(1)
+
+    def page() -> str:
+        boxes = "".join(f"<div class={'x' * n}>{prose(9, draw.randrange(n**3) + 200 * n)}</div>" for n in range(1, 5))
+        tag = draw.choice(["article", "div"])
+        return f"{boxes}<{tag}><p>{prose(20, draw.randrange(30))}<p>{prose(8, 5000)}</{tag}>"
+
+    pages = [(f"https://host{number % 3}.example.com/", page()) for number in range(120)]
+    pages += [*draw.choices(pages[:20], k=60), (pages[0][0], None), (pages[0][0], "")]
+    rows = frame(spark, PAGES, [(number, *page) for number, page in enumerate(pages)])
+    whole = bag(extraction.main_texts(rows))
+    for section_pages in (1, 15):
+        assert bag(extraction.main_texts(rows, section_pages=section_pages)) == whole
+
+
 def test_pages_are_parsed_once(spark, samples, capsys):
     texts = queries.page_texts(spark, str(samples / "sf0.01"))
     texts.collect()

@@ -9,23 +9,24 @@ the menu of a host's only page, so what the markup itself declares to lie outsid
 import json
 import zlib
 from collections import Counter
-from collections.abc import Sequence
-from itertools import groupby
+from collections.abc import Iterable, Mapping, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
+from xxhash import xxh3_64_intdigest
 
 from tillroll.llm.columns import utf8, with_fields
 from tillroll.llm.hashing import ngram_hashes, token_hashes
 from tillroll.llm.html_blocks import ARTICLE, UNMARKED, Block, blocks_of
+from tillroll.llm.sections import Sections, Tally, Told, joined
 from tillroll.llm.steps import broadcast_if_few
 from tillroll.llm.suffix_array import spread
 from tillroll.llm.urls import host_of
 from tillroll.llm.workers import record_of
-from tillroll.operators.graphs import with_summary
 from tillroll.runtime import materialize
 
 # A repeated block is boilerplate if this share of its slot's words is repeated, or if it is on this share of the pages.
@@ -35,6 +36,11 @@ TEMPLATE_PAGE_SHARE = 0.5
 ARTICLE_PAGE_SHARE = 0.9
 ARTICLE_MIN_PAGES = 8
 
+# What the sections of a host tell each other.
+_COPIES, _SUBSTRINGS, _SIZES = "copies", "substrings", "sizes"
+# The keys of a host's sizes. A slot, which has 32 bits, is added to the first two.
+_WORDS, _REPEATED_WORDS, _PAGES = 0, 1 << 32, 2 << 32
+
 
 def main_texts(
     pages: DataFrame, min_tokens: int = 6, section_pages: int = 256, section_bytes: int = 1 << 23
@@ -45,8 +51,9 @@ def main_texts(
     ``min_tokens`` tokens, and ``marked_blocks`` those removed for their markup alone.
 
     A host with more than ``section_pages`` pages or ``section_bytes`` of HTML is dealt by page_id into sections of
-    that size, each with its own suffix array, so that no task grows with a host. What is on many pages shows in every
-    section. Rarer repeats matter only outside a marked article, and there the sections compare all their substrings.
+    that size, each with its own suffix array, so that no task grows with a host. The pages per substring, the words
+    per slot and the number of pages are summed over the whole host, so no result depends on these two sizes. Between
+    sections, pages and substrings are compared by their hashes.
 
     Null HTML gives the empty text, and pages without a host count as one host. Pages with equal blocks count as one
     page; repeated rows each get their result. Other columns are ignored.
@@ -54,84 +61,100 @@ def main_texts(
     hosted = pages.select("page_id", "url", "html", F.xxhash64(host_of(F.col("url"))).alias("host"))
     fill = F.greatest(F.count("*") / section_pages, F.sum(F.octet_length("html")) / section_bytes)
     large = hosted.groupBy("host").agg(F.ceil(fill).alias("sections")).where(F.col("sections") > 1)
-    parsed = with_fields(hosted, record_of(utf8(F.col("html")), _packed_blocks, "blocks binary")).drop("html")
+    parsed = with_fields(hosted, record_of(utf8(F.col("html")), _parsed, "digest long, blocks binary")).drop("html")
     section = F.pmod(F.xxhash64("page_id", "url"), F.coalesce("sections", F.lit(1)))
     dealt = parsed.join(broadcast_if_few(materialize(large, "hosts")), "host", "left").withColumn("section", section)
 
-    def extract(rows: pa.Table, shared: pa.Table) -> pa.Table:
+    def extract(rows: pa.Table, told: Told) -> pa.Table:
         blocks = [_unpacked_blocks(packed) for packed in rows["blocks"].to_pylist()]
-        verdicts = boilerplate(blocks, min_tokens, shared["substring"].to_numpy().view(np.uint64))
+        verdicts = boilerplate(blocks, min_tokens, told)
         texts, repeated, marked = zip(*map(_main_text, blocks, verdicts), strict=True)
         counts = {"n_chars": [len(text) for text in texts], "repeated_blocks": repeated, "marked_blocks": marked}
         return pa.table({"page_id": rows["page_id"], "url": rows["url"], "text": texts} | counts)
 
     results = StructType.fromDDL("text string, n_chars long, repeated_blocks long, marked_blocks long")
-    shared = _repeats_across_sections(dealt, min_tokens)
-    sections = dealt.groupBy("host", "section").cogroup(shared.groupBy("host", "section"))
-    return sections.applyInArrow(extract, StructType([*hosted.schema[:2], *results]))
-
-
-def boilerplate(
-    pages: Sequence[Sequence[Block]], min_tokens: int, known_repeats: Sequence[int] = ()
-) -> list[list[bool]]:
-    """For each block of some pages of one host, whether repeats show it to belong to the host's template."""
-    streams = [_stream(blocks).tobytes() for blocks in pages]
-    distinct = dict(zip(streams, pages, strict=True))
-    spreads = spread([np.frombuffer(stream, np.uint64) for stream in distinct], min_tokens, known_repeats)
-    seen_on = dict(zip(distinct, map(_pages_per_block, distinct.values(), spreads), strict=True))
-
-    words, repeated_words = Counter(), Counter()
-    for stream, blocks in distinct.items():
-        for (slot, _, text), count in zip(blocks, seen_on[stream], strict=True):
-            words[slot] += _n_words(text)
-            repeated_words[slot] += _n_words(text) * (count > 1)
+    sections = Sections(dealt)
+    sections.share(_COPIES, _list_pages, np.minimum)
+    sections.share(_SUBSTRINGS, partial(_list_substrings, min_tokens))
+    sections.share(_SIZES, partial(_list_sizes, min_tokens))
+    return sections.apply(extract, StructType([*hosted.schema[:2], *results]))
+
+
+def boilerplate(pages: Sequence[Sequence[Block]], min_tokens: int, told: Told | None = None) -> list[list[bool]]:
+    """For each block of some pages of one host, whether repeats show it to belong to the host's template.
+
+    If the pages are only a section of the host, ``told`` holds the host's totals.
+    """
+    told, digests = told or {}, [_digest(blocks) for blocks in pages]
+    distinct = dict(zip(digests, pages, strict=True))
+    seen_on = _seen_on(distinct, min_tokens, told)
+    of_host = zip(*(numbers.tolist() for numbers in told.get(_SIZES, Tally())), strict=True)
+    sizes = dict(_sizes(distinct, seen_on, told)) | dict(of_host)
 
     def is_template(block: Block, count: int) -> bool:
         slot, zone, _ = block
         if zone == ARTICLE:
-            return count >= max(ARTICLE_MIN_PAGES, ARTICLE_PAGE_SHARE * len(distinct))
-        return repeated_words[slot] >= TEMPLATE_SLOT_SHARE * words[slot] or count > TEMPLATE_PAGE_SHARE * len(distinct)
+            return count >= max(ARTICLE_MIN_PAGES, ARTICLE_PAGE_SHARE * sizes[_PAGES])
+        is_repeated_slot = sizes[_REPEATED_WORDS + slot] >= TEMPLATE_SLOT_SHARE * sizes[_WORDS + slot]
+        return is_repeated_slot or count > TEMPLATE_PAGE_SHARE * sizes[_PAGES]
 
     def verdicts(blocks: Sequence[Block], counts: list[int]) -> list[bool]:
         # A page without a unique block is a copy of others. Its least repeated blocks are its own text.
         own = min(counts, default=1)
         return [count > own and is_template(block, count) for block, count in zip(blocks, counts, strict=True)]
 
-    return [verdicts(blocks, seen_on[stream]) for stream, blocks in zip(streams, pages, strict=True)]
+    return [verdicts(blocks, seen_on[digest]) for digest, blocks in zip(digests, pages, strict=True)]
 
 
-def _repeats_across_sections(pages: DataFrame, min_tokens: int) -> DataFrame:
-    """Per host and section, each ``substring`` outside articles that is on one page there and on another elsewhere.
+def _seen_on(pages: Mapping[int, Sequence[Block]], min_tokens: int, told: Told) -> dict[int, list[int]]:
+    """For each of some distinct pages, on how many pages of the host each of its blocks is repeated."""
+    spreads = spread([_stream(blocks) for blocks in pages.values()], min_tokens, told.get(_SUBSTRINGS, Tally()))
+    return dict(zip(pages, map(_pages_per_block, pages.values(), spreads), strict=True))
 
-    A section lists a substring once, with the least and greatest hash of the pages that hold it, so copies of a page
-    make no repeat. This reads the shuffle that brings the pages to their sections; no page is parsed again.
-    """
 
-    def list_substrings(key: tuple, rows: pa.Table) -> pa.Table:
-        distinct = rows["blocks"].unique().to_pylist() if rows["sections"][0].is_valid else []
-        found = [_substrings_outside_articles(_unpacked_blocks(packed), min_tokens) for packed in distinct]
-        holders = np.repeat(token_hashes(distinct).view(np.int64), [len(hashes) for hashes in found])
-        held = pa.table({"substring": pa.chunked_array(found, pa.int64()), "page": holders})
-        listed = held.group_by("substring", use_threads=False).aggregate([("page", "min"), ("page", "max")])
-        host, section = (pa.repeat(value, len(listed)) for value in key)
-        return listed.append_column("host", host).append_column("section", section)
+def _sizes(pages: Mapping[int, Sequence[Block]], seen_on: Mapping[int, list[int]], told: Told) -> Counter:
+    """What some distinct pages add to the host's number of pages, and to each slot's words and repeated words."""
+    sizes = Counter()
+    for (digest, blocks), weight in zip(pages.items(), _weights(pages, told), strict=True):
+        sizes[_PAGES] += weight
+        for (slot, _, text), count in zip(blocks, seen_on[digest], strict=True):
+            words = weight * _n_words(text)
+            sizes[_WORDS + slot] += words
+            sizes[_REPEATED_WORDS + slot] += words * (count > 1)
+    return sizes
+
+
+def _weights(digests: Iterable[int], told: Told) -> list[int]:
+    """1 for each page that this section counts, and 0 for each copy of a page that an earlier section counts."""
+    copies = set(told.get(_COPIES, Tally()).keys.tolist())
+    return [int(digest not in copies) for digest in digests]
+
 
-    schema = "substring long, page_min long, page_max long, host long, section long"
-    listed = pages.groupBy("host", "section").applyInArrow(list_substrings, schema)
-    keyed = listed.withColumn("in_host", F.xxhash64("host", "substring"))
-    totals = keyed.groupBy("in_host").agg((F.min("page_min") < F.max("page_max")).alias("is_repeated"))
-    on_one_page = keyed.where(F.col("page_min") == F.col("page_max"))
-    return with_summary(on_one_page, "in_host", totals).where("is_repeated").select("host", "section", "substring")
+def _list_pages(rows: pa.Table, _: Told) -> Tally:
+    return Tally(rows["digest"].to_numpy().view(np.uint64), rows["section"].to_numpy())
 
 
-def _substrings_outside_articles(blocks: Sequence[Block], length: int) -> np.ndarray:
-    stretches = groupby(blocks, lambda block: block[1] == ARTICLE)
-    hashes = [ngram_hashes(_stream(list(stretch)), length) for is_article, stretch in stretches if not is_article]
-    return np.concatenate([np.empty(0, np.uint64), *hashes]).view(np.int64)
+def _list_substrings(min_tokens: int, rows: pa.Table, told: Told) -> Tally:
+    pages = _distinct_pages(rows)
+    found = (ngram_hashes(_stream(blocks), min_tokens) for blocks in pages.values())
+    weighted = zip(found, _weights(pages, told), strict=True)
+    return joined(Tally(hashes, np.full(len(hashes), weight)).totals(np.maximum) for hashes, weight in weighted)
 
 
-def _packed_blocks(html: bytes) -> tuple[bytes]:
-    return (zlib.compress(json.dumps(blocks_of(html.decode()), ensure_ascii=False).encode(), 1),)
+def _list_sizes(min_tokens: int, rows: pa.Table, told: Told) -> Tally:
+    pages = _distinct_pages(rows)
+    sizes = _sizes(pages, _seen_on(pages, min_tokens, told), told)
+    return Tally(np.fromiter(sizes, np.uint64), np.fromiter(sizes.values(), np.int64))
+
+
+def _distinct_pages(rows: pa.Table) -> dict[int, list[Block]]:
+    distinct = dict(zip(rows["digest"].to_pylist(), rows["blocks"].to_pylist(), strict=True))
+    return {digest: _unpacked_blocks(packed) for digest, packed in distinct.items()}
+
+
+def _parsed(html: bytes) -> tuple[int, bytes]:
+    blocks = blocks_of(html.decode())
+    return _digest(blocks), zlib.compress(json.dumps(blocks, ensure_ascii=False).encode(), 1)
 
 
 def _unpacked_blocks(packed: bytes) -> list[Block]:
@@ -142,8 +165,17 @@ def _n_words(text: str) -> int:
     return text.count(" ") + 1
 
 
+def _marked_text(blocks: Sequence[Block]) -> bytes:
+    return " ".join(f"<{slot}> {text} </{slot}>" for slot, _, text in blocks).encode()
+
+
+def _digest(blocks: Sequence[Block]) -> int:
+    """A hash of a page's stream that fits a signed long."""
+    return xxh3_64_intdigest(_marked_text(blocks)) >> 1
+
+
 def _stream(blocks: Sequence[Block]) -> np.ndarray:
-    return token_hashes(" ".join(f"<{slot}> {text} </{slot}>" for slot, _, text in blocks).encode().split())
+    return token_hashes(_marked_text(blocks).split())
 
 
 def _pages_per_block(blocks: Sequence[Block], pages_per_token: np.ndarray) -> list[int]:

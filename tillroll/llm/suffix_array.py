@@ -5,6 +5,7 @@ from collections.abc import Sequence
 import numpy as np
 
 from tillroll.llm.hashing import ngram_hashes
+from tillroll.llm.sections import Tally
 
 
 def suffix_array(tokens: np.ndarray) -> np.ndarray:
@@ -23,11 +24,11 @@ def suffix_array(tokens: np.ndarray) -> np.ndarray:
     return order
 
 
-def spread(streams: Sequence[np.ndarray], length: int, known_repeats: Sequence[int] = ()) -> list[np.ndarray]:
+def spread(streams: Sequence[np.ndarray], length: int, known: Tally = Tally()) -> list[np.ndarray]:
     """For each token of each stream, the most streams that share one substring of ``length`` tokens around it.
 
     Longer repeats consist of such substrings, so they are covered from end to end. A token in no repeat has 1.
-    ``known_repeats`` are the ``ngram_hashes`` of substrings that streams elsewhere hold too; these have at least 2.
+    ``known`` has the full counts of the substrings that streams elsewhere hold too, under their ``ngram_hashes``.
     """
     # Each stream is followed by a separator of its own, so that no repeat runs over its end.
     tokens = np.concatenate([np.append(stream, np.uint64(number)) for number, stream in enumerate(streams)])
@@ -46,9 +47,9 @@ def spread(streams: Sequence[np.ndarray], length: int, known_repeats: Sequence[i
     streams_in = np.bincount(visits[np.append(True, visits[1:] != visits[:-1])] // len(streams))
     starting_at = np.empty(len(order), np.int64)
     starting_at[order] = streams_in[intervals]
-    if len(known_repeats):
-        known = np.flatnonzero(np.isin(ngram_hashes(tokens, length), known_repeats))
-        starting_at[known] = np.maximum(starting_at[known], 2)
+    if len(known.keys):
+        counts = known.of(ngram_hashes(tokens, length))
+        starting_at[: len(counts)] = np.maximum(starting_at[: len(counts)], counts)
     covering = starting_at.copy()
     for offset in range(1, length):
         np.maximum(covering[offset:], starting_at[:-offset], out=covering[offset:])
