@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from tillroll import schemas
 from tillroll.jobs import serving, totals
 from tillroll.jobs.home import Home
-from tillroll.operators import changes, cleaning, rollups, snapshot
-from tillroll.runtime import cached, run_together
+from tillroll.operators import changes, cleaning, matching, rollups, snapshot
+from tillroll.runtime import cached, materialize, run_together
 from tillroll.sources.keyed_tables import KeyedTable
 from tillroll.sources.tables import VERSION, Mark, Table
 from tillroll.streaming.job import StreamJob
@@ -58,13 +58,18 @@ class Replica(StreamJob):
         return KeyedTable(self.home.spark, path, schema, key, combine)
 
     def process(self, batch: DataFrame, mark: Mark) -> None:
-        self.lines.append(self.lines.combine(_replica_rows(batch)), mark)
+        self.lines.append(_replica_rows(batch), mark)
 
     def tables(self) -> Sequence[Table]:
         return [self.lines]
 
     def result(self) -> DataFrame:
-        return changes.new_images(self.lines.read()).drop("change_type", "source_write", "invoice_bars")
+        """The current lines. Only those with several stored changes are shuffled to find the one that decides."""
+        stored, key = self.lines.stored().drop(VERSION), self.lines.key
+        lists = matching.gathered(matching.repeated(matching.key_hashes(stored, key)))
+        revised = matching.Candidates(materialize(lists, "revised"), key)
+        deciding = revised.others(stored).unionByName(self.lines.combine(revised.among(stored)))
+        return changes.new_images(deciding).drop("change_type", "source_write", "invoice_bars")
 
 
 class LiveDashboard(StreamJob):
@@ -131,13 +136,10 @@ class Subscriber:
             customers.overwrite(opening, Mark(self.silver.name, copy.position_in(self.silver)))
         run_together(
             copy.spark,
-            lambda: copy.follow(self.silver, self._deciding_changes, numbered=True),
+            lambda: copy.follow(self.silver, lambda feed: _replica_rows(_as_versions(feed), VERSION), numbered=True),
             lambda: customers.follow(self.silver, lambda feed: rollups.customer_deltas(_as_versions(feed))),
         )
 
-    def _deciding_changes(self, feed: DataFrame) -> DataFrame:
-        return self.replica.lines.combine(_replica_rows(_as_versions(feed), source_write=VERSION))
-
 
 def _as_versions(feed: DataFrame) -> DataFrame:
     return feed.withColumnRenamed("batch_id", "commit_version")
@@ -145,4 +147,4 @@ def _as_versions(feed: DataFrame) -> DataFrame:
 
 def _replica_rows(feed: DataFrame, source_write: str = "NULL") -> DataFrame:
     change = "commit_version", "change_type", f"bigint({source_write}) AS source_write"
-    return cleaning.with_merge_key(feed.selectExpr(*schemas.names(schemas.LINE), *change))
+    return cleaning.with_merge_key(changes.outcomes(feed).selectExpr(*schemas.names(schemas.LINE), *change))
