@@ -13,6 +13,7 @@ from tillroll.jobs import silver
 from tillroll.jobs.home import Home
 from tillroll.operators import cleaning, matching
 from tillroll.runtime import materialize
+from tillroll.streaming import replay
 from tillroll.streaming.from_changes import Subscriber
 
 ROWS = 20_000
@@ -94,3 +95,15 @@ def test_too_many_or_colliding_hashes_change_no_row(spark, home, tmp_path, monke
     assert bag(silver.feed(home), "change_type") == {"insert": 10, "update_preimage": 10, "update_postimage": 10}
     assert_corrected(silver.lines(home))
     assert_corrected(subscriber.replica.result())
+
+
+def test_reading_silver_shuffles_only_revised_lines(spark, home, shuffled):
+    silver.upsert(home, events(spark, 0, ROWS))
+    silver.upsert(home, correction(spark))
+    assert shuffled(lambda: consume(silver.lines(home))) < LESS_THAN_THE_KEYS
+    assert_corrected(silver.lines(home))
+
+
+def test_deliveries_are_replayed_without_a_shuffle_of_their_rows(spark, tmp_path, shuffled):
+    events(spark, 0, 10).union(events(spark, 0, ROWS, batch_id=2)).write.parquet(f"{tmp_path}/landed_events.parquet")
+    assert shuffled(lambda: list(replay.streams(spark, str(tmp_path), "landed_events"))) < ROWS

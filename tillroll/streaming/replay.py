@@ -10,6 +10,8 @@ from tillroll.sources import datasets
 
 # The column that numbers the deliveries of each dataset that can be replayed.
 DELIVERY = {"landed_events": "batch_id", "line_changes": "commit_version"}
+# Small row groups let many tasks read a delivery that few have written, without a shuffle to spread it.
+_INBOX_FILES = {"compression": "zstd", "parquet.compression.codec.zstd.level": 1, "parquet.block.size": 4 << 20}
 
 
 def waves(rows: DataFrame, delivery: str, fresh: int | None = None) -> list[Column]:
@@ -35,5 +37,5 @@ def streams(spark: SparkSession, data_dir: str, name: str, fresh: int | None = N
         stream = datasets.stream(spark, data_dir, name).where(backlog).union(arrivals)
         yield stream
         for wave in later:
-            archive.where(wave).hint("rebalance").write.mode("append").parquet(inbox)
+            archive.where(wave).write.options(**_INBOX_FILES).mode("append").parquet(inbox)
             yield stream
