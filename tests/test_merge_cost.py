@@ -13,6 +13,7 @@ from tillroll.jobs import silver
 from tillroll.jobs.home import Home
 from tillroll.operators import cleaning, matching
 from tillroll.runtime import materialize
+from tillroll.sources.tables import Mark
 from tillroll.streaming import replay
 from tillroll.streaming.from_changes import Subscriber
 
@@ -107,3 +108,13 @@ def test_reading_silver_shuffles_only_revised_lines(spark, home, shuffled):
 def test_deliveries_are_replayed_without_a_shuffle_of_their_rows(spark, tmp_path, shuffled):
     events(spark, 0, 10).union(events(spark, 0, ROWS, batch_id=2)).write.parquet(f"{tmp_path}/landed_events.parquet")
     assert shuffled(lambda: list(replay.streams(spark, str(tmp_path), "landed_events"))) < ROWS
+
+
+def test_a_repeated_stepwise_upsert_shuffles_no_unchanged_lines(spark, home, shuffled):
+    silver.upsert_by_batch(home, events(spark, 0, ROWS), Mark("bronze", 1))
+
+    def run() -> None:
+        silver.upsert_by_batch(Home(spark, home.path), correction(spark), Mark("bronze", 2))
+
+    assert shuffled(run) + shuffled(run) < LESS_THAN_THE_KEYS
+    assert_corrected(silver.lines(home))
