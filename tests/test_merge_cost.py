@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.support import bag, event
 from tillroll import schemas
-from tillroll.jobs import silver
+from tillroll.jobs import silver, star_schema
 from tillroll.jobs.home import Home
 from tillroll.operators import cleaning, matching
 from tillroll.runtime import materialize
@@ -118,3 +118,11 @@ def test_a_repeated_stepwise_upsert_shuffles_no_unchanged_lines(spark, home, shu
 
     assert shuffled(run) + shuffled(run) < LESS_THAN_THE_KEYS
     assert_corrected(silver.lines(home))
+
+
+def test_lines_reach_silver_and_the_fact_table_without_a_shuffle(spark, home, shuffled):
+    stored = stored_lines(spark)
+    assert shuffled(lambda: silver.adopt(home, stored)) < ROWS
+    silver.upsert(home, correction(spark))
+    assert shuffled(lambda: star_schema.write_fact(home, silver.lines(home))) < LESS_THAN_THE_KEYS
+    assert_corrected(star_schema.read(home, "fact_sales"))

@@ -176,7 +176,7 @@ def star_publish_job(spark: SparkSession, data_dir: str) -> DataFrame:
     home = Home.scratch(spark)
     silver.adopt(home, load(spark, data_dir, "stored_lines"))
     first = _publish_and_look(Home(spark, home.path), 1)
-    silver.upsert(Home(spark, home.path), load(spark, data_dir, "landed_events"))
+    silver.upsert(Home(spark, home.path), load(spark, data_dir, "landed_events"), backlog=True)
     return first.union(_publish_and_look(Home(spark, home.path), 2))
 
 
