@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.support import bag, event
 from tillroll import schemas
-from tillroll.jobs import silver, star_schema
+from tillroll.jobs import quality_checks, silver, star_schema
 from tillroll.jobs.home import Home
 from tillroll.operators import cleaning, matching
 from tillroll.runtime import materialize
@@ -126,3 +126,10 @@ def test_lines_reach_silver_and_the_fact_table_without_a_shuffle(spark, home, sh
     silver.upsert(home, correction(spark))
     assert shuffled(lambda: star_schema.write_fact(home, silver.lines(home))) < LESS_THAN_THE_KEYS
     assert_corrected(star_schema.read(home, "fact_sales"))
+
+
+def test_scoring_a_batch_shuffles_only_the_keys_that_repeat(spark, home, shuffled):
+    lines = stored_lines(spark)
+    rows = materialize(lines.union(lines.limit(3)), "test")
+    assert shuffled(lambda: quality_checks.score_batches(home, rows, rows_are_cached=True)) < LESS_THAN_THE_KEYS
+    assert bag(home.quality_runs.read().where("check_name = 'unique'"), "total", "rows_failed") == bag([(ROWS + 3, 6)])

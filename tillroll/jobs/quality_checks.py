@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Sequence
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from tillroll import schemas
 from tillroll.functions import clock
 from tillroll.jobs.home import Home
-from tillroll.operators import quality, quality_log
+from tillroll.operators import matching, quality, quality_log
 from tillroll.operators.quality import Rule
 from tillroll.rules import LINE_RULES
 from tillroll.runtime import cached
@@ -48,11 +49,21 @@ def score_batches(
     rules: Sequence[Rule] = LINE_RULES,
     offset_minutes: int = clock.SHOP_OFFSET_MINUTES,
     mark: Mark | None = None,
+    rows_are_cached: bool = False,
 ) -> None:
-    """Score each batch of ``cleaning.batch_rows`` and log it. A batch that is logged already adds nothing."""
+    """Score each batch of ``cleaning.batch_rows`` and log it. A batch that is logged already adds nothing.
+
+    Cached rows are cheap to read again, so their uniqueness is checked on hashes first.
+    """
     stamp = F.lit(f"{clock.now(offset_minutes):%Y-%m-%d %H:%M:%S}")
-    scored = quality.evaluate(rows, rules, per=["batch_id"]).withColumn("generated_ts", stamp)
-    with cached(scored.selectExpr(*schemas.names(schemas.QUALITY_RUN), "passed_percent")) as results:
+    with ExitStack() as stack:
+
+        def repeats(column: str) -> matching.Candidates:
+            return stack.enter_context(matching.repeats_in(rows, [column]))
+
+        scored = quality.evaluate(rows, rules, per=["batch_id"], repeats=repeats if rows_are_cached else None)
+        stamped = scored.withColumn("generated_ts", stamp)
+        results = stack.enter_context(cached(stamped.selectExpr(*schemas.names(schemas.QUALITY_RUN), "passed_percent")))
         _log_new_results(home, results, results.agg(F.min("batch_id"), F.max("batch_id")).first(), mark)
 
 

@@ -14,6 +14,7 @@ from pyspark.sql.types import DataType, NumericType, StringType
 
 from tillroll import schemas
 from tillroll.functions import money
+from tillroll.operators.matching import Candidates
 
 MAX_RULES = 10_000
 
@@ -138,12 +139,19 @@ def _described(indexed: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return indexed.withColumn("rule", catalog[F.col("rule_index")]).select("rule.*", "*").drop("rule", "rule_index")
 
 
-def evaluate(rows: DataFrame, rules: Sequence[Rule], per: Sequence[str] = (), keep_unusable: bool = False) -> DataFrame:
+def evaluate(
+    rows: DataFrame,
+    rules: Sequence[Rule],
+    per: Sequence[str] = (),
+    keep_unusable: bool = False,
+    repeats: Callable[[str], Candidates] | None = None,
+) -> DataFrame:
     """Score rows against rules: one result per rule, and per value of the ``per`` columns if there are any.
 
     Each uniqueness rule takes one pass to count its column's values. All row checks ride along with the first of
     those, or take a single pass without a shuffle of rows if there is none. A rule that cannot be applied is an
-    error, or with ``keep_unusable`` a result whose counts are null.
+    error, or with ``keep_unusable`` a result whose counts are null. ``repeats`` tells for a column which of its
+    values may occur more than once, so that only those are counted.
     """
     if not keep_unusable:
         _require_usable(rules, rows)
@@ -156,7 +164,8 @@ def evaluate(rows: DataFrame, rules: Sequence[Rule], per: Sequence[str] = (), ke
         else:
             unique_columns.append((index, _quoted(rule.column)))
     first, *others = unique_columns or [None]
-    passes = [_count_passed(rows, per, tests, first), *(_count_passed(rows, per, {}, other) for other in others)]
+    passes = [_count_passed(rows, per, tests, first, repeats)]
+    passes += [_count_passed(rows, per, {}, other, repeats) for other in others]
     return _described(reduce(DataFrame.union, passes), rules).select(
         "*",
         F.expr("total - rows_passed AS rows_failed"),
@@ -165,7 +174,11 @@ def evaluate(rows: DataFrame, rules: Sequence[Rule], per: Sequence[str] = (), ke
 
 
 def _count_passed(
-    rows: DataFrame, per: Sequence[str], tests: Mapping[int, Column | None], unique: tuple[int, str] | None
+    rows: DataFrame,
+    per: Sequence[str],
+    tests: Mapping[int, Column | None],
+    unique: tuple[int, str] | None,
+    repeats: Callable[[str], Candidates] | None,
 ) -> DataFrame:
     """One pass for row tests and at most one unique column, each known by its rule's index."""
     counts = [F.count("*").alias("total")]
@@ -176,6 +189,12 @@ def _count_passed(
         index, column = unique
         values.append(F.col(column).alias("checked_value"))
         passed[index] = "count_if(total = 1)"
+        if repeats:
+            suspects = repeats(column)
+            lone = suspects.others(rows).withColumn("is_lone", F.lit(True))
+            rows = lone.unionByName(suspects.among(rows).withColumn("is_lone", F.lit(False)))
+            values = [F.col("is_lone"), F.when(~F.col("is_lone"), F.col(column)).alias("checked_value")]
+            passed[index] = "coalesce(sum(total) FILTER (WHERE is_lone OR total = 1), 0)"
     entries = ", ".join(f"{index}, {count}" for index, count in passed.items())
     by_rule = F.expr(f"map({entries})").cast("map<int, bigint>")
     return (

@@ -85,5 +85,5 @@ class Medallion:
         self.update_gold()
 
     def _quality(self, rows: DataFrame, reached: Mark) -> None:
-        quality_checks.score_batches(self.home, rows, self.rules, self.offset_minutes, reached)
+        quality_checks.score_batches(self.home, rows, self.rules, self.offset_minutes, reached, rows_are_cached=True)
         quality_checks.update_control(self.home)
