@@ -133,3 +133,10 @@ def test_scoring_a_batch_shuffles_only_the_keys_that_repeat(spark, home, shuffle
     rows = materialize(lines.union(lines.limit(3)), "test")
     assert shuffled(lambda: quality_checks.score_batches(home, rows, rows_are_cached=True)) < LESS_THAN_THE_KEYS
     assert bag(home.quality_runs.read().where("check_name = 'unique'"), "total", "rows_failed") == bag([(ROWS + 3, 6)])
+
+
+def test_a_backlog_is_merged_with_a_shuffle_of_its_repeated_lines_alone(spark, home, shuffled):
+    silver.upsert(home, events(spark, 0, 10))
+    backlog = events(spark, 0, ROWS).union(correction(spark))
+    assert shuffled(lambda: silver.merge_events(home, backlog)) < LESS_THAN_THE_KEYS
+    assert_corrected(silver.lines(home))
