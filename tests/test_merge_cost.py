@@ -140,3 +140,16 @@ def test_a_backlog_is_merged_with_a_shuffle_of_its_repeated_lines_alone(spark, h
     backlog = events(spark, 0, ROWS).union(correction(spark))
     assert shuffled(lambda: silver.merge_events(home, backlog)) < LESS_THAN_THE_KEYS
     assert_corrected(silver.lines(home))
+
+
+def test_the_feed_of_several_batches_is_made_without_a_shuffle_of_all_lines(spark, home, shuffled):
+    backlog = events(spark, 0, ROWS).union(correction(spark))
+    assert shuffled(lambda: silver.upsert_by_batch(home, backlog)) < LESS_THAN_THE_KEYS
+    assert bag(silver.feed(home).groupBy("batch_id", "change_type", "country").count()) == bag(
+        [
+            (1, "insert", "France", ROWS),
+            (2, "insert", "Spain", 10),
+            (2, "update_preimage", "France", 10),
+            (2, "update_postimage", "Spain", 10),
+        ]
+    )
