@@ -14,7 +14,7 @@ from tillroll.jobs.home import Home
 from tillroll.operators import cleaning, matching
 from tillroll.runtime import materialize
 from tillroll.sources.tables import Mark
-from tillroll.streaming import replay
+from tillroll.streaming import replay, triggers
 from tillroll.streaming.from_changes import Subscriber
 
 ROWS = 20_000
@@ -153,3 +153,17 @@ def test_the_feed_of_several_batches_is_made_without_a_shuffle_of_all_lines(spar
             (2, "update_postimage", "Spain", 10),
         ]
     )
+
+
+def test_deliveries_are_copied_at_once_and_still_arrive_one_by_one(spark, tmp_path):
+    first, second, third = (events(spark, 0, 5, batch_id=batch_id) for batch_id in (1, 2, 3))
+    first.union(second).union(third).write.parquet(f"{tmp_path}/landed_events.parquet")
+    streams, taken = replay.streams(spark, str(tmp_path), "landed_events"), []
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup
+    for wave in range(3):
+        before = max(jobs())
+        stream = next(streams)
+        assert wave == 0 or max(jobs()) == before
+        triggers.drain(stream, lambda batch, _: taken.append(bag(batch, "batch_id")), f"{tmp_path}/checkpoint")
+    streams.close()
+    assert taken == [{1: 5}, {2: 5}, {3: 5}]

@@ -1,12 +1,13 @@
 """Feeding an archive to a streaming job, one delivery after another."""
 
 from collections.abc import Iterator
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.runtime import temporary_folder
-from tillroll.sources import datasets
+from tillroll.runtime import run_together, temporary_folder
+from tillroll.sources import datasets, files
 
 # The column that numbers the deliveries of each dataset that can be replayed.
 DELIVERY = {"landed_events": "batch_id", "line_changes": "commit_version"}
@@ -28,14 +29,22 @@ def waves(rows: DataFrame, delivery: str, fresh: int | None = None) -> list[Colu
 def streams(spark: SparkSession, data_dir: str, name: str, fresh: int | None = None) -> Iterator[DataFrame]:
     """The same stream again and again, each time with one more wave of a dataset available.
 
-    The first wave is read where it lies. The later ones are copied into an inbox that the stream watches.
+    The first wave is read where it lies. The later ones are copied side by side, as each lies in few of the dataset's
+    files, and are then moved one by one into an inbox that the stream watches.
     """
     archive = datasets.load(spark, data_dir, name)
     backlog, *later = waves(archive, DELIVERY[name], fresh)
-    with temporary_folder(spark, "inbox") as inbox:
-        arrivals = spark.readStream.schema(archive.schema).parquet(inbox)
+    with temporary_folder(spark, "replay") as folder:
+
+        def copy(number: int) -> None:
+            archive.where(later[number]).write.options(**_INBOX_FILES).parquet(f"{folder}/waiting/{number}")
+
+        run_together(spark, *(partial(copy, number) for number in range(len(later))))
+        files.make(spark, f"{folder}/inbox")
+        arrivals = spark.readStream.schema(archive.schema).parquet(f"{folder}/inbox/*")
         stream = datasets.stream(spark, data_dir, name).where(backlog).union(arrivals)
         yield stream
-        for wave in later:
-            archive.where(wave).write.options(**_INBOX_FILES).mode("append").parquet(inbox)
+        for number in range(len(later)):
+            if not files.rename(spark, f"{folder}/waiting/{number}", f"{folder}/inbox/{number}"):
+                raise OSError(f"could not move a delivery into {folder}/inbox")
             yield stream
