@@ -14,7 +14,7 @@ from tillroll.jobs.home import Home
 from tillroll.operators import cleaning, matching
 from tillroll.runtime import materialize
 from tillroll.sources.tables import Mark
-from tillroll.streaming import replay, triggers
+from tillroll.streaming import from_events, replay, triggers
 from tillroll.streaming.from_changes import Subscriber
 
 ROWS = 20_000
@@ -167,3 +167,10 @@ def test_deliveries_are_copied_at_once_and_still_arrive_one_by_one(spark, tmp_pa
         triggers.drain(stream, lambda batch, _: taken.append(bag(batch, "batch_id")), f"{tmp_path}/checkpoint")
     streams.close()
     assert taken == [{1: 5}, {2: 5}, {3: 5}]
+
+
+def test_a_small_trigger_of_the_product_totals_does_not_shuffle_the_ledger(spark, home, shuffled):
+    job = from_events.ProductTotals(home)
+    job.process(events(spark, 0, ROWS), Mark("stream", 0))
+    assert shuffled(lambda: job.process(correction(spark), Mark("stream", 1))) < 4 * ROWS
+    assert bag(job.result(), "revenue", "units") == bag([(5.0 * (ROWS + 10), 2 * (ROWS + 10))])
