@@ -174,3 +174,13 @@ def test_a_small_trigger_of_the_product_totals_does_not_shuffle_the_ledger(spark
     job.process(events(spark, 0, ROWS), Mark("stream", 0))
     assert shuffled(lambda: job.process(correction(spark), Mark("stream", 1))) < 4 * ROWS
     assert bag(job.result(), "revenue", "units") == bag([(5.0 * (ROWS + 10), 2 * (ROWS + 10))])
+
+
+def test_a_small_trigger_of_the_country_totals_does_not_shuffle_the_ledger(spark, home, shuffled):
+    def of_one_invoice(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("stockcode", F.col("invoiceno")).withColumn("invoiceno", F.lit("1"))
+
+    job = from_events.CountryRollup(home)
+    job.process(of_one_invoice(events(spark, 0, ROWS)), Mark("stream", 0))
+    assert shuffled(lambda: job.process(of_one_invoice(correction(spark)), Mark("stream", 1))) < LESS_THAN_THE_KEYS
+    assert bag(job.result(), "country", "lines", "orders") == bag([("France", ROWS - 10, 1), ("Spain", 20, 1)])
