@@ -2,10 +2,11 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes
 from tests.support import bag, frame, listed
-from tillroll.llm import decontamination, steps
+from tillroll.llm import columns, decontamination, steps
 
 ITEMS = "item_id long, text string"
 
@@ -70,3 +71,11 @@ def test_rows_with_a_null_or_shared_id_are_judged_by_their_own_text(spark):
     found = bag(decontamination.contamination(rows, benchmark), "doc_id", "n_words", "n_hit")
     assert found == bag([(None, 1, 0), (None, 0, 0), (1, 1, 0), (None, 2, 2), (1, 3, 2)])
     assert bag(decontamination.without_contaminated(rows, benchmark), "doc_id", "text") == bag(clean)
+
+
+def test_words_are_found_without_slow_ranges_and_end_at_the_same_characters(spark):
+    assert "-" not in columns.WORD
+    texts = [f"a{chr(code)}b" for code in (*range(300), 0x2028, 0xFFFD, 0x1F600)]
+    found = documents(spark, texts).orderBy("doc_id").select(columns.words(F.col("text")))
+    by_ranges = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
+    assert listed(found) == [by_ranges.findall(text.encode().lower().decode()) for text in texts]

@@ -7,8 +7,10 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# In lower-cased text: a run of ASCII letters, digits and any characters beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# In lower-cased text: a run of ASCII letters, digits and any characters beyond ASCII. The other characters are named
+# one by one, since Java then looks them up in a table, which is many times faster than its chain of ranges.
+_SEPARATORS = (code for code in range(128) if chr(code) not in string.ascii_lowercase + string.digits)
+WORD = "[^" + "".join(rf"\x{code:02X}" for code in _SEPARATORS) + "]+"
 
 
 def ascii_lower(text: Column) -> Column:
