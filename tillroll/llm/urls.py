@@ -44,7 +44,10 @@ def fit(examples: DataFrame, buckets: int = 1 << 16, penalty: float = 1e-4) -> L
     if labelled.isEmpty():
         return None
     regression = LogisticRegression(family="binomial", regParam=penalty, standardization=False, maxIter=25)
-    return regression.fit(_with_features(labelled, "features", buckets))
+    model = regression.fit(_with_features(labelled, "features", buckets))
+    # The training summary holds the session, which cannot be sent to tasks once it has observed any metrics.
+    model._java_obj.setSummary(examples.sparkSession._jvm.scala.Option.empty())
+    return model
 
 
 def judge(
