@@ -1,4 +1,5 @@
 import os
+from collections.abc import Callable
 from pathlib import Path
 
 import pytest
@@ -55,3 +56,26 @@ def setting(spark):
 @pytest.fixture
 def quick_retries(monkeypatch):
     monkeypatch.setattr(tables, "FIRST_RETRY_SECONDS", 0)
+
+
+@pytest.fixture
+def shuffled(spark, setting) -> Callable[[Callable], int]:
+    """A function that runs an action and tells how many bytes it shuffled. Spark broadcasts nothing unasked."""
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    folders = list(spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString())
+
+    def files() -> set[Path]:
+        return {file for folder in folders for file in Path(folder).rglob("shuffle_*.data")}
+
+    def size(file: Path) -> int:
+        try:
+            return file.stat().st_size
+        except FileNotFoundError:
+            return 0
+
+    def measure(action: Callable) -> int:
+        before = files()
+        action()
+        return sum(map(size, files() - before))
+
+    return measure

@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from tests.llm.corpus import ODD_TEXTS, prose, with_clashes
 from tests.support import bag, frame, listed, physical_plan
 from tillroll.llm import extraction, queries
+from tillroll.llm.hashing import hashed_words
 from tillroll.llm.suffix_array import spread, suffix_array
 from tillroll.sources.datasets import load
 
@@ -35,6 +36,13 @@ def test_suffixes_are_sorted(tokens):
     assert suffix_array(np.array(tokens, np.uint64)).tolist() == sorted(range(len(tokens)), key=lambda at: tokens[at:])
 
 
+@given(st.lists(st.lists(st.sampled_from([b" ", b"a", b"\0", b"\xff", b"abcdefg"])).map(b"".join), min_size=1))
+def test_words_hash_alike_exactly_if_they_are_equal(texts):
+    hashed = zip(texts, hashed_words(texts), strict=True)
+    pairs = {pair for text, hashes in hashed for pair in zip(text.split(), hashes.tolist(), strict=True)}
+    assert len(pairs) == len({word for word, _ in pairs}) == len({number for _, number in pairs})
+
+
 @given(STREAMS, st.integers(1, 5))
 def test_spread_equals_a_search_of_every_stream(streams, length):
     def holders(part: list[int]) -> int:
@@ -96,6 +104,12 @@ def test_no_result_depends_on_the_size_of_sections(spark):
         assert bag(extraction.main_texts(rows, section_pages=section_pages)) == whole
 
 
+def test_unique_text_costs_the_sections_less_than_a_full_hash_for_each_word(spark, shuffled):
+    pages = [("one", f"<p>{prose(2000, seed)}</p>") for seed in range(40)]
+    undivided = shuffled(lambda: texts_of(spark, pages))
+    assert shuffled(lambda: texts_of(spark, pages, section_pages=10)) - undivided < 4 * 40 * 2000
+
+
 def test_pages_are_parsed_once(spark, samples, capsys):
     texts = queries.page_texts(spark, str(samples / "sf0.01"))
     texts.collect()

@@ -1,8 +1,5 @@
 """Merges and reads shuffle the rows that change, not the table. All sales here are made up for the tests."""
 
-from collections.abc import Callable
-from pathlib import Path
-
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,29 +19,6 @@ ROWS = 20_000
 LESS_THAN_THE_KEYS = 40 * ROWS
 
 
-@pytest.fixture
-def shuffled(spark, setting) -> Callable[[Callable], int]:
-    """A function that runs an action and tells how many bytes it shuffled. Spark broadcasts nothing unasked."""
-    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
-    folders = list(spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString())
-
-    def files() -> set[Path]:
-        return {file for folder in folders for file in Path(folder).rglob("shuffle_*.data")}
-
-    def size(file: Path) -> int:
-        try:
-            return file.stat().st_size
-        except FileNotFoundError:
-            return 0
-
-    def measure(action: Callable) -> int:
-        before = files()
-        action()
-        return sum(map(size, files() - before))
-
-    return measure
-
-
 def events(spark, first: int, end: int, **changes) -> DataFrame:
     """One event for each invoice number in a range."""
     columns = {name: F.lit(value) for name, value in event(source_file="a.json", **changes).items()}

@@ -7,10 +7,10 @@ the menu of a host's only page, so what the markup itself declares to lie outsid
 """
 
 import json
-import zlib
 from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
 from functools import partial
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -20,9 +20,9 @@ from pyspark.sql.types import StructType
 from xxhash import xxh3_64_intdigest
 
 from tillroll.llm.columns import utf8, with_fields
-from tillroll.llm.hashing import ngram_hashes, token_hashes
+from tillroll.llm.hashing import hashed_words, ngram_hashes
 from tillroll.llm.html_blocks import ARTICLE, UNMARKED, Block, blocks_of
-from tillroll.llm.sections import Sections, Tally, Told, joined
+from tillroll.llm.sections import NOTE, Listing, Sections, Tally, Told, by_key
 from tillroll.llm.steps import broadcast_if_few
 from tillroll.llm.suffix_array import spread
 from tillroll.llm.urls import host_of
@@ -37,7 +37,9 @@ ARTICLE_PAGE_SHARE = 0.9
 ARTICLE_MIN_PAGES = 8
 
 # What the sections of a host tell each other.
-_COPIES, _SUBSTRINGS, _SIZES = "copies", "substrings", "sizes"
+_COPIES, _SHORT_HASHES, _SUBSTRINGS, _SIZES = "copies", "short hashes", "substrings", "sizes"
+# A host has this many short hashes for each byte of its HTML, so that few substrings share one by chance.
+_SHORT_HASHES_PER_BYTE = 4
 # The keys of a host's sizes. A slot, which has 32 bits, is added to the first two.
 _WORDS, _REPEATED_WORDS, _PAGES = 0, 1 << 32, 2 << 32
 
@@ -53,14 +55,16 @@ def main_texts(
     A host with more than ``section_pages`` pages or ``section_bytes`` of HTML is dealt by page_id into sections of
     that size, each with its own suffix array, so that no task grows with a host. The pages per substring, the words
     per slot and the number of pages are summed over the whole host, so no result depends on these two sizes. Between
-    sections, pages and substrings are compared by their hashes.
+    sections, pages and substrings are compared by their hashes. A substring's full hash is sent only if another
+    section has one that starts alike.
 
     Null HTML gives the empty text, and pages without a host count as one host. Pages with equal blocks count as one
     page; repeated rows each get their result. Other columns are ignored.
     """
     hosted = pages.select("page_id", "url", "html", F.xxhash64(host_of(F.col("url"))).alias("host"))
-    fill = F.greatest(F.count("*") / section_pages, F.sum(F.octet_length("html")) / section_bytes)
-    large = hosted.groupBy("host").agg(F.ceil(fill).alias("sections")).where(F.col("sections") > 1)
+    size = F.coalesce(F.sum(F.octet_length("html")), F.lit(0))
+    fill = F.greatest(F.count("*") / section_pages, size / section_bytes)
+    large = hosted.groupBy("host").agg(F.ceil(fill).alias("sections"), size.alias("host_bytes")).where("sections > 1")
     parsed = with_fields(hosted, record_of(utf8(F.col("html")), _parsed, "digest long, blocks binary")).drop("html")
     section = F.pmod(F.xxhash64("page_id", "url"), F.coalesce("sections", F.lit(1)))
     dealt = parsed.join(broadcast_if_few(materialize(large, "hosts")), "host", "left").withColumn("section", section)
@@ -74,20 +78,25 @@ def main_texts(
 
     results = StructType.fromDDL("text string, n_chars long, repeated_blocks long, marked_blocks long")
     sections = Sections(dealt)
-    sections.share(_COPIES, _list_pages, np.minimum)
-    sections.share(_SUBSTRINGS, partial(_list_substrings, min_tokens))
-    sections.share(_SIZES, partial(_list_sizes, min_tokens))
-    return sections.apply(extract, StructType([*hosted.schema[:2], *results]))
+    sections.share(_COPIES, _list_pages, combine=np.minimum)
+    sections.share(_SHORT_HASHES, partial(_list_short_hashes, min_tokens), by_place=True)
+    sections.share(_SUBSTRINGS, partial(_list_substrings, min_tokens), [_COPIES, _SHORT_HASHES], by_place=True)
+    sections.share(_SIZES, partial(_list_sizes, min_tokens), [_COPIES, _SHORT_HASHES, _SUBSTRINGS])
+    return sections.apply(extract, StructType([*hosted.schema[:2], *results]), [_COPIES, _SIZES])
 
 
 def boilerplate(pages: Sequence[Sequence[Block]], min_tokens: int, told: Told | None = None) -> list[list[bool]]:
     """For each block of some pages of one host, whether repeats show it to belong to the host's template.
 
-    If the pages are only a section of the host, ``told`` holds the host's totals.
+    If the pages are only a section of the host, ``told`` holds the host's totals and the counts of their blocks.
     """
     told, digests = told or {}, [_digest(blocks) for blocks in pages]
     distinct = dict(zip(digests, pages, strict=True))
-    seen_on = _seen_on(distinct, min_tokens, told)
+    if NOTE in told:
+        noted = iter(told[NOTE].values.tolist())
+        seen_on = {digest: list(islice(noted, len(distinct[digest]))) for digest in sorted(distinct)}
+    else:
+        seen_on = _seen_on(distinct, _streams(distinct), min_tokens, Tally())
     of_host = zip(*(numbers.tolist() for numbers in told.get(_SIZES, Tally())), strict=True)
     sizes = dict(_sizes(distinct, seen_on, told)) | dict(of_host)
 
@@ -106,9 +115,11 @@ def boilerplate(pages: Sequence[Sequence[Block]], min_tokens: int, told: Told |
     return [verdicts(blocks, seen_on[digest]) for digest, blocks in zip(digests, pages, strict=True)]
 
 
-def _seen_on(pages: Mapping[int, Sequence[Block]], min_tokens: int, told: Told) -> dict[int, list[int]]:
+def _seen_on(
+    pages: Mapping[int, Sequence[Block]], streams: Sequence[np.ndarray], min_tokens: int, known: Tally
+) -> dict[int, list[int]]:
     """For each of some distinct pages, on how many pages of the host each of its blocks is repeated."""
-    spreads = spread([_stream(blocks) for blocks in pages.values()], min_tokens, told.get(_SUBSTRINGS, Tally()))
+    spreads = spread(streams, min_tokens, known)
     return dict(zip(pages, map(_pages_per_block, pages.values(), spreads), strict=True))
 
 
@@ -130,21 +141,58 @@ def _weights(digests: Iterable[int], told: Told) -> list[int]:
     return [int(digest not in copies) for digest in digests]
 
 
-def _list_pages(rows: pa.Table, _: Told) -> Tally:
-    return Tally(rows["digest"].to_numpy().view(np.uint64), rows["section"].to_numpy())
+def _list_pages(rows: pa.Table, _: Told) -> Listing:
+    return Listing(Tally(rows["digest"].to_numpy().view(np.uint64), rows["section"].to_numpy()).totals(np.minimum))
 
 
-def _list_substrings(min_tokens: int, rows: pa.Table, told: Told) -> Tally:
+def _list_short_hashes(min_tokens: int, rows: pa.Table, _: Told) -> Listing:
+    substrings = _substrings(_streams(_distinct_pages(rows)), min_tokens)
+    short = _once(_shortened(np.sort(np.concatenate(substrings)), rows))
+    return Listing(Tally(short, np.ones(len(short), np.int64)))
+
+
+def _list_substrings(min_tokens: int, rows: pa.Table, told: Told) -> Listing:
     pages = _distinct_pages(rows)
-    found = (ngram_hashes(_stream(blocks), min_tokens) for blocks in pages.values())
-    weighted = zip(found, _weights(pages, told), strict=True)
-    return joined(Tally(hashes, np.full(len(hashes), weight)).totals(np.maximum) for hashes, weight in weighted)
+    substrings = _substrings(_streams(pages), min_tokens)
+    weighted = zip(substrings, _weights(pages, told), strict=True)
+    counted = np.sort(np.concatenate([_once(np.sort(hashes)) if weight else hashes[:0] for hashes, weight in weighted]))
+    keys = _perhaps_elsewhere(substrings, rows, told)
+    return Listing(Tally(keys, counted.searchsorted(keys, "right") - counted.searchsorted(keys)))
 
 
-def _list_sizes(min_tokens: int, rows: pa.Table, told: Told) -> Tally:
+def _list_sizes(min_tokens: int, rows: pa.Table, told: Told) -> Listing:
+    """The note holds the counts of all blocks, so that the suffix array need not be built again."""
     pages = _distinct_pages(rows)
-    sizes = _sizes(pages, _seen_on(pages, min_tokens, told), told)
-    return Tally(np.fromiter(sizes, np.uint64), np.fromiter(sizes.values(), np.int64))
+    streams = _streams(pages)
+    listed = _perhaps_elsewhere(_substrings(streams, min_tokens), rows, told)
+    known = by_key(told.get(_SUBSTRINGS, Tally()), listed, rows["sections"][0].as_py())
+    seen_on = _seen_on(pages, streams, min_tokens, known)
+    sizes = _sizes(pages, seen_on, told)
+    counts = np.fromiter(chain.from_iterable(seen_on[digest] for digest in sorted(pages)), np.int64)
+    return Listing(Tally(np.fromiter(sizes, np.uint64), np.fromiter(sizes.values(), np.int64)).totals(), counts)
+
+
+def _substrings(streams: Sequence[np.ndarray], length: int) -> list[np.ndarray]:
+    """The ``ngram_hashes`` of each stream, all computed in one go."""
+    hashes = np.split(ngram_hashes(np.concatenate(streams), length), np.cumsum([*map(len, streams)])[:-1])
+    return [own[: max(len(stream) - length + 1, 0)] for own, stream in zip(hashes, streams, strict=True)]
+
+
+def _perhaps_elsewhere(substrings: Sequence[np.ndarray], rows: pa.Table, told: Told) -> np.ndarray:
+    """The section's distinct substrings, sorted, whose short hash another section has too."""
+    hashes = _once(np.sort(np.concatenate(substrings)))
+    short = _shortened(hashes, rows)
+    shared = by_key(told.get(_SHORT_HASHES, Tally()), _once(short), rows["sections"][0].as_py())
+    return hashes[shared.of(short) > 0]
+
+
+def _shortened(hashes: np.ndarray, rows: pa.Table) -> np.ndarray:
+    """Hashes scaled down to the host's short ones, which keeps their order."""
+    return hashes // np.uint64((2**64 - 1) // (_SHORT_HASHES_PER_BYTE * rows["host_bytes"][0].as_py() + 1))
+
+
+def _once(ordered: np.ndarray) -> np.ndarray:
+    return ordered[np.append(True, ordered[1:] != ordered[:-1])[: len(ordered)]]
 
 
 def _distinct_pages(rows: pa.Table) -> dict[int, list[Block]]:
@@ -154,11 +202,13 @@ def _distinct_pages(rows: pa.Table) -> dict[int, list[Block]]:
 
 def _parsed(html: bytes) -> tuple[int, bytes]:
     blocks = blocks_of(html.decode())
-    return _digest(blocks), zlib.compress(json.dumps(blocks, ensure_ascii=False).encode(), 1)
+    plain = json.dumps(list(zip(*blocks, strict=True)), ensure_ascii=False, separators=(",", ":")).encode()
+    return _digest(blocks), len(plain).to_bytes(4, "big") + pa.Codec("zstd", 3).compress(plain, asbytes=True)
 
 
 def _unpacked_blocks(packed: bytes) -> list[Block]:
-    return json.loads(zlib.decompress(packed))
+    plain = pa.decompress(packed[4:], int.from_bytes(packed[:4], "big"), "zstd", asbytes=True)
+    return list(zip(*json.loads(plain), strict=True))
 
 
 def _n_words(text: str) -> int:
@@ -174,16 +224,16 @@ def _digest(blocks: Sequence[Block]) -> int:
     return xxh3_64_intdigest(_marked_text(blocks)) >> 1
 
 
-def _stream(blocks: Sequence[Block]) -> np.ndarray:
-    return token_hashes(_marked_text(blocks).split())
+def _streams(pages: Mapping[int, Sequence[Block]]) -> list[np.ndarray]:
+    return hashed_words([_marked_text(blocks) for blocks in pages.values()])
 
 
 def _pages_per_block(blocks: Sequence[Block], pages_per_token: np.ndarray) -> list[int]:
     """For each block, the number of pages on which more than half of its words are repeated."""
-    counts, start = [], 1
+    counts, start, per_token = [], 1, pages_per_token.tolist()
     for _, _, text in blocks:
         size = _n_words(text)
-        counts.append(int(np.sort(pages_per_token[start : start + size])[(size - 1) // 2]))
+        counts.append(sorted(per_token[start : start + size])[(size - 1) // 2])
         start += size + 2
     return counts
 

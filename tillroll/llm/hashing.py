@@ -7,12 +7,36 @@ from xxhash import xxh3_64_intdigest
 
 # 2^64 divided by the golden ratio: an odd multiplier that spreads bits well.
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+_FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
 def token_hashes(tokens: Sequence[bytes | str]) -> np.ndarray:
     return np.fromiter(map(xxh3_64_intdigest, tokens), np.uint64, len(tokens))
 
 
+def hashed_words(texts: Sequence[bytes]) -> list[np.ndarray]:
+    """For each text, a hash of every word between its spaces. Words of up to 16 bytes are hashed all at once."""
+    data = b" ".join([b"", *texts, b" " * 16])
+    is_space = np.frombuffer(data, np.uint8) == ord(" ")
+    starts, ends = (np.flatnonzero(is_space[1:] != is_space[:-1]) + 1).reshape(-1, 2).T
+    sizes, eight_bytes = ends - starts, np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
+    head = eight_bytes[starts] & _FIRST_BYTES.take(sizes, mode="clip")
+    tail = eight_bytes[starts + 8] & _FIRST_BYTES.take(sizes - 8, mode="clip")
+    hashes = _mix(_mix(head + sizes.astype(np.uint64) * MULTIPLIER) + tail)
+    long = np.flatnonzero(sizes > 16)
+    hashes[long] = token_hashes([data[a:b] for a, b in zip(starts[long].tolist(), ends[long].tolist(), strict=True)])
+    return np.split(hashes, starts.searchsorted(np.cumsum([len(text) + 1 for text in texts])))[:-1]
+
+
+def _mix(numbers: np.ndarray) -> np.ndarray:
+    """Spread the bits of each number in place. Different numbers stay different."""
+    for shift in (32, 29):
+        numbers ^= numbers >> np.uint64(shift)
+        numbers *= MULTIPLIER
+    numbers ^= numbers >> np.uint64(32)
+    return numbers
+
+
 def ngram_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     """One hash for each run of ``width`` consecutive tokens."""
     count = max(len(hashes) - width + 1, 0)

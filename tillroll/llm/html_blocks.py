@@ -38,12 +38,16 @@ def blocks_of(html: str) -> list[Block]:
     """
     reader = _BlockReader()
     # Browsers read "<![" as the start of a comment, where some versions of the parser give up.
-    reader.feed(re.sub(r"(?<=&#)0+(?=\d)|(?<=&#\d{8})\d+", "", html).replace("<![", "<!-["))
+    reader.feed(re.sub(r"&#(?:0\d+|\d{9,})", _short_reference, html).replace("<![", "<!-["))
     reader.close()
     reader.end_block()
     return reader.blocks
 
 
+def _short_reference(found: re.Match) -> str:
+    return re.sub(r"(?<=&#)0+(?=\d)|(?<=&#\d{8})\d+", "", found[0])
+
+
 class _BlockReader(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)

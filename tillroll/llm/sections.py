@@ -4,7 +4,8 @@ Each section lists values under 64-bit keys. The keys are dealt into as many par
 is about as large as a section's list. Lists travel as packed arrays, since there can be a key for every word.
 """
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -43,12 +44,28 @@ class Tally(NamedTuple):
 
 # By topic, those of a host's totals that differ from what the section itself listed.
 Told = Mapping[str, Tally]
+# The topic under which a section gets back, as values, the ``note`` that it left in an earlier step.
+NOTE = "note"
+
+
+class Listing(NamedTuple):
+    """What a section adds to the totals, one value per key in the order of the keys, and a note to itself."""
+
+    tally: Tally
+    note: np.ndarray = np.empty(0, np.int64)
 
 
 def joined(tallies: Iterable[Tally]) -> Tally:
     return Tally(*map(np.concatenate, zip(Tally(), *tallies, strict=True)))
 
 
+def by_key(by_place: Tally, listed: np.ndarray, sections: int) -> Tally:
+    """Totals that were told ``by_place``, under the keys that the section had listed."""
+    order, starts = _dealt(listed, sections)
+    ranks, parts = np.divmod(by_place.keys.astype(np.int64), sections)
+    return Tally(listed[order[starts[parts] + ranks]], by_place.values).totals()
+
+
 class Sections:
     """Rows grouped by ``host`` and ``section``. ``sections`` is their number, or null for an undivided host.
 
@@ -57,41 +74,68 @@ class Sections:
 
     def __init__(self, rows: DataFrame):
         self.grouped = rows.groupBy("host", "section")
-        self.replies: DataFrame | None = None
+        self.replies: dict[str, DataFrame] = {}
 
-    def apply(self, function: Callable[[pa.Table, Told], pa.Table], schema: StructType) -> DataFrame:
-        """Call a function with each section's rows and with what it has been told so far."""
-        if self.replies is None:
+    def apply(
+        self, function: Callable[[pa.Table, Told], pa.Table], schema: StructType, needs: Sequence[str]
+    ) -> DataFrame:
+        """Call a function with each section's rows and with what it has been told of the topics that it ``needs``."""
+        if not needs:
             return self.grouped.applyInArrow(lambda rows: function(rows, {}), schema)
-        informed = self.grouped.cogroup(self.replies.groupBy("host", "section"))
+        needed = reduce(DataFrame.union, (self.replies[topic] for topic in needs))
+        informed = self.grouped.cogroup(needed.groupBy("host", "section"))
         return informed.applyInArrow(lambda rows, replies: function(rows, _told(replies)), schema)
 
-    def share(self, topic: str, listed: Callable[[pa.Table, Told], Tally], combine: np.ufunc = np.add) -> None:
-        """Combine what the sections of each divided host list, and tell them the totals in all later steps."""
+    def share(
+        self,
+        topic: str,
+        listed: Callable[[pa.Table, Told], Listing],
+        needs: Sequence[str] = (),
+        combine: np.ufunc = np.add,
+        by_place: bool = False,
+    ) -> None:
+        """Combine what the sections of each divided host list, so that later steps can be told the totals.
+
+        With ``by_place``, a total comes under its place in the section's list, which is far shorter than its key.
+        """
 
         def send(rows: pa.Table, told: Told) -> pa.Table:
             place = {name: rows[name][0].as_py() for name in ("host", "sections", "section")} | {"topic": topic}
-            if place["sections"] is None:
+            sections, section = place["sections"], place["section"]
+            if sections is None:
                 return _LISTS.empty_table()
-            own = listed(rows, told).totals(combine)
-            parts = own.keys % place["sections"]
-            order = np.argsort(parts, kind="stable")
-            pieces = np.split(order, np.flatnonzero(np.diff(parts[order])) + 1) if len(order) else []
-            return _lists((place | {"part": int(parts[piece[0]])}, own.select(piece)) for piece in pieces)
+            own, note = listed(rows, told)
+            order, starts = _dealt(own.keys, sections)
+            pieces = enumerate(np.split(order, starts[1:]))
+            lists = [(place | {"part": part}, own.select(piece)) for part, piece in pieces]
+            noted = Tally(_places(len(note), sections, section), note)
+            return _lists([*lists, (place | {"part": section, "topic": NOTE}, noted)])
 
         def reply(part: pa.Table) -> pa.Table:
             sent = [(row, _unpacked(row)) for row in part.to_pylist()]
-            totals = joined(own for _, own in sent).totals(combine)
+            totals = joined(own for row, own in sent if row["topic"] != NOTE).totals(combine)
 
-            def news(own: Tally) -> Tally:
+            def news(row: dict, own: Tally) -> Tally:
                 values = totals.of(own.keys)
-                return Tally(own.keys, values).select(values != own.values)
+                keys = _places(len(values), row["sections"], row["part"]) if by_place else own.keys
+                return Tally(keys, values).select(values != own.values)
 
-            return _lists((row, news(own)) for row, own in sent)
+            return _lists((row, own if row["topic"] == NOTE else news(row, own)) for row, own in sent)
 
         schema = from_arrow_schema(_LISTS)
-        replies = self.apply(send, schema).groupBy("host", "part").applyInArrow(reply, schema)
-        self.replies = replies if self.replies is None else self.replies.union(replies)
+        self.replies[topic] = self.apply(send, schema, needs).groupBy("host", "part").applyInArrow(reply, schema)
+
+
+def _dealt(keys: np.ndarray, sections: int) -> tuple[np.ndarray, np.ndarray]:
+    """The order that puts sorted keys part after part, and where in it each part starts."""
+    parts = (keys % sections).astype(np.min_scalar_type(sections))
+    sizes = np.bincount(parts, minlength=sections)
+    return np.argsort(parts, kind="stable"), np.cumsum(sizes) - sizes
+
+
+def _places(count: int, sections: int, part: int) -> np.ndarray:
+    """The smallest keys that belong to a part."""
+    return np.arange(count, dtype=np.uint64) * sections + part
 
 
 def _told(replies: pa.Table) -> Told:
@@ -109,7 +153,10 @@ def _packed(tally: Tally, sections: int) -> dict:
     """The gaps between a part's sorted keys, and its values. Bytes of equal rank go together, as most are zero."""
     gaps = np.diff(tally.keys // sections, prepend=np.uint64(0))
     by_rank = np.column_stack([gaps, tally.values.astype(np.uint64)]).view(np.uint8).T.copy().tobytes()
-    return {"size": len(by_rank), "packed": pa.compress(by_rank, "zstd", asbytes=True)}
+    # The lowest bytes of the gaps are noise, which would spoil the code for the others in a frame that they shared.
+    noise = len(gaps) * (int(gaps.mean() / 2).bit_length() // 8)
+    frames = (pa.compress(frame, "zstd", asbytes=True) for frame in (by_rank[:noise], by_rank[noise:]) if frame)
+    return {"size": len(by_rank), "packed": b"".join(frames)}
 
 
 def _unpacked(row: dict) -> Tally:
