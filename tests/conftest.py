@@ -1,5 +1,7 @@
 import os
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor, wait
+from contextlib import suppress
 from pathlib import Path
 
 import pytest
@@ -79,3 +81,28 @@ def shuffled(spark, setting) -> Callable[[Callable], int]:
         return sum(map(size, files() - before))
 
     return measure
+
+
+@pytest.fixture
+def ever_shuffled(spark, setting) -> Callable[[Callable], int]:
+    """As ``shuffled``, for actions of many queries: it watches meanwhile, as Spark may free their files early."""
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    folders = list(spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString())
+
+    def sizes() -> dict[Path, int]:
+        found = {}
+        for file in (file for folder in folders for file in Path(folder).rglob("shuffle_*.data")):
+            with suppress(FileNotFoundError):
+                found[file] = file.stat().st_size
+        return found
+
+    def measure(action: Callable) -> int:
+        before, seen = sizes(), {}
+        with ThreadPoolExecutor(1) as pool:
+            running = pool.submit(action)
+            while wait([running], timeout=0.02).not_done:
+                seen |= sizes()
+        running.result()
+        return sum(size for file, size in (seen | sizes()).items() if file not in before)
+
+    return measure

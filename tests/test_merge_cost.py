@@ -158,3 +158,29 @@ def test_a_small_trigger_of_the_country_totals_does_not_shuffle_the_ledger(spark
     job.process(of_one_invoice(events(spark, 0, ROWS)), Mark("stream", 0))
     assert shuffled(lambda: job.process(of_one_invoice(correction(spark)), Mark("stream", 1))) < LESS_THAN_THE_KEYS
     assert bag(job.result(), "country", "lines", "orders") == bag([("France", ROWS - 10, 1), ("Spain", 20, 1)])
+
+
+def test_a_small_trigger_of_the_country_totals_does_not_shuffle_the_stored_invoices(spark, home, ever_shuffled):
+    job = from_events.CountryRollup(home)
+    job.process(events(spark, 0, ROWS), Mark("stream", 0))
+    assert ever_shuffled(lambda: job.process(correction(spark), Mark("stream", 1))) < 4 * ROWS
+    assert bag(job.result(), "country", "lines", "orders") == bag([("France", ROWS - 10, ROWS - 10), ("Spain", 20, 20)])
+
+
+def test_a_large_trigger_of_the_country_totals_shuffles_only_the_lines_with_copies(spark, home, ever_shuffled):
+    backlog = events(spark, 0, ROWS).union(correction(spark))
+    one_invoice = backlog.withColumns({"stockcode": F.col("invoiceno"), "invoiceno": F.lit("1")})
+    job = from_events.CountryRollup(home)
+    assert ever_shuffled(lambda: job.process(one_invoice, Mark("stream", 0))) < LESS_THAN_THE_KEYS
+    assert bag(job.result(), "country", "lines", "orders") == bag([("France", ROWS - 10, 1), ("Spain", 20, 1)])
+
+
+@pytest.mark.parametrize(
+    ("name", "value"), [("MAX_BROADCAST_HASHES", 0), ("MAX_BROADCAST_HASHES", 3), ("_halves", _few_hashes)]
+)
+def test_a_lookup_is_exact_with_null_repeated_and_colliding_keys(spark, home, monkeypatch, name, value):
+    monkeypatch.setattr(matching, name, value)
+    sums = home.rollup("sums", "id bigint, value bigint", ["id"], counts=["value"])
+    sums.append(spark.range(1000).selectExpr("nullif(id % 500, 0) AS id", "1L AS value"))
+    wanted = spark.sql("SELECT explode(array(7, 7, NULL, 900)) AS id")
+    assert bag(sums.lookup(wanted)) == bag([(7, 2), (None, 2)])

@@ -17,10 +17,10 @@ from pyspark.sql import DataFrame
 
 from tillroll import schemas
 from tillroll.jobs import quality_checks, silver, totals
-from tillroll.operators import cleaning, estimates, gold, rollups
+from tillroll.operators import cleaning, estimates, gold, matching, rollups
 from tillroll.operators.quality import Rule
 from tillroll.rules import LINE_RULES
-from tillroll.runtime import default_setting
+from tillroll.runtime import cached, default_setting
 from tillroll.sources import landing
 from tillroll.sources.keyed_tables import KeyedTable, UpsertTable
 from tillroll.sources.tables import VERSION, Mark, Table
@@ -59,9 +59,13 @@ class LineRollup(StreamJob):
         return cleaning.only_details(stream, self.details)
 
     def process(self, batch: DataFrame, mark: Mark) -> None:
-        rows = cleaning.typed(landing.with_arrival(batch, mark.position))
-        lines = cleaning.distinct_lines(cleaning.valid(rows), self.details)
-        self.ledger.upsert(silver.with_month(lines), mark)
+        valid = cleaning.valid(cleaning.typed(landing.with_arrival(batch, mark.position)))
+        with (
+            cached(valid.select(*cleaning.IDENTITY_BY_TIME, *self.details, *schemas.ARRIVAL_ORDER)) as rows,
+            matching.repeats_in(rows, cleaning.IDENTITY_BY_TIME) as copied,
+        ):
+            lines = cleaning.distinct_lines(rows, self.details, copied=copied)
+            self.ledger.upsert(silver.with_month(lines), mark)
 
 
 class ProductTotals(LineRollup):
