@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.support import bag, event
+from tests.support import bag, bronze, event
 from tillroll import schemas
 from tillroll.jobs import quality_checks, silver, star_schema
 from tillroll.jobs.home import Home
@@ -184,3 +184,38 @@ def test_a_lookup_is_exact_with_null_repeated_and_colliding_keys(spark, home, mo
     sums.append(spark.range(1000).selectExpr("nullif(id % 500, 0) AS id", "1L AS value"))
     wanted = spark.sql("SELECT explode(array(7, 7, NULL, 900)) AS id")
     assert bag(sums.lookup(wanted)) == bag([(7, 2), (None, 2)])
+
+
+def test_a_merge_reads_each_stored_line_once(spark, home, monkeypatch):
+    silver.upsert(home, events(spark, 0, ROWS))
+    stored, reads = home.silver.stored, spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def is_read(description):
+        reads.add(1)
+        return True
+
+    with monkeypatch.context() as patch:
+        patch.setattr(home.silver, "stored", lambda seen: stored(seen).where(is_read("description")))
+        silver.upsert_by_batch(home, correction(spark))
+    assert reads.value == ROWS
+    assert_corrected(silver.lines(home))
+
+
+@pytest.mark.parametrize("most_hashes", [0, matching.MAX_BROADCAST_HASHES])
+def test_a_merge_is_exact_with_deleted_repeated_and_null_rows(spark, home, monkeypatch, most_hashes):
+    monkeypatch.setattr(matching, "MAX_BROADCAST_HASHES", most_hashes)
+    silver.upsert(home, bronze(spark, event("1", country=None), event("2", quantity="20000")))
+    assert silver.purge(home) == 1
+    moved, again = event("1", batch_id=2, country="Spain"), event("2", batch_id=2, quantity="20000")
+    last = event("1", batch_id=3, country=None), event(None, batch_id=3)
+    silver.upsert_by_batch(home, bronze(spark, moved, moved, again, *last))
+    assert bag(silver.feed(home, 2), "batch_id", "change_type", "invoice_no", "country") == bag(
+        [
+            (2, "insert", "2", "France"),
+            (2, "update_preimage", "1", None),
+            (2, "update_postimage", "1", "Spain"),
+            (3, "update_preimage", "1", "Spain"),
+            (3, "update_postimage", "1", None),
+        ]
+    )
