@@ -4,15 +4,17 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.support import bag, bronze, event
+from tests.support import bag, bronze, event, frame
 from tillroll import schemas
-from tillroll.jobs import quality_checks, silver, star_schema
+from tillroll.jobs import maintenance, quality_checks, silver, star_schema
 from tillroll.jobs.home import Home
 from tillroll.operators import cleaning, matching
 from tillroll.runtime import materialize
+from tillroll.sources.keyed_tables import UpsertTable
 from tillroll.sources.tables import Mark
 from tillroll.streaming import from_events, replay, triggers
 from tillroll.streaming.from_changes import Subscriber
+from tillroll.streaming.medallion import Medallion
 
 ROWS = 20_000
 # A line's key alone takes 64 bytes that do not compress, so no shuffle of all lines fits into this.
@@ -219,3 +221,43 @@ def test_a_merge_is_exact_with_deleted_repeated_and_null_rows(spark, home, monke
             (3, "update_postimage", "1", None),
         ]
     )
+
+
+def calls_of(monkeypatch, owner: type, name: str) -> list[tuple]:
+    """A list that gains the arguments of every later call of a method."""
+    calls, method = [], getattr(owner, name)
+
+    def noted(*arguments, **options):
+        calls.append(arguments)
+        return method(*arguments, **options)
+
+    monkeypatch.setattr(owner, name, noted)
+    return calls
+
+
+def test_neither_a_trigger_nor_upkeep_reads_back_what_it_writes(spark, home, monkeypatch):
+    reads = calls_of(monkeypatch, type(spark.read), "parquet")
+    Medallion(home).process(bronze(spark, event(), event(batch_id=2), event(None, batch_id=3)), Mark("stream", 0))
+    maintenance.compact(home.silver)
+    assert reads and not [path for _, *paths in reads for path in paths if "/_draft-" in path]
+    assert (home.silver.latest().last_batch, home.quality_runs.latest().last_batch) == (2, 3)
+
+
+def test_a_merge_counts_its_rows_once_and_their_matches_once(spark, home, monkeypatch):
+    rows = bronze(spark, event())
+    silver.upsert(home, rows)
+    counts, fetches = (calls_of(monkeypatch, type(rows), action) for action in ("count", "collect"))
+    silver.upsert(home, rows)
+    assert len(counts) + len(fetches) == 2
+
+
+def test_null_late_and_empty_batches_keep_their_order_and_the_highest_batch(spark, tmp_path):
+    schema = "id int, value string, batch_id bigint, shop string"
+    table = UpsertTable(spark, f"{tmp_path}/table", schema, ["id"], "batch_id", ["shop"], counts_batches=True)
+    writes = [([], None), ([(1, "old", None, None), (1, "new", 5, None)], 5), ([(2, "late", 3, "a")], 5), ([], 5)]
+    for rows, highest in writes:
+        table.upsert_in_steps(frame(spark, schema, rows))
+        assert table.latest().last_batch == highest
+    assert bag(table.stored(), "change_type", "value") == bag(
+        [("insert", "old"), ("update_preimage", "old"), ("update_postimage", "new"), ("insert", "late")]
+    )

@@ -62,8 +62,8 @@ def score_batches(
             return stack.enter_context(matching.repeats_in(rows, [column]))
 
         scored = quality.evaluate(rows, rules, per=["batch_id"], repeats=repeats if rows_are_cached else None)
-        stamped = scored.withColumn("generated_ts", stamp)
-        results = stack.enter_context(cached(stamped.selectExpr(*schemas.names(schemas.QUALITY_RUN), "passed_percent")))
+        columns = [*schemas.names(schemas.QUALITY_RUN), "passed_percent"]
+        results = stack.enter_context(cached(scored.withColumn("generated_ts", stamp).select(*columns), eager=False))
         _log_new_results(home, results, results.agg(F.min("batch_id"), F.max("batch_id")).first(), mark)
 
 
@@ -75,7 +75,7 @@ def _log_new_results(home: Home, results: DataFrame, batches: Sequence[int | Non
         return
     logged = home.quality_runs.read(seen).where(F.col("batch_id").between(*batches))
     new = results.join(logged, list(quality_log.RUN_KEY), "left_anti")
-    home.quality_runs.write(quality_log.with_date(new).hint("rebalance"), seen, mark)
+    home.quality_runs.write(quality_log.with_date(new).hint("rebalance"), seen, mark, batches=batches)
 
 
 def update_control(home: Home) -> None:
