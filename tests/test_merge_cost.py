@@ -4,12 +4,13 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.support import bag, bronze, event, frame
+from tests.support import bag, bronze, event, frame, physical_plan
 from tillroll import schemas
 from tillroll.jobs import maintenance, quality_checks, silver, star_schema
 from tillroll.jobs.home import Home
 from tillroll.operators import cleaning, matching
 from tillroll.runtime import materialize
+from tillroll.sources import keyed_tables
 from tillroll.sources.keyed_tables import UpsertTable
 from tillroll.sources.tables import Mark
 from tillroll.streaming import from_events, replay, triggers
@@ -261,3 +262,36 @@ def test_null_late_and_empty_batches_keep_their_order_and_the_highest_batch(spar
     assert bag(table.stored(), "change_type", "value") == bag(
         [("insert", "old"), ("update_preimage", "old"), ("update_postimage", "new"), ("insert", "late")]
     )
+
+
+def test_a_large_merge_does_not_sort_the_new_lines_of_its_main_months(spark, home, monkeypatch, capsys):
+    silver.upsert(home, events(spark, 0, 10))
+    july, august = events(spark, 0, 101_000), events(spark, 0, 100_000, invoicedate="2024-08-01 12:00:00")
+    late = events(spark, 0, 5, invoicedate="2023-01-01 12:00:00")
+    writes = calls_of(monkeypatch, type(late.write), "partitionBy")
+    silver.upsert(home, july.union(august).union(late), backlog=True)
+
+    # The writer asks for this order, and the optimizer drops the sort where it is needless.
+    ordered = [writer._df.sortWithinPartitions(*columns) for writer, *columns in writes]
+    unsorted = [rows for rows in ordered if "Sort [sale_month" not in physical_plan(rows, capsys)]
+    assert sorted(rows.count() for rows in unsorted) == [100_000, 100_990]
+    months = home.silver.read().groupBy(F.month("sale_month")).count()
+    assert bag(months) == bag([(7, 101_000), (8, 100_000), (1, 5)])
+
+
+def test_a_merge_in_several_writes_is_one_commit_and_keeps_odd_partitions(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_tables, "_MAX_SORTED_ROWS", 0)
+    schema = "id int, batch_id bigint, shop string"
+    table = UpsertTable(spark, f"{tmp_path}/table", schema, ["id"], "batch_id", ["shop"], counts_batches=True)
+    table.upsert(frame(spark, schema, [(1, 1, "a/b")]))
+    rows = frame(spark, schema, [(1, 2, "a/b"), (2, 2, "a/b"), (3, 2, None), (4, 2, "c"), (4, 3, "c"), (5, 4, "d")])
+    with pytest.raises(Exception, match="disk full"):
+        failing = table.read().withColumn("id", F.expr("int(raise_error('disk full'))"))
+        table.write(table.read(), table.latest(), apart=[failing])
+    assert bag(table.read(), "id") == {1: 1}
+
+    table.upsert_in_steps(rows)
+    assert (table.latest().number, table.latest().last_batch) == (2, 4)
+    assert bag(table.read(), "id", "batch_id", "shop") == bag(
+        [(1, 2, "a/b"), (2, 2, "a/b"), (3, 2, None), (4, 3, "c"), (5, 4, "d")]
+    )

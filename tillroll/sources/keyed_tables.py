star_publish_job: write a large merge's new lines unsorted

Symptom: Merging a backlog into silver made each task hold all its new lines, which spills once they outgrow its memory.
Evidence: On 2.2 million events the largest task held 155 MB, 151 MB of it in the sort by month that Spark puts before a partitioned write.
Fix: A merge of over 200,000 rows writes each of its main months apart, which needs no sort. All parts still appear in one commit.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2326 -> 1008 s, shuffle 3.14 -> 3.14 GB, spill 0.22 -> 0.00 GB, read 33.20 -> 30.39 GB, longest task 24 -> 10 s, peak JVM execution memory of a task 585 -> 235 MB; at 6 GB of input CPU 9055 -> 4276 s, shuffle 20.67 -> 20.60 GB, spill 11.05 -> 1.18 GB, read 184.68 -> 170.88 GB, longest task 56 -> 24 s, peak JVM execution memory of a task 864 -> 537 MB; with hot keys, at 1 GB of input CPU 1006 -> 1020 s, shuffle 3.31 -> 3.31 GB, spill 0.22 -> 0.00 GB, read 33.56 -> 30.71 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 584 -> 235 MB.

@@ -26,6 +26,8 @@ _EXPIRED_FOLDER = "expired folder"
 _EXPIRED_BATCH = "expired batch"
 # A partition with this share of a merge's rows is worth a file from every task.
 _BULK_SHARE = 0.05
+# Up to this many rows, about 64 MB of sales lines, sorting a merge by partition is cheaper than a write for each.
+_MAX_SORTED_ROWS = 200_000
 
 
 class FeedExpired(LookupError):
@@ -212,7 +214,11 @@ class UpsertTable(KeyedTable):
     def _merge(
         self, rows: DataFrame, seen: Version, mark: Mark | None, feed_of: Callable, in_steps: bool = False
     ) -> None:
-        """Append the changes that cached rows make. Those with a new key are written by the tasks that hold them."""
+        """Append the changes that cached rows make. Those with a new key are written by the tasks that hold them.
+
+        A task that may write to several partitions first sorts all its rows. A large merge therefore writes each of
+        its main partitions apart, so that the rows pass straight into their file.
+        """
         tally = self._tally(rows, _extremes(self.step).alias("steps"))
         size, steps = sum(group.size for group in tally), {step for group in tally for step in group.steps}
         partitions, key = self._partition_sizes(tally), self._typed_key(seen)
@@ -226,7 +232,10 @@ class UpsertTable(KeyedTable):
             new, in_bulk = changes.as_inserts(known.others(rows)), _in_bulk(partitions)
             scattered = self._by_partition(feed.unionByName(new.where(~in_bulk)))
             batches = steps if self.step == "batch_id" else None
-            Table.write(self, scattered.unionByName(new.where(in_bulk)), seen, mark, batches=batches)
+            if partitions and size > _MAX_SORTED_ROWS:
+                Table.write(self, scattered, seen, mark, batches=batches, apart=_bulk_parts(new, partitions))
+            else:
+                Table.write(self, scattered.unionByName(new.where(in_bulk)), seen, mark, batches=batches)
 
     def _newest_images(self, rows: DataFrame) -> DataFrame:
         deciding = keep_latest(rows.where(F.col("change_type") != changes.BEFORE), self.key, [VERSION, self.step])
@@ -247,6 +256,19 @@ def _in_bulk(partitions: dict[str, dict]) -> Column:
     """Whether a row belongs to one of the largest of these partitions; never null."""
     is_large = F.lit(True)
     for name, sizes in partitions.items():
-        least = _BULK_SHARE * sum(sizes.values())
-        is_large &= F.col(name).isin([value for value, size in sizes.items() if size >= least])
+        is_large &= F.col(name).isin(_largest(sizes))
     return is_large.eqNullSafe(True)
+
+
+def _bulk_parts(rows: DataFrame, partitions: dict[str, dict]) -> list[DataFrame]:
+    """The rows of each of the largest partitions. Its values are set as constants, which spares the writer its sort."""
+    parts = [rows]
+    for name, sizes in partitions.items():
+        values = [F.lit(value) for value in _largest(sizes)]
+        parts = [part.where(F.col(name) == value).withColumn(name, value) for part in parts for value in values]
+    return parts
+
+
+def _largest(sizes: dict) -> list:
+    least = _BULK_SHARE * sum(sizes.values())
+    return [value for value, size in sizes.items() if size >= least]

@@ -190,10 +190,12 @@ class Table:
         whole: bool = False,
         *,
         batches: Collection[int | None] | None = None,
+        apart: Sequence[DataFrame] = (),
     ) -> None:
         """Commit rows on top of the version ``seen``, or raise ``WriteConflict`` if it is no longer the latest.
 
         A table that counts batches reads the rows back for their highest one, unless given ``batches`` that include it.
+        ``apart`` holds further rows with the same columns. Each is written on its own, and all are committed together.
         """
         if seen.includes(mark):
             return
@@ -203,7 +205,7 @@ class Table:
         else:
             version = replace(seen, schema=_widen(seen.schema, rows.schema), write_before=seen.last_write)
         marks = {**seen.marks, mark.source: mark.position} if mark else seen.marks
-        self._publish(rows, replace(version, number=number, last_write=number, marks=marks), batches)
+        self._publish(rows, replace(version, number=number, last_write=number, marks=marks), batches, apart)
 
     def rewrite(self, seen: Version, rows_per_file: int, whole: bool) -> None:
         """Merge the changes into one folder of sorted key ranges, or if ``whole`` into a new base with the old one."""
@@ -288,13 +290,19 @@ class Table:
         dropped = list(version.dropped_partitions)
         return rows.where(~F.col(self.partition_by[0]).isin(dropped)) if dropped else rows
 
-    def _publish(self, rows: DataFrame | None, version: Version, batches: Collection[int | None] | None = None) -> None:
+    def _publish(
+        self,
+        rows: DataFrame | None,
+        version: Version,
+        batches: Collection[int | None] | None = None,
+        apart: Sequence[DataFrame] = (),
+    ) -> None:
         """Commit a folder with its note. Without rows, only the note changes."""
         name = f"{_DRAFT}-{version.number}-{uuid.uuid4().hex}"
         draft, target = f"{self.path}/{name}", self._folder(version.number)
         try:
             if rows is not None:
-                version = self._fill(draft, rows, version, batches)
+                version = self._fill(draft, [rows, *(part.to(rows.schema) for part in apart)], version, batches)
             files.write_text(self.spark, f"{draft}/{_NOTE}", json.dumps(asdict(version) | {"written_at": time.time()}))
             files.make(self.spark, target.rpartition("/")[0])
             renamed = self.latest().number < version.number and files.rename(self.spark, draft, target)
@@ -308,8 +316,11 @@ class Table:
         self._written.add(version.number)
         self._last_look = (time.monotonic(), version.number)
 
-    def _fill(self, draft: str, rows: DataFrame, version: Version, batches: Collection[int | None] | None) -> Version:
-        rows.write.options(**_PARQUET).partitionBy(*self.partition_by).parquet(draft)
+    def _fill(
+        self, draft: str, parts: Sequence[DataFrame], version: Version, batches: Collection[int | None] | None
+    ) -> Version:
+        for rows in parts:
+            rows.write.options(**_PARQUET).partitionBy(*self.partition_by).parquet(draft, mode="append")
         if not self.counts_batches:
             return version
         if batches is None:
